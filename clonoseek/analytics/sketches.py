@@ -91,7 +91,7 @@ def overlapping_samples(betas: DataFrame, min_jaccard: float = 0.09) -> DataFram
         .select("sample_id", F.explode(_band_keys("hashes")).alias("band"))
     )
     proposed = (
-        salted_join(bands.toDF("sample_a", "band"), bands.toDF("sample_b", "band"), ["band"], rows_per_slice=256)
+        salted_join(bands.toDF("sample_a", "band"), bands.toDF("sample_b", "band"), ["band"], fineness=8)
         .where("sample_a < sample_b")
         .select("sample_a", "sample_b")
         .distinct()

@@ -21,15 +21,10 @@ from clonoseek.session import shuffle_partitions
 # Below this similarity a sequence has many keys and most candidates are unequal.
 _LOOSE_THRESHOLD = 0.95
 
-# A crowded key is cut into slices of this many targets, which bounds the comparisons per probe.
-_TARGETS_PER_SLICE = 256
-
 
 def _candidates(queries: DataFrame, targets: DataFrame, same: Sequence[str]) -> DataFrame:
     # Spark's size estimate ignores the keys per row, so it must not choose a broadcast here.
-    return salted_join(
-        targets, queries, [blocking.KEY, *same], rows_per_slice=_TARGETS_PER_SLICE, strategy="merge"
-    ).drop(blocking.KEY)
+    return salted_join(targets, queries, [blocking.KEY, *same], fineness=8, strategy="merge").drop(blocking.KEY)
 
 
 def _spread(frame: DataFrame) -> DataFrame:

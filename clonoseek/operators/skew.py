@@ -14,7 +14,7 @@ from clonoseek.session import largest_input_bytes
 # it saves, and Spark usually broadcasts such a side anyway.
 MIN_SALTED_BYTES = 10 * 2**20
 
-ROWS_PER_SLICE = 2_000
+ROWS_PER_SLICE = 2_048
 MAX_SLICES = 4_096
 
 # Bounds the broadcast list of hot keys to 12 bytes times this number. A key beyond the list holds
@@ -27,7 +27,7 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    fineness: int = 1,
     strategy: str | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` in which a few keys may dominate.
@@ -37,12 +37,13 @@ def salted_join(
     cannot replace this: it judges a partition by its input, whereas an expanded clone that meets
     its catalogue entries has a small input and a huge output.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``strategy`` is a join hint.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``fineness`` makes the slices
+    that many times smaller, for joins where each row has many partners. ``strategy`` is a join hint.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be {how!r}: it would repeat unmatched lookup rows.")
     if largest_input_bytes(rows) >= MIN_SALTED_BYTES:
-        rows, lookup = _sliced(rows, lookup, on, rows_per_slice)
+        rows, lookup = _sliced(rows, lookup, on, max(ROWS_PER_SLICE // fineness, 1))
         on = [*on, "_slice"]
     if strategy:
         rows = rows.hint(strategy)

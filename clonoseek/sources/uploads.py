@@ -130,7 +130,7 @@ def with_column_positions(formatted: DataFrame) -> DataFrame:
     )
     return with_computed(
         tables,
-        columns=delimited.split_fields(first_line, F.col("separator")),
+        columns=F.when(first_line == "", F.array()).otherwise(delimited.split_fields(first_line, F.col("separator"))),
         beta_at=locate("seq_col", BETA_ALIASES),
         alpha_at=locate("coalesce(alpha_col, if(chain_mode = 'alpha', seq_col, NULL))", ALPHA_ALIASES),
         name_at=locate("name_col", NAME_ALIASES),

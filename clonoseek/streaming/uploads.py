@@ -23,15 +23,27 @@ SEARCHED_UPLOADS = StreamTable("searched", "upload_id bigint, queries bigint, qu
 REJECTED_UPLOADS = StreamTable("quarantine", "upload_id bigint, file_name string, chain_mode string, status string")
 
 
+def _lookup(alpha: str, beta: str) -> str:
+    """SQL for a join key. Inside a struct, the null of a chain that the mode ignores equals itself."""
+    return f"named_struct('alpha', string({alpha}), 'beta', string({beta}))"
+
+
 def _by_lookup_key(entries: DataFrame) -> DataFrame:
-    """Each entry once per chain mode that it serves, under ``alpha/beta`` with unused chains blank."""
-    clean = with_computed(entries.select("entry_id", *CATALOGUE_COLUMNS), cdr3a=cleaned("cdr3a"), cdr3b=cleaned("cdr3b"))
-    alpha, beta = (F.when(is_searchable(name), F.col(name)) for name in ("cdr3a", "cdr3b"))
-    return (
-        with_computed(clean, alpha=alpha, beta=beta)
-        .selectExpr("* EXCEPT (alpha, beta)", "explode(array(alpha || '/', '/' || beta, alpha || '/' || beta)) lookup")
-        .where("lookup IS NOT NULL")
+    """Each entry once per chain mode that it serves."""
+    keys = (
+        f"if(has_alpha, {_lookup('cdr3a', 'NULL')}, NULL)",
+        f"if(has_beta, {_lookup('NULL', 'cdr3b')}, NULL)",
+        f"if(has_alpha AND has_beta, {_lookup('cdr3a', 'cdr3b')}, NULL)",
     )
+    checked = with_computed(
+        entries,
+        cdr3a=cleaned("cdr3a"),
+        cdr3b=cleaned("cdr3b"),
+        has_alpha=is_searchable("cdr3a"),
+        has_beta=is_searchable("cdr3b"),
+    )
+    keyed = checked.selectExpr("entry_id", *CATALOGUE_COLUMNS, f"explode(array({', '.join(keys)})) AS lookup")
+    return keyed.where("lookup IS NOT NULL")
 
 
 def search_uploads(uploads: DataFrame, entries: DataFrame, output: StreamOutput) -> DataFrame:
@@ -44,9 +56,7 @@ def search_uploads(uploads: DataFrame, entries: DataFrame, output: StreamOutput)
     listings = catalogue.groupBy("lookup").agg(F.expr("count(*) AS entries"))
 
     def search_batch(batch: DataFrame) -> dict[StreamTable, DataFrame]:
-        queries = output.hold(read_queries(batch)).selectExpr(
-            "*", "coalesce(query_cdr3a, '') || '/' || coalesce(query_cdr3b, '') AS lookup"
-        )
+        queries = output.hold(read_queries(batch)).withColumn("lookup", F.expr(_lookup("query_cdr3a", "query_cdr3b")))
         searched = (
             salted_join(queries, listings, ["lookup"], "left")
             .groupBy("upload_id")
