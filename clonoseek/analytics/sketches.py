@@ -52,8 +52,9 @@ def dominant_sequences(betas: DataFrame, error: float = 0.0001) -> DataFrame:
         betas.selectExpr("cdr3b", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(cdr3b, {tracked}) AS sketch"), F.expr("count(*) AS rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
-        .where("total_rows > 0")
+        # Combining no sketches is an error. With a grouping key, an empty table has no group.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(rows) AS total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) (cdr3b, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= 1.5 * {error!r}D * total_rows")
     )

@@ -6,12 +6,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clonoseek.functions.literals import constant
+from clonoseek.functions.motifs import GERMLINE_LETTERS
 from clonoseek.functions.text import AMINO_ACIDS
 
 # BLOSUM62 (Henikoff and Henikoff, 1992) in its published letter order. The matrix is symmetric,
@@ -52,6 +57,10 @@ def _mirrored(triangle: str) -> dict[tuple[str, str], int]:
 
 BLOSUM62 = _mirrored(_LOWER_TRIANGLE)
 
+# Twelve base-32 digits, one per letter, fit a 64-bit integer.
+_PACKED_LETTERS = 12
+_DIGITS = "0123456789ABCDEFGHIJ"
+
 
 def substitution_loss(letter: str, replacement: str) -> int:
     """How much of a sequence's score with itself is lost by replacing one letter."""
@@ -103,6 +112,31 @@ def similarity(query: str, target: str, query_self: str, target_self: str) -> Co
     )
 
 
+def packed_middle(sequence: str) -> Column:
+    """The most variable letters of a valid sequence, five bits each, for :func:`could_reach`."""
+    middle = f"substr({sequence}, {GERMLINE_LETTERS + 1}, {_PACKED_LETTERS})"
+    return F.expr(f"coalesce(bigint(conv(translate({middle}, '{AMINO_ACIDS}', '{_DIGITS}'), 32, 10)), 0)")
+
+
+def could_reach(threshold: float, packed: tuple[str, str], self_scores: tuple[str, str]) -> Column:
+    """A quick test on :func:`packed_middle` that no equally long pair with that similarity fails.
+
+    Twice the pair score is the sum of both self-scores less what each side loses, position by
+    position. Losses are never negative, so those in the middle alone bound the score from above.
+    """
+    letters = dict(enumerate(AMINO_ACIDS))
+    pairs = [(letters.get(a, "A"), letters.get(b, "A")) for a in range(len(letters)) for b in range(32)]
+    both_losses = constant([substitution_loss(a, b) + substitution_loss(b, a) for a, b in pairs], "array<int>")
+
+    def loss_at(position: int) -> Column:
+        a, b = (f"(shiftright({word}, {5 * position}) & 31)" for word in packed)
+        return F.get(both_losses, F.expr(f"int(shiftleft({a}, 5) | {b})"))
+
+    q, r = self_scores
+    affordable = F.expr(f"{q} + {r} - 2 * {threshold!r}D * sqrt(double({q}) * {r}) + 1e-6")
+    return reduce(add, map(loss_at, range(_PACKED_LETTERS))) <= affordable
+
+
 def pair_scores(query: Column | str, target: Column | str) -> Column:
     """``struct(pair_sum, similarity)`` of two cleaned sequences, scored a batch at a time.
 
@@ -121,8 +155,6 @@ def pair_scores(query: Column | str, target: Column | str) -> Column:
 
     @F.arrow_udf("pair_sum int, similarity double")
     def blosum_scores(queries: pa.Array, targets: pa.Array) -> pa.Array:
-        import pyarrow.compute as pc
-
         sizes = [pc.binary_length(side).fill_null(0).to_numpy() for side in (queries, targets)]
         scored = (sizes[0] == sizes[1]) & (sizes[0] > 0)
         pair_sum, norm = np.zeros(len(scored), dtype=np.int32), np.ones(len(scored))

@@ -16,7 +16,7 @@ REAGENT_PIECES = 4
 _ALLELE = r"(?U)(?:\A|,)\s*(?:HLA-)?(A|B|C|DRB1)\*?([0-9]{1,2})"
 
 
-def gene_of(call: Column | str) -> Column:
+def gene_of(call: str) -> Column:
     """The gene of a call such as ``TRBV7-2*01``, without its allele; null if there is none."""
     return F.nullif(F.substring_index(cleaned(call), "*", 1), F.lit(""))
 

@@ -1,4 +1,7 @@
-"""Cleaning and checking of sequences, annotations and numbers written as text."""
+"""Cleaning and checking of sequences, annotations and numbers written as text.
+
+An argument typed ``str`` is a column name or any other SQL expression.
+"""
 
 from __future__ import annotations
 
@@ -25,29 +28,35 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def trimmed(text: Column | str) -> Column:
+def _trimmed(text: str) -> str:
+    # Nearly all values are ASCII without padding, which is ten times cheaper to test than to trim.
+    is_bare = f"octet_length({text}) = length({text}) AND {text} >= '!' AND substr(binary({text}), -1) > x'20'"
+    return f"if({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))"
+
+
+def _is_valid(sequence: str, min_length: int) -> str:
+    return rf"{sequence} RLIKE r'\A[{AMINO_ACIDS}]{{{min_length},}}+\z'"
+
+
+def trimmed(text: str) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.expr(_trimmed(text))
 
 
-def cleaned(sequence: Column | str) -> Column:
+def cleaned(sequence: str) -> Column:
     """The sequence trimmed and upper-cased."""
-    return F.upper(trimmed(sequence))
+    return F.expr(f"upper({_trimmed(sequence)})")
 
 
-def is_valid(sequence: Column | str, min_length: int = 1) -> Column:
+def is_valid(sequence: str, min_length: int = 1) -> Column:
     """Whether a cleaned sequence has only amino-acid letters; null for a null sequence."""
-    return F.rlike(sequence, F.lit(rf"\A[{AMINO_ACIDS}]{{{min_length},}}+\z"))
-
-
-def is_searchable(sequence: Column | str) -> Column:
-    """Whether a cleaned catalogue chain is valid and long enough to be searched."""
-    return is_valid(sequence, MIN_SEARCH_LENGTH)
+    return F.expr(_is_valid(sequence, min_length))
 
 
-def valid_or_null(sequence: str) -> Column:
-    """The cleaned sequence in the named column if it is valid, otherwise null."""
-    return F.when(is_valid(sequence), F.col(sequence))
+def valid_or_null(sequence: str, min_length: int = 1) -> Column:
+    """The sequence, cleaned, if it is then valid; otherwise null."""
+    attempts = (sequence, f"upper({_trimmed(sequence)})")
+    return F.expr(f"CASE {' '.join(f'WHEN {_is_valid(text, min_length)} THEN {text}' for text in attempts)} END")
 
 
 def to_number(text: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clonoseek.analytics.mutants import variant_ratios
 from clonoseek.functions.blosum import BLOSUM62, letter_score
 from clonoseek.learning.models import TableModel
-from clonoseek.operators.columns import with_computed
 
 # Positions are scaled to 0.._LAST_SITE, so that peptides of all lengths share their middle.
 _LAST_SITE = 16
@@ -22,17 +21,17 @@ def single_mutants(scans: DataFrame) -> DataFrame:
 
     ``likeness`` is the BLOSUM62 score of the native letter and its replacement.
     """
-    variants = variant_ratios(scans).where("length(peptide) = length(index_peptide)")
-    differing = "filter(sequence(1, length(peptide)), i -> substr(peptide, i, 1) <> substr(index_peptide, i, 1))"
-    letters = (F.expr(f"substr({name}, changed[0], 1)") for name in ("index_peptide", "peptide"))
+    letters = (F.expr(f"substr({name}, changed, 1)") for name in ("index_peptide", "peptide"))
     return (
-        with_computed(variants, changed=F.expr(differing))
-        .where("size(changed) = 1")
+        variant_ratios(scans)
+        .where("length(peptide) = length(index_peptide) AND levenshtein(peptide, index_peptide, 1) = 1")
+        .selectExpr("*", "explode(sequence(1, length(peptide))) AS changed")
+        .where("substr(peptide, changed, 1) <> substr(index_peptide, changed, 1)")
         .withColumn("likeness", letter_score(*letters))
         .selectExpr(
             "row_id",
             "cdr3b",
-            f"int({_LAST_SITE} * (changed[0] - 1) / greatest(length(peptide) - 1, 1) + 0.5) AS site",
+            f"int({_LAST_SITE} * (changed - 1) / greatest(length(peptide) - 1, 1) + 0.5) AS site",
             "likeness",
             "least(greatest(ratio, 0), 1) AS relative_activity",
         )

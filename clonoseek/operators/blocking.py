@@ -54,8 +54,9 @@ def with_blosum_keys(frame: DataFrame, sequence: str, self_score: str, threshold
 
     Let a pair differ by family in ``n`` positions, with self-scores Q and R and pair score S.
     Then ``S <= min(Q, R) - FAMILY_LOSS * n``, so reaching a threshold ``t > 0`` needs
-    ``n <= (1 - t) * min(Q, R) / FAMILY_LOSS``, the pair's budget. Since a partner's self-score
-    is at least ``t * t`` times one's own, each sequence knows the few budgets it may be in.
+    ``n <= (1 - t) * min(Q, R) / FAMILY_LOSS``, the pair's budget. No substitution loses one side
+    three times what it loses the other, so a partner's self-score is at least ``t`` times one's
+    own, and each sequence knows the few budgets that it may be in.
 
     A budget of 0, which at 0.97 covers any chain of usual length, needs one key: the sequence
     spelled in families. For larger budgets the parts are interleaved lanes of positions.
@@ -86,7 +87,7 @@ def with_blosum_keys(frame: DataFrame, sequence: str, self_score: str, threshold
     return (
         with_computed(frame, **{self_score: blosum.self_score(sequence)})
         .withColumn("_family", F.translate(sequence, "".join(families), "".join(families.values())))
-        .selectExpr("*", f"explode(sequence({budget(threshold**2)}, {budget(1)})) AS _budget")
+        .selectExpr("*", f"explode(sequence({budget(threshold)}, {budget(1)})) AS _budget")
         .withColumns({"_lanes": F.expr(lanes), "_choices": intact_lanes})
         .selectExpr("*", "explode_outer(_choices) AS _intact")
         .selectExpr(*frame.columns, self_score, f"xxhash64({hashes}) AS {KEY}")

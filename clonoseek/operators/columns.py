@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonoseek.functions.text import cleaned, is_valid
+from clonoseek.functions.text import valid_or_null
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> DataFrame:
@@ -34,5 +34,5 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
 def with_valid_sequences(frame: DataFrame, *names: str, min_length: int = 1) -> DataFrame:
     """Clean the named sequence columns and keep the rows where all of them are valid."""
     for name in names:
-        frame = with_computed(frame, **{name: cleaned(name)}).where(is_valid(name, min_length))
+        frame = with_computed(frame, **{name: valid_or_null(name, min_length)}).where(f"{name} IS NOT NULL")
     return frame

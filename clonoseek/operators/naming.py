@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clonoseek.functions.text import cleaned
 from clonoseek.operators.columns import with_computed
 from clonoseek.operators.ordering import number_rows
+from clonoseek.operators.skew import salted_join
 
 # SQL for the name of a record that has none.
 DEFAULT_NAME = "concat('seq_', record_no)"
@@ -33,3 +34,9 @@ def name_queries(rows: DataFrame, table: str, order: str, chains: Sequence[str])
         .groupBy(table, F.expr(f"coalesce(query_name, {DEFAULT_NAME}) AS query_name"))
         .agg(*(F.max_by(name, "record_no").alias(name) for name in chains))
     )
+
+
+def under_last_name(queries: DataFrame, table: str, order: str, chains: Sequence[str]) -> DataFrame:
+    """Give all queries of a ``table`` that have the same cleaned ``chains`` the name of the last one."""
+    names = queries.groupBy(table, *chains).agg(F.max_by("query_name", order).alias("query_name"))
+    return salted_join(queries.drop("query_name"), names, [table, *chains]).select(*queries.columns)

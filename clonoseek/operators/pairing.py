@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonoseek.functions.text import cleaned, is_valid
+from clonoseek.functions.text import valid_or_null
 from clonoseek.operators.columns import require_columns, with_computed, with_valid_sequences
 from clonoseek.operators.skew import salted_join
 
@@ -45,7 +45,7 @@ def with_chain_verdict(chains: DataFrame, productive: Sequence[str] = PRODUCTIVE
     verdict = (
         F.when(F.isnull("cell_id"), "no_cell")
         .when(~F.col("productive").isin(*productive).eqNullSafe(True), "not_productive")
-        .when(~is_valid(cleaned("junction_aa")).eqNullSafe(True), "bad_junction")
+        .when(valid_or_null("junction_aa").isNull(), "bad_junction")
         .when(F.col("v_call").startswith(ALPHA), "alpha")
         .when(F.col("v_call").startswith(BETA), "beta")
         .otherwise("other_locus")

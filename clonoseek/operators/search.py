@@ -17,6 +17,7 @@ from clonoseek.functions.text import MIN_SEARCH_LENGTH, cleaned, quoted
 from clonoseek.operators.columns import require_columns, with_computed, with_valid_sequences
 from clonoseek.operators.similarity import blosum_pairs, edit_pairs
 from clonoseek.operators.skew import salted_join
+from clonoseek.workspace import materialise
 
 METHODS = ("blosum", "edit", "exact")
 CHAIN_COLUMNS = {"beta": ("cdr3b",), "alpha": ("cdr3a",), "paired": ("cdr3a", "cdr3b")}
@@ -140,11 +141,15 @@ def search(
     catalogue: DataFrame,
     rule: MatchRule = DEFAULT_RULE,
     same: Sequence[str] = (),
+    reusable: bool = False,
 ) -> DataFrame:
     """One row per query and catalogue entry that match; repeated rows each get their hits.
 
     Columns named in ``same``, such as a V gene, must be equal as well. The result has the query's
     other columns, the cleaned chains of both sides, ``score``, and the entry's other columns.
+
+    If the hits will be read more than once, ``reusable`` stores the answers per distinct query
+    sequence at once. They are far fewer than the hits, which are then a single join away.
     """
     query_details = [name for name in queries.columns if name not in rule.query_columns]
     entry_details = [name for name in catalogue.columns if name not in (*rule.columns, *same)]
@@ -161,6 +166,8 @@ def search(
         answers = salted_join(
             entries, matches.withColumn("score", reported_score(rule)), [*same, *rule.columns]
         )
+        if reusable:
+            answers = materialise(answers)
     hits = salted_join(queries, answers, [*same, *rule.query_columns])
     return hits.selectExpr(*map(quoted, columns))
 

@@ -1,7 +1,7 @@
 """Similarity joins between two tables of distinct sequences.
 
-Each join has the same shape: give both sides lossless blocking keys, join on the key, score the
-candidates exactly, and keep each surviving pair once. Columns named in ``same`` must be equal on
+Each join has the same shape: give both sides lossless blocking keys, join on the key, and keep
+each candidate once if its exact score passes. Columns named in ``same`` must be equal on
 both sides; all other columns are carried along and must have different names.
 """
 
@@ -28,10 +28,15 @@ def _candidates(queries: DataFrame, targets: DataFrame, same: Sequence[str]) ->
 
 
 def _spread(frame: DataFrame) -> DataFrame:
-    """Use all partitions for rows that are few now but about to get dozens of keys each."""
+    """Use all partitions for rows that are about to multiply, which adaptive execution would merge."""
     return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(*frame.columns))
 
 
+def _once_each(pairs: DataFrame) -> DataFrame:
+    """Drop repeated pairs, leaving them spread. Repeats come from different keys, so from different tasks."""
+    return pairs.repartition(shuffle_partitions(pairs.sparkSession), *pairs.columns).distinct()
+
+
 def blosum_pairs(
     queries: DataFrame,
     targets: DataFrame,
@@ -47,22 +52,19 @@ def blosum_pairs(
     threshold are used: pairs that reach it are all found, and weaker ones mostly.
     """
     key_threshold = threshold if complete_from is None else max(threshold, complete_from)
-    if key_threshold < _LOOSE_THRESHOLD:
-        queries, targets = _spread(queries), _spread(targets)
-        score = blosum.pair_scores(query, target)["similarity"]
-    else:
-        score = blosum.similarity(query, target, "_query_self", "_target_self")
-    candidates = _candidates(
-        blocking.with_blosum_keys(queries, query, "_query_self", key_threshold),
-        blocking.with_blosum_keys(targets, target, "_target_self", key_threshold),
-        same,
-    )
-    return (
-        with_computed(candidates, score=score)
-        .where(F.col("score") >= threshold)
-        .drop("_query_self", "_target_self")
-        .distinct()
-    )
+    is_loose = key_threshold < _LOOSE_THRESHOLD
+    packed, self_scores = ("_query_packed", "_target_packed"), ("_query_self", "_target_self")
+
+    def keyed(frame: DataFrame, sequence: str, side: int) -> DataFrame:
+        if is_loose:
+            frame = _spread(frame).withColumn(packed[side], blosum.packed_middle(sequence))
+        return blocking.with_blosum_keys(frame, sequence, self_scores[side], key_threshold)
+
+    candidates = _candidates(keyed(queries, query, 0), keyed(targets, target, 1), same)
+    if is_loose:
+        candidates = candidates.where(blosum.could_reach(threshold, packed, self_scores)).drop(*packed)
+    scored = with_computed(_once_each(candidates), score=blosum.similarity(query, target, *self_scores))
+    return scored.where(f"score >= {threshold!r}D").drop(*self_scores)
 
 
 def edit_pairs(
@@ -89,7 +91,7 @@ def edit_pairs(
         candidates = candidates.where((F.length(query) - F.length(target)).isin(*longer_by))
     # A bounded levenshtein stops early, and returns -1 beyond its bound.
     scored = with_computed(candidates, score=F.levenshtein(query, target, max_edits))
-    return scored.where("score >= 0").distinct()
+    return _once_each(scored.where("score >= 0"))
 
 
 def single_edit_links(sequences: DataFrame, column: str) -> DataFrame:

@@ -21,6 +21,9 @@ MAX_SLICES = 4_096
 # under 1 / MAX_HOT_KEYS of the rows, and is joined whole.
 MAX_HOT_KEYS = 10_000
 
+# Key sizes are estimated from a sample that has about this many rows per slice.
+_SAMPLED_PER_SLICE = 16
+
 
 def salted_join(
     rows: DataFrame,
@@ -54,14 +57,17 @@ def _sliced(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_slice: int
 ) -> tuple[DataFrame, DataFrame]:
     key_hash = f"xxhash64({', '.join(map(quoted, on))})"
-    row_hash = f"xxhash64({', '.join(map(quoted, rows.columns))})"
+    row_hash = f"xxhash64({', '.join(['0', *(quoted(name) for name in rows.columns if name not in on)])})"
+    # Both sides must see the same estimate, also after a retry, so rows are sampled by their content.
+    per_slice = min(_SAMPLED_PER_SLICE, rows_per_slice)
     hot_keys = F.broadcast(
-        rows.groupBy(F.expr(f"{key_hash} AS _hot_key"))
+        rows.where(f"abs(double({row_hash})) <= {2.0**63 * per_slice / rows_per_slice}")
+        .groupBy(F.expr(f"{key_hash} AS _hot_key"))
         .count()
-        .where(f"count > {rows_per_slice}")
+        .where(f"count > {per_slice}")
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"int(least(ceil(count / {rows_per_slice}), {MAX_SLICES})) _slices")
+        .selectExpr("_hot_key", f"int(least(ceil(count / {per_slice}), {MAX_SLICES})) AS _slices")
     )
 
     def with_slice(side: DataFrame, slice_no: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clonoseek.analytics import cohort, sketches
 from clonoseek.operators.pairing import beta_chains, pair_cells, with_chain_verdict
-from clonoseek.plans.matching import read_query_rows
-from clonoseek.sources.tables import read_table
+from clonoseek.sources.tables import read_query_rows, read_table
 from clonoseek.workspace import output_folder
 
 

@@ -6,42 +6,42 @@ are listed with their problem as CSV under ``unreadable`` in the output folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonoseek.analytics.catalogue import diff_releases
+from clonoseek.operators.catalogue import mark_searchable
+from clonoseek.operators.harmonise import ALL_SOURCES, check_source_keys
 from clonoseek.operators.singlecell import collapse_clones, file_binders
 from clonoseek.session import concurrently
 from clonoseek.sources.csv_files import write_csv
 from clonoseek.sources.database_files import (
     FILE,
     harmonise_files,
+    merge_files,
     open_database_files,
     parse_delimited_files,
     parse_workbook_files,
 )
 from clonoseek.sources.deliveries import FileCatalogue, FileStore, current_files, last_two_releases
-from clonoseek.sources.folders import deliveries_from_folder
+from clonoseek.sources.folders import read_deliveries
 from clonoseek.sources.parsing import explode_fields, unreadable
-from clonoseek.sources.tables import read_table
 from clonoseek.workspace import materialise, output_folder
 
 # The beta column of users' files in which no usual name is found.
 FALLBACK_BETA = "beta_aa"
 
 
-def _deliveries(spark: SparkSession, data_dir: str, input_dir: str | None = None) -> DataFrame:
-    return deliveries_from_folder(spark, input_dir) if input_dir else read_table(spark, data_dir, "source_files")
-
-
 def files_of_source(spark: SparkSession, data_dir: str, key: str, input_dir: str | None = None) -> DataFrame:
     """The current content of one source's files."""
-    return current_files(_deliveries(spark, data_dir, input_dir).where(F.col("source_key") == key))
+    return current_files(read_deliveries(spark, data_dir, input_dir).where(F.col("source_key") == key))
 
 
-def _reported(tables: DataFrame, folder: str) -> DataFrame:
+def _reported(tables: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Parse the files once, and list those that are unreadable."""
-    parsed = materialise(tables)
+    parsed = materialise(tables, *partition_by)
     write_csv(unreadable(parsed, FILE), f"{folder}/unreadable")
     return parsed
 
@@ -56,7 +56,7 @@ def read_delimited_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
 ) -> DataFrame:
     """Every field of the current CSV and TSV files, with its record number and column."""
-    tables = parse_delimited_files(current_files(_deliveries(spark, data_dir, input_dir)))
+    tables = parse_delimited_files(current_files(read_deliveries(spark, data_dir, input_dir)))
     return explode_fields(_reported(tables, output_folder(spark, "read_delimited_files", output_dir)), FILE)
 
 
@@ -64,7 +64,7 @@ def read_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
 ) -> DataFrame:
     """Every cell of the data sheet of the current XLSX files, with its record number and column."""
-    tables = parse_workbook_files(current_files(_deliveries(spark, data_dir, input_dir)))
+    tables = parse_workbook_files(current_files(read_deliveries(spark, data_dir, input_dir)))
     return explode_fields(_reported(tables, output_folder(spark, "read_workbooks", output_dir)), FILE)
 
 
@@ -88,6 +88,24 @@ def harmonise_custom_files(
     return harmonise_and_report(files_of_source(spark, data_dir, "custom", input_dir), "custom", folder, fallback_beta)
 
 
+def build_file_catalogue(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_dir: str | None = None,
+    sources: Sequence[str] = ALL_SOURCES,
+) -> DataFrame:
+    """The searchable catalogue straight from the public sources' files, as they were downloaded.
+
+    Where several files of a source list a receptor, the first by name has its way.
+    """
+    keys = check_source_keys(sources)
+    files = current_files(read_deliveries(spark, data_dir, input_dir))
+    folder = output_folder(spark, "build_file_catalogue", output_dir)
+    opened = _reported(open_database_files(files, keys), folder, "source_key")
+    return mark_searchable(merge_files(harmonise_files(opened, keys)))
+
+
 def reshape_donor_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
 ) -> DataFrame:
@@ -120,7 +138,7 @@ def refresh_source_files(
     Run it again on the same ``output_dir`` to apply later deliveries.
     """
     store = FileStore(spark, output_folder(spark, "refresh_source_files", output_dir))
-    store.refresh(_deliveries(spark, data_dir, input_dir))
+    store.refresh(read_deliveries(spark, data_dir, input_dir))
     return store.log()
 
 
@@ -136,12 +154,12 @@ def refresh_catalogue(
     Run it again on the same ``output_dir``, also after a stop: only changed files are redone.
     """
     catalogue = FileCatalogue(spark, output_folder(spark, "refresh_catalogue", output_dir))
-    catalogue.refresh(_deliveries(spark, data_dir, input_dir), fallback_beta)
+    catalogue.refresh(read_deliveries(spark, data_dir, input_dir), fallback_beta)
     return catalogue.entries()
 
 
 def catalogue_release_diff(spark: SparkSession, data_dir: str, fallback_beta: str | None = FALLBACK_BETA) -> DataFrame:
     """What the newest version of each user's database file adds, removes or annotates differently."""
-    releases = last_two_releases(_deliveries(spark, data_dir).where("source_key = 'custom'"))
+    releases = last_two_releases(read_deliveries(spark, data_dir).where("source_key = 'custom'"))
     opened = open_database_files(releases, ["custom"], fallback_beta)
     return diff_releases(harmonise_files(opened, ["custom"], scope=["file_name", "is_new"]))

@@ -10,24 +10,29 @@ from clonoseek.functions.labels import gene_of
 from clonoseek.functions.text import cleaned
 from clonoseek.operators.columns import with_computed
 from clonoseek.operators.harmonise import ANNOTATIONS
-from clonoseek.operators.search import MatchRule, reported_score, search, searchable_entries, usable_queries
+from clonoseek.operators.naming import name_queries, under_last_name
+from clonoseek.operators.search import (
+    DEFAULT_RULE,
+    MatchRule,
+    reported_score,
+    search,
+    searchable_entries,
+    usable_queries,
+)
 from clonoseek.operators.similarity import blosum_pairs
-from clonoseek.sources.tables import read_table
+from clonoseek.sources.tables import read_query_rows, read_table
+from clonoseek.workspace import materialise
 
 
-def read_query_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submitted repertoires, with their chains under the names that searches expect."""
-    rows = read_table(spark, data_dir, "query_rows")
-    return rows.withColumnsRenamed({"cdr3a": "query_cdr3a", "cdr3b": "query_cdr3b"})
+def _annotated_entries(spark: SparkSession, data_dir: str, rule: MatchRule) -> DataFrame:
+    return read_table(spark, data_dir, "known_receptors").selectExpr("entry_id", *rule.columns, *ANNOTATIONS, "source_db")
 
 
-def match_known_receptors(spark: SparkSession, data_dir: str, rule: MatchRule) -> DataFrame:
+def match_known_receptors(spark: SparkSession, data_dir: str, rule: MatchRule, reusable: bool = False) -> DataFrame:
     """One row per query and known receptor that match under ``rule``, with the entry's annotations."""
     queries = read_query_rows(spark, data_dir).selectExpr("query_id", "query_name", *rule.query_columns)
-    entries = read_table(spark, data_dir, "known_receptors").selectExpr(
-        "entry_id", *rule.columns, *ANNOTATIONS, "source_db"
-    )
-    return search(queries, entries, rule).selectExpr("query_id", "entry_id", "* EXCEPT (query_id, entry_id)")
+    hits = search(queries, _annotated_entries(spark, data_dir, rule), rule, reusable=reusable)
+    return hits.selectExpr("query_id", "entry_id", "* EXCEPT (query_id, entry_id)")
 
 
 def match_exact_beta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +96,19 @@ def match_distinct_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.selectExpr("repertoire_id", "entry_id", "query_name", "queries", "cdr3b", *ANNOTATIONS, "source_db")
 
 
+def match_under_last_name(spark: SparkSession, data_dir: str, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
+    """The hits with one name per clone: that of the repertoire's last query with the same sequence."""
+    rows = read_query_rows(spark, data_dir).select("repertoire_id", "query_id", "query_name", *rule.query_columns)
+    queries = materialise(under_last_name(usable_queries(rows, rule), "repertoire_id", "query_id", rule.query_columns))
+    return search(queries, _annotated_entries(spark, data_dir, rule), rule)
+
+
+def name_repertoire_queries(spark: SparkSession, data_dir: str, chain: str = "beta") -> DataFrame:
+    """One query per repertoire and name: unnamed rows are numbered, and a repeated name keeps its last row."""
+    chains = MatchRule(chain=chain).query_columns
+    return name_queries(read_query_rows(spark, data_dir), "repertoire_id", "query_id", chains)
+
+
 def match_same_v_gene(spark: SparkSession, data_dir: str, threshold: float = 0.97) -> DataFrame:
     """BLOSUM62 beta hits that also have the query's V gene, in any allele."""
     gene = gene_of("v_beta").alias("v_gene")

@@ -52,6 +52,21 @@ SELECT repertoire_id, entry_id, last(query_name ORDER BY query_id) AS query_name
        cdr3b, {_ANNOTATIONS}
 FROM queries JOIN entries USING (cdr3b) WHERE {valid("cdr3b", 8)} GROUP BY ALL"""
 
+HITS_UNDER_LAST_NAME = f"""
+WITH {HITS}
+SELECT repertoire_id, query_id,
+       first_value(query_name) OVER (PARTITION BY repertoire_id, query_cdr3b ORDER BY query_id DESC) AS query_name,
+       query_cdr3b, cdr3b, score, entry_id, {_ANNOTATIONS}
+FROM hits"""
+
+NAMED_QUERIES = f"""
+WITH {QUERIES},
+named AS (
+    SELECT *, coalesce(query_name, 'seq_' || row_number() OVER (PARTITION BY repertoire_id ORDER BY query_id)) AS name
+    FROM queries)
+SELECT repertoire_id, name AS query_name, arg_max(cdr3b, query_id) AS query_cdr3b
+FROM named WHERE cdr3b NOT IN ('', 'NAN') GROUP BY ALL"""
+
 SAME_V_GENE_HITS = f"""
 WITH {HITS}
 SELECT query_id, entry_id, query_cdr3b, cdr3b, split_part({clean("v_beta")}, '*', 1) AS v_gene,

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clonoseek.analytics import hits
 from clonoseek.analytics.mutants import variant_responses
 from clonoseek.operators.search import DEFAULT_RULE, MatchRule, sort_hits
-from clonoseek.plans.matching import match_known_receptors, read_query_rows
+from clonoseek.plans.matching import match_known_receptors
 from clonoseek.sources.csv_files import read_numbered_csv, write_csv
-from clonoseek.sources.tables import read_table
-from clonoseek.workspace import materialise, output_folder
+from clonoseek.sources.tables import read_query_rows, read_table
+from clonoseek.workspace import output_folder
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -59,8 +59,8 @@ def export_sorted_hits(
 ) -> DataFrame:
     """Write all hits as ordered CSV under ``hits``, and return them as read back, with line numbers."""
     folder = f"{output_folder(spark, 'export_sorted_hits', output_dir)}/hits"
-    # Sorting samples its input first, which would otherwise run the last join twice.
-    found = materialise(match_known_receptors(spark, data_dir, rule))
+    # Sorting reads its input twice, the first time to choose the ranges.
+    found = match_known_receptors(spark, data_dir, rule, reusable=True)
     write_csv(sort_hits(found, rule, then_by=["query_id", "entry_id"]), folder, single_file)
     return read_numbered_csv(spark, folder, found.schema)
 

@@ -17,13 +17,11 @@ from clonoseek.operators.naming import name_queries
 from clonoseek.operators.pairing import cell_betas
 from clonoseek.operators.search import MatchRule, search, sort_hits
 from clonoseek.plans.files import FALLBACK_BETA, files_of_source, harmonise_and_report
-from clonoseek.plans.matching import read_query_rows
-from clonoseek.plans.uploads import read_uploads
 from clonoseek.session import concurrently
 from clonoseek.sources.catalogues import StoredCatalogue, harmonise_sources, load_catalogue
 from clonoseek.sources.csv_files import write_csv
-from clonoseek.sources.folders import database_files_from
-from clonoseek.sources.tables import table_path
+from clonoseek.sources.folders import database_files_from, read_uploads
+from clonoseek.sources.tables import read_query_rows, table_path
 from clonoseek.sources.uploads import read_queries, rejected_uploads, unpaired_names
 from clonoseek.workspace import materialise, output_folder
 
@@ -45,7 +43,7 @@ def _prepare_sides(
 
 
 def _upload_hits(queries: DataFrame, entries: DataFrame, rule: MatchRule, folder: str) -> DataFrame:
-    hits = materialise(search(queries.select("upload_id", "query_name", *rule.query_columns), entries, rule))
+    hits = search(queries.select("upload_id", "query_name", *rule.query_columns), entries, rule, reusable=True)
     write_csv(sort_hits(hits, rule, within=["upload_id"]), f"{folder}/hits")
     return hits
 
@@ -115,7 +113,7 @@ def search_airr_cohort(
         lambda: cells.selectExpr("sample_id", "cell_id AS query_name", "cdr3b AS query_cdr3b"),
         lambda: load_catalogue(spark, data_dir, keys),
     )
-    hits = materialise(search(queries, entries, rule))
+    hits = search(queries, entries, rule, reusable=True)
     write_csv(hits, f"{output_folder(spark, 'search_airr_cohort', output_dir)}/hits")
     return hits
 
@@ -151,7 +149,7 @@ def search_with_custom_sources(
     queries, entries = _prepare_sides(
         spark, rule, lambda: name_queries(rows, "repertoire_id", "query_id", rule.query_columns), catalogue
     )
-    hits = materialise(search(queries, entries, rule))
+    hits = search(queries, entries, rule, reusable=True)
     write_csv(hits, f"{folder}/hits")
     return hits
 

@@ -9,16 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clonoseek.sources import uploads as readers
 from clonoseek.sources.csv_files import write_csv
-from clonoseek.sources.folders import uploads_from_files
-from clonoseek.sources.tables import read_table
+from clonoseek.sources.folders import read_uploads
 from clonoseek.workspace import materialise, output_folder
 
 
-def read_uploads(spark: SparkSession, data_dir: str, input_dir: str | None = None, chain: str = "beta") -> DataFrame:
-    """The ``uploads`` table, or the files in ``input_dir`` as requests of one chain mode."""
-    return uploads_from_files(spark, input_dir, chain) if input_dir else read_table(spark, data_dir, "uploads")
-
-
 def detect_upload_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is FASTA, a plain list, AIRR or a general table, and its delimiter."""
     return readers.with_format(read_uploads(spark, data_dir)).select("upload_id", "file_format", "delimiter")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from clonoseek.functions.delimited import COMMA, TAB, field_at, position_by_alias, position_of
 from clonoseek.functions.text import file_stem, to_number
 from clonoseek.operators.columns import with_computed
-from clonoseek.operators.harmonise import ANNOTATIONS, CUSTOM, SOURCES, harmonise
-from clonoseek.operators.ordering import union_all
+from clonoseek.operators.harmonise import ANNOTATIONS, CATALOGUE_COLUMNS, CUSTOM, SOURCES, harmonise
+from clonoseek.operators.ordering import keep_first, union_all
 from clonoseek.operators.singlecell import PACKED_CHAINS, file_binders
 from clonoseek.sources import archives, parsing
 
@@ -159,3 +159,10 @@ def harmonise_files(
 ) -> DataFrame:
     """The catalogue rows of each opened file, harmonised alone. ``scope`` identifies a file."""
     return harmonise([(FILE_SOURCES[key], _raw_rows(opened, key, scope)) for key in keys], scope)
+
+
+def merge_files(harmonised: DataFrame) -> DataFrame:
+    """Remove the repeats between the files of each source, in favour of the first file by name."""
+    by_both_chains = [source.label for source in SOURCES.values() if source.either_chain]
+    keyed = harmonised.withColumn("_alpha", F.when(F.col("source_db").isin(by_both_chains), F.col("cdr3a")))
+    return keep_first(keyed, ["cdr3b", "epitope", "_alpha", "source_db"], ["file_name"]).select(*CATALOGUE_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonoseek.sources.parsing import without_byte_order_mark
+from clonoseek.sources.tables import read_table
 
 
 def _files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -61,3 +62,13 @@ def deliveries_from_folder(spark: SparkSession, folder: str) -> DataFrame:
         "modificationTime AS fetched_at",
         "content AS payload",
     )
+
+
+def read_uploads(spark: SparkSession, data_dir: str, input_dir: str | None = None, chain: str = "beta") -> DataFrame:
+    """The ``uploads`` table, or the files in ``input_dir`` as requests of one chain mode."""
+    return uploads_from_files(spark, input_dir, chain) if input_dir else read_table(spark, data_dir, "uploads")
+
+
+def read_deliveries(spark: SparkSession, data_dir: str, input_dir: str | None = None) -> DataFrame:
+    """The ``source_files`` table, or the files in ``input_dir/SOURCE_KEY``."""
+    return deliveries_from_folder(spark, input_dir) if input_dir else read_table(spark, data_dir, "source_files")

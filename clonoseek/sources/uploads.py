@@ -38,6 +38,9 @@ IS_FASTA_PAIR = "(chain_mode = 'paired' AND alpha_body IS NOT NULL)"
 
 _REQUEST = ("upload_id", "chain_mode")
 
+# The columns that say where a table's fields are.
+POSITIONS = ("beta_at", "alpha_at", "name_at", "airr_at")
+
 
 def with_format(uploads: DataFrame) -> DataFrame:
     """Add ``file_format`` (fasta, list, airr or tabular) and ``delimiter`` (tab, comma or null)."""
@@ -151,7 +154,7 @@ def _parsed_tables(formatted: DataFrame) -> DataFrame:
 
 def _records(tables: DataFrame, file_format: str) -> DataFrame:
     usable = tables.where(f"file_format = '{file_format}' AND usable")
-    return explode_records(usable, [*_REQUEST, "beta_at", "alpha_at", "name_at", "airr_at"])
+    return explode_records(usable, [*_REQUEST, *POSITIONS])
 
 
 def _claims(records: DataFrame, name: str, alpha: str, beta: str, weight: str) -> DataFrame:
@@ -179,13 +182,11 @@ def sequence_claims(records: DataFrame) -> DataFrame:
 
 def table_claims(records: DataFrame) -> DataFrame:
     """Claims of table records: the last of a name that has all needed chains wins."""
-    complete = with_computed(
-        records, alpha=cleaned(field_at("alpha_at")), beta=cleaned(field_at("beta_at"))
-    ).where(
+    fields = records.withColumns({role: field_at(f"{role}_at") for role in ("alpha", "beta", "name")})
+    complete = with_computed(fields, alpha=cleaned("alpha"), beta=cleaned("beta")).where(
         f"({holds_sequence('alpha')} OR NOT {NEEDS_ALPHA}) AND ({holds_sequence('beta')} OR NOT {NEEDS_BETA})"
     )
-    named = complete.withColumn("name", field_at("name_at"))
-    return _claims(named, f"coalesce(name, {DEFAULT_NAME})", "alpha", "beta", weight="record_no")
+    return _claims(complete, f"coalesce(name, {DEFAULT_NAME})", "alpha", "beta", weight="record_no")
 
 
 def airr_claims(records: DataFrame) -> DataFrame:
@@ -246,7 +247,7 @@ def read_queries(uploads: DataFrame) -> DataFrame:
     return settle_claims(union_all(claims)).drop("record_no")
 
 
-def names_by_file(records: DataFrame) -> DataFrame:
+def _names_by_file(records: DataFrame) -> DataFrame:
     """Per upload and name of two-file FASTA records: ``in_beta`` and ``in_alpha``."""
     return records.groupBy("upload_id", "query_name").agg(
         F.expr("bool_or(slot = 'body') AS in_beta"), F.expr("bool_or(slot = 'alpha_body') AS in_alpha")
@@ -255,13 +256,13 @@ def names_by_file(records: DataFrame) -> DataFrame:
 
 def unpaired_names(uploads: DataFrame) -> DataFrame:
     """The names that only one of a request's two FASTA texts has."""
-    return names_by_file(_fasta_records(uploads.where(IS_FASTA_PAIR))).where("in_beta <> in_alpha")
+    return _names_by_file(_fasta_records(uploads.where(IS_FASTA_PAIR))).where("in_beta <> in_alpha")
 
 
 def pairing_report(uploads: DataFrame) -> DataFrame:
     """Per two-file request: how many names are in both texts, and in only one of them."""
     requests = uploads.where(IS_FASTA_PAIR)
-    names = names_by_file(_fasta_records(requests))
+    names = _names_by_file(_fasta_records(requests))
     return (
         names.unionByName(requests.select("upload_id"), allowMissingColumns=True)
         .groupBy("upload_id")

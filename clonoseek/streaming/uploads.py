@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonoseek.functions.text import cleaned, is_searchable
+from clonoseek.functions.text import MIN_SEARCH_LENGTH, cleaned, is_valid
 from clonoseek.operators.columns import with_computed
 from clonoseek.operators.harmonise import CATALOGUE_COLUMNS
 from clonoseek.operators.skew import salted_join
@@ -39,8 +39,8 @@ def _by_lookup_key(entries: DataFrame) -> DataFrame:
         entries,
         cdr3a=cleaned("cdr3a"),
         cdr3b=cleaned("cdr3b"),
-        has_alpha=is_searchable("cdr3a"),
-        has_beta=is_searchable("cdr3b"),
+        has_alpha=is_valid("cdr3a", MIN_SEARCH_LENGTH),
+        has_beta=is_valid("cdr3b", MIN_SEARCH_LENGTH),
     )
     keyed = checked.selectExpr("entry_id", *CATALOGUE_COLUMNS, f"explode(array({', '.join(keys)})) AS lookup")
     return keyed.where("lookup IS NOT NULL")

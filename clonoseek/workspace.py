@@ -59,7 +59,8 @@ def _scratch_folder(spark: SparkSession) -> str:
 def write_scratch(frame: DataFrame, *partition_by: str) -> str:
     """Write ``frame`` to a new scratch table and return its path."""
     path = f"{_scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path, partitionBy=partition_by or None)
+    # Most sequences are distinct, so Parquet would build dictionaries only to abandon them.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by or None)
     return path
 
 

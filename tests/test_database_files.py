@@ -104,6 +104,15 @@ def test_catalogue_of_all_files(spark, data_dir, current):
     assert_rows(files.refresh_catalogue(spark, data_dir), expected_catalogue(current))
 
 
+def test_searchable_catalogue_from_files(spark, data_dir, current):
+    first = {}
+    for key, _, *row in expected_catalogue(dict(sorted(current.items()))):
+        if key != "custom":
+            first.setdefault((key, row[0], row[2], key in ("vdjdb", "cedar") and row[1]), row)
+    marked = [(*row, slow.valid(row[0], 8), slow.valid(row[1], 8)) for row in first.values()]
+    assert_rows(files.build_file_catalogue(spark, data_dir), [row for row in marked if any(row[-2:])])
+
+
 def test_donor_files(spark, data_dir, current, tmp_path):
     first, per_file = {}, {}
     for (key, name), payload in sorted(current.items()):
