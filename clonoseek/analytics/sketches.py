@@ -7,6 +7,7 @@ sequences themselves, nearly all of which are distinct.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ def dominant_sequences(betas: DataFrame, error: float = 0.0001) -> DataFrame:
         .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(rows) AS total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) (cdr3b, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= 1.5 * {error!r}D * total_rows")
+        .where(f"estimated_rows >= 1.5 * {error}D * total_rows")
     )
 
 
@@ -68,7 +69,7 @@ def _band_keys(hashes: str) -> Column:
     def band_keys(sets: pa.Array) -> pa.Array:
         keys = []
         for members in sets:
-            lowest = np.multiply.outer(members.values.to_numpy().view(np.uint64), multipliers).min(axis=0)
+            lowest = reduce(np.minimum, (member * multipliers for member in members.values.to_numpy().view(np.uint64)))
             keys.append((lowest[:_BANDS] * multipliers[0] + lowest[_BANDS:]).view(np.int64))
         return pa.array(keys, pa.list_(pa.int64()))
 

@@ -133,7 +133,7 @@ def could_reach(threshold: float, packed: tuple[str, str], self_scores: tuple[st
         return F.get(both_losses, F.expr(f"int(shiftleft({a}, 5) | {b})"))
 
     q, r = self_scores
-    affordable = F.expr(f"{q} + {r} - 2 * {threshold!r}D * sqrt(double({q}) * {r}) + 1e-6")
+    affordable = F.expr(f"{q} + {r} - 2 * {threshold}D * sqrt(double({q}) * {r}) + 1e-6")
     return reduce(add, map(loss_at, range(_PACKED_LETTERS))) <= affordable
 
 

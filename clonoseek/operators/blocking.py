@@ -49,7 +49,7 @@ def _lane_choices() -> list[list[tuple[int, ...]]]:
     return choices
 
 
-def with_blosum_keys(frame: DataFrame, sequence: str, self_score: str, threshold: float) -> DataFrame:
+def with_blosum_keys(frame: DataFrame, sequence: str, self_score: str, threshold: float, key: str = KEY) -> DataFrame:
     """One row per key of each valid sequence; pairs that reach ``threshold`` share a key.
 
     Let a pair differ by family in ``n`` positions, with self-scores Q and R and pair score S.
@@ -67,7 +67,7 @@ def with_blosum_keys(frame: DataFrame, sequence: str, self_score: str, threshold
         if threshold <= 0:
             return f"length({sequence})"
         rate = score_share * max(1 - threshold, 0) / FAMILY_LOSS
-        return f"least(int({self_score} * {rate!r}D + 1e-9), length({sequence}))"
+        return f"least(int({self_score} * {rate}D + 1e-9), length({sequence}))"
 
     choices = _lane_choices()
     kept_lanes = ", ".join(str(len(choice[0])) for choice in choices)
@@ -90,7 +90,7 @@ def with_blosum_keys(frame: DataFrame, sequence: str, self_score: str, threshold
         .selectExpr("*", f"explode(sequence({budget(threshold)}, {budget(1)})) AS _budget")
         .withColumns({"_lanes": F.expr(lanes), "_choices": intact_lanes})
         .selectExpr("*", "explode_outer(_choices) AS _intact")
-        .selectExpr(*frame.columns, self_score, f"xxhash64({hashes}) AS {KEY}")
+        .selectExpr(*frame.columns, self_score, f"xxhash64({hashes}) AS {key}")
     )
 
 

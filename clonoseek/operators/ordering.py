@@ -28,35 +28,30 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return frame.groupBy(*keys).agg(first).selectExpr(*keys, "_first.*")
 
 
-def number_in_blocks(
-    frame: DataFrame, groups: Sequence[str], block: str, serial: str, name: str
-) -> DataFrame:
-    """Number each group's rows from 1, given ordered blocks that are already numbered inside.
+def number_in_blocks(frame: DataFrame, groups: Sequence[str], block: str, name: str) -> DataFrame:
+    """Number each group's rows from 1: by the ``block`` column, then as they lie within a block.
 
-    ``serial`` must rise by one from row to row of a group within a block. Only one row per group
-    and block goes through a window, and the join back is on the block, so no key is hot.
+    A block, such as a file split, must be one run of rows in one partition, with its groups
+    unbroken. The rows are stored with a serial number, so a retry or a change of cluster size cannot
+    reorder them. Only one row per group and block goes through a window, and the join back is on
+    the block, so no key is hot.
     """
+    stored = materialise(frame.selectExpr("*", "monotonically_increasing_id() AS _serial"))
     earlier = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
     offsets = (
-        frame.groupBy(*groups, block)
-        .agg(F.expr("count(*) AS _rows"), F.min(serial).alias("_start"))
+        stored.groupBy(*groups, block)
+        .agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _start"))
         .select(F.struct(*groups, block).alias("_part"), "_start", rows_before.alias("_before"))
     )
     return (
-        frame.join(offsets, F.struct(*groups, block) == F.col("_part"))
-        .withColumn(name, F.expr(f"_before + {serial} - _start + 1"))
-        .drop("_part", "_start", "_before", block, serial)
+        stored.join(offsets, F.struct(*groups, block) == F.col("_part"))
+        .withColumn(name, F.expr("_before + _serial - _start + 1"))
+        .drop("_part", "_start", "_before", "_serial", block)
     )
 
 
-def number_rows(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
+def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """``row_number()`` over ``groups`` by ``order``, with large groups cut into sorted ranges."""
-    ranged = materialise(
-        frame.orderBy(*groups, *order).selectExpr(
-            "*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _serial"
-        )
-    )
-    return number_in_blocks(ranged, groups, "_block", "_serial", name)
+    ranged = frame.orderBy(*groups, *order).selectExpr("*", "spark_partition_id() AS _range")
+    return number_in_blocks(ranged, groups, "_range", name)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clonoseek.functions.text import MIN_SEARCH_LENGTH, cleaned, quoted
 from clonoseek.operators.columns import require_columns, with_computed, with_valid_sequences
-from clonoseek.operators.similarity import blosum_pairs, edit_pairs
+from clonoseek.operators.similarity import LOOSE_THRESHOLD, blosum_pairs, edit_pairs
 from clonoseek.operators.skew import salted_join
 from clonoseek.workspace import materialise
 
@@ -99,7 +99,7 @@ def _chain_pairs(
 ) -> DataFrame:
     if rule.method == "edit":
         return edit_pairs(queries, targets, f"query_{column}", column, int(rule.threshold), same)
-    return blosum_pairs(queries, targets, f"query_{column}", column, rule.threshold, same)
+    return blosum_pairs(queries, targets, {f"query_{column}": column}, rule.threshold, same)
 
 
 def matching_sequences(
@@ -114,24 +114,19 @@ def matching_sequences(
     def distinct(frame: DataFrame, *columns: str) -> DataFrame:
         return frame.select(*same, *columns).distinct()
 
+    asked, known = distinct(queries, *rule.query_columns), distinct(entries, *rule.columns)
     if rule.is_equality:
-        own = _as_own_match(distinct(entries, *rule.columns), rule)
-        return own.join(distinct(queries, *rule.query_columns), [*same, *rule.query_columns])
-
-    leading = rule.columns[-1]
-    matches = _chain_pairs(
-        distinct(queries, f"query_{leading}"), distinct(entries, leading), leading, rule, same
-    )
+        return _as_own_match(known, rule).join(asked, [*same, *rule.query_columns])
     if rule.chain != "paired":
-        return matches
-
-    # The alpha chains are blocked too, since one public beta can come with countless alphas.
-    reached = salted_join(
-        distinct(queries, *rule.query_columns),
-        matches.withColumnRenamed("score", "beta_score"),
-        [*same, "query_cdr3b"],
-    )
-    both = _chain_pairs(reached, distinct(entries, *rule.columns), "cdr3a", rule, [*same, "cdr3b"])
+        return _chain_pairs(asked, known, rule.columns[0], rule, same)
+    if rule.method == "blosum" and rule.threshold >= LOOSE_THRESHOLD:
+        return blosum_pairs(asked, known, dict(zip(rule.query_columns, rule.columns)), rule.threshold, same)
+
+    # With many keys per chain, the betas are matched first and then the alphas of each matched beta.
+    # Those are blocked as well, since one public beta can come with countless alphas.
+    betas = _chain_pairs(distinct(queries, "query_cdr3b"), distinct(entries, "cdr3b"), "cdr3b", rule, same)
+    reached = salted_join(asked, betas.withColumnRenamed("score", "beta_score"), [*same, "query_cdr3b"])
+    both = _chain_pairs(reached, known, "cdr3a", rule, [*same, "cdr3b"])
     total = "score + beta_score" if rule.method == "edit" else "(score + beta_score) / 2"
     return both.withColumn("score", F.expr(total)).drop("beta_score")
 

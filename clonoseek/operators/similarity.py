@@ -7,7 +7,7 @@ both sides; all other columns are carried along and must have different names.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from clonoseek.operators.skew import salted_join
 from clonoseek.session import shuffle_partitions
 
 # Below this similarity a sequence has many keys and most candidates are unequal.
-_LOOSE_THRESHOLD = 0.95
+LOOSE_THRESHOLD = 0.95
 
 
 def _candidates(queries: DataFrame, targets: DataFrame, same: Sequence[str]) -> DataFrame:
@@ -37,34 +37,54 @@ def _once_each(pairs: DataFrame) -> DataFrame:
     return pairs.repartition(shuffle_partitions(pairs.sparkSession), *pairs.columns).distinct()
 
 
+def _with_blosum_key(frame: DataFrame, sequences: Iterable[str], threshold: float) -> DataFrame:
+    """Key the rows on all their sequences at once, adding each one's ``_self_`` score."""
+    keys = {sequence: f"_key_{sequence}" for sequence in sequences}
+    for sequence, key in keys.items():
+        frame = blocking.with_blosum_keys(frame, sequence, f"_self_{sequence}", threshold, key)
+    listed = ", ".join(keys.values())
+    return frame.selectExpr(f"* EXCEPT ({listed})", f"xxhash64({listed}) AS {blocking.KEY}")
+
+
 def blosum_pairs(
     queries: DataFrame,
     targets: DataFrame,
-    query: str,
-    target: str,
+    compare: Mapping[str, str],
     threshold: float,
     same: Sequence[str] = (),
     complete_from: float | None = None,
 ) -> DataFrame:
-    """Pairs of valid sequences whose similarity, in ``score``, is at least ``threshold``.
+    """Pairs of rows whose valid sequences have a similarity of at least ``threshold``.
+
+    ``compare`` maps query columns to target columns. Each must pass, and ``score`` is their mean.
+    Their keys multiply, so compare one column at a time below :data:`LOOSE_THRESHOLD`.
 
     No pair is missed unless ``complete_from`` is given. Then the cheaper keys of that stricter
     threshold are used: pairs that reach it are all found, and weaker ones mostly.
     """
     key_threshold = threshold if complete_from is None else max(threshold, complete_from)
-    is_loose = key_threshold < _LOOSE_THRESHOLD
-    packed, self_scores = ("_query_packed", "_target_packed"), ("_query_self", "_target_self")
-
-    def keyed(frame: DataFrame, sequence: str, side: int) -> DataFrame:
-        if is_loose:
-            frame = _spread(frame).withColumn(packed[side], blosum.packed_middle(sequence))
-        return blocking.with_blosum_keys(frame, sequence, self_scores[side], key_threshold)
-
-    candidates = _candidates(keyed(queries, query, 0), keyed(targets, target, 1), same)
+    is_loose = key_threshold < LOOSE_THRESHOLD
+    query, target = next(iter(compare.items()))
+    if is_loose:
+        queries = _spread(queries).withColumn("_packed_query", blosum.packed_middle(query))
+        targets = _spread(targets).withColumn("_packed_target", blosum.packed_middle(target))
+    candidates = _candidates(
+        _with_blosum_key(queries, compare, key_threshold),
+        _with_blosum_key(targets, compare.values(), key_threshold),
+        same,
+    )
     if is_loose:
-        candidates = candidates.where(blosum.could_reach(threshold, packed, self_scores)).drop(*packed)
-    scored = with_computed(_once_each(candidates), score=blosum.similarity(query, target, *self_scores))
-    return scored.where(f"score >= {threshold!r}D").drop(*self_scores)
+        packed = ("_packed_query", "_packed_target")
+        promising = blosum.could_reach(threshold, packed, (f"_self_{query}", f"_self_{target}"))
+        candidates = candidates.where(promising).drop(*packed)
+
+    scores = {f"_score_{q}": blosum.similarity(q, t, f"_self_{q}", f"_self_{t}") for q, t in compare.items()}
+    helpers = [*scores, *(f"_self_{name}" for name in (*compare, *compare.values()))]
+    return (
+        with_computed(_once_each(candidates), **scores)
+        .where(" AND ".join(f"{score} >= {threshold}D" for score in scores))
+        .selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"({' + '.join(scores)}) / {len(scores)} AS score")
+    )
 
 
 def edit_pairs(

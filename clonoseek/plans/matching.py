@@ -128,7 +128,7 @@ def approx_loose_match(
     """
     queries = usable_queries(read_query_rows(spark, data_dir)).select("query_cdr3b").distinct()
     known = searchable_entries(read_table(spark, data_dir, "known_receptors")).select("cdr3b").distinct()
-    pairs = blosum_pairs(queries, known, "query_cdr3b", "cdr3b", threshold, complete_from=complete_from)
+    pairs = blosum_pairs(queries, known, {"query_cdr3b": "cdr3b"}, threshold, complete_from=complete_from)
     return pairs.select("query_cdr3b", "cdr3b", reported_score().alias("score"))
 
 

@@ -35,8 +35,6 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 
 def read_numbered_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Like :func:`read_csv`, with each row's position over all files, from 1, as ``line_no``."""
-    rows = read_csv(spark, folder, schema).selectExpr(
-        "*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _serial"
-    )
-    numbered = number_in_blocks(rows, [], "_file", "_serial", "line_no")
+    rows = read_csv(spark, folder, schema).selectExpr("*", "_metadata.file_name AS _file")
+    numbered = number_in_blocks(rows, [], "_file", "line_no")
     return numbered.selectExpr("line_no", "* EXCEPT (line_no)")

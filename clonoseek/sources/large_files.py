@@ -15,7 +15,6 @@ from clonoseek.functions.text import cleaned
 from clonoseek.operators.naming import DEFAULT_NAME
 from clonoseek.operators.ordering import number_in_blocks
 from clonoseek.sources import uploads
-from clonoseek.workspace import materialise
 
 _INSPECTED_LINES = 100
 
@@ -26,8 +25,7 @@ def _pieces(spark: SparkSession, path: str, separator: str | None = None) -> Dat
 
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Add ``record_no`` in file order. Task ids do not follow that order, but byte offsets do."""
-    stored = materialise(pieces.selectExpr("*", "monotonically_increasing_id() AS _serial"))
-    return number_in_blocks(stored, [], "_split", "_serial", "record_no")
+    return number_in_blocks(pieces, [], "_split", "record_no")
 
 
 def scan_fasta(spark: SparkSession, path: str) -> DataFrame:

@@ -40,7 +40,7 @@ def families(seed, lengths, indels):
 def test_blosum_join_equals_comparing_all_pairs(spark, threshold):
     sequences = families(1, [1, 2, 5, *range(8, 31), 60, 125], indels=False)
     scored = [(q, r, slow.similarity(q, r)) for q, r in product(sequences, repeat=2) if len(q) == len(r)]
-    found = blosum_pairs(column(spark, "q", sequences), column(spark, "r", sequences), "q", "r", threshold)
+    found = blosum_pairs(column(spark, "q", sequences), column(spark, "r", sequences), {"q": "r"}, threshold)
     assert_rows(found.select("q", "r", "score"), [pair for pair in scored if pair[2] >= threshold])
 
 
