@@ -24,24 +24,29 @@ def _nodes(observed: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_leader(nodes: DataFrame, leaders: DataFrame, name: str, default: str) -> DataFrame:
-    joined = nodes.join(leaders.selectExpr("node AS cdr3b", "leader"), "cdr3b", "left")
-    return joined.selectExpr("* EXCEPT (leader)", f"coalesce(leader, {default}) AS {name}")
+def _described(leaders: DataFrame, nodes: DataFrame, group: str) -> DataFrame:
+    """Each grouped beta with its ``leader``, and its group's label, size and kinds of members as a struct.
+
+    An aggregate and a join do this where a window would hold a whole group in one task.
+    """
+    members = leaders.withColumnRenamed("node", "cdr3b")
+    figures = "min(cdr3b) label, count(*) size, count_if(is_known) known, count_if(is_observed) observed"
+    groups = members.join(nodes, "cdr3b").groupBy("leader").agg(F.expr(f"struct({figures}) AS {group}"))
+    return salted_join(members, groups, ["leader"])
 
 
-def _group_figures(members: DataFrame, group: str, *figures: str) -> DataFrame:
-    label, size = f"min(cdr3b) AS {group}_label", f"count(*) AS {group}_size"
-    return members.groupBy(group).agg(*map(F.expr, [label, size, *figures]))
+# The same figures for a beta without links. Most are such, and skip the aggregate.
+_ALONE = "struct(cdr3b label, 1L size, bigint(is_known) known, bigint(is_observed) observed)"
 
 
 def cluster_receptors(observed: DataFrame, entries: DataFrame) -> DataFrame:
     """Each beta of either table with its cluster: all betas reachable over any number of edits."""
     nodes = _nodes(observed, entries)
     components = graph.connected_components(materialise(single_edit_links(nodes, "cdr3b")))
-    members = _with_leader(nodes, components, "cluster", "cdr3b")
-    figures = _group_figures(members, "cluster", "count_if(is_known) AS known_members")
-    return salted_join(members, figures, ["cluster"]).select(
-        "cdr3b", "cluster_label", "cluster_size", "known_members"
+    return (
+        nodes.join(_described(components, nodes, "cluster"), "cdr3b", "left")
+        .selectExpr("cdr3b", f"coalesce(cluster, {_ALONE}) AS cluster")
+        .selectExpr("cdr3b", "cluster.label cluster_label", "cluster.size cluster_size", "cluster.known known_members")
     )
 
 
@@ -72,25 +77,35 @@ def find_communities(
     placed = links.join(components.selectExpr("node AS a", "leader"), "a")
     large = placed.groupBy("leader").agg(F.expr("count(*) AS total")).where(f"total >= {min_links_to_split}")
     to_split = materialise(salted_join(placed, large, ["leader"]).drop("leader"))
-    communities = graph.modularity_communities(to_split, resolution)
+    parts = graph.modularity_communities(to_split, resolution)
+    communities = materialise(components.join(parts, "node", "left_anti").unionByName(parts))
 
-    clustered = _with_leader(nodes, components, "cluster", "cdr3b")
-    members = materialise(_with_leader(clustered, communities, "community", "cluster"))
+    labels = majority_epitopes(entries)
     targets = (
-        members.join(majority_epitopes(entries), "cdr3b")
-        .groupBy("community", "epitope")
+        communities.join(labels.withColumnRenamed("cdr3b", "node"), "node")
+        .groupBy("leader", "epitope")
         .count()
-        .groupBy("community")
-        .agg(
-            F.expr("min(struct(-count, epitope)).epitope AS epitope"),
-            F.expr("max(count) / sum(count) AS epitope_share"),
-        )
+        .groupBy("leader")
+        .agg(F.expr("min(struct(-count, epitope)).epitope AS target"), F.expr("max(count) / sum(count) AS share"))
     )
-    counts = ("count_if(is_known) AS known_members", "count_if(is_observed) AS cohort_members")
-    per_community = _group_figures(members, "community", *counts).join(targets, "community", "left")
-    with_clusters = salted_join(members, _group_figures(members, "cluster"), ["cluster"])
-    return salted_join(with_clusters, per_community, ["community"]).drop(
-        "cluster", "community", "is_observed", "is_known"
+    linked = salted_join(_described(communities, nodes, "community"), targets, ["leader"], "left").join(
+        _described(components, nodes, "cluster").drop("leader"), "cdr3b"
+    )
+    return (
+        nodes.join(linked, "cdr3b", "left")
+        .join(labels, "cdr3b", "left")
+        .withColumns({group: F.expr(f"coalesce({group}, {_ALONE})") for group in ("cluster", "community")})
+        .selectExpr(
+            "cdr3b",
+            "cluster.label AS cluster_label",
+            "cluster.size AS cluster_size",
+            "community.label AS community_label",
+            "community.size AS community_size",
+            "community.known AS known_members",
+            "community.observed AS cohort_members",
+            "coalesce(target, epitope) AS epitope",
+            "coalesce(share, if(epitope IS NULL, NULL, 1)) AS epitope_share",
+        )
     )
 
 

@@ -40,15 +40,13 @@ def _with_cell_share(counts: DataFrame, clones: DataFrame) -> DataFrame:
 
 def public_clonotypes(chains: DataFrame, entries: DataFrame, min_subjects: int = 2) -> DataFrame:
     """The beta chains that several subjects carry, with the number of epitopes known for each."""
+    carried = cell_betas(chains, "subject_id")
     public = (
-        cell_betas(chains, "subject_id")
-        .groupBy("cdr3b", "sample_id", "subject_id")
-        .count()
-        .groupBy("cdr3b")
+        carried.groupBy("cdr3b")
         .agg(
             F.expr("count(DISTINCT subject_id) AS subjects"),
             F.expr("count(DISTINCT sample_id) AS samples"),
-            F.expr("sum(count) AS cells"),
+            F.expr("count(*) AS cells"),
         )
         .where(f"subjects >= {min_subjects}")
     )
@@ -116,7 +114,7 @@ def top_clones(chains: DataFrame, entries: DataFrame, limit: int = 10) -> DataFr
 
 def track_clones(chains: DataFrame, entries: DataFrame) -> DataFrame:
     """The size and share of each known clone at one visit of a subject and at the next."""
-    clones = (
+    clones = materialise(
         cell_betas(chains, "subject_id", "visit")
         .where("subject_id IS NOT NULL AND visit IS NOT NULL")
         .groupBy("subject_id", "visit", "cdr3b")

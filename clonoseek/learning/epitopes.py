@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clonoseek.functions.motifs import core_motifs
 from clonoseek.learning.models import TableModel
 from clonoseek.operators.skew import salted_join
 
-_MOTIF_WIDTHS = (3, 4, 6)
+# Short motifs mark a specificity, and long ones a family of related receptors.
+_SHORT, _LONG = 3, 6
 
-# Imagined counter-examples per motif, which keep a motif seen once from looking certain.
-_DOUBT = 3
+# Imagined counter-examples, which keep a rare motif from looking certain. Short ones recur by chance.
+_DOUBT = f"if(length(motif) = {_LONG}, 1.5D, 6)"
 
 
 def _motifs(rows: DataFrame, *columns: str) -> DataFrame:
-    motifs = F.concat(*(core_motifs("cdr3b", width) for width in _MOTIF_WIDTHS))
+    motifs = F.concat(*(core_motifs("cdr3b", width) for width in (_SHORT, _LONG)))
     return rows.select(*columns, F.explode(motifs).alias("motif"))
 
 
@@ -33,8 +34,6 @@ class EpitopeClassifier(TableModel):
     @classmethod
     def fit(cls, examples: DataFrame) -> EpitopeClassifier:
         """Learn from distinct ``(cdr3b, epitope)`` examples."""
-        # A motif must be long to be trusted on few examples: short ones recur by chance.
-        doubt = f"{_DOUBT} * if(length(motif) < {max(_MOTIF_WIDTHS)}, 2, 0.5D)"
         return cls(
             _motifs(examples, "epitope")
             .union(examples.selectExpr("epitope", "''"))
@@ -43,11 +42,11 @@ class EpitopeClassifier(TableModel):
             .groupBy("motif")
             .agg(
                 F.expr("min(struct(-count, epitope)).epitope AS epitope"),
-                F.expr(f"max(count) / (sum(count) + {doubt}) AS confidence"),
+                F.expr(f"max(count) / (sum(count) + {_DOUBT}) AS confidence"),
             )
         )
 
-    def _default(self):
+    def _default(self) -> Column:
         return self.parameters.where("motif = ''").selectExpr("max(struct(confidence, epitope))").scalar()
 
     def predict(self, rows: DataFrame) -> DataFrame:

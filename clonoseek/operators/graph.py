@@ -136,7 +136,8 @@ def modularity_communities(links: DataFrame, resolution: float = 1.0) -> DataFra
     connected, and the passes end when no merge gains. A higher ``resolution`` splits finer.
     """
     graph = links.selectExpr("total", "1L AS weight", "inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    members = graph.selectExpr("a AS node", "a AS leader").distinct()
+    nodes = graph.selectExpr("a AS node", "a AS leader").distinct()
+    merges = []
     while True:
         volumes = graph.groupBy("a").agg(F.expr("sum(weight) AS volume_a"))
         between = salted_join(
@@ -150,9 +151,9 @@ def modularity_communities(links: DataFrame, resolution: float = 1.0) -> DataFra
             .where("best.gain > 0 AND (best.volume_b > volume_a OR best.volume_b = volume_a AND best.b > a)")
             .selectExpr("a AS node", "best.b AS leader")
         )
-        if not wishing:
-            return members
         moves = salted_join(wishes, wishes.selectExpr("node AS leader"), ["leader"], "left_anti")
+        merges.append(moves.withColumnRenamed("leader", "parent"))
+        if not wishing:
+            return _renamed(nodes, "leader", follow_to_roots(union_all(merges)).withColumnRenamed("root", "leader"))
         merged = _renamed(_renamed(graph, "a", moves), "b", moves)
         graph = materialise(merged.groupBy("a", "b", "total").agg(F.expr("sum(weight) AS weight")))
-        members = materialise(_renamed(members, "leader", moves))

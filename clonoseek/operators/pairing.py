@@ -53,12 +53,12 @@ def with_chain_verdict(chains: DataFrame, productive: Sequence[str] = PRODUCTIVE
     return with_computed(require_columns(chains, AIRR_COLUMNS, "The AIRR table"), verdict=verdict)
 
 
-def first_of_locus(value: str, locus: str) -> Column:
+def _first_of_locus(value: str, locus: str) -> Column:
     """Aggregate a SQL value from a cell's row of that locus with the lowest ``row_id``."""
     return F.expr(f"min_by({value}, if(locus = '{locus}', row_id, NULL))")
 
 
-def pair_cells(chains: DataFrame, productive: Sequence[str] = PRODUCTIVE) -> DataFrame:
+def chains_per_cell(chains: DataFrame, productive: Sequence[str] = PRODUCTIVE) -> DataFrame:
     """One row per cell: its first alpha and beta, and how many of each it has."""
     distinct_chains = (
         productive_chains(chains.where("cell_id IS NOT NULL"), productive=productive)
@@ -68,8 +68,8 @@ def pair_cells(chains: DataFrame, productive: Sequence[str] = PRODUCTIVE) -> Dat
     return (
         distinct_chains.groupBy(*CELL)
         .agg(
-            first_of_locus("junction_aa", ALPHA).alias("cdr3a"),
-            first_of_locus("junction_aa", BETA).alias("cdr3b"),
+            _first_of_locus("junction_aa", ALPHA).alias("cdr3a"),
+            _first_of_locus("junction_aa", BETA).alias("cdr3b"),
             F.expr(f"count_if(locus = '{ALPHA}') AS alpha_chains"),
             F.expr(f"count_if(locus = '{BETA}') AS beta_chains"),
         )
@@ -77,6 +77,19 @@ def pair_cells(chains: DataFrame, productive: Sequence[str] = PRODUCTIVE) -> Dat
     )
 
 
+def paired_cells(chains: DataFrame, value: str = "junction_aa") -> DataFrame:
+    """The cells that have both chains, with a SQL ``value`` of the first ``alpha`` and ``beta`` row.
+
+    This is a single aggregate, so it works on streams too.
+    """
+    return (
+        productive_chains(chains.where("cell_id IS NOT NULL"))
+        .groupBy(*CELL)
+        .agg(_first_of_locus(value, ALPHA).alias("alpha"), _first_of_locus(value, BETA).alias("beta"))
+        .where("alpha IS NOT NULL AND beta IS NOT NULL")
+    )
+
+
 def cell_betas(chains: DataFrame, *details: str) -> DataFrame:
     """One row per cell with a beta: the ``cdr3b`` and ``details`` of its first such row."""
     first = F.expr(f"min_by(struct({', '.join(['cdr3b', *details])}), row_id) AS first")

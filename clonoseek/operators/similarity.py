@@ -22,9 +22,10 @@ from clonoseek.session import shuffle_partitions
 LOOSE_THRESHOLD = 0.95
 
 
-def _candidates(queries: DataFrame, targets: DataFrame, same: Sequence[str]) -> DataFrame:
+def _candidates(queries: DataFrame, targets: DataFrame, compared: Sequence[str], same: Sequence[str]) -> DataFrame:
     # Spark's size estimate ignores the keys per row, so it must not choose a broadcast here.
-    return salted_join(targets, queries, [blocking.KEY, *same], fineness=8, strategy="merge").drop(blocking.KEY)
+    keys = [blocking.KEY, *same]
+    return salted_join(targets, queries, keys, deal_by=compared, fineness=8, strategy="merge").drop(blocking.KEY)
 
 
 def _spread(frame: DataFrame) -> DataFrame:
@@ -71,6 +72,7 @@ def blosum_pairs(
     candidates = _candidates(
         _with_blosum_key(queries, compare, key_threshold),
         _with_blosum_key(targets, compare.values(), key_threshold),
+        list(compare.values()),
         same,
     )
     if is_loose:
@@ -105,6 +107,7 @@ def edit_pairs(
     candidates = _candidates(
         blocking.with_edit_probes(queries, query, max_edits, longer_by),
         blocking.with_edit_keys(targets, target, max_edits),
+        [target],
         same,
     )
     if longer_by is not None:

@@ -30,39 +30,47 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    *,
+    deal_by: Sequence[str] | None = None,
     fineness: int = 1,
     strategy: str | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` in which a few keys may dominate.
 
-    The rows of each hot key are dealt into slices by a hash of their content, and that key's
-    ``lookup`` rows are copied to every slice; other keys are not copied. Adaptive execution
-    cannot replace this: it judges a partition by its input, whereas an expanded clone that meets
-    its catalogue entries has a small input and a huge output.
+    The rows of each hot key are dealt into slices, and that key's ``lookup`` rows are copied to
+    every slice; other keys are not copied. Adaptive execution cannot replace this: it judges a
+    partition by its input, whereas an expanded clone that meets its catalogue entries has a small
+    input and a huge output.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``fineness`` makes the slices
-    that many times smaller, for joins where each row has many partners. ``strategy`` is a join hint.
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        deal_by: The columns whose hash deals a row to its slice; by default all but the keys.
+        fineness: Makes the slices that many times smaller, for rows that have many partners each.
+        strategy: A join hint, such as ``merge``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be {how!r}: it would repeat unmatched lookup rows.")
     if largest_input_bytes(rows) >= MIN_SALTED_BYTES:
-        rows, lookup = _sliced(rows, lookup, on, max(ROWS_PER_SLICE // fineness, 1))
+        deal_by = deal_by or [name for name in rows.columns if name not in on]
+        rows, lookup = _sliced(rows, lookup, on, deal_by, max(ROWS_PER_SLICE // fineness, 1))
         on = [*on, "_slice"]
     if strategy:
         rows = rows.hint(strategy)
     return rows.join(lookup, list(on), how).drop("_slice")
 
 
+def _hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, columns)) or 0})"
+
+
 def _sliced(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_slice: int
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], deal_by: Sequence[str], rows_per_slice: int
 ) -> tuple[DataFrame, DataFrame]:
-    key_hash = f"xxhash64({', '.join(map(quoted, on))})"
-    row_hash = f"xxhash64({', '.join(['0', *(quoted(name) for name in rows.columns if name not in on)])})"
     # Both sides must see the same estimate, also after a retry, so rows are sampled by their content.
     per_slice = min(_SAMPLED_PER_SLICE, rows_per_slice)
     hot_keys = F.broadcast(
-        rows.where(f"abs(double({row_hash})) <= {2.0**63 * per_slice / rows_per_slice}")
-        .groupBy(F.expr(f"{key_hash} AS _hot_key"))
+        rows.where(f"abs(double({_hash(deal_by)})) <= {2.0**63 * per_slice / rows_per_slice}")
+        .groupBy(F.expr(f"{_hash(on)} AS _hot_key"))
         .count()
         .where(f"count > {per_slice}")
         .orderBy(F.desc("count"), "_hot_key")
@@ -71,10 +79,10 @@ def _sliced(
     )
 
     def with_slice(side: DataFrame, slice_no: str) -> DataFrame:
-        marked = side.join(hot_keys, F.expr(f"{key_hash} = _hot_key"), "left")
+        marked = side.join(hot_keys, F.expr(f"{_hash(on)} = _hot_key"), "left")
         return marked.selectExpr("* EXCEPT (_hot_key, _slices)", f"{slice_no} AS _slice")
 
     return (
-        with_slice(rows, f"coalesce(int(pmod({row_hash}, _slices)), 0)"),
+        with_slice(rows, f"coalesce(int(pmod({_hash(deal_by)}, _slices)), 0)"),
         with_slice(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))"),
     )

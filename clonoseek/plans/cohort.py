@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clonoseek.analytics import cohort, sketches
-from clonoseek.operators.pairing import beta_chains, pair_cells, with_chain_verdict
+from clonoseek.operators.pairing import beta_chains, chains_per_cell, with_chain_verdict
 from clonoseek.sources.tables import read_query_rows, read_table
 from clonoseek.workspace import output_folder
 
@@ -20,7 +20,7 @@ def _chains_and_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def pair_airr_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell, with its first usable alpha and beta chain."""
-    return pair_cells(_chains(spark, data_dir))
+    return chains_per_cell(_chains(spark, data_dir))
 
 
 def validate_airr_chains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clonoseek.functions.text import MIN_SEARCH_LENGTH
 from clonoseek.operators.catalogue import labelled_betas
 from clonoseek.operators.ordering import keep_first
-from clonoseek.operators.pairing import ALPHA, BETA, CELL, beta_chains, first_of_locus, productive_chains
+from clonoseek.operators.pairing import CELL, beta_chains, paired_cells
 from clonoseek.operators.search import MatchRule, search, searchable_entries
 from clonoseek.operators.skew import salted_join
 from clonoseek.streaming.output import StreamOutput, StreamTable
@@ -63,18 +63,11 @@ def match_chains(
 
 def pair_cells(chains: DataFrame, output: StreamOutput) -> DataFrame:
     """Upsert each cell once it has both chains; a late row with a lower ``row_id`` replaces one."""
-    chain = "struct(junction_aa, sequenced_at)"
-    cells = (
-        productive_chains(chains.where("cell_id IS NOT NULL"))
-        .groupBy(*CELL)
-        .agg(first_of_locus(chain, ALPHA).alias("alpha"), first_of_locus(chain, BETA).alias("beta"))
-        .where("alpha IS NOT NULL AND beta IS NOT NULL")
-        .selectExpr(
-            *CELL,
-            "alpha.junction_aa AS cdr3a",
-            "beta.junction_aa AS cdr3b",
-            "greatest(alpha.sequenced_at, beta.sequenced_at) AS paired_at",
-        )
+    cells = paired_cells(chains, "struct(junction_aa, sequenced_at)").selectExpr(
+        *CELL,
+        "alpha.junction_aa AS cdr3a",
+        "beta.junction_aa AS cdr3b",
+        "greatest(alpha.sequenced_at, beta.sequenced_at) AS paired_at",
     )
     output.run(cells, lambda changed: {PAIRED_CELLS: changed}, "update")
     return output.read(PAIRED_CELLS)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonoseek.functions.text import MIN_SEARCH_LENGTH, cleaned, is_valid
+from clonoseek.functions.text import MIN_SEARCH_LENGTH, valid_or_null
 from clonoseek.operators.columns import with_computed
-from clonoseek.operators.harmonise import CATALOGUE_COLUMNS
+from clonoseek.operators.harmonise import ANNOTATIONS
 from clonoseek.operators.skew import salted_join
 from clonoseek.sources.uploads import read_queries, rejected_uploads, with_rejections
 from clonoseek.streaming.output import StreamOutput, StreamTable
@@ -23,27 +23,15 @@ SEARCHED_UPLOADS = StreamTable("searched", "upload_id bigint, queries bigint, qu
 REJECTED_UPLOADS = StreamTable("quarantine", "upload_id bigint, file_name string, chain_mode string, status string")
 
 
-def _lookup(alpha: str, beta: str) -> str:
-    """SQL for a join key. Inside a struct, the null of a chain that the mode ignores equals itself."""
-    return f"named_struct('alpha', string({alpha}), 'beta', string({beta}))"
-
-
 def _by_lookup_key(entries: DataFrame) -> DataFrame:
-    """Each entry once per chain mode that it serves."""
-    keys = (
-        f"if(has_alpha, {_lookup('cdr3a', 'NULL')}, NULL)",
-        f"if(has_beta, {_lookup('NULL', 'cdr3b')}, NULL)",
-        f"if(has_alpha AND has_beta, {_lookup('cdr3a', 'cdr3b')}, NULL)",
+    """Each entry once per chain mode that it serves, under that mode and the chains that it compares."""
+    usable = with_computed(
+        entries, alpha=valid_or_null("cdr3a", MIN_SEARCH_LENGTH), beta=valid_or_null("cdr3b", MIN_SEARCH_LENGTH)
     )
-    checked = with_computed(
-        entries,
-        cdr3a=cleaned("cdr3a"),
-        cdr3b=cleaned("cdr3b"),
-        has_alpha=is_valid("cdr3a", MIN_SEARCH_LENGTH),
-        has_beta=is_valid("cdr3b", MIN_SEARCH_LENGTH),
-    )
-    keyed = checked.selectExpr("entry_id", *CATALOGUE_COLUMNS, f"explode(array({', '.join(keys)})) AS lookup")
-    return keyed.where("lookup IS NOT NULL")
+    keys = "array('alpha/' || alpha, 'beta/' || beta, 'paired/' || alpha || '/' || beta)"
+    return usable.selectExpr(
+        "entry_id", "beta AS cdr3b", "alpha AS cdr3a", *ANNOTATIONS, "source_db", f"explode({keys}) AS lookup"
+    ).where("lookup IS NOT NULL")
 
 
 def search_uploads(uploads: DataFrame, entries: DataFrame, output: StreamOutput) -> DataFrame:
@@ -52,11 +40,14 @@ def search_uploads(uploads: DataFrame, entries: DataFrame, output: StreamOutput)
     The named hits go to :data:`UPLOAD_HITS`, and uploads without queries to
     :data:`REJECTED_UPLOADS`. All chain modes share one join.
     """
-    catalogue = materialise(_by_lookup_key(entries))
-    listings = catalogue.groupBy("lookup").agg(F.expr("count(*) AS entries"))
+    catalogue = _by_lookup_key(entries)
 
     def search_batch(batch: DataFrame) -> dict[StreamTable, DataFrame]:
-        queries = output.hold(read_queries(batch)).withColumn("lookup", F.expr(_lookup("query_cdr3a", "query_cdr3b")))
+        queries = output.hold(read_queries(batch)).selectExpr(
+            "*", "concat_ws('/', chain_mode, query_cdr3a, query_cdr3b) AS lookup"
+        )
+        answers = materialise(salted_join(catalogue, queries.select("lookup").distinct(), ["lookup"], "left_semi"))
+        listings = answers.groupBy("lookup").agg(F.expr("count(*) AS entries"))
         searched = (
             salted_join(queries, listings, ["lookup"], "left")
             .groupBy("upload_id")
@@ -67,7 +58,7 @@ def search_uploads(uploads: DataFrame, entries: DataFrame, output: StreamOutput)
             )
         )
         return {
-            UPLOAD_HITS: salted_join(queries, catalogue, ["lookup"]).drop("lookup"),
+            UPLOAD_HITS: salted_join(queries, answers, ["lookup"]).drop("lookup"),
             SEARCHED_UPLOADS: searched,
             REJECTED_UPLOADS: rejected_uploads(batch, queries),
         }
