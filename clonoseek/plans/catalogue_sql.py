@@ -93,7 +93,8 @@ UNION ALL
 SELECT row_id, complex_id, row_id, NULL, NULL, NULL, chain, v, j, epitope FROM a ANTI JOIN b USING (link)"""
 
 CATALOGUE_COUNTS = f"WITH catalogue AS MATERIALIZED ({CATALOGUE}) " + " UNION ALL ".join(
-    f"SELECT '{mode}' AS chain_mode, source_db, count(*) AS entries FROM catalogue WHERE {serves} GROUP BY ROLLUP (source_db)"
+    f"""SELECT '{mode}' AS chain_mode, source_db, count(*) AS entries
+        FROM catalogue WHERE {serves} GROUP BY ROLLUP (source_db)"""
     for mode, serves in (("beta", "for_beta"), ("alpha", "for_alpha"), ("paired", "for_beta AND for_alpha"))
 )
 
@@ -113,7 +114,8 @@ FROM raw LEFT JOIN ({_ALL_ROWS}) h ON h.source_db = raw.source_db GROUP BY ALL""
 
 
 def _majority(column: str) -> str:
-    return f"""(SELECT o.{column} FROM catalogue o WHERE (o.cdr3b, o.epitope) = (c.cdr3b, c.epitope) AND o.{column} <> ''
+    return f"""(SELECT o.{column} FROM catalogue o
+                WHERE (o.cdr3b, o.epitope) = (c.cdr3b, c.epitope) AND o.{column} <> ''
                 GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS {column}"""
 
 
@@ -163,6 +165,7 @@ predictions AS (
     FROM {similar("labelled", "cdr3b", "labelled", "cdr3b")}
     JOIN labelled x ON x.cdr3b = q JOIN labelled y ON y.cdr3b = r
     WHERE x.source_db <> y.source_db GROUP BY ALL)
-SELECT source_db, count(*) AS entries, count(prediction) AS predicted, count(*) FILTER (prediction = epitope) AS correct,
+SELECT source_db, count(*) AS entries, count(prediction) AS predicted,
+       count(*) FILTER (prediction = epitope) AS correct,
        predicted / count(*) AS coverage, correct / nullif(predicted, 0) AS accuracy
 FROM labelled LEFT JOIN predictions USING (entry_id) GROUP BY source_db"""

@@ -9,6 +9,6 @@ judged AS (
                    WHEN payload = previous THEN 'unchanged' ELSE 'changed' END AS status
     FROM compared)
 SELECT delivery_id, source_key, file_name, status, sha256(payload) AS sha256, octet_length(payload) AS size_bytes,
-       turn IS NOT DISTINCT FROM max(turn) FILTER (status IN ('new', 'changed')) OVER (PARTITION BY source_key, file_name)
-           AS is_current
+       turn IS NOT DISTINCT FROM max(turn) FILTER (status IN ('new', 'changed'))
+           OVER (PARTITION BY source_key, file_name) AS is_current
 FROM judged"""

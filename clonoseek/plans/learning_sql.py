@@ -30,7 +30,8 @@ FROM (SELECT *, unnest((SELECT list(label) FROM targets)) AS epitope FROM listed
 
 HELD_OUT_ACTIVITIES = f"""
 WITH cleaned AS (
-    SELECT row_id, assay, peptide_activity, {clean("cdr3b")} AS cdr3b, {clean("index_peptide")} AS x, {clean("peptide")} AS y
+    SELECT row_id, assay, peptide_activity, {clean("cdr3b")} AS cdr3b,
+           {clean("index_peptide")} AS x, {clean("peptide")} AS y
     FROM batcave_scans WHERE isfinite(peptide_activity)),
 measured AS (
     SELECT *, avg(peptide_activity) FILTER (x = y) OVER (PARTITION BY cdr3b, x, assay) AS native

@@ -25,7 +25,8 @@ from clonoseek.workspace import materialise
 
 
 def _annotated_entries(spark: SparkSession, data_dir: str, rule: MatchRule) -> DataFrame:
-    return read_table(spark, data_dir, "known_receptors").selectExpr("entry_id", *rule.columns, *ANNOTATIONS, "source_db")
+    entries = read_table(spark, data_dir, "known_receptors")
+    return entries.selectExpr("entry_id", *rule.columns, *ANNOTATIONS, "source_db")
 
 
 def match_known_receptors(spark: SparkSession, data_dir: str, rule: MatchRule, reusable: bool = False) -> DataFrame:

@@ -39,7 +39,9 @@ EXACT_PAIRED_HITS = _both_chains(_exact("cdr3a"), _exact("cdr3b"), "1::DOUBLE")
 
 BLOSUM_BETA_HITS = _one_chain("cdr3b", _blosum("cdr3b"), "round_even(similarity, 4)")
 BLOSUM_ALPHA_HITS = _one_chain("cdr3a", _blosum("cdr3a"), "round_even(similarity, 4)")
-BLOSUM_PAIRED_HITS = _both_chains(_blosum("cdr3a"), _blosum("cdr3b"), "round_even((a.similarity + b.similarity) / 2, 4)")
+BLOSUM_PAIRED_HITS = _both_chains(
+    _blosum("cdr3a"), _blosum("cdr3b"), "round_even((a.similarity + b.similarity) / 2, 4)"
+)
 
 EDIT_BETA_HITS = _one_chain("cdr3b", _edit("cdr3b"), "distance")
 EDIT_ALPHA_HITS = _one_chain("cdr3a", _edit("cdr3a"), "distance")

@@ -40,7 +40,8 @@ merged AS (
     SELECT query_id, {trim("epitope")} AS epitope, max(similarity) AS best_score, count(*) AS entries,
            list_sort(list(DISTINCT source_db)) AS sources
     FROM hits GROUP BY 1, 2)
-SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY best_score DESC, len(sources) DESC, epitope)::INT epitope_rank
+SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY best_score DESC, len(sources) DESC, epitope)::INT
+          AS epitope_rank
 FROM merged WHERE epitope <> ''"""
 
 THRESHOLD_SWEEP = f"""

@@ -34,7 +34,8 @@ def similar(queries: str, query: str, entries: str, entry: str, threshold: float
     """``(q, r, similarity)`` of all distinct values of two columns that reach the threshold."""
 
     def side(table: str, column: str) -> str:
-        return f"(SELECT s, {blosum_sum('s', 's')} AS own FROM (SELECT DISTINCT {column} s FROM {table}) WHERE {valid('s', 8)})"
+        values = f"(SELECT DISTINCT {column} AS s FROM {table})"
+        return f"(SELECT s, {blosum_sum('s', 's')} AS own FROM {values} WHERE {valid('s', 8)})"
 
     return f"""(
         WITH scored AS MATERIALIZED (

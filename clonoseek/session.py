@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -33,8 +34,27 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for steps that adaptive execution cannot size.
+
+    That is the session's setting. Where it was left alone, a single machine uses its cores instead.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(setting, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings that the session has not chosen itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def largest_input_bytes(frame: DataFrame) -> int:

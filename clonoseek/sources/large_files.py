@@ -102,7 +102,8 @@ def read_query_file(
         claims = uploads.sequence_claims(scan(spark, path).withColumns({**request, "slot": F.lit("body")}))
     elif layout.usable:
         positions = {name: F.lit(layout[name]) for name in uploads.POSITIONS}
-        records = scan_table(spark, path, layout.separator, len(layout["columns"])).withColumns({**request, **positions})
+        records = scan_table(spark, path, layout.separator, len(layout["columns"]))
+        records = records.withColumns({**request, **positions})
         claims = uploads.airr_claims(records) if layout.file_format == "airr" else uploads.table_claims(records)
     else:
         raise ValueError(f"{path} lacks a column that this {chain} search needs; it has {layout['columns']}.")

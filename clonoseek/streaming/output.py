@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonoseek.operators.ordering import keep_first
+from clonoseek.session import shuffle_partitions, default_settings
 from clonoseek.sources.versions import Versions
 from clonoseek.workspace import temporary_scratch, write_scratch
 
@@ -20,6 +21,14 @@ from clonoseek.workspace import temporary_scratch, write_scratch
 # changes in between. That bounds what a reader has to merge.
 SNAPSHOT_INTERVAL = 32
 
+# State that is never dropped must be able to outgrow the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamTable:
@@ -58,14 +67,12 @@ class StreamOutput:
                 tables = {table.name: self._stored(table, rows, number) for table, rows in step(batch).items()}
                 self.versions.commit(number, tables)
 
-        (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**self.trigger)
-            .foreachBatch(commit)
-            .start()
-            .awaitTermination()
-        )
+        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        # A stream takes its own copy of the settings when it starts.
+        with default_settings(self.spark, {**_STATE_SETTINGS, **partitions}):
+            query = writer.trigger(**self.trigger).foreachBatch(commit).start()
+        query.awaitTermination()
 
     def hold(self, batch: DataFrame) -> DataFrame:
         """Compute a micro-batch once, for a step that reads it several times.

@@ -34,13 +34,16 @@ def test_a_large_group_is_numbered_across_partitions(spark, at_scale):
 
 
 def test_keep_first_keeps_whole_rows_and_tells_null_from_empty(spark):
-    rows = spark.createDataFrame([(None, 2, "late"), (None, 1, None), ("", 3, "empty")], "key string, at int, note string")
+    rows = spark.createDataFrame(
+        [(None, 2, "late"), (None, 1, None), ("", 3, "empty")], "key string, at int, note string"
+    )
     assert_rows(keep_first(rows, ["key"], ["at"]), [(None, 1, None), ("", 3, "empty")])
 
 
 TEXTS = [
     "plain", " padded\t", "a,b", 'say "hi"', '"', '""', "line\nend", "dos\r\nend", "mac\rend", "end\r", "back\\slash\\",
-    '\\"', "#hash", "Fi\N{LATIN SMALL LETTER E WITH GRAVE}vre", "NA", "null", "nul\0", " ", "\n", "text", "x" * 20_000, "", None,
+    '\\"', "#hash", "Fi\N{LATIN SMALL LETTER E WITH GRAVE}vre", "NA", "null", "nul\0", " ", "\n",
+    "text", "x" * 20_000, "", None,
 ]
 
 
@@ -52,7 +55,9 @@ def test_sorted_csv_survives_a_round_trip(spark, at_scale, tmp_path, single_file
 
     assert (len(list(tmp_path.glob("out/*.csv"))) == 1) == single_file
     assert [row["text"] for row in csv_rows(tmp_path / "out")] == [text or "" for text, _ in rows]
-    assert_rows(read_numbered_csv(spark, str(tmp_path / "out"), frame.schema), [(at, text or None, at) for text, at in rows])
+    assert_rows(
+        read_numbered_csv(spark, str(tmp_path / "out"), frame.schema), [(at, text or None, at) for text, at in rows]
+    )
 
 
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):

@@ -24,7 +24,8 @@ def hits(folder):
 
 def test_search_of_downloaded_and_own_files_and_then_of_the_stored_catalogue(folder, capsys):
     common = ["search", f"{folder}/patient.fasta", f"--catalogue-dir={folder}/stored"]
-    main([*common, f"{folder}/one", f"--source-dir={folder}/sources", f"--custom={folder}/lab.tsv", "--custom-beta-col=mine"])
+    custom = [f"--custom={folder}/lab.tsv", "--custom-beta-col=mine"]
+    main([*common, f"{folder}/one", f"--source-dir={folder}/sources", *custom])
     assert hits(folder / "one") == [("cell_1", "1.0", "", "lab"), ("cell_1", "0.9848", "A2", "MixTCRpred")]
     assert "2 queries gave 2 hits" in capsys.readouterr().out
 

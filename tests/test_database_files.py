@@ -45,13 +45,16 @@ def file_entries(key, name, payload):
     """One file's catalogue rows: its records, as a table of their own, under the source's SQL."""
     if key == "custom":
         return list(slow.custom_entries(name, payload).values())
-    header, records = (release_table(name, payload) if key == "vdjdb" else slow.parse_file(key, name, payload)) or ([], [])
+    parsed = release_table(name, payload) if key == "vdjdb" else slow.parse_file(key, name, payload)
+    header, records = parsed or ([], [])
     header = [re.sub("[^a-z0-9]+", "_", column.lower()) for column in header]
     if key == "tenx":
         first = {}
         for _, _, beta, alpha, epitope, hla, antigen, pathogen, *_ in slow.donor_binders((header, records)):
             notes = [note.upper() for note in (epitope, antigen, pathogen, hla)]
-            first.setdefault((slow.clean(beta), epitope), (slow.clean(beta), slow.clean(alpha or None), *notes, "10xDcode"))
+            first.setdefault(
+                (slow.clean(beta), epitope), (slow.clean(beta), slow.clean(alpha or None), *notes, "10xDcode")
+            )
         return [row for row in first.values() if slow.valid(row[0])]
 
     columns = {column: pa.array([record[i] for record in records], pa.string()) for i, column in enumerate(header)}
@@ -86,7 +89,9 @@ def test_long_tables_and_unreadable_files(spark, data_dir, current, tmp_path, jo
     assert reported == {file for file, table in tables.items() if not table}
 
 
-@pytest.mark.parametrize(("job", "key"), [(files.harmonise_vdjdb_files, "vdjdb"), (files.harmonise_custom_files, "custom")])
+@pytest.mark.parametrize(
+    ("job", "key"), [(files.harmonise_vdjdb_files, "vdjdb"), (files.harmonise_custom_files, "custom")]
+)
 def test_each_file_is_harmonised_alone(spark, data_dir, current, job, key):
     own = {name: payload for (source, name), payload in current.items() if source == key}
     assert_rows(job(spark, data_dir), [(name, *row) for name in own for row in file_entries(key, name, own[name])])
@@ -172,12 +177,17 @@ def test_file_store_does_not_depend_on_how_runs_split_the_deliveries(spark, samp
 
 def test_catalogue_redoes_only_changed_files_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     def deliver(*rows):
-        made_up = [(i, "custom", name, datetime(2025, 1, day, tzinfo=UTC), text and text.encode()) for i, name, day, text in rows]
+        made_up = [
+            (i, "custom", name, datetime(2025, 1, day, tzinfo=UTC), text and text.encode())
+            for i, name, day, text in rows
+        ]
         catalogue.refresh(spark.createDataFrame(made_up, SCHEMAS["source_files"]))
 
     catalogue = FileCatalogue(spark, str(tmp_path))
     deliver((1, "a.csv", 1, "seq\nCAAF"), (2, "b.csv", 1, "seq\nCCCF"), (3, "c.csv", 1, "seq\nCDDF"))
-    later = [(4, "a.csv", 5, "seq\nCAAF"), (5, "b.csv", 5, "seq\nCEEF"), (6, "c.csv", 5, 'seq\n"CDDF'), (7, "b.csv", 6, None)]
+    later = [
+        (4, "a.csv", 5, "seq\nCAAF"), (5, "b.csv", 5, "seq\nCEEF"), (6, "c.csv", 5, 'seq\n"CDDF'), (7, "b.csv", 6, None)
+    ]
 
     commit = Versions.commit
     with monkeypatch.context() as stop, pytest.raises(AttributeError):
@@ -228,7 +238,11 @@ def test_workbook_with_gaps_formulas_and_rich_text(spark, tmp_path):
     found = files.read_workbooks(spark, "", **land(tmp_path, "iedb", {"good.XLSX": book, "cut.xlsx": book[:-30]}))
     assert_rows(
         found.select("record_no", "column_name", "field_value"),
-        [(1, "a", None), (1, "rich ", None), (2, "a", None), (2, "rich ", "2.50"), (3, "a", None), (3, "rich ", "rich ")],
+        [
+            (1, "a", None), (1, "rich ", None),
+            (2, "a", None), (2, "rich ", "2.50"),
+            (3, "a", None), (3, "rich ", "rich "),
+        ],
     )
     assert problems(tmp_path) == {"cut.xlsx": "damaged", "other_sheet.xlsx": "missing_sheet"}
 
@@ -243,7 +257,10 @@ def test_each_kind_of_unreadable_text_is_named(spark, tmp_path):
 
 
 def test_both_vdjdb_layouts_give_the_same_rows(spark, tmp_path):
-    rows = [("1", "TRA", "CAVF", "-0.5"), ("1", "TRB", "CASF", "x"), ("01", "TRB", "CATF", "2.9"), ("2", "TRB", "CAWF", "-1")]
+    rows = [
+        ("1", "TRA", "CAVF", "-0.5"), ("1", "TRB", "CASF", "x"),
+        ("01", "TRB", "CATF", "2.9"), ("2", "TRB", "CAWF", "-1"),
+    ]
     body = "".join(f"\n{link}\t{gene}\t{cdr3}\tHomoSapiens\t{score}\tE\tG\tS\tH" for link, gene, cdr3, score in rows)
     full, slim = ("\t".join(header) + body for header in (database_files.VDJDB_FULL, database_files.VDJDB_SLIM))
     contents = {
@@ -254,5 +271,7 @@ def test_both_vdjdb_layouts_give_the_same_rows(spark, tmp_path):
     }
     found = files.harmonise_vdjdb_files(spark, "", **land(tmp_path, "vdjdb", contents))
     receptors = [("CASF", "CAVF"), ("CATF", None)]
-    assert_rows(found.select("file_name", "cdr3b", "cdr3a"), [(n, *r) for n in ("full.tsv", "slim.zip") for r in receptors])
+    assert_rows(
+        found.select("file_name", "cdr3b", "cdr3a"), [(n, *r) for n in ("full.tsv", "slim.zip") for r in receptors]
+    )
     assert problems(tmp_path) == {"cut.zip": "undecodable", "narrow.txt": "missing_column"}

@@ -60,6 +60,8 @@ def test_sample_overlap(spark, folder):
 @pytest.mark.parametrize("size", [8, 23_000])
 def test_tiny_and_large_samples_that_overlap_just_enough(spark, size):
     step = int(size * 0.85 / 1.15)
-    betas = spark.range(30 * size).selectExpr(f"id div {size} AS sample_id", f"string(sample_id * {step} + id % {size}) cdr3b")
+    betas = spark.range(30 * size).selectExpr(
+        f"id div {size} AS sample_id", f"string(sample_id * {step} + id % {size}) cdr3b"
+    )
     expected = {(sample, sample + 1): (size - step) / (size + step) for sample in range(29)}
     assert by_key(sketches.overlapping_samples(betas).collect()) == pytest.approx(expected, abs=0.03)

@@ -34,7 +34,9 @@ def test_the_nearest_label_wins_and_then_the_lowest(spark):
     links = links_of(spark, [*pairwise(range(9)), (4, 20), (20, 21), (21, 4), (21, 22), (30, 31)])
     labelled = spark.createDataFrame([(0, "Z"), (8, "A"), (40, "L")], "node bigint, label string")
     expected = [(n, min(n, 8 - n), "Z" if n < 4 else "A") for n in range(9)]
-    assert_rows(graph.nearest_labels(links, labelled), [*expected, (20, 5, "A"), (21, 5, "A"), (22, 6, "A"), (40, 0, "L")])
+    assert_rows(
+        graph.nearest_labels(links, labelled), [*expected, (20, 5, "A"), (21, 5, "A"), (22, 6, "A"), (40, 0, "L")]
+    )
 
 
 def test_errors_of_errors_reach_their_root_within_the_sample(spark):

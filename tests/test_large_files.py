@@ -26,7 +26,9 @@ def lines(seed, *templates):
 
 RECORDS = (">n{n} a > b\n{s}\n", " >n{n}\r\n{s}\r\n\r\n {s}\r\n", ">\n{s}\n", ">n{n}\n", ">>{n}\r{s}\r")
 TABLE = "id,CDR3,cdr3a\n" + lines(3, "{n},{s},A{s}\n", '"{n},""x""", {s}\r\n', ",{s},{s}\n", "{n},NA,{s}\n", "\n")
-AIRR = "cell_id\tv_call\tjunction_aa\tproductive\n" + lines(4, "{n}\tTRAV1\t{s}\tT\n", "{n}\tTRBV1\t{s}\tt\n", "{n}\tTRBV1\t{s}\tF\n")
+AIRR = "cell_id\tv_call\tjunction_aa\tproductive\n" + lines(
+    4, "{n}\tTRAV1\t{s}\tT\n", "{n}\tTRBV1\t{s}\tt\n", "{n}\tTRBV1\t{s}\tF\n"
+)
 
 
 @pytest.mark.parametrize(
@@ -51,7 +53,9 @@ def test_split_reading(spark, tmp_path, name, body, chain, alpha_body):
 
     found = read_query_file(spark, str(path), chain, alpha_body and str(alpha_path), is_list=name is None)
     assert len(expected) > 20
-    assert_rows(found.select("query_name", "query_cdr3a", "query_cdr3b"), [(n, *query) for n, query in expected.items()])
+    assert_rows(
+        found.select("query_name", "query_cdr3a", "query_cdr3b"), [(n, *query) for n, query in expected.items()]
+    )
 
 
 def test_a_compressed_table_with_named_columns(spark, tmp_path):

@@ -36,8 +36,12 @@ def upload_hits(data_dir, uploads, mode, score, sources=None):
         return [{"a": alpha, "b": beta}[chain] for chain in slow.NEEDED[mode]]
 
     rows = [(chains(row[1], row[0]), row[2:7]) for row in run_sql(data_dir, catalogue_sql.CATALOGUE)[1]]
-    rows = [(c, notes) for c, notes in rows if all(slow.valid(x, 8) for x in c) and (not sources or notes[-1] in sources)]
-    queries = [(u["upload_id"], name, chains(*query)) for u in uploads for name, query in slow.upload_queries(u).items()]
+    rows = [
+        (c, notes) for c, notes in rows if all(slow.valid(x, 8) for x in c) and (not sources or notes[-1] in sources)
+    ]
+    queries = [
+        (u["upload_id"], name, chains(*query)) for u in uploads for name, query in slow.upload_queries(u).items()
+    ]
     return list(scored_hits(queries, rows, score))
 
 
@@ -80,7 +84,9 @@ def test_stored_catalogue_is_built_once_and_then_replaces_the_raw_sources(spark,
     stored = str(tmp_path / "catalogue")
     assert_rows(searches.search_stored_catalogue(spark, data_dir, str(tmp_path / "first"), stored), expected)
     assert_matches_sql(StoredCatalogue(spark, stored).read(), data_dir, catalogue_sql.BETA_CATALOGUE)
-    per_source = {(int(r["upload_id"]), r["source_db"]): int(r["hits"]) for r in csv_rows(tmp_path / "first/hits_by_source")}
+    per_source = {
+        (int(r["upload_id"]), r["source_db"]): int(r["hits"]) for r in csv_rows(tmp_path / "first/hits_by_source")
+    }
     assert per_source == Counter((hit[0], hit[9]) for hit in hits)
 
     (tmp_path / "only_uploads").mkdir()

@@ -107,7 +107,9 @@ def test_scores_worked_out_by_hand(spark):
 )
 def test_thresholds_and_order(spark, rule, scores):
     queries = column(spark, "query_cdr3b", [" casslapgatneklff\t", None, ""])
-    catalogue = column(spark, "cdr3b", ["CASSLAPGATNEKLFF", "CASSMAPGATNEKLFF", "CASSALPGATNEKLFF", "CASSXAPGATNEKLFF", ""])
+    catalogue = column(
+        spark, "cdr3b", ["CASSLAPGATNEKLFF", "CASSMAPGATNEKLFF", "CASSALPGATNEKLFF", "CASSXAPGATNEKLFF", ""]
+    )
     hits = search(queries, catalogue, rule, reusable=True)
     assert [hit.score for hit in sort_hits(hits, rule).collect()] == scores
     assert sort_hits(hits, rule, best_first=True).first().cdr3b == "CASSLAPGATNEKLFF"

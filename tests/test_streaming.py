@@ -19,6 +19,7 @@ STATEMENTS = {
     streams.stream_standing_queries: streams_sql.STANDING_ALERTS,
     streams.stream_catalogue_upsert: streams_sql.UPSERTED_CATALOGUE,
 }
+WITH_STATIC_ENTRIES = (streams.stream_match_chains, streams.stream_daily_hit_counts)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -28,7 +29,7 @@ def test_shuffled_arrivals_with_stops_before_and_after_a_commit(spark, awkward_d
 
     def land(part):
         for table in ("airr_chains", "known_receptors"):
-            is_static = table == "known_receptors" and job in (streams.stream_match_chains, streams.stream_daily_hit_counts)
+            is_static = table == "known_receptors" and job in WITH_STATIC_ENTRIES
             (landing / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
             for path in Path(awkward_dir, f"{table}.parquet").glob(f"part-{'*' if is_static else part}.parquet"):
                 shutil.copy(path, landing / f"{table}.parquet")

@@ -46,7 +46,9 @@ def garbled_dir(small_dir, tmp_path_factory):
         for upload_id in range(8000)
     ]
     folder = tmp_path_factory.mktemp("garbled")
-    pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(f"{small_dir}/uploads.parquet")), folder / "uploads.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(rows, pq.read_schema(f"{small_dir}/uploads.parquet")), folder / "uploads.parquet"
+    )
     return str(folder)
 
 
@@ -65,7 +67,9 @@ def of_format(uploads, file_format):
 
 
 def test_formats(spark, folder, uploads):
-    assert_rows(jobs.detect_upload_formats(spark, folder), [(key, *slow.upload_format(u)) for key, u in uploads.items()])
+    assert_rows(
+        jobs.detect_upload_formats(spark, folder), [(key, *slow.upload_format(u)) for key, u in uploads.items()]
+    )
 
 
 def test_fasta(spark, folder, uploads):
@@ -117,7 +121,9 @@ def test_pairing_by_name(spark, folder, uploads, tmp_path):
     assert reported == pairs.keys() - {row[0] for row in expected}
 
     names = {key: [set(slow.fasta_records(u[slot])) for slot in ("body", "alpha_body")] for key, u in pairs.items()}
-    assert_rows(jobs.pairing_report(spark, folder), [(k, len(b & a), len(b - a), len(a - b)) for k, (b, a) in names.items()])
+    assert_rows(
+        jobs.pairing_report(spark, folder), [(k, len(b & a), len(b - a), len(a - b)) for k, (b, a) in names.items()]
+    )
 
 
 def test_queries_of_every_format(spark, folder, uploads):
@@ -145,7 +151,10 @@ def test_files_in_a_folder_are_requests(spark, empty_dir, tmp_path):
     (tmp_path / "two.csv").write_text("id,CDR3\n007,CASRF\n", encoding="utf-8-sig")
     assert_rows(
         jobs.read_queries(spark, empty_dir, str(tmp_path)),
-        [(f"file:{tmp_path}/one.fa", "beta", "a", None, "CASSLF"), (f"file:{tmp_path}/two.csv", "beta", "007", None, "CASRF")],
+        [
+            (f"file:{tmp_path}/one.fa", "beta", "a", None, "CASSLF"),
+            (f"file:{tmp_path}/two.csv", "beta", "007", None, "CASRF"),
+        ],
     )
     assert_rows(jobs.read_fasta(spark, empty_dir, str(tmp_path)).drop("upload_id"), [("body", "a", "CASSLF", 1)])
 
