@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clonoseek.functions.text import MIN_SEARCH_LENGTH, cleaned, quoted
 from clonoseek.operators.columns import require_columns, with_computed, with_valid_sequences
 from clonoseek.operators.similarity import LOOSE_THRESHOLD, blosum_pairs, edit_pairs
-from clonoseek.operators.skew import salted_join
+from clonoseek.operators.skew import is_large, salted_join, spread
 from clonoseek.workspace import materialise
 
 METHODS = ("blosum", "edit", "exact")
@@ -143,8 +143,9 @@ def search(
     Columns named in ``same``, such as a V gene, must be equal as well. The result has the query's
     other columns, the cleaned chains of both sides, ``score``, and the entry's other columns.
 
-    If the hits will be read more than once, ``reusable`` stores the answers per distinct query
-    sequence at once. They are far fewer than the hits, which are then a single join away.
+    For large inputs, the answers per distinct query sequence are computed and stored at once. They
+    are far fewer than the hits, which are then a single join away. ``reusable`` asks for that with
+    small inputs too, if the hits will be read more than once.
     """
     query_details = [name for name in queries.columns if name not in rule.query_columns]
     entry_details = [name for name in catalogue.columns if name not in (*rule.columns, *same)]
@@ -161,9 +162,12 @@ def search(
         answers = salted_join(
             entries, matches.withColumn("score", reported_score(rule)), [*same, *rule.columns]
         )
-        if reusable:
+        if is_large(answers):
+            # Finding the hot keys among the answers would otherwise repeat the whole search.
             answers = materialise(answers)
-    hits = salted_join(queries, answers, [*same, *rule.query_columns])
+        else:
+            answers = materialise(spread(answers)) if reusable else spread(answers)
+    hits = salted_join(queries, answers, [*same, *rule.query_columns], many_to_many=True)
     return hits.selectExpr(*map(quoted, columns))
 
 

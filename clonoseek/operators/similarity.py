@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from clonoseek.functions import blosum
 from clonoseek.operators import blocking
 from clonoseek.operators.columns import with_computed
-from clonoseek.operators.skew import salted_join
-from clonoseek.session import shuffle_partitions
+from clonoseek.operators.skew import salted_join, spread
 
 # Below this similarity a sequence has many keys and most candidates are unequal.
 LOOSE_THRESHOLD = 0.95
@@ -24,18 +23,14 @@ LOOSE_THRESHOLD = 0.95
 
 def _candidates(queries: DataFrame, targets: DataFrame, compared: Sequence[str], same: Sequence[str]) -> DataFrame:
     # Spark's size estimate ignores the keys per row, so it must not choose a broadcast here.
-    keys = [blocking.KEY, *same]
-    return salted_join(targets, queries, keys, deal_by=compared, fineness=8, strategy="merge").drop(blocking.KEY)
-
-
-def _spread(frame: DataFrame) -> DataFrame:
-    """Use all partitions for rows that are about to multiply, which adaptive execution would merge."""
-    return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(*frame.columns))
+    return salted_join(
+        targets, queries, [blocking.KEY, *same], many_to_many=True, deal_by=compared, fineness=8, strategy="merge"
+    ).drop(blocking.KEY)
 
 
 def _once_each(pairs: DataFrame) -> DataFrame:
-    """Drop repeated pairs, leaving them spread. Repeats come from different keys, so from different tasks."""
-    return pairs.repartition(shuffle_partitions(pairs.sparkSession), *pairs.columns).distinct()
+    """Drop repeated pairs. They come from different keys, so a task has few to drop before the shuffle."""
+    return spread(pairs).distinct()
 
 
 def _with_blosum_key(frame: DataFrame, sequences: Iterable[str], threshold: float) -> DataFrame:
@@ -67,12 +62,12 @@ def blosum_pairs(
     is_loose = key_threshold < LOOSE_THRESHOLD
     query, target = next(iter(compare.items()))
     if is_loose:
-        queries = _spread(queries).withColumn("_packed_query", blosum.packed_middle(query))
-        targets = _spread(targets).withColumn("_packed_target", blosum.packed_middle(target))
+        queries = spread(queries).withColumn("_packed_query", blosum.packed_middle(query))
+        targets = spread(targets).withColumn("_packed_target", blosum.packed_middle(target))
     candidates = _candidates(
         _with_blosum_key(queries, compare, key_threshold),
         _with_blosum_key(targets, compare.values(), key_threshold),
-        list(compare.values()),
+        [*compare, *compare.values()],
         same,
     )
     if is_loose:
@@ -103,11 +98,11 @@ def edit_pairs(
     ``longer_by`` keeps only pairs where the query's length minus the target's is in that range.
     """
     if max_edits > 1:
-        queries = _spread(queries)
+        queries = spread(queries)
     candidates = _candidates(
         blocking.with_edit_probes(queries, query, max_edits, longer_by),
         blocking.with_edit_keys(targets, target, max_edits),
-        [target],
+        [query, target],
         same,
     )
     if longer_by is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clonoseek.functions.text import quoted
-from clonoseek.session import largest_input_bytes
+from clonoseek.session import largest_input_bytes, shuffle_partitions
 
 # Rows read from less than this are joined as they are: looking for hot keys would cost more than
 # it saves, and Spark usually broadcasts such a side anyway.
@@ -25,12 +25,23 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_SLICE = 16
 
 
+def is_large(frame: DataFrame) -> bool:
+    """Whether ``frame`` reads enough for its hot keys to be worth finding."""
+    return largest_input_bytes(frame) >= MIN_SALTED_BYTES
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Use all partitions for rows that are about to multiply, which adaptive execution would merge."""
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *map(quoted, frame.columns))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     *,
+    many_to_many: bool = False,
     deal_by: Sequence[str] | None = None,
     fineness: int = 1,
     strategy: str | None = None,
@@ -44,45 +55,57 @@ def salted_join(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        many_to_many: Slice the hot keys of ``lookup`` as well, in an inner join. A key that is hot
+            on both sides becomes a grid of slices.
         deal_by: The columns whose hash deals a row to its slice; by default all but the keys.
         fineness: Makes the slices that many times smaller, for rows that have many partners each.
         strategy: A join hint, such as ``merge``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted join cannot be {how!r}: it would repeat unmatched lookup rows.")
-    if largest_input_bytes(rows) >= MIN_SALTED_BYTES:
-        deal_by = deal_by or [name for name in rows.columns if name not in on]
-        rows, lookup = _sliced(rows, lookup, on, deal_by, max(ROWS_PER_SLICE // fineness, 1))
-        on = [*on, "_slice"]
-    if strategy:
-        rows = rows.hint(strategy)
-    return rows.join(lookup, list(on), how).drop("_slice")
-
-
-def _hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, columns)) or 0})"
-
-
-def _sliced(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], deal_by: Sequence[str], rows_per_slice: int
-) -> tuple[DataFrame, DataFrame]:
-    # Both sides must see the same estimate, also after a retry, so rows are sampled by their content.
-    per_slice = min(_SAMPLED_PER_SLICE, rows_per_slice)
-    hot_keys = F.broadcast(
-        rows.where(f"abs(double({_hash(deal_by)})) <= {2.0**63 * per_slice / rows_per_slice}")
-        .groupBy(F.expr(f"{_hash(on)} AS _hot_key"))
-        .count()
-        .where(f"count > {per_slice}")
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"int(least(ceil(count / {per_slice}), {MAX_SLICES})) AS _slices")
-    )
-
-    def with_slice(side: DataFrame, slice_no: str) -> DataFrame:
-        marked = side.join(hot_keys, F.expr(f"{_hash(on)} = _hot_key"), "left")
-        return marked.selectExpr("* EXCEPT (_hot_key, _slices)", f"{slice_no} AS _slice")
-
-    return (
-        with_slice(rows, f"coalesce(int(pmod({_hash(deal_by)}, _slices)), 0)"),
-        with_slice(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))"),
-    )
+    if how != "inner" and (many_to_many or how not in ("left", "left_semi", "left_anti")):
+        raise ValueError(f"This join cannot be {how!r}: copies of a row would count as unmatched.")
+
+    def hot_keys(side: DataFrame) -> _HotKeys | None:
+        if not is_large(side):
+            return None
+        dealing = [name for name in side.columns if name not in on and (deal_by is None or name in deal_by)]
+        return _HotKeys(side, on, dealing, max(ROWS_PER_SLICE // fineness, 1))
+
+    hot_rows, hot_lookup, slices = hot_keys(rows), many_to_many and hot_keys(lookup), []
+    if hot_rows:
+        rows, lookup = hot_rows.deal(rows, "_row_slice"), hot_rows.copy(lookup, "_row_slice")
+        slices.append("_row_slice")
+    if hot_lookup:
+        rows, lookup = hot_lookup.copy(rows, "_lookup_slice"), hot_lookup.deal(lookup, "_lookup_slice")
+        slices.append("_lookup_slice")
+    joined = (rows.hint(strategy) if strategy else rows).join(lookup, [*on, *slices], how)
+    return joined.drop(*slices) if slices else joined
+
+
+class _HotKeys:
+    """The frequent keys of one side of a join, each with its number of slices."""
+
+    def __init__(self, side: DataFrame, on: Sequence[str], deal_by: Sequence[str], rows_per_slice: int) -> None:
+        self.key_hash, self.row_hash = (f"xxhash64({', '.join(map(quoted, names)) or 0})" for names in (on, deal_by))
+        # Both sides must see the same estimate, also after a retry, so rows are sampled by their content.
+        per_slice = min(_SAMPLED_PER_SLICE, rows_per_slice)
+        self.table = F.broadcast(
+            side.where(f"abs(double({self.row_hash})) <= {2.0**63 * per_slice / rows_per_slice}")
+            .groupBy(F.expr(f"{self.key_hash} AS _hot_key"))
+            .count()
+            .where(f"count > {per_slice}")
+            .orderBy(F.desc("count"), "_hot_key")
+            .limit(MAX_HOT_KEYS)
+            .selectExpr("_hot_key", f"int(least(ceil(count / {per_slice}), {MAX_SLICES})) AS _slices")
+        )
+
+    def _with(self, side: DataFrame, column: str) -> DataFrame:
+        marked = side.join(self.table, F.expr(f"{self.key_hash} = _hot_key"), "left")
+        return marked.selectExpr("* EXCEPT (_hot_key, _slices)", column)
+
+    def deal(self, side: DataFrame, name: str) -> DataFrame:
+        """Give each row one of its key's slices."""
+        return self._with(side, f"coalesce(int(pmod({self.row_hash}, _slices)), 0) AS {name}")
+
+    def copy(self, side: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for all of its key's slices."""
+        return self._with(side, f"explode(sequence(0, coalesce(_slices, 1) - 1)) AS {name}")

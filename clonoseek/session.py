@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_SETTINGS = {
     "spark.app.name": "clonoseek",
     "spark.ui.enabled": "false",
+    # The plan is described again for the event log after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,7 +29,7 @@ DEFAULT_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; ``settings`` win over the defaults.
 
-    No result depends on these settings, so any other session works too.
+    No result depends on these settings, so any other classic session works too.
     """
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -112,8 +112,8 @@ def alert_on_new_entries(chains: DataFrame, entries: DataFrame, output: StreamOu
         new_sightings = news.where("entry_id IS NULL").select(*sightings.columns)
         new_entries = news.where("entry_id IS NOT NULL").select(*added.columns)
         alerts = (
-            salted_join(new_sightings, output.read(ENTRIES).unionByName(new_entries), ["cdr3b"])
-            .unionByName(salted_join(output.read(SIGHTINGS), new_entries, ["cdr3b"]))
+            salted_join(new_sightings, output.read(ENTRIES).unionByName(new_entries), ["cdr3b"], many_to_many=True)
+            .unionByName(salted_join(output.read(SIGHTINGS), new_entries, ["cdr3b"], many_to_many=True))
             .where("added_at > first_seen_at")
         )
         return {

@@ -6,6 +6,7 @@ Spark replays a batch that it did not see finish; if its version exists, nothing
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -29,6 +30,9 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Those settings are on the session while a stream starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamTable:
@@ -70,7 +74,7 @@ class StreamOutput:
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
         partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
         # A stream takes its own copy of the settings when it starts.
-        with default_settings(self.spark, {**_STATE_SETTINGS, **partitions}):
+        with _STARTING, default_settings(self.spark, {**_STATE_SETTINGS, **partitions}):
             query = writer.trigger(**self.trigger).foreachBatch(commit).start()
         query.awaitTermination()
 

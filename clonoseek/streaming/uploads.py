@@ -58,7 +58,7 @@ def search_uploads(uploads: DataFrame, entries: DataFrame, output: StreamOutput)
             )
         )
         return {
-            UPLOAD_HITS: salted_join(queries, answers, ["lookup"]).drop("lookup"),
+            UPLOAD_HITS: salted_join(queries, answers, ["lookup"], many_to_many=True).drop("lookup"),
             SEARCHED_UPLOADS: searched,
             REJECTED_UPLOADS: rejected_uploads(batch, queries),
         }

@@ -7,6 +7,7 @@ import pytest
 
 from clonoseek.session import build_session
 from tests.awkward_tables import write_awkward_copy, write_empty_copy
+from tests.helpers import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -51,16 +52,9 @@ def empty_dir(small_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Make small tables take the paths of large ones: salted shuffle joins over many partitions."""
-    monkeypatch.setattr("clonoseek.operators.skew.MIN_SALTED_BYTES", 0)
-    monkeypatch.setattr("clonoseek.operators.skew.ROWS_PER_SLICE", 8)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def at_scale(spark):
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward"])

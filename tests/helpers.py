@@ -3,15 +3,27 @@
 import csv
 import functools
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 
+from clonoseek.operators import skew
+from clonoseek.session import default_settings
 from tests.awkward_tables import TABLES
 
 
+@contextmanager
+def as_if_large(spark):
+    """Make small tables take the paths of large ones: salted shuffle joins over many partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with patch.multiple(skew, MIN_SALTED_BYTES=0, ROWS_PER_SLICE=8), default_settings(spark, settings):
+        yield
+
+
 def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

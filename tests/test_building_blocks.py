@@ -20,11 +20,14 @@ def test_a_salted_join_equals_a_plain_one(spark, at_scale, how):
     assert_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
 
 
-def test_a_key_with_most_rows_is_spread_over_the_partitions(spark, at_scale):
-    rows = spark.range(8000).selectExpr("id", "if(id < 7000, 0, id) AS key")
-    joined = salted_join(rows, spark.range(8000).toDF("key"), ["key"])
+@pytest.mark.parametrize(("hot_rows", "hot_lookups"), [(7000, 1), (1, 7000), (400, 400)])
+def test_the_output_of_a_hot_key_is_whole_and_spread_over_the_partitions(spark, at_scale, hot_rows, hot_lookups):
+    rows = spark.range(8000).selectExpr("id AS a", f"if(id < {hot_rows}, 0, id) AS key")
+    lookup = spark.range(8000).selectExpr("id AS b", f"if(id < {hot_lookups}, 0, -id) AS key")
+    joined = salted_join(rows, lookup, ["key"], many_to_many=True)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 8000 and max(sizes) < 1500
+    assert sum(sizes) == joined.distinct().count() == hot_rows * hot_lookups
+    assert max(sizes) < 1.5 * sum(sizes) / 8
 
 
 def test_a_large_group_is_numbered_across_partitions(spark, at_scale):

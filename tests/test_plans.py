@@ -25,7 +25,10 @@ def plan_of(capsys):
         catalogue.build_catalogue, catalogue.source_overlap, cohort.query_publicness, uploads.read_queries,
     ],
 )
-def test_no_job_compares_all_pairs_or_leaves_the_jvm(spark, small_dir, at_scale, plan_of, job):
+def test_no_job_compares_all_pairs_or_leaves_the_jvm(spark, small_dir, at_scale, monkeypatch, plan_of, job):
+    # A stored intermediate table would hide the plan that made it.
+    monkeypatch.setattr("clonoseek.operators.search.materialise", lambda frame: frame)
+    monkeypatch.setattr("clonoseek.analytics.catalogue.materialise", lambda frame: frame)
     assert not re.findall("Cartesian|NestedLoop|Python|InArrow|InPandas", plan_of(job(spark, small_dir)))
 
 
