@@ -1,6 +1,6 @@
 """Join keys that two sequences are certain to share if they are similar enough.
 
-Both schemes rest on the pigeonhole principle: cut a sequence into ``n + kept`` parts, and ``n``
+All schemes rest on the pigeonhole principle: cut a sequence into ``n + kept`` parts, and ``n``
 differences leave at least ``kept`` of them intact. Each choice of ``kept`` parts is hashed to one
 key, which turns a similarity search into an equi-join that loses no pair. Keeping several parts,
 not one, matters for receptors, since most of them begin and end alike.
@@ -19,7 +19,6 @@ from clonoseek.functions import blosum
 from clonoseek.functions.literals import constant
 from clonoseek.functions.motifs import GERMLINE_LETTERS
 from clonoseek.functions.text import AMINO_ACIDS
-from clonoseek.operators.columns import with_computed
 
 KEY = "_key"
 
@@ -49,9 +48,17 @@ def _lane_choices() -> list[list[tuple[int, ...]]]:
     return choices
 
 
+def _lane_hashes(text: str, lane_count: str) -> str:
+    """SQL for an array with one hash per lane, where lane ``n`` has every ``lane_count``-th letter from ``n``."""
+    letters = f"regexp_replace(substr({text}, n), '(.).{{0,' || ({lane_count} - 1) || '}}', '$1')"
+    return f"transform(sequence(1, {lane_count}), n -> xxhash64(length({text}), {lane_count}, n, {letters}))"
+
+
 def with_blosum_keys(frame: DataFrame, sequence: str, self_score: str, threshold: float, key: str = KEY) -> DataFrame:
     """One row per key of each valid sequence; pairs that reach ``threshold`` share a key.
 
+    ``self_score`` names the column that holds the sequence's score with itself.
+
     Let a pair differ by family in ``n`` positions, with self-scores Q and R and pair score S.
     Then ``S <= min(Q, R) - FAMILY_LOSS * n``, so reaching a threshold ``t > 0`` needs
     ``n <= (1 - t) * min(Q, R) / FAMILY_LOSS``, the pair's budget. No substitution loses one side
@@ -72,28 +79,29 @@ def with_blosum_keys(frame: DataFrame, sequence: str, self_score: str, threshold
     choices = _lane_choices()
     kept_lanes = ", ".join(str(len(choice[0])) for choice in choices)
     lane_count = f"(_budget + coalesce(get(array({kept_lanes}), _budget), 1))"
-    lane_letters = f"regexp_replace(substr(_family, n), '(.).{{0,' || ({lane_count} - 1) || '}}', '$1')"
-    lanes = f"""
-        if(_budget = 0,
-           array(xxhash64(_family)),
-           transform(sequence(1, {lane_count}),
-                     n -> xxhash64(length(_family), _budget, n, {lane_letters})))
-    """
+    lanes = f"if(_budget = 0, array(xxhash64(_family)), {_lane_hashes('_family', lane_count)})"
     intact_lanes = F.coalesce(
         F.get(constant(choices, "array<array<array<int>>>"), "_budget"),
         F.expr("transform(sequence(0, _budget), lane -> array(lane))"),
     )
     hashes = ", ".join(f"get(_lanes, get(_intact, {i}))" for i in range(_MAX_KEPT_LANES))
     return (
-        with_computed(frame, **{self_score: blosum.self_score(sequence)})
-        .withColumn("_family", F.translate(sequence, "".join(families), "".join(families.values())))
+        frame.withColumn("_family", F.translate(sequence, "".join(families), "".join(families.values())))
         .selectExpr("*", f"explode(sequence({budget(threshold)}, {budget(1)})) AS _budget")
         .withColumns({"_lanes": F.expr(lanes), "_choices": intact_lanes})
         .selectExpr("*", "explode_outer(_choices) AS _intact")
-        .selectExpr(*frame.columns, self_score, f"xxhash64({hashes}) AS {key}")
+        .selectExpr(*frame.columns, f"xxhash64({hashes}) AS {key}")
     )
 
 
+def with_substitution_keys(frame: DataFrame, sequence: str, substitutions: int) -> DataFrame:
+    """One row per key; sequences that differ by at most so many substitutions, of any cost, share one."""
+    lanes = substitutions + 2
+    keys = ", ".join(f"xxhash64(_lanes[{a}], _lanes[{b}])" for a, b in combinations(range(lanes), 2))
+    laned = frame.selectExpr("*", f"{_lane_hashes(sequence, str(lanes))} AS _lanes")
+    return laned.selectExpr(*frame.columns, f"explode(array({keys})) AS {KEY}")
+
+
 def _kept_segments(max_edits: int) -> int:
     return 3 if max_edits <= 2 else 2
 

@@ -7,7 +7,7 @@ both sides; all other columns are carried along and must have different names.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,14 @@ from clonoseek.functions import blosum
 from clonoseek.operators import blocking
 from clonoseek.operators.columns import with_computed
 from clonoseek.operators.skew import salted_join, spread
+from clonoseek.session import shuffle_partitions
 
 # Below this similarity a sequence has many keys and most candidates are unequal.
 LOOSE_THRESHOLD = 0.95
 
+# An approximate search still finds every pair that differs in at most this many letters.
+_ALWAYS_FOUND_SUBSTITUTIONS = 3
+
 
 def _candidates(queries: DataFrame, targets: DataFrame, compared: Sequence[str], same: Sequence[str]) -> DataFrame:
     # Spark's size estimate ignores the keys per row, so it must not choose a broadcast here.
@@ -29,17 +33,23 @@ def _candidates(queries: DataFrame, targets: DataFrame, compared: Sequence[str],
 
 
 def _once_each(pairs: DataFrame) -> DataFrame:
-    """Drop repeated pairs. They come from different keys, so a task has few to drop before the shuffle."""
-    return spread(pairs).distinct()
+    """Drop repeated pairs, and leave the rest on all partitions.
+
+    Repeats come from different keys, so a task would find few to drop before the shuffle.
+    """
+    return pairs.repartition(shuffle_partitions(pairs.sparkSession), *pairs.columns).distinct()
 
 
-def _with_blosum_key(frame: DataFrame, sequences: Iterable[str], threshold: float) -> DataFrame:
+def _with_blosum_key(frame: DataFrame, sequences: Sequence[str], threshold: float, widen: bool) -> DataFrame:
     """Key the rows on all their sequences at once, adding each one's ``_self_`` score."""
-    keys = {sequence: f"_key_{sequence}" for sequence in sequences}
-    for sequence, key in keys.items():
-        frame = blocking.with_blosum_keys(frame, sequence, f"_self_{sequence}", threshold, key)
-    listed = ", ".join(keys.values())
-    return frame.selectExpr(f"* EXCEPT ({listed})", f"xxhash64({listed}) AS {blocking.KEY}")
+    scored = keyed = with_computed(frame, **{f"_self_{name}": blosum.self_score(name) for name in sequences})
+    for name in sequences:
+        keyed = blocking.with_blosum_keys(keyed, name, f"_self_{name}", threshold, f"_key_{name}")
+    keys = ", ".join(f"_key_{name}" for name in sequences)
+    keyed = keyed.selectExpr(f"* EXCEPT ({keys})", f"xxhash64({keys}) AS {blocking.KEY}")
+    if widen:
+        return keyed.unionByName(blocking.with_substitution_keys(scored, sequences[0], _ALWAYS_FOUND_SUBSTITUTIONS))
+    return keyed
 
 
 def blosum_pairs(
@@ -56,7 +66,8 @@ def blosum_pairs(
     Their keys multiply, so compare one column at a time below :data:`LOOSE_THRESHOLD`.
 
     No pair is missed unless ``complete_from`` is given. Then the cheaper keys of that stricter
-    threshold are used: pairs that reach it are all found, and weaker ones mostly.
+    threshold find all pairs that reach it, and the weaker ones that differ by many mild
+    substitutions. Keys on the exact letters add those that differ by a few harsh ones.
     """
     key_threshold = threshold if complete_from is None else max(threshold, complete_from)
     is_loose = key_threshold < LOOSE_THRESHOLD
@@ -65,8 +76,8 @@ def blosum_pairs(
         queries = spread(queries).withColumn("_packed_query", blosum.packed_middle(query))
         targets = spread(targets).withColumn("_packed_target", blosum.packed_middle(target))
     candidates = _candidates(
-        _with_blosum_key(queries, compare, key_threshold),
-        _with_blosum_key(targets, compare.values(), key_threshold),
+        _with_blosum_key(queries, list(compare), key_threshold, widen=key_threshold > threshold),
+        _with_blosum_key(targets, list(compare.values()), key_threshold, widen=key_threshold > threshold),
         [*compare, *compare.values()],
         same,
     )

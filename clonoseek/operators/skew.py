@@ -32,7 +32,8 @@ def is_large(frame: DataFrame) -> bool:
 
 def spread(frame: DataFrame) -> DataFrame:
     """Use all partitions for rows that are about to multiply, which adaptive execution would merge."""
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *map(quoted, frame.columns))
+    # By the columns themselves, Spark would drop this shuffle as a repeat of a preceding distinct.
+    return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(*map(quoted, frame.columns)))
 
 
 def salted_join(

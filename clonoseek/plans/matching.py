@@ -121,7 +121,7 @@ def match_same_v_gene(spark: SparkSession, data_dir: str, threshold: float = 0.9
 
 
 def approx_loose_match(
-    spark: SparkSession, data_dir: str, threshold: float = 0.80, complete_from: float = 0.85
+    spark: SparkSession, data_dir: str, threshold: float = 0.80, complete_from: float = 0.88
 ) -> DataFrame:
     """Distinct beta pairs down to a loose similarity, trading a few of the weakest for speed.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clonoseek import workspace
 from clonoseek.operators.ordering import keep_first, number_rows
-from clonoseek.operators.skew import salted_join
+from clonoseek.operators.skew import salted_join, spread
 from clonoseek.sources.csv_files import read_numbered_csv, write_csv
 from tests.helpers import assert_rows, csv_rows
 
@@ -30,6 +30,11 @@ def test_the_output_of_a_hot_key_is_whole_and_spread_over_the_partitions(spark,
     assert max(sizes) < 1.5 * sum(sizes) / 8
 
 
+def test_spreading_survives_a_preceding_distinct(spark):
+    few = spark.range(400).selectExpr("id % 200 AS value").distinct()
+    assert len(set(spread(few).select(F.spark_partition_id()).collect())) == 8
+
+
 def test_a_large_group_is_numbered_across_partitions(spark, at_scale):
     rows = spark.range(5000).selectExpr("xxhash64(id) AS place", "if(id % 2 = 0, NULL, id % 7) AS part")
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY part ORDER BY place)").collect()

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from clonoseek import MatchRule, search, sort_hits
-from clonoseek.functions.blosum import BLOSUM62, pair_scores, substitution_loss
+from clonoseek.functions.blosum import BLOSUM62, pair_scores, self_score, substitution_loss
 from clonoseek.functions.text import AMINO_ACIDS
 from clonoseek.operators import blocking
 from clonoseek.operators.similarity import blosum_pairs, edit_pairs
@@ -44,6 +44,15 @@ def test_blosum_join_equals_comparing_all_pairs(spark, threshold):
     assert_rows(found.select("q", "r", "score"), [pair for pair in scored if pair[2] >= threshold])
 
 
+def test_an_approximate_join_keeps_both_its_promises(spark):
+    sequences = families(6, [*range(8, 31)] * 3, indels=False)
+    true = {(q, r) for q, r in product(sequences, repeat=2) if (slow.similarity(q, r) or 0) >= 0.7}
+    promised = {(q, r) for q, r in true if slow.similarity(q, r) >= 0.88 or sum(a != b for a, b in zip(q, r)) <= 3}
+    sides = column(spark, "q", sequences), column(spark, "r", sequences)
+    found = blosum_pairs(*sides, {"q": "r"}, 0.7, complete_from=0.88).select("q", "r").collect()
+    assert promised <= set(map(tuple, found)) <= true
+
+
 @pytest.fixture(scope="module")
 def distances():
     odd = ["", "CAS\N{CYRILLIC CAPITAL LETTER ES}LGF", "CASCLGF", "CA\N{GRINNING FACE}CLGF", "AAAAAAAA", "AAAAAAAAAAA"]
@@ -77,6 +86,7 @@ def test_the_matrix_has_the_properties_that_the_keys_rely_on():
 def test_shared_germline_ends_do_not_crowd_a_key(spark):
     rng = random.Random(3)
     chains = column(spark, "s", {f"CASS{''.join(rng.choices(AMINO_ACIDS, k=8))}EQYF" for _ in range(5000)})
+    chains = chains.withColumn("own", self_score("s"))
     for keyed in (blocking.with_edit_keys(chains, "s", 2), blocking.with_blosum_keys(chains, "s", "own", 0.9)):
         assert keyed.groupBy(blocking.KEY).count().selectExpr("max(count)").first()[0] < 40
 

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from clonoseek.plans import uploads as jobs
+from clonoseek.sources.folders import uploads_from_files
+from clonoseek.sources.uploads import read_queries
 from tests import brute_force as slow
 from tests.helpers import assert_rows, csv_rows, table_rows
 
@@ -159,6 +161,14 @@ def test_files_in_a_folder_are_requests(spark, empty_dir, tmp_path):
     assert_rows(jobs.read_fasta(spark, empty_dir, str(tmp_path)).drop("upload_id"), [("body", "a", "CASSLF", 1)])
 
 
+def test_two_folders_of_fasta_files_pair_by_file_name(spark, tmp_path):
+    for chain, text in (("beta", ">a\nCASF\n>b\nCATF"), ("alpha", ">b\nCAVF")):
+        (tmp_path / chain).mkdir()
+        (tmp_path / chain / "donor.fa").write_text(text)
+    requests = uploads_from_files(spark, f"{tmp_path}/beta", "paired", f"{tmp_path}/alpha")
+    assert_rows(read_queries(requests).drop("upload_id"), [("paired", "b", "CAVF", "CATF")])
+
+
 def test_very_long_fields_and_blank_runs_are_read_whole(spark, empty_dir, tmp_path):
     (tmp_path / "long.csv").write_text('name,cdr3b\n"' + 'a""\n' * 200_000 + '",CASSF\n')
     (tmp_path / "long.fa").write_text(">b\n" + "CA\n" * 200_000 + " \n" * 200_000 + "S" + " " * 200_000 + "F")
