@@ -4,8 +4,8 @@ A version is written to a folder of its own and counts only once its marker file
 therefore never see half a write, a stopped job can simply be run again, and nothing is ever
 overwritten or deleted. One writer at a time is assumed. The layout is::
 
-    ROOT/committed/000000000007-3fa9c1    empty marker
-    ROOT/000000000007-3fa9c1/TABLE/       Parquet
+    ROOT/committed/000000000007-3fa9c1d07b52    empty marker
+    ROOT/000000000007-3fa9c1d07b52/TABLE/       Parquet
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ class Versions:
         file_system, markers = hadoop_path(self.spark, f"{self.root}/committed")
         if not file_system.exists(markers):
             return {}
-        names = sorted(status.getPath().getName() for status in file_system.listStatus(markers))
+        # A stream has a marker per batch, so the names are fetched as one text and not one by one.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(markers))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = sorted(path.rpartition("/")[2] for path in listing.splitlines())
         return {int(name.partition("-")[0]): f"{self.root}/{name}" for name in names}
 
     def numbers(self) -> list[int]:

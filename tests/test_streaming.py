@@ -1,12 +1,16 @@
 """Streams end in the same tables whatever the order of arrival, the batches and the stops."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from clonoseek.plans import streams, streams_sql
+from clonoseek.sources.tables import stream_table
 from clonoseek.sources.versions import Versions
+from clonoseek.streaming.chains import pair_cells
 from clonoseek.streaming.entries import REJECTED_ENTRIES
 from clonoseek.streaming.output import StreamOutput
 from tests import brute_force as slow
@@ -62,3 +66,18 @@ def test_entries_without_a_valid_beta_are_quarantined_once(spark, awkward_dir, t
     entries = table_rows(awkward_dir, "known_receptors")
     expected = [(entry["entry_id"],) for entry in entries if not slow.valid(slow.clean(entry["cdr3b"]))]
     assert_rows(StreamOutput(spark, str(tmp_path)).read(REJECTED_ENTRIES).select("entry_id"), expected)
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, small_dir, tmp_path):
+    output = StreamOutput(spark, str(tmp_path), interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(pair_cells, stream_table(spark, small_dir, "airr_chains"), output)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert query.isActive
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), small_dir, streams_sql.PAIRED_CELLS)
