@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from clonoseek.functions.text import MIN_SEARCH_LENGTH, cleaned, quoted
 from clonoseek.operators.columns import require_columns, with_computed, with_valid_sequences
 from clonoseek.operators.similarity import LOOSE_THRESHOLD, blosum_pairs, edit_pairs
 from clonoseek.operators.skew import is_large, salted_join, spread
+from clonoseek.session import concurrently
 from clonoseek.workspace import materialise
 
 METHODS = ("blosum", "edit", "exact")
@@ -102,6 +104,23 @@ def _chain_pairs(
     return blosum_pairs(queries, targets, {f"query_{column}": column}, rule.threshold, same)
 
 
+def _match_alphas(
+    betas: DataFrame, queries: DataFrame, entries: DataFrame, rule: MatchRule, same: Sequence[str]
+) -> DataFrame:
+    """Extend beta matches to both chains, for rules with too many keys per chain to combine them.
+
+    The alphas of each matched beta are blocked too, since a public beta can have countless alphas.
+    """
+    betas = materialise(betas.withColumnRenamed("score", "beta_score"))
+    shared = [*same, "cdr3b"]
+    asked = salted_join(queries.select(*same, *rule.query_columns).distinct(), betas, [*same, "query_cdr3b"])
+    known = salted_join(entries.select(*same, *rule.columns).distinct(), betas, shared, "left_semi")
+    if is_large(asked) or is_large(known):
+        asked, known = concurrently(betas.sparkSession, partial(materialise, asked), partial(materialise, known))
+    total = "score + beta_score" if rule.method == "edit" else "(score + beta_score) / 2"
+    return _chain_pairs(asked, known, "cdr3a", rule, shared).withColumn("score", F.expr(total)).drop("beta_score")
+
+
 def matching_sequences(
     queries: DataFrame, entries: DataFrame, rule: MatchRule = DEFAULT_RULE, same: Sequence[str] = ()
 ) -> DataFrame:
@@ -121,14 +140,8 @@ def matching_sequences(
         return _chain_pairs(asked, known, rule.columns[0], rule, same)
     if rule.method == "blosum" and rule.threshold >= LOOSE_THRESHOLD:
         return blosum_pairs(asked, known, dict(zip(rule.query_columns, rule.columns)), rule.threshold, same)
-
-    # With many keys per chain, the betas are matched first and then the alphas of each matched beta.
-    # Those are blocked as well, since one public beta can come with countless alphas.
     betas = _chain_pairs(distinct(queries, "query_cdr3b"), distinct(entries, "cdr3b"), "cdr3b", rule, same)
-    reached = salted_join(asked, betas.withColumnRenamed("score", "beta_score"), [*same, "query_cdr3b"])
-    both = _chain_pairs(reached, known, "cdr3a", rule, [*same, "cdr3b"])
-    total = "score + beta_score" if rule.method == "edit" else "(score + beta_score) / 2"
-    return both.withColumn("score", F.expr(total)).drop("beta_score")
+    return _match_alphas(betas, queries, entries, rule, same)
 
 
 def search(

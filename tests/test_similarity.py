@@ -130,8 +130,14 @@ def test_in_paired_mode_each_chain_must_pass(spark):
     queries = spark.createDataFrame([("CAVIDYKLSF", beta)], "query_cdr3a string, query_cdr3b string")
     known = [("CAVVDYKLSF", "CASSLISPSEQFF"), ("CAIVDYKLSF", beta), (None, beta)]
     catalogue = spark.createDataFrame(known, "cdr3a string, cdr3b string")
-    for rule, score in ((MatchRule(chain="paired"), 0.983), (MatchRule("edit", 1, "paired"), 2)):
-        assert_rows(search(queries, catalogue, rule).select("cdr3a", "score"), [("CAVVDYKLSF", score)])
+    for method, threshold, expected in (
+        ("blosum", 0.97, [("CAVVDYKLSF", 0.983)]),
+        ("blosum", 0.9, [("CAVVDYKLSF", 0.983), ("CAIVDYKLSF", 0.9811)]),
+        ("edit", 1, [("CAVVDYKLSF", 2)]),
+        ("edit", 2, [("CAVVDYKLSF", 2), ("CAIVDYKLSF", 2)]),
+    ):
+        hits = search(queries, catalogue, MatchRule(method, threshold, "paired"))
+        assert_rows(hits.select("cdr3a", "score"), expected)
 
 
 @pytest.mark.parametrize("options", [{"method": "hamming"}, {"chain": "gamma"}, {"method": "edit", "threshold": -1}])
