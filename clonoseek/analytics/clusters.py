@@ -13,6 +13,9 @@ from clonoseek.operators.similarity import edit_pairs, single_edit_links
 from clonoseek.operators.skew import salted_join
 from clonoseek.workspace import materialise
 
+# The group figures of a beta without links. Most are such, and skip the aggregate.
+_ALONE = "struct(cdr3b label, 1L size, bigint(is_known) known, bigint(is_observed) observed)"
+
 
 def _nodes(observed: DataFrame, entries: DataFrame) -> DataFrame:
     """The distinct searchable betas of both tables, with ``is_observed`` and ``is_known``."""
@@ -35,10 +38,6 @@ def _described(leaders: DataFrame, nodes: DataFrame, group: str) -> DataFrame:
     return salted_join(members, groups, ["leader"])
 
 
-# The same figures for a beta without links. Most are such, and skip the aggregate.
-_ALONE = "struct(cdr3b label, 1L size, bigint(is_known) known, bigint(is_observed) observed)"
-
-
 def cluster_receptors(observed: DataFrame, entries: DataFrame) -> DataFrame:
     """Each beta of either table with its cluster: all betas reachable over any number of edits."""
     nodes = _nodes(observed, entries)

@@ -45,27 +45,32 @@ def _distance(rule: MatchRule, score: str = "score") -> str:
     return score if rule.method == "edit" else f"-{score}"
 
 
-def summarise_hit_rows(
-    hits: DataFrame, groups: DataFrame, group: str, rule: MatchRule = DEFAULT_RULE, weight: str = "1"
-) -> DataFrame:
-    """Add to each of ``groups`` its hits, and the distinct query sequences, epitopes and sources hit.
+def hit_figures(rule: MatchRule = DEFAULT_RULE, weight: str = "1") -> dict[str, Column]:
+    """Aggregates for the hits, and the distinct query sequences, epitopes and sources among them.
 
-    A row of ``hits`` stands for ``weight`` hits. In paired mode the sequences are the beta chains.
+    A row stands for ``weight`` hits. In paired mode the sequences are the beta chains.
     """
     figures = {
-        "hits": f"sum({weight})",
+        "hits": f"coalesce(sum({weight}), 0)",
         "sequences_hit": f"count(DISTINCT {rule.query_columns[-1]})",
         "epitopes": "count(DISTINCT epitope)",
         "sources": "count(DISTINCT source_db)",
     }
-    found = hits.groupBy(group).agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
-    return groups.join(found, group, "left").fillna(0, list(figures))
+    return {name: F.expr(f"{figure} AS {name}") for name, figure in figures.items()}
+
+
+def summarise_hit_rows(
+    hits: DataFrame, groups: DataFrame, group: str, rule: MatchRule = DEFAULT_RULE, weight: str = "1"
+) -> DataFrame:
+    """Add its :func:`hit_figures` to each of ``groups``, with zeros if it has no hit."""
+    figures = hit_figures(rule, weight)
+    return groups.join(hits.groupBy(group).agg(*figures.values()), group, "left").fillna(0, list(figures))
 
 
 def summarise_hits(
     queries: DataFrame, catalogue: DataFrame, group: str, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Per ``group`` of queries: its number of ``queries``, and the figures of :func:`summarise_hit_rows`."""
+    """Per ``group`` of queries: its number of ``queries``, and its :func:`hit_figures`."""
     usable = usable_queries(queries, rule)
     entries = searchable_entries(catalogue, rule).withColumn("epitope", trimmed("epitope"))
     found = _with_copies(_entries_hit(usable, entries, rule, ["epitope", "source_db"]), usable, rule, [group])

@@ -10,8 +10,10 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clonoseek import plans
+from clonoseek.analytics.hits import hit_figures
 from clonoseek.operators.catalogue import for_chain_mode, mark_searchable
 from clonoseek.operators.harmonise import ALL_SOURCES
 from clonoseek.operators.ordering import union_all
@@ -68,7 +70,11 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
         raise ValueError(f"{options.input} gives no {rule.chain} queries.")
     hits = search(queries, materialise(entries_for(_catalogue(spark, options), rule)), rule, reusable=True)
     write_csv(sort_hits(hits, rule, best_first=options.best_first), f"{options.output}/hits", options.single_file)
-    print(f"{count} queries gave {hits.count()} hits in {options.output}/hits")
+    per_source = hits.groupBy("source_db").agg(F.expr("count(*) AS hits")).orderBy(F.desc("hits"), "source_db")
+    write_csv(per_source, f"{options.output}/hits_by_source")
+    total = hits.agg(*hit_figures(rule).values()).first()
+    print(f"{count} queries gave {total.hits} hits in {options.output}/hits")
+    print(f"Sequences with a hit: {total.sequences_hit}; epitopes: {total.epitopes}; sources: {total.sources}")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

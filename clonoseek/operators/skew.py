@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -52,7 +53,7 @@ def salted_join(
     The rows of each hot key are dealt into slices, and that key's ``lookup`` rows are copied to
     every slice; other keys are not copied. Adaptive execution cannot replace this: it judges a
     partition by its input, whereas an expanded clone that meets its catalogue entries has a small
-    input and a huge output.
+    input and a huge output. A sliced side is read twice, and must give the same rows both times.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -68,7 +69,9 @@ def salted_join(
     def hot_keys(side: DataFrame) -> _HotKeys | None:
         if not is_large(side):
             return None
-        dealing = [name for name in side.columns if name not in on and (deal_by is None or name in deal_by)]
+        # Maps cannot be hashed, and a floating-point sum may change in its last digit on a retry.
+        stable = [name for name, kind in side.dtypes if not re.search("map<|double|float", kind)]
+        dealing = [name for name in stable if name not in on and (deal_by is None or name in deal_by)]
         return _HotKeys(side, on, dealing, max(ROWS_PER_SLICE // fineness, 1))
 
     hot_rows, hot_lookup, slices = hot_keys(rows), many_to_many and hot_keys(lookup), []

@@ -2,8 +2,9 @@
 
 import pytest
 
+from clonoseek import load_catalogue, read_query_file, search
 from clonoseek.cli import main
-from tests.helpers import csv_rows
+from tests.helpers import csv_rows, table_rows
 
 
 @pytest.fixture
@@ -27,12 +28,23 @@ def test_search_of_downloaded_and_own_files_and_then_of_the_stored_catalogue(fol
     custom = [f"--custom={folder}/lab.tsv", "--custom-beta-col=mine"]
     main([*common, f"{folder}/one", f"--source-dir={folder}/sources", *custom])
     assert hits(folder / "one") == [("cell_1", "1.0", "", "lab"), ("cell_1", "0.9848", "A2", "MixTCRpred")]
-    assert "2 queries gave 2 hits" in capsys.readouterr().out
+    assert [row["source_db"] for row in csv_rows(folder / "one" / "hits_by_source")] == ["MixTCRpred", "lab"]
+    printed = capsys.readouterr().out
+    assert "2 queries gave 2 hits" in printed and "with a hit: 1; epitopes: 2; sources: 2" in printed
 
     main([*common, f"{folder}/two", "--method=edit", "--threshold=1", "--single-file"])
     assert hits(folder / "two") == [("cell_1", "1", "A2", "MixTCRpred")]
 
 
+def test_search_of_the_source_tables_agrees_with_the_library(spark, small_dir, tmp_path):
+    betas = [row["cdr3_beta_aa"] for row in table_rows(small_dir, "mcpas_records") if row["cdr3_beta_aa"]]
+    (tmp_path / "list").write_text("\n".join(betas))
+    main(["search", f"{tmp_path}/list", f"{tmp_path}/out", "--list", f"--data-dir={small_dir}", "--sources", "mcpas"])
+
+    queries = read_query_file(spark, f"{tmp_path}/list", is_list=True).select("query_name", "query_cdr3b")
+    assert len(hits(tmp_path / "out")) == search(queries, load_catalogue(spark, small_dir, ["mcpas"])).count() > 0
+
+
 def test_a_search_without_databases_is_refused(folder, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["search", f"{folder}/patient.fasta", f"{folder}/out"])
