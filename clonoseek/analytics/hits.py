@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clonoseek.functions.labels import allele_groups
@@ -24,7 +24,7 @@ from clonoseek.operators.search import (
     searchable_entries,
     usable_queries,
 )
-from clonoseek.operators.skew import salted_join
+from clonoseek.operators.skew import salted_join, spread
 from clonoseek.workspace import materialise
 
 
@@ -160,7 +160,7 @@ def rank_epitopes(queries: DataFrame, catalogue: DataFrame, rule: MatchRule = DE
         )
         .withColumn("epitope_rank", F.row_number().over(order))
     )
-    return salted_join(usable, ranked, rule.query_columns).drop(*rule.query_columns)
+    return salted_join(usable, spread(ranked), rule.query_columns).drop(*rule.query_columns)
 
 
 def sweep_thresholds(

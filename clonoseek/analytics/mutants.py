@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clonoseek.operators.columns import with_valid_sequences
 from clonoseek.operators.search import usable_queries
-from clonoseek.operators.skew import salted_join
+from clonoseek.operators.skew import salted_join, spread
 
 
 def variant_ratios(scans: DataFrame) -> DataFrame:
@@ -43,4 +43,4 @@ def variant_responses(queries: DataFrame, scans: DataFrame, group: str) -> DataF
     carried = (
         usable_queries(queries).groupBy(group, F.expr("query_cdr3b AS cdr3b")).agg(F.expr("count(*) AS queries"))
     )
-    return salted_join(carried, responses, ["cdr3b"]).select(group, *responses.columns, "queries")
+    return salted_join(carried, spread(responses), ["cdr3b"]).select(group, *responses.columns, "queries")

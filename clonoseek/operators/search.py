@@ -172,13 +172,12 @@ def search(
         answers = _as_own_match(entries, rule)
     else:
         matches = matching_sequences(queries, entries, rule, same)
-        answers = salted_join(entries, matches.withColumn("score", reported_score(rule)), [*same, *rule.columns])
-        if is_large(answers):
-            # Finding the hot keys among the answers would otherwise repeat the whole search.
+        scored = matches.withColumn("score", reported_score(rule))
+        # Where Spark broadcasts the queries, it is the answers' partitions that share out the hits.
+        answers = spread(salted_join(entries, scored, [*same, *rule.columns]))
+        # Finding the hot keys among large answers would otherwise repeat the whole search.
+        if reusable or is_large(answers):
             answers = materialise(answers)
-        else:
-            # Small queries are broadcast, so the answers' partitions share out the hits.
-            answers = materialise(spread(answers)) if reusable else spread(answers)
     hits = salted_join(queries, answers, [*same, *rule.query_columns], many_to_many=True)
     return hits.selectExpr(*map(quoted, columns))
 

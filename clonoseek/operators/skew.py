@@ -31,10 +31,19 @@ def is_large(frame: DataFrame) -> bool:
     return largest_input_bytes(frame) >= MIN_SALTED_BYTES
 
 
+def _stable_columns(frame: DataFrame) -> list[str]:
+    """Leave out maps, which cannot be hashed, and floats, whose last digit may change on a retry."""
+    return [name for name, kind in frame.dtypes if not re.search("map<|double|float", kind)]
+
+
+def _hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, columns)) or 0})"
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Use all partitions for rows that are about to multiply, which adaptive execution would merge."""
     # By the columns themselves, Spark would drop this shuffle as a repeat of a preceding distinct.
-    return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(*map(quoted, frame.columns)))
+    return frame.repartition(shuffle_partitions(frame.sparkSession), F.expr(_hash(_stable_columns(frame))))
 
 
 def salted_join(
@@ -69,9 +78,7 @@ def salted_join(
     def hot_keys(side: DataFrame) -> _HotKeys | None:
         if not is_large(side):
             return None
-        # Maps cannot be hashed, and a floating-point sum may change in its last digit on a retry.
-        stable = [name for name, kind in side.dtypes if not re.search("map<|double|float", kind)]
-        dealing = [name for name in stable if name not in on and (deal_by is None or name in deal_by)]
+        dealing = [name for name in _stable_columns(side) if name not in on and (deal_by is None or name in deal_by)]
         return _HotKeys(side, on, dealing, max(ROWS_PER_SLICE // fineness, 1))
 
     hot_rows, hot_lookup, slices = hot_keys(rows), many_to_many and hot_keys(lookup), []
@@ -89,7 +96,7 @@ class _HotKeys:
     """The frequent keys of one side of a join, each with its number of slices."""
 
     def __init__(self, side: DataFrame, on: Sequence[str], deal_by: Sequence[str], rows_per_slice: int) -> None:
-        self.key_hash, self.row_hash = (f"xxhash64({', '.join(map(quoted, names)) or 0})" for names in (on, deal_by))
+        self.key_hash, self.row_hash = _hash(on), _hash(deal_by)
         # Both sides must see the same estimate, also after a retry, so rows are sampled by their content.
         per_slice = min(_SAMPLED_PER_SLICE, rows_per_slice)
         self.table = F.broadcast(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clonoseek.functions.text import MIN_SEARCH_LENGTH
 from clonoseek.operators.catalogue import labelled_betas
-from clonoseek.operators.ordering import keep_first
+from clonoseek.operators.ordering import union_all
 from clonoseek.operators.pairing import CELL, beta_chains, paired_cells
 from clonoseek.operators.search import MatchRule, search, searchable_entries
 from clonoseek.operators.skew import salted_join
@@ -100,27 +100,28 @@ def alert_on_new_entries(chains: DataFrame, entries: DataFrame, output: StreamOu
     is joined to the other side's stored history. A late row can only move a sighting earlier,
     which adds or corrects alerts but never withdraws one.
     """
-    sightings = (
-        beta_chains(chains, MIN_SEARCH_LENGTH)
-        .groupBy("sample_id", "cdr3b")
-        .agg(F.expr("min(sequenced_at) AS first_seen_at"))
-    )
+    sighting = ["sample_id", "cdr3b"]
+    betas = beta_chains(chains, MIN_SEARCH_LENGTH)
+    sightings = betas.groupBy(*sighting).agg(F.expr("min(sequenced_at) AS first_seen_at"))
     added = searchable_entries(entries.select("entry_id", "cdr3b", "epitope", "source_db", "added_at"))
 
     def alert(batch: DataFrame) -> dict[StreamTable, DataFrame]:
         news = output.hold(batch)
         new_sightings = news.where("entry_id IS NULL").select(*sightings.columns)
         new_entries = news.where("entry_id IS NOT NULL").select(*added.columns)
-        alerts = (
-            salted_join(new_sightings, output.read(ENTRIES).unionByName(new_entries), ["cdr3b"], many_to_many=True)
-            .unionByName(salted_join(output.read(SIGHTINGS), new_entries, ["cdr3b"], many_to_many=True))
-            .where("added_at > first_seen_at")
+        # Settling the earlier sightings first means that no alert arises twice, so alerts need no shuffle.
+        unchanged = (
+            salted_join(output.read(SIGHTINGS), new_entries.select("cdr3b").distinct(), ["cdr3b"], "left_semi")
+            .groupBy(*sighting)
+            .agg(F.expr("min(first_seen_at) AS first_seen_at"))
+            .join(new_sightings, sighting, "left_anti")
         )
-        return {
-            SIGHTINGS: new_sightings,
-            ENTRIES: new_entries,
-            ALERTS: keep_first(alerts, ALERTS.key, ["first_seen_at"]),
-        }
+        all_entries = output.read(ENTRIES).unionByName(new_entries)
+        alerts = union_all([
+            salted_join(seen, listed, ["cdr3b"], many_to_many=True)
+            for seen, listed in ((new_sightings, all_entries), (unchanged, new_entries))
+        ])
+        return {SIGHTINGS: new_sightings, ENTRIES: new_entries, ALERTS: alerts.where("added_at > first_seen_at")}
 
     output.run(sightings.unionByName(added, allowMissingColumns=True), alert, "update")
     return output.read(ALERTS)

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from clonoseek.analytics.hits import rank_epitopes
 from clonoseek.plans import catalogue, cohort, matching, reports, uploads
 from clonoseek.sources.catalogues import StoredCatalogue
 
@@ -32,6 +34,13 @@ def test_no_job_compares_all_pairs_or_leaves_the_jvm(spark, small_dir, at_scale,
     assert not re.findall("Cartesian|NestedLoop|Python|InArrow|InPandas", plan_of(job(spark, small_dir)))
 
 
+def test_the_ranked_epitopes_of_a_giant_clone_come_from_all_partitions(spark):
+    queries = spark.range(0, 300, numPartitions=1).selectExpr("id AS query_id", "'CASSLVSPSEQFF' AS query_cdr3b")
+    entries = spark.range(400).selectExpr("'CASSLISPSEQFF' AS cdr3b", "string(id) AS epitope", "'lab' AS source_db")
+    sizes = [row["count"] for row in rank_epitopes(queries, entries).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 * 400 and max(sizes) < sum(sizes) / 4
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     plan = plan_of(cohort.approx_dominant_clonotypes(spark, small_dir))
     assert "StringStartsWith(v_call,TRB)" in plan
