@@ -68,7 +68,7 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     queries, count = materialise_and_count(queries.select("query_name", *rule.query_columns))
     if not count:
         raise ValueError(f"{options.input} gives no {rule.chain} queries.")
-    hits = search(queries, materialise(entries_for(_catalogue(spark, options), rule)), rule, reusable=True)
+    hits = search(queries, materialise(entries_for(_catalogue(spark, options), rule)), rule)
     write_csv(sort_hits(hits, rule, best_first=options.best_first), f"{options.output}/hits", options.single_file)
     per_source = hits.groupBy("source_db").agg(F.expr("count(*) AS hits")).orderBy(F.desc("hits"), "source_db")
     write_csv(per_source, f"{options.output}/hits_by_source")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clonoseek.functions.text import MIN_SEARCH_LENGTH, cleaned, quoted
 from clonoseek.operators.columns import require_columns, with_computed, with_valid_sequences
 from clonoseek.operators.similarity import LOOSE_THRESHOLD, blosum_pairs, edit_pairs
-from clonoseek.operators.skew import is_large, salted_join, spread
+from clonoseek.operators.skew import salted_join
 from clonoseek.session import concurrently
 from clonoseek.workspace import materialise
 
@@ -104,61 +104,65 @@ def _chain_pairs(
     return blosum_pairs(queries, targets, {f"query_{column}": column}, rule.threshold, same)
 
 
-def _match_alphas(
-    betas: DataFrame, queries: DataFrame, entries: DataFrame, rule: MatchRule, same: Sequence[str]
-) -> DataFrame:
-    """Extend beta matches to both chains, for rules with too many keys per chain to combine them.
+def _match_both_chains(asked: DataFrame, known: DataFrame, rule: MatchRule, same: Sequence[str]) -> DataFrame:
+    """Match betas first and then alphas, for rules with too many keys per chain to combine them.
 
     The alphas of each matched beta are blocked too, since a public beta can have countless alphas.
     """
-    betas = materialise(betas.withColumnRenamed("score", "beta_score"))
-    shared = [*same, "cdr3b"]
-    asked = salted_join(queries.select(*same, *rule.query_columns).distinct(), betas, [*same, "query_cdr3b"])
-    known = salted_join(entries.select(*same, *rule.columns).distinct(), betas, shared, "left_semi")
-    if is_large(asked) or is_large(known):
-        asked, known = concurrently(betas.sparkSession, partial(materialise, asked), partial(materialise, known))
+
+    def stored(*frames: DataFrame) -> list[DataFrame]:
+        return concurrently(asked.sparkSession, *(partial(materialise, frame) for frame in frames))
+
+    asked, known = stored(asked, known)
+    by_query, by_entry = [*same, "query_cdr3b"], [*same, "cdr3b"]
+    asked_betas, known_betas = _counted(asked, by_query, "_asked"), _counted(known, by_entry, "_known")
+    betas = materialise(_chain_pairs(asked_betas, known_betas, "cdr3b", rule, same))
+    scores = betas.selectExpr(*map(quoted, by_query), "cdr3b", "score AS beta_score")
+    asked, known = stored(
+        salted_join(asked, scores, by_query, row_counts=betas.withColumnRenamed("_asked", "count")),
+        salted_join(known, scores, by_entry, "left_semi", row_counts=betas.withColumnRenamed("_known", "count")),
+    )
     total = "score + beta_score" if rule.method == "edit" else "(score + beta_score) / 2"
-    return _chain_pairs(asked, known, "cdr3a", rule, shared).withColumn("score", F.expr(total)).drop("beta_score")
+    return _chain_pairs(asked, known, "cdr3a", rule, by_entry).withColumn("score", F.expr(total)).drop("beta_score")
 
 
-def matching_sequences(
-    queries: DataFrame, entries: DataFrame, rule: MatchRule = DEFAULT_RULE, same: Sequence[str] = ()
-) -> DataFrame:
-    """The distinct matches between usable queries and searchable entries, with exact scores.
+def _counted(frame: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    return frame.groupBy(*map(quoted, columns)).agg(F.expr(f"count(*) AS {name}"))
 
-    The result has the compared columns of both sides, ``same`` and ``score``. Reports join their
-    counts per sequence to it, and so never expand to one row per hit.
-    """
 
-    def distinct(frame: DataFrame, *columns: str) -> DataFrame:
-        return frame.select(*same, *columns).distinct()
-
-    asked, known = distinct(queries, *rule.query_columns), distinct(entries, *rule.columns)
+def _match_distinct(asked: DataFrame, known: DataFrame, rule: MatchRule, same: Sequence[str]) -> DataFrame:
+    """Match two tables of distinct sequences, carrying their other columns along."""
     if rule.is_equality:
         return _as_own_match(known, rule).join(asked, [*same, *rule.query_columns])
     if rule.chain != "paired":
         return _chain_pairs(asked, known, rule.columns[0], rule, same)
     if rule.method == "blosum" and rule.threshold >= LOOSE_THRESHOLD:
         return blosum_pairs(asked, known, dict(zip(rule.query_columns, rule.columns)), rule.threshold, same)
-    betas = _chain_pairs(distinct(queries, "query_cdr3b"), distinct(entries, "cdr3b"), "cdr3b", rule, same)
-    return _match_alphas(betas, queries, entries, rule, same)
+    return _match_both_chains(asked, known, rule, same)
+
+
+def matching_sequences(
+    queries: DataFrame, entries: DataFrame, rule: MatchRule = DEFAULT_RULE, same: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct matches between usable queries and searchable entries, with exact scores.
+
+    The result has the compared columns of both sides, ``same`` and ``score``. Reports join their
+    counts per sequence to it, and so never expand to one row per hit.
+    """
+    asked, known = queries.select(*same, *rule.query_columns), entries.select(*same, *rule.columns)
+    return _match_distinct(asked.distinct(), known.distinct(), rule, same)
 
 
 def search(
-    queries: DataFrame,
-    catalogue: DataFrame,
-    rule: MatchRule = DEFAULT_RULE,
-    same: Sequence[str] = (),
-    reusable: bool = False,
+    queries: DataFrame, catalogue: DataFrame, rule: MatchRule = DEFAULT_RULE, same: Sequence[str] = ()
 ) -> DataFrame:
     """One row per query and catalogue entry that match; repeated rows each get their hits.
 
     Columns named in ``same``, such as a V gene, must be equal as well. The result has the query's
     other columns, the cleaned chains of both sides, ``score``, and the entry's other columns.
 
-    For large inputs, the answers per distinct query sequence are computed and stored at once. They
-    are far fewer than the hits, which are then a single join away. ``reusable`` asks for that with
-    small inputs too, if the hits will be read more than once.
+    The matches between distinct sequences are computed and stored at once, with the number of rows
+    that carry each sequence. Reading the hits only attaches those rows, sliced by these counts.
     """
     query_details = [name for name in queries.columns if name not in rule.query_columns]
     entry_details = [name for name in catalogue.columns if name not in (*rule.columns, *same)]
@@ -168,17 +172,23 @@ def search(
         raise ValueError(f"The hits would have the columns {repeated} twice; rename or drop them.")
 
     queries, entries = usable_queries(queries, rule), searchable_entries(catalogue, rule)
+    by_query, by_entry = [*same, *rule.query_columns], [*same, *rule.columns]
     if rule.is_equality:
-        answers = _as_own_match(entries, rule)
-    else:
-        matches = matching_sequences(queries, entries, rule, same)
-        scored = matches.withColumn("score", reported_score(rule))
-        # Where Spark broadcasts the queries, it is the answers' partitions that share out the hits.
-        answers = spread(salted_join(entries, scored, [*same, *rule.columns]))
-        # Finding the hot keys among large answers would otherwise repeat the whole search.
-        if reusable or is_large(answers):
-            answers = materialise(answers)
-    hits = salted_join(queries, answers, [*same, *rule.query_columns], many_to_many=True)
+        hits = salted_join(queries, _as_own_match(entries, rule), by_query, many_to_many=True)
+        return hits.selectExpr(*map(quoted, columns))
+
+    asked, known = _counted(queries, by_query, "_queries"), _counted(entries, by_entry, "_entries")
+    matches = materialise(_match_distinct(asked, known, rule, same).withColumn("score", reported_score(rule)))
+    scores = matches.drop("_queries", "_entries")
+    answers = salted_join(entries, scores, by_entry, row_counts=matches.withColumnRenamed("_entries", "count"))
+    hits = salted_join(
+        queries,
+        answers,
+        by_query,
+        many_to_many=True,
+        row_counts=matches.withColumnRenamed("_queries", "count"),
+        lookup_counts=matches.groupBy(*map(quoted, by_query)).agg(F.expr("sum(_entries) AS count")),
+    )
     return hits.selectExpr(*map(quoted, columns))
 
 

@@ -26,10 +26,7 @@ _ALWAYS_FOUND_SUBSTITUTIONS = 3
 
 
 def _candidates(queries: DataFrame, targets: DataFrame, compared: Sequence[str], same: Sequence[str]) -> DataFrame:
-    # Spark's size estimate ignores the keys per row, so it must not choose a broadcast here.
-    return salted_join(
-        targets, queries, [blocking.KEY, *same], many_to_many=True, deal_by=compared, fineness=8, strategy="merge"
-    ).drop(blocking.KEY)
+    return salted_join(targets, queries, [blocking.KEY, *same], many_to_many=True, distinct_by=compared, fineness=8)
 
 
 def _once_each(pairs: DataFrame) -> DataFrame:
@@ -88,11 +85,13 @@ def blosum_pairs(
 
     scores = {f"_score_{q}": blosum.similarity(q, t, f"_self_{q}", f"_self_{t}") for q, t in compare.items()}
     helpers = [*scores, *(f"_self_{name}" for name in (*compare, *compare.values()))]
-    return (
-        with_computed(_once_each(candidates), **scores)
+    # A loose pair comes through many keys and is worth scoring only once. A tight one has about one key.
+    passing = (
+        with_computed(_once_each(candidates) if is_loose else candidates, **scores)
         .where(" AND ".join(f"{score} >= {threshold}D" for score in scores))
         .selectExpr(f"* EXCEPT ({', '.join(helpers)})", f"({' + '.join(scores)}) / {len(scores)} AS score")
     )
+    return passing if is_loose else _once_each(passing)
 
 
 def edit_pairs(

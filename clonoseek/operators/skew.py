@@ -9,11 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clonoseek.functions.text import quoted
-from clonoseek.session import largest_input_bytes, shuffle_partitions
-
-# Rows read from less than this are joined as they are: looking for hot keys would cost more than
-# it saves, and Spark usually broadcasts such a side anyway.
-MIN_SALTED_BYTES = 10 * 2**20
+from clonoseek.session import shuffle_partitions
 
 ROWS_PER_SLICE = 2_048
 MAX_SLICES = 4_096
@@ -22,15 +18,10 @@ MAX_SLICES = 4_096
 # under 1 / MAX_HOT_KEYS of the rows, and is joined whole.
 MAX_HOT_KEYS = 10_000
 
-# Key sizes are estimated from a sample that has about this many rows per slice.
+# Where key sizes are estimated, the sample has about this many rows per slice.
 _SAMPLED_PER_SLICE = 16
 
 
-def is_large(frame: DataFrame) -> bool:
-    """Whether ``frame`` reads enough for its hot keys to be worth finding."""
-    return largest_input_bytes(frame) >= MIN_SALTED_BYTES
-
-
 def _stable_columns(frame: DataFrame) -> list[str]:
     """Leave out maps, which cannot be hashed, and floats, whose last digit may change on a retry."""
     return [name for name, kind in frame.dtypes if not re.search("map<|double|float", kind)]
@@ -40,6 +31,15 @@ def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns)) or 0})"
 
 
+def _key_hash(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> str:
+    """A hash that is equal for keys that join, although an int and the same bigint hash differently."""
+    if all(rows.schema[name].dataType == lookup.schema[name].dataType for name in on):
+        return _hash(on)
+    keys = list(map(quoted, on))
+    common = rows.select(keys).union(lookup.select(keys)).dtypes
+    return f"xxhash64({', '.join(f'CAST({quoted(name)} AS {kind})' for name, kind in common)})"
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Use all partitions for rows that are about to multiply, which adaptive execution would merge."""
     # By the columns themselves, Spark would drop this shuffle as a repeat of a preceding distinct.
@@ -53,60 +53,64 @@ def salted_join(
     how: str = "inner",
     *,
     many_to_many: bool = False,
-    deal_by: Sequence[str] | None = None,
+    row_counts: DataFrame | None = None,
+    lookup_counts: DataFrame | None = None,
+    distinct_by: Sequence[str] | None = None,
     fineness: int = 1,
-    strategy: str | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` in which a few keys may dominate.
 
     The rows of each hot key are dealt into slices, and that key's ``lookup`` rows are copied to
     every slice; other keys are not copied. Adaptive execution cannot replace this: it judges a
     partition by its input, whereas an expanded clone that meets its catalogue entries has a small
-    input and a huge output. A sliced side is read twice, and must give the same rows both times.
+    input and a huge output.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         many_to_many: Slice the hot keys of ``lookup`` as well, in an inner join. A key that is hot
             on both sides becomes a grid of slices.
-        deal_by: The columns whose hash deals a row to its slice; by default all but the keys.
+        row_counts: The ``count`` of ``rows`` per key, where an earlier step has it; rare keys may be
+            missing. Without it ``rows`` is read twice, and must give the same rows both times.
+        lookup_counts: The same for ``lookup``, in a many-to-many join.
+        distinct_by: Columns that tell a key's rows apart. Keys are then sized from a sample.
         fineness: Makes the slices that many times smaller, for rows that have many partners each.
-        strategy: A join hint, such as ``merge``.
     """
     if how != "inner" and (many_to_many or how not in ("left", "left_semi", "left_anti")):
         raise ValueError(f"This join cannot be {how!r}: copies of a row would count as unmatched.")
-
-    def hot_keys(side: DataFrame) -> _HotKeys | None:
-        if not is_large(side):
-            return None
-        dealing = [name for name in _stable_columns(side) if name not in on and (deal_by is None or name in deal_by)]
-        return _HotKeys(side, on, dealing, max(ROWS_PER_SLICE // fineness, 1))
-
-    hot_rows, hot_lookup, slices = hot_keys(rows), many_to_many and hot_keys(lookup), []
-    if hot_rows:
-        rows, lookup = hot_rows.deal(rows, "_row_slice"), hot_rows.copy(lookup, "_row_slice")
-        slices.append("_row_slice")
+    key_hash, rows_per_slice = _key_hash(rows, lookup, on), max(ROWS_PER_SLICE // fineness, 1)
+
+    def hot_keys(side: DataFrame, counts: DataFrame | None) -> _HotKeys:
+        dealing = [name for name in _stable_columns(side) if name not in on and name in (distinct_by or side.columns)]
+        row_hash, per_slice = _hash(dealing), rows_per_slice
+        if counts is None and distinct_by:
+            # Both sides must see the same estimate, also after a retry, so rows are sampled by their content.
+            per_slice = min(_SAMPLED_PER_SLICE, rows_per_slice)
+            side = side.where(f"abs(double({row_hash})) <= {2.0**63 * per_slice / rows_per_slice}")
+        source, size = (side, "count(*)") if counts is None else (counts.where(f"count > {per_slice}"), "max(count)")
+        sizes = source.groupBy(F.expr(f"{key_hash} AS _hot_key")).agg(F.expr(f"{size} / {per_slice} AS slices"))
+        return _HotKeys(sizes, key_hash, row_hash)
+
+    hot_rows, slices = hot_keys(rows, row_counts), ["_row_slice"]
+    hot_lookup = hot_keys(lookup, lookup_counts) if many_to_many else None
+    rows, lookup = hot_rows.deal(rows, "_row_slice"), hot_rows.copy(lookup, "_row_slice")
     if hot_lookup:
         rows, lookup = hot_lookup.copy(rows, "_lookup_slice"), hot_lookup.deal(lookup, "_lookup_slice")
         slices.append("_lookup_slice")
-    joined = (rows.hint(strategy) if strategy else rows).join(lookup, [*on, *slices], how)
-    return joined.drop(*slices) if slices else joined
+        # A broadcast would leave the slices, and so the output, in the few partitions of a small input.
+        rows = rows.hint("merge")
+    return rows.join(lookup, [*on, *slices], how).drop(*slices)
 
 
 class _HotKeys:
     """The frequent keys of one side of a join, each with its number of slices."""
 
-    def __init__(self, side: DataFrame, on: Sequence[str], deal_by: Sequence[str], rows_per_slice: int) -> None:
-        self.key_hash, self.row_hash = _hash(on), _hash(deal_by)
-        # Both sides must see the same estimate, also after a retry, so rows are sampled by their content.
-        per_slice = min(_SAMPLED_PER_SLICE, rows_per_slice)
+    def __init__(self, sizes: DataFrame, key_hash: str, row_hash: str) -> None:
+        self.key_hash, self.row_hash = key_hash, row_hash
         self.table = F.broadcast(
-            side.where(f"abs(double({self.row_hash})) <= {2.0**63 * per_slice / rows_per_slice}")
-            .groupBy(F.expr(f"{self.key_hash} AS _hot_key"))
-            .count()
-            .where(f"count > {per_slice}")
-            .orderBy(F.desc("count"), "_hot_key")
+            sizes.where("slices > 1")
+            .orderBy(F.desc("slices"), "_hot_key")
             .limit(MAX_HOT_KEYS)
-            .selectExpr("_hot_key", f"int(least(ceil(count / {per_slice}), {MAX_SLICES})) AS _slices")
+            .selectExpr("_hot_key", f"int(least(ceil(slices), {MAX_SLICES})) AS _slices")
         )
 
     def _with(self, side: DataFrame, column: str) -> DataFrame:
@@ -114,8 +118,13 @@ class _HotKeys:
         return marked.selectExpr("* EXCEPT (_hot_key, _slices)", column)
 
     def deal(self, side: DataFrame, name: str) -> DataFrame:
-        """Give each row one of its key's slices."""
-        return self._with(side, f"coalesce(int(pmod({self.row_hash}, _slices)), 0) AS {name}")
+        """Give each row one of its key's slices.
+
+        The partition that a row comes from parts identical rows. Unlike a running number, it is the
+        same after a retry that reads the rows in another order.
+        """
+        draw = f"shiftright({self.row_hash}, 1) + spark_partition_id()"
+        return self._with(side, f"coalesce(int(pmod({draw}, _slices)), 0) AS {name}")
 
     def copy(self, side: DataFrame, name: str) -> DataFrame:
         """Repeat each row for all of its key's slices."""

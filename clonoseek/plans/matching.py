@@ -29,10 +29,10 @@ def _annotated_entries(spark: SparkSession, data_dir: str, rule: MatchRule) -> D
     return entries.selectExpr("entry_id", *rule.columns, *ANNOTATIONS, "source_db")
 
 
-def match_known_receptors(spark: SparkSession, data_dir: str, rule: MatchRule, reusable: bool = False) -> DataFrame:
+def match_known_receptors(spark: SparkSession, data_dir: str, rule: MatchRule) -> DataFrame:
     """One row per query and known receptor that match under ``rule``, with the entry's annotations."""
     queries = read_query_rows(spark, data_dir).selectExpr("query_id", "query_name", *rule.query_columns)
-    hits = search(queries, _annotated_entries(spark, data_dir, rule), rule, reusable=reusable)
+    hits = search(queries, _annotated_entries(spark, data_dir, rule), rule)
     return hits.selectExpr("query_id", "entry_id", "* EXCEPT (query_id, entry_id)")
 
 

@@ -60,7 +60,7 @@ def export_sorted_hits(
     """Write all hits as ordered CSV under ``hits``, and return them as read back, with line numbers."""
     folder = f"{output_folder(spark, 'export_sorted_hits', output_dir)}/hits"
     # Sorting reads its input twice, the first time to choose the ranges.
-    found = match_known_receptors(spark, data_dir, rule, reusable=True)
+    found = match_known_receptors(spark, data_dir, rule)
     write_csv(sort_hits(found, rule, then_by=["query_id", "entry_id"]), folder, single_file)
     return read_numbered_csv(spark, folder, found.schema)
 

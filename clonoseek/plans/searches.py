@@ -43,7 +43,7 @@ def _prepare_sides(
 
 
 def _upload_hits(queries: DataFrame, entries: DataFrame, rule: MatchRule, folder: str) -> DataFrame:
-    hits = search(queries.select("upload_id", "query_name", *rule.query_columns), entries, rule, reusable=True)
+    hits = search(queries.select("upload_id", "query_name", *rule.query_columns), entries, rule)
     write_csv(sort_hits(hits, rule, within=["upload_id"]), f"{folder}/hits")
     return hits
 
@@ -113,7 +113,7 @@ def search_airr_cohort(
         lambda: cells.selectExpr("sample_id", "cell_id AS query_name", "cdr3b AS query_cdr3b"),
         lambda: load_catalogue(spark, data_dir, keys),
     )
-    hits = search(queries, entries, rule, reusable=True)
+    hits = search(queries, entries, rule)
     write_csv(hits, f"{output_folder(spark, 'search_airr_cohort', output_dir)}/hits")
     return hits
 
@@ -149,7 +149,7 @@ def search_with_custom_sources(
     queries, entries = _prepare_sides(
         spark, rule, lambda: name_queries(rows, "repertoire_id", "query_id", rule.query_columns), catalogue
     )
-    hits = search(queries, entries, rule, reusable=True)
+    hits = search(queries, entries, rule)
     write_csv(hits, f"{folder}/hits")
     return hits
 

@@ -18,9 +18,9 @@ from tests.awkward_tables import TABLES
 
 @contextmanager
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: salted shuffle joins over many partitions."""
+    """Treat small tables like large ones: many keys are hot, and joins shuffle over many partitions."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with patch.multiple(skew, MIN_SALTED_BYTES=0, ROWS_PER_SLICE=8), default_settings(spark, settings):
+    with patch.object(skew, "ROWS_PER_SLICE", 8), default_settings(spark, settings):
         yield
 
 

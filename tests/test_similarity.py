@@ -120,7 +120,7 @@ def test_thresholds_and_order(spark, rule, scores):
     catalogue = column(
         spark, "cdr3b", ["CASSLAPGATNEKLFF", "CASSMAPGATNEKLFF", "CASSALPGATNEKLFF", "CASSXAPGATNEKLFF", ""]
     )
-    hits = search(queries, catalogue, rule, reusable=True)
+    hits = search(queries, catalogue, rule)
     assert [hit.score for hit in sort_hits(hits, rule).collect()] == scores
     assert sort_hits(hits, rule, best_first=True).first().cdr3b == "CASSLAPGATNEKLFF"
 
