@@ -59,25 +59,21 @@ def spread_labels(observed: DataFrame, entries: DataFrame) -> DataFrame:
     return nodes.where("is_observed").select("cdr3b").join(reached.toDF("cdr3b", "hops", "epitope"), "cdr3b", "left")
 
 
-def find_communities(
-    observed: DataFrame, entries: DataFrame, min_links_to_split: int = 32, resolution: float = 1.0
-) -> DataFrame:
+def find_communities(observed: DataFrame, entries: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each beta of either table with its cluster, and its dense community within that cluster.
 
-    Single edits chain unrelated families together. Clusters of at least ``min_links_to_split``
-    links are therefore split by modularity, and smaller ones are a community as they are. The
-    ``epitope`` is the one that most labelled members have, and ``epitope_share`` their share.
-    Labels play no part in the split.
+    Single edits chain unrelated families together, so every cluster is split where that raises its
+    modularity. The ``epitope`` is the one that most labelled members have, and ``epitope_share``
+    their share. Labels play no part in the split.
     """
     nodes = _nodes(observed, entries)
     links = materialise(single_edit_links(nodes, "cdr3b"))
     components = graph.connected_components(links)
 
     placed = links.join(components.selectExpr("node AS a", "leader"), "a")
-    large = placed.groupBy("leader").agg(F.expr("count(*) AS total")).where(f"total >= {min_links_to_split}")
-    to_split = materialise(salted_join(placed, large, ["leader"]).drop("leader"))
-    parts = graph.modularity_communities(to_split, resolution)
-    communities = materialise(components.join(parts, "node", "left_anti").unionByName(parts))
+    totals = materialise(placed.groupBy("leader").count())
+    weighed = salted_join(placed, totals.toDF("leader", "total"), ["leader"], row_counts=totals).drop("leader")
+    communities = materialise(graph.modularity_communities(materialise(weighed), resolution))
 
     labels = majority_epitopes(entries)
     targets = (

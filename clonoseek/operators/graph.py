@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from clonoseek.operators.ordering import union_all
 from clonoseek.operators.skew import salted_join
 from clonoseek.workspace import materialise, materialise_and_count
 
-# Contraction goes on until at most this many links remain, which one task then resolves.
-MAX_FINAL_LINKS = 200_000
+# A task contracts this many links at a time, which bounds its memory.
+LINKS_PER_BLOCK = 500_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -33,53 +34,65 @@ def _renamed(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _resolve_remainder(links: DataFrame) -> DataFrame:
-    """``(node, leader)`` by union-find, for a graph whose size has been checked."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent, schema = {}, None
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
+def _contract_blocks(links: DataFrame, seed: int) -> DataFrame:
+    """``(node, root)`` for the components of each block of links by itself; the root has the lowest hash."""
+    block_size = LINKS_PER_BLOCK
+
+    def contract(block: pa.Table) -> pa.RecordBatch:
+        ranks = np.concatenate([block["rank_a"], block["rank_b"]])
+        by_rank = np.argsort(ranks)
+        nodes = pa.concat_arrays([*block["a"].chunks, *block["b"].chunks]).take(by_rank).dictionary_encode()
+        ends = np.empty(len(ranks), np.intp)
+        ends[by_rank] = nodes.indices
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes.dictionary))
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while ((above := roots[roots]) != roots).any():
+                roots = above
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.record_batch([nodes.dictionary, nodes.dictionary.take(roots)], ["node", "root"])
+
+    def contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
         for batch in batches:
-            schema = batch.schema
-            for a, b in zip(*batch.to_pydict().values()):
-                parent[root(a)] = root(b)
-        if parent:
-            nodes = list(parent)
-            yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
+            block, size = [*block, batch], size + len(batch)
+            if size >= block_size:
+                yield contract(pa.Table.from_batches(block))
+                block, size = [], 0
+        if size:
+            yield contract(pa.Table.from_batches(block))
 
-    ends = links.selectExpr("a AS node", "b AS leader")
-    return ends.coalesce(1).mapInArrow(union_find, ends.schema)
+    ranked = links.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    kind = links.schema["a"].dataType.simpleString()
+    return ranked.mapInArrow(contract_all, f"node {kind}, root {kind}")
 
 
-def connected_components(links: DataFrame, max_final_links: int = MAX_FINAL_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, leader)`` for every linked node; a component's leader is one of its nodes.
 
-    In each pass every node merges into the neighbour, or itself, with the lowest hash (Bögeholz,
-    Brand and Todor, 2020). A fresh hash per pass shrinks even a long chain by a constant factor,
-    so the passes grow with the logarithm of the size and not with the diameter.
+    In each pass every block of links is contracted to the roots of its own components. A node that
+    lies in several blocks then links its roots to the one with the lowest hash, and these links are
+    the next pass's graph, until none remain. A fresh hash per pass shrinks even a long chain by a
+    constant factor, so the passes grow with the logarithm of the size and not with the diameter.
+
+    ``links`` must be a stored table, so that a retried task sees the same blocks.
     """
-    passes = []
-    while True:
-        a, b = (f"named_struct('rank', xxhash64({len(passes)}, {end}), 'node', {end})" for end in "ab")
-        lowest = F.expr(f"min(least({a}, {b})).node AS leader")
-        leaders = materialise(both_ways(links).groupBy(F.expr("a AS node")).agg(lowest))
-        passes.append(leaders)
-        links, remaining = materialise_and_count(
-            _renamed(_renamed(links, "a", leaders), "b", leaders)
-            .where("a <> b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .distinct()
+    passes, remaining = [], True
+    while remaining:
+        leaders, remaining = materialise_and_count(
+            _contract_blocks(links, len(passes))
+            .groupBy("node")
+            .agg(F.expr(f"min_by(root, xxhash64({len(passes)}, root)) AS leader"), F.expr("collect_set(root) AS roots"))
+            .selectExpr("node", "leader", "array_remove(roots, leader) AS others")
+            .hint("rebalance", "leader")
+            .sortWithinPartitions("leader"),
+            "size(others) > 0",
         )
-        if remaining <= max_final_links:
-            break
+        passes.append(leaders.drop("others"))
+        links = leaders.selectExpr("leader AS a", "explode(others) AS b")
 
-    components = _resolve_remainder(links) if remaining else passes.pop()
+    components = passes.pop()
     for leaders in reversed(passes):
         components = materialise(_renamed(leaders, "leader", components))
     return components
