@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clonoseek.llm.sampling import sample_per_class, text_draw
+from clonoseek.llm.sampling import sample_per_class
 from clonoseek.llm.texts import (
     Characters,
     as_lists,
@@ -32,7 +32,6 @@ from clonoseek.llm.texts import (
     with_fields,
     with_history,
 )
-from clonoseek.workspace import materialise
 
 UNDETERMINED = "und"
 
@@ -220,7 +219,7 @@ def train_language_models(
         false_rejections: The share of genuine texts that may be rejected.
     """
     named = labelled.select(F.col("lang").cast("string"), "text")
-    sample = materialise(sample_per_class(named, "lang", max_bytes_per_language).withColumn("draw", text_draw("aside")))
+    sample = sample_per_class(named, "lang", max_bytes_per_language)
     sizes = sample.groupBy("lang").agg(F.count("*").alias("texts"), F.max("draw").alias("last")).collect()
     share = min(_CALIBRATION_SHARE, max_calibration_texts / max(sum(size.texts for size in sizes), 1))
     # Every language keeps at least one text to learn from.

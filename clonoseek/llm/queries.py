@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clonoseek.llm.bpe import BpeVocabulary, decode_tokens, encode_texts
 from clonoseek.llm.language_id import identify_languages, train_language_models
+from clonoseek.llm.ppm import score_documents, train_ppm_model
+from clonoseek.llm.quality import judge_quality
 from clonoseek.llm.sampling import in_fold
+from clonoseek.llm.top_k import quantise, top_k_inner_products
 from clonoseek.llm.toxicity import score_toxicity, train_toxicity_model
 from clonoseek.sources.tables import read_table
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+
+def default_vocabulary(tokenizer_dir: str | None = None) -> BpeVocabulary:
+    """The word-end vocabulary in ``tokenizer_dir``, or in the folder that ``TOKENIZER_DIR`` names."""
+    return BpeVocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good."""
+    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the four fifths that are not ``held_out``."""
@@ -20,6 +39,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and offending sentences, learned from the labels that are not ``held_out``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", in_fold(5, 0).alias("held_out"))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = train_toxicity_model(docs.where("NOT held_out"), read_table(spark, data_dir, "labels"))
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted", "offending")
+
+
+def document_code_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's PPM and word-baseline scores, learned from the six sevenths that are not ``held_out``."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(7, 2))
+    return score_documents(docs, train_ppm_model(docs.where("NOT held_out")), keep=["held_out"])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products among all quantised vectors, for those whose id is divisible by 20."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"))
+    return top_k_inner_products(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the good ones, and whether it is kept."""
+    return judge_quality(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir), keep=["lang"])
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with checksums of their ids and of the text decoded from them."""
+    vocabulary = default_vocabulary(tokenizer_dir)
+    return decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clonoseek.workspace import materialise
+
 MAX_CLASSES = 2_000
+# However short the texts are, a sample is drawn to hold at most this many. Their hashes are broadcast.
+MAX_SAMPLED_TEXTS = 1_000_000
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -13,21 +17,34 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def text_draw(purpose: str) -> Column:
-    """A number in [0, 1) that depends only on the text, so copies and retries draw alike."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "text"), 11) / 2.0**53
+def text_hash() -> Column:
+    """A 64-bit hash of ``text``, null as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+
+
+def _draw(purpose: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "text_hash"), 11) / 2.0**53
+
 
+def sample_per_class(docs: DataFrame, label: str, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
+    """A stored sample of whole texts: ``max_bytes`` of each class on average, or all of a smaller class.
 
-def sample_per_class(rows: DataFrame, label: str, max_bytes: int) -> DataFrame:
-    """Whole texts of each class, ``max_bytes`` of them on average, or all if the class has less.
+    The class is the column ``label`` of ``docs``, or of ``labels`` under the same ``doc_id``. Rows
+    without one are left out, a null text is empty, and copies of a text count once. Texts are
+    chosen by their hash, so only the chosen ones are shuffled and every run chooses the same.
 
-    Returns ``label``, ``text`` and ``weight``, the inverse of the class's sampling rate. Copies of a
-    text count once. Rows with a null label are left out, and a null text is empty.
+    The result has ``label``, ``text``, ``text_hash``, a ``weight`` that is the inverse of the
+    class's sampling rate, and a uniform ``draw`` from [0, 1) for splitting the sample further.
     """
-    labelled = rows.where(F.col(label).isNotNull()).select(label, F.coalesce("text", F.lit("")).alias("text"))
-    sizes = labelled.groupBy(label).agg(F.sum(F.octet_length("text") + 1)).limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
+    sized = docs.select(label if labels is None else "doc_id", text_hash(), F.octet_length("text").alias("bytes"))
+    if labels is not None:
+        sized = sized.join(labels.select("doc_id", label), "doc_id")
+    texts = materialise(sized.select(label, "text_hash", F.zeroifnull("bytes").alias("bytes")).dropna().distinct())
+    classes = texts.groupBy(label).agg(F.sum("bytes") + 1, F.count("*")).orderBy(label).take(MAX_CLASSES + 1)
+    if len(classes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values, which is too many classes.")
-    rates = F.create_map(*(F.lit(part) for name, size in sizes for part in (name, min(1.0, max_bytes / size))))
-    rate = rates[F.col(label)] if sizes else F.lit(1.0)
-    return labelled.where(text_draw("sample") < rate).distinct().withColumn("weight", 1 / rate)
+    rates = {name: min(1.0, max_bytes / size, MAX_SAMPLED_TEXTS / len(classes) / n) for name, size, n in classes}
+    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col(label)] if rates else F.lit(1.0)
+    chosen = texts.where(_draw("sample") < rate).select(label, "text_hash", (1 / rate).alias("weight"))
+    whole = docs.select(F.coalesce("text", F.lit("")).alias("text"), text_hash())
+    return materialise(whole.join(F.broadcast(chosen), "text_hash").distinct().withColumn("draw", _draw("split")))

@@ -15,16 +15,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clonoseek.functions.text import quoted
+
 CHUNK_BYTES = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def utf8(text: Column | str = "text") -> Column:
-    """A text column as bytes, null as empty."""
+    """A text column as bytes for a kernel, null as empty.
+
+    Spark's default batches suit short rows. Unless the session has chosen their size, this lowers
+    it to a few chunks, which changes no result.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
     column = F.col(text) if isinstance(text, str) else text
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary").alias("text")
 
@@ -59,7 +69,20 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     name = f"_{uuid.uuid4().hex}"
     # Behind a generator, a later filter on one field cannot make Spark compute the struct twice.
     computed = frame.withColumn(name, F.explode(F.array(struct)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    return computed.withColumns(fields).drop(name)
+
+
+def carried(*names: str) -> Column:
+    """Input columns that an operator returns unchanged, in one struct that no helper column can clash with."""
+    return F.struct(*map(quoted, dict.fromkeys(names))).alias("carried")
+
+
+def with_carried(frame: DataFrame, *results: Column | str) -> DataFrame:
+    """The ``carried`` columns and then ``results``, which replace carried columns of their names."""
+    taken = {name.lower() for name in frame.select(*results).columns}
+    names = [name for name in frame.schema["carried"].dataType.names if name.lower() not in taken]
+    return frame.select(*(F.col("carried")[name].alias(name) for name in names), *results)
 
 
 def offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

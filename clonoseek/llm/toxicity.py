@@ -151,7 +151,7 @@ def _collect_bags(sample: DataFrame, vocabulary: pd.Index) -> _Bags:
         }
 
     reduced = with_fields(sample, over_texts(reduce, "sentences bigint, sentence array<int>, feature array<int>"))
-    table = reduced.withColumn("text", F.xxhash64("text", "toxic")).toArrow().sort_by("text").combine_chunks()
+    table = reduced.drop("text").toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
     sizes = table["sentences"].to_numpy()
     document = owners(offsets(pc.list_value_length(table["sentence"]).to_numpy()))
     numbers = offsets(sizes)[document] + pc.list_flatten(table["sentence"]).to_numpy()
@@ -181,15 +181,16 @@ def _gradient(parameters: np.ndarray, bags: _Bags, penalty: float) -> np.ndarray
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     max_bytes_per_class: int = 32_000_000,
     max_features: int = 8_192,
     penalty: float = 0.02,
     steps: int = 400,
 ) -> ToxicityModel:
-    """Learn sentence scores from ``(text, toxic)`` rows, where ``toxic`` is 0 or 1 for the whole text.
+    """Learn sentence scores from ``(doc_id, toxic)`` labels, where ``toxic`` is 0 or 1 for a whole text.
 
-    Rows with a null label are left out, a null text is empty, and copies of a row count once.
+    Rows with a null id or label are left out, a null text is empty, and copies of a row count once.
     Without any toxic example, no later text is toxic.
 
     Args:
@@ -200,8 +201,8 @@ def train_toxicity_model(
             make up for an insult.
         steps: Full-batch steps of Adam.
     """
-    marked = labelled.select((F.col("toxic").cast("int") != 0).cast("bigint").alias("toxic"), "text")
-    sample = materialise(sample_per_class(marked, "toxic", max_bytes_per_class))
+    marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("bigint").alias("toxic"))
+    sample = sample_per_class(docs, "toxic", max_bytes_per_class, marks)
     vocabulary = _suspect_features(sample, max_features)
     bags = _collect_bags(sample, vocabulary)
 
