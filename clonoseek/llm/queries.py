@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonoseek.llm.bpe import BpeVocabulary, decode_tokens, encode_texts
+from clonoseek.llm.capture_index import capture_histories
+from clonoseek.llm.decontamination import mark_contaminated
 from clonoseek.llm.language_id import identify_languages, train_language_models
+from clonoseek.llm.near_duplicates import find_near_duplicates
 from clonoseek.llm.ppm import score_documents, train_ppm_model
 from clonoseek.llm.quality import judge_quality
 from clonoseek.llm.sampling import in_fold
 from clonoseek.llm.top_k import quantise, top_k_inner_products
 from clonoseek.llm.toxicity import score_toxicity, train_toxicity_model
+from clonoseek.llm.warc import capture_id_in, read_warc, write_warc
 from clonoseek.sources.tables import read_table
+from clonoseek.workspace import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -55,6 +60,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(vectors.where("vec_id % 20 = 0"), vectors)
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one that stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the good ones, and whether it is kept."""
     return judge_quality(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir), keep=["lang"])
@@ -69,3 +79,26 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC files, read them back, and return the ordered index. Pages have no capture time."""
+    pages = read_table(spark, data_dir, "pages")
+    captures = pages.selectExpr("page_id AS capture_id", "url", "timestamp(NULL) AS captured_at", "html AS payload")
+    archives = write_warc(captures, output_folder(spark, "archived_pages", output_dir))
+    return capture_histories(read_warc(archives, payloads=False)).select(
+        capture_id_in("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        capture_id_in("refers_to").alias("refers_to"),
+        "position",
+        "url_key",
+        "capture_number",
+        "changed",
+    )
+
+
+def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and if so which and where."""
+    return mark_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

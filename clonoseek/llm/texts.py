@@ -26,15 +26,16 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def utf8(text: Column | str = "text") -> Column:
-    """A text column as bytes for a kernel, null as empty.
-
-    Spark's default batches suit short rows. Unless the session has chosen their size, this lowers
-    it to a few chunks, which changes no result.
-    """
+def limit_batches() -> None:
+    """Lower the size of Arrow batches, whose default suits short rows, unless the session has chosen one."""
     settings = SparkSession.active().conf
     if settings.get(BATCH_BYTES_SETTING, None) is None:
         settings.set(BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
+
+def utf8(text: Column | str = "text") -> Column:
+    """A text column as bytes for a kernel, null as empty. It calls ``limit_batches``, which changes no result."""
+    limit_batches()
     column = F.col(text) if isinstance(text, str) else text
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary").alias("text")
 
@@ -141,7 +142,8 @@ class Characters:
 
     def __init__(self, texts: list[bytes]) -> None:
         decoded = [text.decode(errors="replace") + "\n" for text in texts]
-        self.codes = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32).astype(np.intp)
+        self.text = "".join(decoded)
+        self.codes = np.frombuffer(self.text.encode("utf-32-le"), np.uint32).astype(np.intp)
         self.bounds = offsets([len(text) for text in decoded])
         self._alphabet = np.flatnonzero(np.bincount(self.codes))
 
