@@ -10,7 +10,6 @@ import unicodedata
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -154,33 +153,35 @@ class Characters:
         return table.take(self.codes)
 
 
-class Tokens(NamedTuple):
-    """Tokens as 64-bit hashes, their spans in the chunk, and the bounds of each text's tokens."""
+class Tokens:
+    """The runs of one kind in a chunk, hashed by their values. Separators have the kind 0, and one ends the chunk.
 
-    hashes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    bounds: np.ndarray
+    ``starts`` and ``ends`` are the tokens' spans in the chunk, and ``bounds`` those of each text's tokens.
+    """
 
+    def __init__(self, values: np.ndarray, kinds: np.ndarray, text_bounds: np.ndarray) -> None:
+        edges = np.flatnonzero(np.concatenate([kinds[:1] != 0, kinds[1:] != kinds[:-1]]))
+        opening = np.flatnonzero(kinds[edges])
+        self.starts, self.ends = edges[opening], edges[opening + 1]
+        self.bounds = np.searchsorted(self.starts, text_bounds)
 
-def _runs(values: np.ndarray, kinds: np.ndarray, text_bounds: np.ndarray, hashed_length: int | None = None) -> Tokens:
-    """The runs of one kind, hashed by their values. Separators have 0 for both."""
-    edges = np.flatnonzero(np.concatenate([kinds[:1] != 0, kinds[1:] != kinds[:-1]]))
-    opening = np.flatnonzero(kinds[edges])
-    starts, ends = edges[opening], edges[opening + 1]
-    bounds = np.searchsorted(starts, text_bounds)
-    if not len(starts):
-        return Tokens(np.zeros(0, np.int64), starts, ends, bounds)
-    strides = np.diff(starts, append=len(values))
-    # A random factor per place, unlike powers of one number, has no family of colliding words.
-    factors = mix(np.arange(strides.max())) | 1
-    if hashed_length:
-        factors[hashed_length:] = 0
-    places = np.arange(starts[0], len(values))
-    places -= np.repeat(starts, strides)
-    terms = factors.take(places)
-    terms *= values[starts[0]:]
-    return Tokens(mix(np.add.reduceat(terms, starts - starts[0])), starts, ends, bounds)
+        origins = np.append(0, self.starts)
+        strides = np.diff(origins, append=len(values))
+        places = np.arange(len(values))
+        places -= np.repeat(origins, strides)
+        # A random factor per place, unlike powers of one number, has no family of colliding words.
+        terms = (mix(np.arange(strides.max())) | 1).take(places)
+        terms *= values
+        self._running_sums = np.zeros(len(values) + 1, np.int64)
+        np.cumsum(terms, out=self._running_sums[1:])
+        self.hashes = self._hashes_up_to(self.ends)
+
+    def _hashes_up_to(self, ends: np.ndarray) -> np.ndarray:
+        return mix(self._running_sums[ends] - self._running_sums[self.starts])
+
+    def stem_hashes(self, length: int) -> np.ndarray:
+        """A hash of each token's first ``length`` values, unlike that of a whole token or of another length."""
+        return self._hashes_up_to(np.minimum(self.starts + length, self.ends)) + length
 
 
 def is_letter(character: str) -> bool:
@@ -195,21 +196,21 @@ def _word_kind(character: str) -> int:
     return ord(character) if unicodedata.east_asian_width(character) == "W" else 1
 
 
-def plain_words(characters: Characters, hashed_length: int | None = None) -> Tokens:
-    """Runs of letters and digits, ignoring case. With ``hashed_length``, words that begin alike are equal."""
+def plain_words(characters: Characters) -> Tokens:
+    """Runs of letters and digits, ignoring case."""
     values = characters.translate(lambda character: ord(character.lower()[0]) if _word_kind(character) else 0)
-    return _runs(values, characters.translate(_word_kind), characters.bounds, hashed_length)
+    return Tokens(values, characters.translate(_word_kind), characters.bounds)
 
 
 def words_and_marks(characters: Characters) -> Tokens:
     """Runs of letters and digits, and runs of other visible characters, with their case."""
     values = characters.translate(lambda character: 0 if character.isspace() else ord(character) + 1)
     kinds = characters.translate(lambda character: 0 if character.isspace() else _word_kind(character) or 2)
-    return _runs(values, kinds, characters.bounds)
+    return Tokens(values, kinds, characters.bounds)
 
 
 def spaced_words(texts: list[bytes]) -> Tokens:
     """Whatever stands between ASCII white space, with A to Z in lower case."""
     codes = np.frombuffer(b" ".join([*texts, b""]).lower(), np.uint8)
     in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
-    return _runs((codes + np.int16(1)) * in_word, in_word, offsets([len(text) + 1 for text in texts]))
+    return Tokens((codes + np.int16(1)) * in_word, in_word, offsets([len(text) + 1 for text in texts]))

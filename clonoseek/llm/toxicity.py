@@ -33,7 +33,7 @@ from clonoseek.llm.texts import (
 )
 from clonoseek.workspace import materialise
 
-_STEM_LENGTH = 5
+_STEM_LENGTHS = (3, 5, 7)
 # The likelihood-ratio statistic that chance exceeds about once in a thousand features.
 _MIN_ASSOCIATION = 10.0
 _INITIAL_BIAS = -9.0
@@ -46,7 +46,7 @@ class _Sentences:
 
     def __init__(self, texts: list[bytes]) -> None:
         characters = Characters(texts)
-        words, stems = plain_words(characters), plain_words(characters, _STEM_LENGTH)
+        words = plain_words(characters)
         before_space = np.roll(characters.translate(str.isspace, bool), -1)
         stops = characters.translate(lambda character: character in ".!?…", bool) & before_space
         stops |= characters.translate(lambda character: character in "\n\r。！？", bool)
@@ -57,8 +57,8 @@ class _Sentences:
         self.text_of = owners(self.bounds)
         self.starts = words.starts[firsts] - characters.bounds[self.text_of]
         self.ends = words.ends[word_bounds[1:] - 1] - characters.bounds[self.text_of]
-        self.features = np.column_stack([words.hashes, ~stems.hashes]).ravel()
-        self.sentence_of = owners(2 * word_bounds)
+        self.features = np.column_stack([words.hashes, *map(words.stem_hashes, _STEM_LENGTHS)]).ravel()
+        self.sentence_of = owners((1 + len(_STEM_LENGTHS)) * word_bounds)
 
     def among(self, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the place in ``vocabulary`` of one of its features."""
@@ -103,8 +103,8 @@ class ToxicityModel:
         }
 
 
-def _suspect_features(sample: DataFrame, max_features: int) -> pd.Index:
-    """The features that toxic documents hold most clearly beyond their share of all features."""
+def _suspect_features(sample: DataFrame, max_features: int) -> pd.Series:
+    """The features that toxic documents hold most clearly beyond their share, with the evidence for that."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches):
@@ -124,8 +124,8 @@ def _suspect_features(sample: DataFrame, max_features: int) -> pd.Index:
         + F.coalesce(clean * F.log(clean / (toxic + clean) / (1 - share)), F.lit(0.0))
     )
     suspects = counts.where((toxic > share * (toxic + clean)) & (association >= _MIN_ASSOCIATION))
-    best = suspects.orderBy(association.desc(), "feature").limit(max_features)
-    return pd.Index(np.sort(best.toArrow()["feature"].to_numpy()))
+    best = suspects.select("feature", association.alias("association")).orderBy(F.desc("association"), "feature")
+    return best.limit(max_features).toArrow().to_pandas().set_index("feature")["association"]
 
 
 class _Bags(NamedTuple):
@@ -167,7 +167,7 @@ def _collect_bags(sample: DataFrame, vocabulary: pd.Index) -> _Bags:
     )
 
 
-def _gradient(parameters: np.ndarray, bags: _Bags, penalty: float) -> np.ndarray:
+def _gradient(parameters: np.ndarray, bags: _Bags, penalties: np.ndarray) -> np.ndarray:
     """Of the penalised negative log-likelihood of the document labels, by ``(*weights, bias, leak)``."""
     weights, (bias, leak) = parameters[:-2], parameters[-2:]
     logits = bias + np.bincount(bags.sentence, weights[bags.feature], len(bags.document_of))
@@ -175,7 +175,7 @@ def _gradient(parameters: np.ndarray, bags: _Bags, penalty: float) -> np.ndarray
     hazards += np.bincount(bags.document_of, _hazard(logits), len(hazards))
     by_hazard = bags.weight * np.where(bags.toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
     by_logit = by_hazard[bags.document_of] * _sigmoid(logits)
-    by_weight = np.bincount(bags.feature, by_logit[bags.sentence], len(weights)) + penalty
+    by_weight = np.bincount(bags.feature, by_logit[bags.sentence], len(weights)) + penalties
     by_bias = by_logit.sum() + by_hazard @ bags.plain_sentences * _sigmoid(bias)
     return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
 
@@ -185,7 +185,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_bytes_per_class: int = 32_000_000,
     max_features: int = 8_192,
-    penalty: float = 0.02,
+    penalty: float = 0.5,
     steps: int = 400,
 ) -> ToxicityModel:
     """Learn sentence scores from ``(doc_id, toxic)`` labels, where ``toxic`` is 0 or 1 for a whole text.
@@ -197,19 +197,20 @@ def train_toxicity_model(
         max_bytes_per_class: The size of the sample of whole texts for each label. Only the
             sample's suspect features are collected for the fit.
         max_features: How many words and stems may get a weight.
-        penalty: The L1 penalty on the weights, which are never negative: no harmless word can
-            make up for an insult.
+        penalty: The L1 penalty on the weight of a barely suspect feature. It falls steeply as the
+            evidence grows. No weight is negative, since no harmless word makes up for an insult.
         steps: Full-batch steps of Adam.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("bigint").alias("toxic"))
     sample = sample_per_class(docs, "toxic", max_bytes_per_class, marks)
-    vocabulary = _suspect_features(sample, max_features)
+    suspects = _suspect_features(sample, max_features)
+    vocabulary, penalties = suspects.index, penalty * (_MIN_ASSOCIATION / suspects.to_numpy()) ** 4
     bags = _collect_bags(sample, vocabulary)
 
     parameters = np.append(np.zeros(len(vocabulary)), [_INITIAL_BIAS, _INITIAL_LEAK])
     mean = square = np.zeros_like(parameters)
     for step in range(1, steps + 1):
-        gradient = _gradient(parameters, bags, penalty)
+        gradient = _gradient(parameters, bags, penalties)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         parameters[:-2] = np.maximum(parameters[:-2], 0)
