@@ -47,7 +47,8 @@ _WORD_RULES = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Below the combining marks, text is always composed and no two Unicode versions disagree.
-_BEYOND_LATIN = re.compile(r"[^\x00-˿]")
+_LATIN = "".join(map(chr, range(0x300)))
+_BEYOND_LATIN = re.compile(rf"[^\x00-{_LATIN[-1]}]")
 
 
 def sufficient_lookahead(merges: list[tuple[str, str]], word_end: str = "") -> int:
@@ -79,7 +80,7 @@ def _latin_word_pattern() -> re.Pattern:
     """``_WORD_PATTERN`` for Latin text, which Python splits several times faster than the file's own rules."""
     pattern = _WORD_PATTERN.replace(r"\s", r"\t-\r \x85\xa0")
     for kind in "LN":
-        members = "".join(letter for letter in map(chr, range(0x300)) if unicodedata.category(letter)[0] == kind)
+        members = "".join(letter for letter in _LATIN.lower() if unicodedata.category(letter)[0] == kind)
         pattern = pattern.replace(rf"\p{{{kind}}}", members)
     return re.compile(pattern)
 
