@@ -75,6 +75,18 @@ def loser_tree_merge(runs: Sequence[Iterable]) -> Iterator:
             node //= 2
 
 
+def _sort_key() -> Column:
+    """Bytes that sort like the index, and differ even between repeated rows."""
+
+    def ordered(number: str) -> Column:
+        # With its sign bit flipped, a number's digits sort like its value.
+        return F.lpad(F.hex(F.expr(f"{number} ^ shiftleft(1L, 63)")), 16, "0")
+
+    serial = F.hex(F.monotonically_increasing_id())
+    parts = "url_key", ordered("captured_at"), "record_id", "path", ordered("offset"), serial
+    return F.concat_ws("\0", *(F.coalesce(part, F.lit("")) for part in parts)).cast("binary")
+
+
 def _splitters(keyed: DataFrame, count: int, ranges: int) -> list[bytes]:
     stride = max(count // (ranges * _SAMPLES_PER_RANGE), 1)
     sample = sorted(keyed.where(F.xxhash64("sort_key") % stride == 0).select("sort_key").toArrow()[0].to_pylist())
@@ -142,13 +154,9 @@ def capture_histories(records: DataFrame, rows_per_task: int = 200_000) -> DataF
     previous capture, or is its first. Ties go by record id, file and offset. A null URL or time
     sorts first, each copy of a repeated row gets a place, and other columns are dropped.
     """
-    # The flipped sign bit makes a time's bytes sort like its value.
-    numbers = (F.lpad(F.hex(F.expr(f"{value} ^ shiftleft(1L, 63)")), 16, "0") for value in ("unix_micros(captured_at)", "offset"))
-    time, offset = numbers
-    parts = F.col("url_key"), time, F.col("record_id"), F.col("path"), offset, F.hex(F.monotonically_increasing_id())
-    sort_key = F.concat_ws("\0", *(F.coalesce(part, F.lit("")) for part in parts)).cast("binary")
     keyed = records.select(url_key("url").alias("url_key"), *INDEX_COLUMNS)
-    stored, count = materialise_and_count(keyed.withColumn("sort_key", sort_key))
+    keyed = keyed.withColumn("captured_at", F.unix_micros("captured_at"))
+    stored, count = materialise_and_count(keyed.withColumn("sort_key", _sort_key()))
 
     cores = records.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(count // rows_per_task + 1, cores), MAX_RANGES)
@@ -157,15 +165,16 @@ def capture_histories(records: DataFrame, rows_per_task: int = 200_000) -> DataF
     shape = stored.drop("sort_key").selectExpr("*", *added)
     merged = materialise(pieces.groupBy("range").applyInArrow(_merge_range, shape.schema))
 
-    continues = "before.url_key <=> url_key"
+    continues, previous = "before.url_key <=> url_key", "if(place = 1, before.payload_digest, digest_before)"
     return (
         merged.join(F.broadcast(_range_seams(merged)), "range")
+        .withColumn("captured_at", F.timestamp_micros("captured_at"))
         .withColumn("capture_number", F.expr(f"number + if({continues}, before.captures, 0)"))
         .selectExpr(
             "rows_before + place AS position",
             "url_key",
             "capture_number",
             *INDEX_COLUMNS,
-            "capture_number = 1 OR NOT payload_digest <=> if(place = 1, before.payload_digest, digest_before) AS changed",
+            f"capture_number = 1 OR NOT payload_digest <=> {previous} AS changed",
         )
     )
