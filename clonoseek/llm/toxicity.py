@@ -1,6 +1,7 @@
 """Toxicity by multiple-instance learning: documents carry the labels, sentences carry the offence.
 
-Each sentence gets a logistic score from its words and word stems. A document is toxic if any of its
+Each sentence gets a logistic score from its words and word stems, rescaled to be 0 without any
+suspect one, so that length alone never makes a text toxic. A document is toxic if any of its
 sentences is, so the scores combine by noisy-or. Training sees only document labels, and the fitted
 sentence scores then show where the offence lies.
 """
@@ -90,8 +91,8 @@ class ToxicityModel:
         sentences = _Sentences(texts)
         sentence, feature = sentences.among(self.vocabulary)
         logits = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.starts))
-        score = -np.expm1(-_hazard(self.leak) - segment_sums(_hazard(logits), sentences.bounds))
-        chances = _sigmoid(logits)
+        hazards = _hazard(logits) - _hazard(self.bias)
+        score, chances = -np.expm1(-_hazard(self.leak) - segment_sums(hazards, sentences.bounds)), -np.expm1(-hazards)
         found = np.flatnonzero(chances >= sentence_threshold)
         spans = pa.StructArray.from_arrays(
             [sentences.starts[found], sentences.ends[found], chances[found]], ["start", "end", "score"]
@@ -129,11 +130,10 @@ def _suspect_features(sample: DataFrame, max_features: int) -> pd.Series:
 
 
 class _Bags(NamedTuple):
-    """Training documents, reduced to their sentences that hold a suspect feature and a count of the others."""
+    """Training documents, reduced to their sentences that hold a suspect feature."""
 
     toxic: np.ndarray
     weight: np.ndarray
-    plain_sentences: np.ndarray
     document_of: np.ndarray
     sentence: np.ndarray
     feature: np.ndarray
@@ -160,7 +160,6 @@ def _collect_bags(sample: DataFrame, vocabulary: pd.Index) -> _Bags:
     return _Bags(
         toxic=table["toxic"].to_numpy() == 1,
         weight=weight / weight.min(initial=np.inf),
-        plain_sentences=sizes - np.bincount(document[firsts], minlength=len(sizes)),
         document_of=document[firsts],
         sentence=sentence,
         feature=pc.list_flatten(table["feature"]).to_numpy(),
@@ -171,12 +170,11 @@ def _gradient(parameters: np.ndarray, bags: _Bags, penalties: np.ndarray) -> np.
     """Of the penalised negative log-likelihood of the document labels, by ``(*weights, bias, leak)``."""
     weights, (bias, leak) = parameters[:-2], parameters[-2:]
     logits = bias + np.bincount(bags.sentence, weights[bags.feature], len(bags.document_of))
-    hazards = _hazard(leak) + bags.plain_sentences * _hazard(bias)
-    hazards += np.bincount(bags.document_of, _hazard(logits), len(hazards))
+    hazards = _hazard(leak) + np.bincount(bags.document_of, _hazard(logits) - _hazard(bias), len(bags.toxic))
     by_hazard = bags.weight * np.where(bags.toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
     by_logit = by_hazard[bags.document_of] * _sigmoid(logits)
     by_weight = np.bincount(bags.feature, by_logit[bags.sentence], len(weights)) + penalties
-    by_bias = by_logit.sum() + by_hazard @ bags.plain_sentences * _sigmoid(bias)
+    by_bias = by_logit.sum() - by_hazard[bags.document_of].sum() * _sigmoid(bias)
     return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
 
 
