@@ -23,11 +23,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clonoseek.llm.texts import as_lists, offsets, utf8
+from clonoseek.llm.texts import as_lists, limit_batches, offsets, utf8, with_fields
 
 _NO_MERGE = sys.maxsize
 # No word reaches from a visible character into the space after it, so text can be cut into blocks there.
@@ -206,11 +206,26 @@ class Encoder:
             start = special.end()
         yield from self._ordinary(text, start, len(text))
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each UTF-8 text."""
+        packed, ends = bytearray(), [0]
+        for text in texts:
+            for block in self.encode(text.as_py().decode(errors="replace")):
+                packed += block
+            ends.append(len(packed) // 4)
+        return as_lists(np.frombuffer(packed, np.int32), np.array(ends))
+
 
 class Decoder:
-    """Turns blocks of token ids into text. Between blocks it holds only an unfinished character's bytes."""
+    """Turns blocks of token ids into text. Between blocks it holds only an unfinished character's bytes.
 
-    def __init__(self, vocabulary: BpeVocabulary, readable: bool) -> None:
+    ``readable`` text has the tokens' own bytes, with a space for each word end. Otherwise the tokens
+    are spelled as in the vocabulary and joined by spaces. The default follows the ``tokenizers``
+    library: readable if the file has a decoder.
+    """
+
+    def __init__(self, vocabulary: BpeVocabulary, readable: bool | None = None) -> None:
+        readable = vocabulary.has_decoder if readable is None else readable
         byte_of, word_end = _byte_of_letter(), vocabulary.word_end
 
         def content(token: str) -> bytes:
@@ -236,47 +251,44 @@ class Decoder:
         blocks = (ids[start : start + _BLOCK_SIZE].tolist() for start in range(0, len(ids), _BLOCK_SIZE))
         return "".join(self.stream(blocks)).removesuffix(self._gap)
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
+        return pa.array((self.decode(ids[start:stop]) for start, stop in pairwise(bounds)), pa.string())
+
+
+def encode_texts(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
+    """Add the ``token_ids`` of each whole text, with none added and none cut off.
 
-def token_ids_of(vocabulary: BpeVocabulary, text: Column | str = "text") -> Column:
-    """The token ids of a whole text, with none added and none cut off. A null text has no tokens."""
+    A null text has no tokens, a repeated row is encoded again, and a column of that name is replaced.
+    """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            packed, ends = bytearray(), [0]
-            for text in texts:
-                for block in encoder.encode(text.as_py().decode(errors="replace")):
-                    packed += block
-                ends.append(len(packed) // 4)
-            yield as_lists(np.frombuffer(packed, np.int32), np.array(ends))
+        return map(Encoder(vocabulary).encode_all, batches)
 
-    return F.arrow_udf(encode, "array<int>")(utf8(text))
+    return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(utf8()))
 
 
-def text_of(vocabulary: BpeVocabulary, token_ids: Column | str = "token_ids", readable: bool | None = None) -> Column:
-    """The text of a list of token ids. Null and unknown ids are skipped, and a null list is empty.
+def decode_tokens(encoded: DataFrame, vocabulary: BpeVocabulary, readable: bool | None = None) -> DataFrame:
+    """Add ``decoded``, the text that a :class:`Decoder` makes of ``token_ids``, replacing a column of that name.
 
-    ``readable`` text has the tokens' own bytes, with a space for each word end. Otherwise the tokens
-    are spelled as in the vocabulary and joined by spaces. The default follows the ``tokenizers``
-    library: readable if the file has a decoder.
+    Null and unknown ids are skipped, and a null list is empty.
     """
-    readable = vocabulary.has_decoder if readable is None else readable
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(vocabulary, readable)
-        for lists in batches:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
-            yield pa.array((decoder.decode(ids[start:stop]) for start, stop in pairwise(bounds)), pa.string())
+        return map(Decoder(vocabulary, readable).decode_all, batches)
 
-    return F.arrow_udf(decode, "string")(token_ids)
+    limit_batches()
+    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
 
-def encode_texts(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
-    """Add ``token_ids`` to every row, repeated or not, replacing a column of that name."""
-    return docs.withColumn("token_ids", token_ids_of(vocabulary))
+def encode_and_decode(docs: DataFrame, vocabulary: BpeVocabulary, readable: bool | None = None) -> DataFrame:
+    """``decode_tokens`` of ``encode_texts`` in one pass, so that the ids do not travel between two workers."""
 
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(vocabulary, readable)
+        for ids in map(Encoder(vocabulary).encode_all, batches):
+            yield pa.StructArray.from_arrays([ids, decoder.decode_all(ids)], ["token_ids", "decoded"])
 
-def decode_tokens(encoded: DataFrame, vocabulary: BpeVocabulary, readable: bool | None = None) -> DataFrame:
-    """Add ``decoded``, the text of each row's ``token_ids``, replacing a column of that name."""
-    return encoded.withColumn("decoded", text_of(vocabulary, "token_ids", readable))
+    return with_fields(docs, F.arrow_udf(both, "token_ids array<int>, decoded string")(utf8()))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonoseek.llm.bpe import BpeVocabulary, decode_tokens, encode_texts
+from clonoseek.llm.bpe import BpeVocabulary, encode_and_decode
 from clonoseek.llm.capture_index import capture_histories
 from clonoseek.llm.decontamination import mark_contaminated
 from clonoseek.llm.language_id import identify_languages, train_language_models
@@ -72,8 +72,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with checksums of their ids and of the text decoded from them."""
-    vocabulary = default_vocabulary(tokenizer_dir)
-    return decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), default_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clonoseek.llm.bpe import decode_tokens, encode_texts
+from clonoseek.llm.bpe import encode_and_decode
 from clonoseek.llm.decontamination import find_leaks
 from clonoseek.llm.language_id import language_of, train_language_models
 from clonoseek.llm.near_duplicates import find_near_duplicates
@@ -56,8 +56,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``source``, token ids and ``decoded`` text. A null text has no tokens."""
-    vocabulary = default_vocabulary()
-    coded = decode_tokens(encode_texts(docs, vocabulary), vocabulary, readable=True)
+    coded = encode_and_decode(docs, default_vocabulary(), readable=True)
     return coded.selectExpr("doc_id", "lang", "source", "bigint(size(token_ids)) AS n_tokens", "token_ids", "decoded")
 
 
