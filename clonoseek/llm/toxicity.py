@@ -37,7 +37,8 @@ from clonoseek.workspace import materialise
 _STEM_LENGTHS = (3, 5, 7)
 # The likelihood-ratio statistic that chance exceeds about once in a thousand features.
 _MIN_ASSOCIATION = 10.0
-_INITIAL_BIAS = -9.0
+# The logit of a sentence without suspect features. It is so low that faint suspicions never add up.
+_BIAS = -9.0
 _INITIAL_LEAK = -5.0
 _LEARNING_RATE = 0.2
 
@@ -83,15 +84,14 @@ class ToxicityModel:
 
     vocabulary: pd.Index
     weights: np.ndarray
-    bias: float
     leak: float
 
     def predict(self, texts: list[bytes], sentence_threshold: float) -> dict:
         """The fields of ``toxicity_of`` for each text."""
         sentences = _Sentences(texts)
         sentence, feature = sentences.among(self.vocabulary)
-        logits = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.starts))
-        hazards = _hazard(logits) - _hazard(self.bias)
+        logits = _BIAS + np.bincount(sentence, self.weights[feature], len(sentences.starts))
+        hazards = _hazard(logits) - _hazard(_BIAS)
         score, chances = -np.expm1(-_hazard(self.leak) - segment_sums(hazards, sentences.bounds)), -np.expm1(-hazards)
         found = np.flatnonzero(chances >= sentence_threshold)
         spans = pa.StructArray.from_arrays(
@@ -167,15 +167,14 @@ def _collect_bags(sample: DataFrame, vocabulary: pd.Index) -> _Bags:
 
 
 def _gradient(parameters: np.ndarray, bags: _Bags, penalties: np.ndarray) -> np.ndarray:
-    """Of the penalised negative log-likelihood of the document labels, by ``(*weights, bias, leak)``."""
-    weights, (bias, leak) = parameters[:-2], parameters[-2:]
-    logits = bias + np.bincount(bags.sentence, weights[bags.feature], len(bags.document_of))
-    hazards = _hazard(leak) + np.bincount(bags.document_of, _hazard(logits) - _hazard(bias), len(bags.toxic))
+    """Of the penalised negative log-likelihood of the document labels, by ``(*weights, leak)``."""
+    weights, leak = parameters[:-1], parameters[-1]
+    logits = _BIAS + np.bincount(bags.sentence, weights[bags.feature], len(bags.document_of))
+    hazards = _hazard(leak) + np.bincount(bags.document_of, _hazard(logits) - _hazard(_BIAS), len(bags.toxic))
     by_hazard = bags.weight * np.where(bags.toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
     by_logit = by_hazard[bags.document_of] * _sigmoid(logits)
     by_weight = np.bincount(bags.feature, by_logit[bags.sentence], len(weights)) + penalties
-    by_bias = by_logit.sum() - by_hazard[bags.document_of].sum() * _sigmoid(bias)
-    return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
+    return np.append(by_weight, by_hazard.sum() * _sigmoid(leak))
 
 
 def train_toxicity_model(
@@ -205,14 +204,14 @@ def train_toxicity_model(
     vocabulary, penalties = suspects.index, penalty * (_MIN_ASSOCIATION / suspects.to_numpy()) ** 4
     bags = _collect_bags(sample, vocabulary)
 
-    parameters = np.append(np.zeros(len(vocabulary)), [_INITIAL_BIAS, _INITIAL_LEAK])
+    parameters = np.append(np.zeros(len(vocabulary)), _INITIAL_LEAK)
     mean = square = np.zeros_like(parameters)
     for step in range(1, steps + 1):
         gradient = _gradient(parameters, bags, penalties)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
-        parameters[:-2] = np.maximum(parameters[:-2], 0)
-    return ToxicityModel(vocabulary, parameters[:-2], *parameters[-2:])
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
+    return ToxicityModel(vocabulary, parameters[:-1], parameters[-1])
 
 
 def toxicity_of(model: ToxicityModel, text: Column | str = "text", sentence_threshold: float = 0.25) -> Column:
