@@ -7,7 +7,6 @@ sequences themselves, nearly all of which are distinct.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ _MERGE_GROUPS = 128
 
 _SAMPLE_BINS = 512
 _BANDS = 1024
+# Only samples of up to this many betas can overlap by 0.15 through a single one.
+_TINY_SAMPLE = 6
 
 
 def estimate_richness(betas: DataFrame) -> DataFrame:
@@ -62,29 +63,32 @@ def dominant_sequences(betas: DataFrame, error: float = 0.0001) -> DataFrame:
 
 
 def _band_keys(hashes: str) -> Column:
-    """``_BANDS`` keys of a set of hashes, each made of two independent MinHash values."""
-    multipliers = np.random.default_rng(0).integers(0, 2**63, 2 * _BANDS, dtype=np.uint64) * 2 + 1
+    """The distinct keys of a set of hashes: per band, its two lowest members under that band's own order."""
+    multipliers = np.random.default_rng(0).integers(0, 2**63, _BANDS, dtype=np.uint64) * 2 + 1
+    tiny = _TINY_SAMPLE
+
+    def keys_of(members: np.ndarray) -> np.ndarray:
+        if len(members) == 1:
+            return members
+        first, second = np.sort(members[np.argpartition(multipliers[:, None] * members, 1)[:, :2]]).T
+        pairs = np.unique(first * multipliers[0] + second)
+        return np.concatenate([members, pairs]) if len(members) <= tiny else pairs
 
     @F.arrow_udf("array<bigint>")
     def band_keys(sets: pa.Array) -> pa.Array:
-        keys = []
-        for members in sets:
-            lowest = reduce(np.minimum, (member * multipliers for member in members.values.to_numpy().view(np.uint64)))
-            keys.append((lowest[:_BANDS] * multipliers[0] + lowest[_BANDS:]).view(np.int64))
+        keys = [keys_of(members.values.to_numpy().view(np.uint64)).view(np.int64) for members in sets]
         return pa.array(keys, pa.list_(pa.int64()))
 
     return band_keys(hashes)
 
 
-def overlapping_samples(betas: DataFrame, min_jaccard: float = 0.09) -> DataFrame:
-    """Pairs of samples whose sets of betas overlap, with their estimated Jaccard index.
+def propose_sample_pairs(hashed: DataFrame) -> DataFrame:
+    """Pairs of samples that may overlap, from ``(sample_id, hash)`` rows of their betas.
 
     Each sample is reduced to the lowest hash in each of a fixed number of bins, and MinHash bands
-    over those propose pairs. A band needs two shared betas, so one ubiquitous beta does not pair
-    all samples. An overlap of 0.15 is proposed over 99 times in 100. Theta sketches, which are
-    exact for small samples, then measure the proposed pairs.
+    over those propose pairs. A band is made of two different betas, so one ubiquitous beta pairs
+    only tiny samples. An overlap of 0.15 is proposed over 99 times in 100.
     """
-    hashed = materialise(betas.selectExpr("sample_id", "xxhash64(cdr3b) AS hash"))
     bands = materialise(
         hashed.groupBy("sample_id", F.expr(f"pmod(hash, {_SAMPLE_BINS})"))
         .agg(F.expr("min(hash) AS hash"))
@@ -92,12 +96,21 @@ def overlapping_samples(betas: DataFrame, min_jaccard: float = 0.09) -> DataFram
         .agg(F.expr("collect_list(hash) AS hashes"))
         .select("sample_id", F.explode(_band_keys("hashes")).alias("band"))
     )
-    proposed = (
+    return (
         salted_join(bands.toDF("sample_a", "band"), bands.toDF("sample_b", "band"), ["band"], fineness=8)
         .where("sample_a < sample_b")
         .select("sample_a", "sample_b")
         .distinct()
     )
+
+
+def overlapping_samples(betas: DataFrame, min_jaccard: float = 0.09) -> DataFrame:
+    """Pairs of samples whose sets of betas overlap, with their estimated Jaccard index.
+
+    Theta sketches, which are exact for small samples, measure the proposed pairs.
+    """
+    hashed = materialise(betas.selectExpr("sample_id", "xxhash64(cdr3b) AS hash"))
+    proposed = propose_sample_pairs(hashed)
     sketches = hashed.groupBy("sample_id").agg(F.expr("theta_sketch_agg(hash)"))
     shared, either = (f"theta_sketch_estimate(theta_{how}(a, b))" for how in ("intersection", "union"))
     return (

@@ -65,3 +65,9 @@ def test_tiny_and_large_samples_that_overlap_just_enough(spark, size):
     )
     expected = {(sample, sample + 1): (size - step) / (size + step) for sample in range(29)}
     assert by_key(sketches.overlapping_samples(betas).collect()) == pytest.approx(expected, abs=0.03)
+
+
+def test_one_common_beta_pairs_only_tiny_samples(spark):
+    large = spark.range(300 * 50).selectExpr("id div 50 AS sample_id", "xxhash64(if(id % 50 = 0, 0L, id)) AS hash")
+    tiny = spark.range(6).selectExpr("-1 - id div 3", "xxhash64(if(id % 3 = 0, 0L, -id))")
+    assert sketches.propose_sample_pairs(large.union(tiny)).collect() == [(-2, -1)]
