@@ -23,9 +23,10 @@ from clonoseek.plans.searches import entries_for
 from clonoseek.session import build_session
 from clonoseek.sources.catalogues import StoredCatalogue, load_catalogue
 from clonoseek.sources.csv_files import write_csv
-from clonoseek.sources.folders import database_files_from
+from clonoseek.sources.folders import database_files_from, folder_state
 from clonoseek.sources.large_files import read_query_file
-from clonoseek.workspace import materialise, materialise_and_count, temporary_scratch
+from clonoseek.sources.uploads import name_counts
+from clonoseek.workspace import materialise, run_folder, temporary_scratch
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -40,10 +41,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def _catalogue(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _catalogue(spark: SparkSession, options: argparse.Namespace, folder: str) -> DataFrame:
     def build(keys: Sequence[str]) -> DataFrame:
         if options.source_dir:
-            return build_file_catalogue(spark, "", f"{options.output}/sources", options.source_dir, keys)
+            return build_file_catalogue(spark, "", f"{folder}/sources", options.source_dir, keys, options.vdjdb_release)
         if options.data_dir:
             return load_catalogue(spark, options.data_dir, keys)
         raise ValueError("There is nothing to search: give --source-dir, --data-dir or --custom.")
@@ -51,29 +52,35 @@ def _catalogue(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     parts = []
     if options.catalogue_dir:
         stored = StoredCatalogue(spark, options.catalogue_dir, options.chain)
-        parts.append(stored.read_or_build(lambda: build(ALL_SOURCES), options.sources))
+        origin = options.source_dir and f"{folder_state(spark, options.source_dir)} {options.vdjdb_release}"
+        if options.rebuild or not stored.exists() or origin not in (None, stored.origin()):
+            stored.replace(build(ALL_SOURCES), origin)
+        parts.append(stored.read(options.sources))
     elif options.source_dir or options.data_dir or not options.custom:
         parts.append(for_chain_mode(build(options.sources), options.chain))
     if options.custom:
         files = database_files_from(spark, options.custom, "custom")
-        rows = harmonise_and_report(files, "custom", f"{options.output}/custom", options.custom_beta_col)
+        rows = harmonise_and_report(files, "custom", f"{folder}/custom", options.custom_beta_col)
         parts.append(for_chain_mode(mark_searchable(rows), options.chain))
     return union_all(parts)
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
-    rule = MatchRule(options.method, options.threshold, options.chain)
-    columns = (options.seq_col, options.alpha_col, options.name_col)
-    queries = read_query_file(spark, options.input, rule.chain, options.alpha_input, *columns, options.list)
-    queries, count = materialise_and_count(queries.select("query_name", *rule.query_columns))
+    rule, folder = MatchRule(options.method, options.threshold, options.chain), run_folder(spark, "search", options.output)
+    layout = options.alpha_input, options.seq_col, options.alpha_col, options.name_col, options.list
+    names = read_query_file(spark, options.input, rule.chain, *layout, keep_unpaired=True)
+    count, beta_only, alpha_only = names.agg(*name_counts()).first()
+    if beta_only or alpha_only:
+        print(f"Skipped names: {beta_only} only in {options.input}, {alpha_only} only in {options.alpha_input}")
     if not count:
-        raise ValueError(f"{options.input} gives no {rule.chain} queries.")
-    hits = search(queries, materialise(entries_for(_catalogue(spark, options), rule)), rule)
-    write_csv(sort_hits(hits, rule, best_first=options.best_first), f"{options.output}/hits", options.single_file)
+        raise ValueError(f"{options.input} and {options.alpha_input} have no name in common.")
+    entries = materialise(entries_for(_catalogue(spark, options, folder), rule))
+    hits = materialise(search(names.select("query_name", *rule.query_columns), entries, rule))
+    write_csv(sort_hits(hits, rule, best_first=options.best_first), f"{folder}/hits", options.single_file)
     per_source = hits.groupBy("source_db").agg(F.expr("count(*) AS hits")).orderBy(F.desc("hits"), "source_db")
-    write_csv(per_source, f"{options.output}/hits_by_source")
+    write_csv(per_source, f"{folder}/hits_by_source")
     total = hits.agg(*hit_figures(rule).values()).first()
-    print(f"{count} queries gave {total.hits} hits in {options.output}/hits")
+    print(f"{count} queries gave {total.hits} hits in {folder}/hits")
     print(f"Sequences with a hit: {total.sequences_hit}; epitopes: {total.epitopes}; sources: {total.sources}")
 
 
@@ -122,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
         find.add_argument(option, help=f"the table's {role} column, if it has no usual name")
     find.add_argument("--source-dir", help="database files as downloaded, in SOURCE_DIR/SOURCE/FILE")
     find.add_argument("--data-dir", help="the databases as Parquet tables")
-    find.add_argument("--catalogue-dir", help="a stored catalogue, built from either of those if it is absent")
+    find.add_argument("--catalogue-dir", help="a stored catalogue, built if it is absent or SOURCE_DIR has changed")
+    find.add_argument("--rebuild", action="store_true", help="build the stored catalogue again in any case")
+    find.add_argument("--vdjdb-release", help="the VDJdb file to use; by default the last full release by name")
     find.add_argument("--sources", nargs="+", choices=ALL_SOURCES, default=ALL_SOURCES)
     find.add_argument("--custom", nargs="+", help="your own database files, CSV or TSV")
     find.add_argument("--custom-beta-col", help="their beta column, where none has a usual name")
@@ -143,5 +152,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with temporary_scratch(spark):
             options.command(spark, options)
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         parser.exit(2, f"clonoseek: {refusal}\n")

@@ -27,7 +27,7 @@ MISSING_TOKENS = [
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _OPENING_QUOTE = r'(?<![^{sep}\r\n])"'
 _RECORD = rf'(?:{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|[^"\r\n]++|")++'
-_CLOSED_RECORD = rf'\A(?:{_OPENING_QUOTE}{_INSIDE_QUOTES}"|[^"]++|(?<=[^{{sep}}])")*+\z'
+_CLOSED_TEXT = rf'\A(?:{_OPENING_QUOTE}{_INSIDE_QUOTES}"|[^"]++|(?<=[^{{sep}}\r\n])")*+\z'
 _FIELD = rf'((?:"{_INSIDE_QUOTES}")?+[^{{sep}}]*+){{sep}}'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
@@ -41,9 +41,14 @@ def split_records(text: Column, separator: Column) -> Column:
     return F.regexp_extract_all(text, _pattern(_RECORD, separator), 0)
 
 
-def has_unclosed_quote(record: Column, separator: Column) -> Column:
-    """Whether a record ends inside a quoted field. Only a text's last record can."""
-    return ~F.rlike(record, _pattern(_CLOSED_RECORD, separator))
+def first_record(text: Column, separator: Column) -> Column:
+    """The first of :func:`split_records`, or empty."""
+    return F.coalesce(F.regexp_substr(text, _pattern(_RECORD, separator)), F.lit(""))
+
+
+def has_unclosed_quote(text: Column, separator: Column) -> Column:
+    """Whether a text ends inside a quoted field."""
+    return ~F.rlike(text, _pattern(_CLOSED_TEXT, separator))
 
 
 def _unquoted(text: Column) -> Column:
@@ -80,9 +85,10 @@ def position_by_alias(header: str, aliases: Sequence[str]) -> Column:
     """The position, from 1, of the column that goes by the earliest alias; 0 if there is none.
 
     An alias is tried exactly and then ignoring case, where the rightmost column wins, before
-    the next one is tried.
+    the next one is tried. Of identically spelled columns only the leftmost counts.
     """
-    folded_backwards = F.expr(f"reverse(transform({header}, name -> lower(name)))")
+    folded = f"transform({header}, (name, i) -> if(array_position({header}, name) = i + 1, lower(name), NULL))"
+    folded_backwards = F.expr(f"reverse({folded})")
 
     def try_alias(found: Column, alias: Column) -> Column:
         exact = position_of(header, alias)

@@ -137,6 +137,13 @@ TENX = Source(
     **{name: f"upper({name})" for name in ANNOTATIONS},
 )
 
+# The same source from its long table of binders, in which labels keep their case.
+TENX_LONG = Source(
+    label=TENX.label,
+    columns=("cdr3b", "cdr3a", *ANNOTATIONS),
+    assemble=lambda rows, _: rows.where("epitope IS NOT NULL"),
+)
+
 MIXTCRPRED = Source(
     label="MixTCRpred",
     columns=("species", "cdr3_trb", "cdr3_tra", "epitope", "mhc"),

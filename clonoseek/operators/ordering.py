@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clonoseek.functions.text import quoted
+from clonoseek.operators.skew import salted_join
 from clonoseek.workspace import materialise
 
 
@@ -51,6 +52,27 @@ def number_in_blocks(frame: DataFrame, groups: Sequence[str], block: str, name:
     )
 
 
+def highest_covering(intervals: DataFrame, last_point: int) -> DataFrame:
+    """``(point, value)``: the highest ``value`` among the intervals that hold each point up to ``last_point``.
+
+    An interval runs from ``start`` to just before ``stop``, or to the end if that is null. It is cut
+    into aligned blocks whose sizes are powers of two, and a point looks only at its own block of
+    each size. The work is the number of rows times their logarithm, however long the intervals are.
+    """
+    levels = f"explode(sequence(0, {last_point.bit_length()})) AS level"
+    blocks = (
+        intervals.selectExpr("value", "start", f"coalesce(stop, {last_point + 1}L) AS stop", levels)
+        .selectExpr("value", "level", "-shiftright(-start, level) AS first", "shiftright(stop, level) - 1 AS last")
+        .where("first <= last")
+        .selectExpr("value", "level", "explode(array(first, last)) AS block")
+        .groupBy("level", "block")
+        .agg(F.expr("max(value) AS value"))
+    )
+    points = intervals.sparkSession.range(last_point + 1).selectExpr("id AS point", levels)
+    placed = salted_join(points.selectExpr("*", "shiftright(point, level) AS block"), blocks, ["level", "block"])
+    return placed.groupBy("point").agg(F.expr("max(value) AS value"))
+
+
 def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """``row_number()`` over ``groups`` by ``order``, with large groups cut into sorted ranges."""
     ranged = frame.orderBy(*groups, *order).selectExpr("*", "spark_partition_id() AS _range")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from clonoseek.functions import blosum
 from clonoseek.operators import blocking
 from clonoseek.operators.columns import with_computed
-from clonoseek.operators.skew import salted_join, spread
+from clonoseek.operators.skew import KeyedTable, salted_join, spread
 from clonoseek.session import shuffle_partitions
+from clonoseek.workspace import materialise
 
 # Below this similarity a sequence has many keys and most candidates are unequal.
 LOOSE_THRESHOLD = 0.95
@@ -49,6 +50,20 @@ def _with_blosum_key(frame: DataFrame, sequences: Sequence[str], threshold: floa
     return keyed
 
 
+class BlosumIndex:
+    """Rows with valid sequences, keyed and stored once, to fetch those that a few new sequences may match."""
+
+    def __init__(self, targets: DataFrame, column: str, threshold: float) -> None:
+        self._columns, self._threshold = targets.columns, threshold
+        numbered = materialise(targets.withColumn("_row", F.monotonically_increasing_id()))
+        self._table = KeyedTable(_with_blosum_key(numbered, [column], threshold, widen=False), [blocking.KEY])
+
+    def candidates(self, queries: DataFrame, column: str) -> DataFrame:
+        """The rows that share a blocking key with one of the valid sequences in ``column``, and so all their matches."""
+        keyed = _with_blosum_key(queries.select(column).distinct(), [column], self._threshold, widen=False)
+        return self._table.join(keyed.select(blocking.KEY).distinct()).select("_row", *self._columns).distinct().drop("_row")
+
+
 def blosum_pairs(
     queries: DataFrame,
     targets: DataFrame,

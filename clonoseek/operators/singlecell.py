@@ -128,6 +128,7 @@ def file_binders(tables: DataFrame, scope: Sequence[str]) -> DataFrame:
         tables.selectExpr(
             *scope,
             "records",
+            "records_before",
             f"{counted_panel} AS _panel",
             *(f"int(array_position(header, '{name}')) AS _{name}_at" for name in cell_columns),
         )
@@ -138,7 +139,7 @@ def file_binders(tables: DataFrame, scope: Sequence[str]) -> DataFrame:
     return (
         calls.select(
             *scope,
-            "row_id",
+            F.expr("records_before + row_id AS row_id"),
             "reagent_no",
             "reagent",
             *(field_at(f"_{name}_at").alias(name) for name in ("barcode", "donor", PACKED_CHAINS)),
@@ -152,9 +153,9 @@ def file_binders(tables: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def collapse_clones(binders: DataFrame, order: Sequence[str] = ("row_id", "reagent_no")) -> DataFrame:
-    """The long binder table: the first cell of each donor's clone, per epitope and allele."""
+    """The long binder table: the first cell of each donor's clone, per epitope and allele, with its ``order``."""
     long = binders.select(*LONG_COLUMNS, *order)
-    return keep_first(long, ["cdr3b", "epitope", "hla", "donor"], order).select(*LONG_COLUMNS)
+    return keep_first(long, ["cdr3b", "epitope", "hla", "donor"], order).select(long.columns)
 
 
 def summarise_reagents(matrix: DataFrame) -> DataFrame:

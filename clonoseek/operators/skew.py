@@ -1,4 +1,4 @@
-"""An equi-join that spreads its most frequent keys over many tasks."""
+"""Equi-joins that spread their most frequent keys over many tasks."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clonoseek.functions.text import quoted
 from clonoseek.session import shuffle_partitions
+from clonoseek.workspace import materialise, materialise_in_buckets
 
 ROWS_PER_SLICE = 2_048
 MAX_SLICES = 4_096
@@ -101,6 +102,21 @@ def salted_join(
     return rows.join(lookup, [*on, *slices], how).drop(*slices)
 
 
+class KeyedTable:
+    """A table stored once in buckets by key, with its hot keys sliced, for many later joins that never shuffle it."""
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        rows, self._on = materialise(rows), [*on, "_slice"]
+        sizes = rows.groupBy(F.expr(f"{_hash(on)} AS _hot_key")).agg(F.expr(f"count(*) / {ROWS_PER_SLICE} AS slices"))
+        self._hot = _HotKeys(materialise(sizes.where("slices > 1")), _hash(on), _hash(_stable_columns(rows)))
+        self._keys = {name: F.col(quoted(name)).cast(rows.schema[name].dataType) for name in on}
+        self._rows = materialise_in_buckets(self._hot.deal(rows, "_slice"), self._on, shuffle_partitions(rows.sparkSession))
+
+    def join(self, probes: DataFrame) -> DataFrame:
+        """The inner join with ``probes``, which should have few rows per key."""
+        return self._rows.join(self._hot.copy(probes.withColumns(self._keys), "_slice"), self._on).drop("_slice")
+
+
 class _HotKeys:
     """The frequent keys of one side of a join, each with its number of slices."""
 

@@ -13,7 +13,7 @@ from clonoseek.operators.harmonise import ALL_SOURCES, CATALOGUE_COLUMNS, harmon
 from clonoseek.operators.pairing import pair_by_complex
 from clonoseek.sources.catalogues import StoredCatalogue, harmonise_sources, load_catalogue, read_source
 from clonoseek.sources.tables import read_table
-from clonoseek.workspace import output_folder
+from clonoseek.workspace import output_folder, run_folder
 
 
 def harmonise_iedb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def validate_known_receptors(spark: SparkSession, data_dir: str, output_dir: str
 
     One pass writes the usable entries to ``table=searchable`` and the rest to ``table=quarantine``.
     """
-    folder = f"{output_folder(spark, 'validate_known_receptors', output_dir)}/entries"
+    folder = f"{run_folder(spark, 'validate_known_receptors', output_dir)}/entries"
     judged = judge_entries(read_table(spark, data_dir, "known_receptors").select("entry_id", *CATALOGUE_COLUMNS))
     routed = judged.selectExpr("*", "if(searchable_as = 'none', 'quarantine', 'searchable') AS table")
     routed.write.parquet(folder, partitionBy="table")

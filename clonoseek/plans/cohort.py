@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clonoseek.analytics import cohort, sketches
 from clonoseek.operators.pairing import beta_chains, chains_per_cell, with_chain_verdict
 from clonoseek.sources.tables import read_query_rows, read_table
-from clonoseek.workspace import output_folder
+from clonoseek.workspace import run_folder
 
 
 def _chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def pair_airr_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_airr_chains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per sample, how many rows are usable and why others are not. Those go to ``quarantine``."""
     judged = with_chain_verdict(_chains(spark, data_dir))
-    folder = output_folder(spark, "validate_airr_chains", output_dir)
+    folder = run_folder(spark, "validate_airr_chains", output_dir)
     judged.where("verdict NOT IN ('alpha', 'beta')").write.parquet(f"{folder}/quarantine")
     return cohort.count_verdicts(judged)
 

@@ -14,31 +14,29 @@ from pyspark.sql import functions as F
 from clonoseek.analytics.catalogue import diff_releases
 from clonoseek.operators.catalogue import mark_searchable
 from clonoseek.operators.harmonise import ALL_SOURCES, check_source_keys
-from clonoseek.operators.singlecell import collapse_clones, file_binders
+from clonoseek.operators.singlecell import LONG_COLUMNS, collapse_clones, file_binders
+from clonoseek.plans.singlecell import reshape_cell_matrix
 from clonoseek.session import concurrently
-from clonoseek.sources.csv_files import write_csv
+from clonoseek.sources.csv_files import write_csv, write_in_order
 from clonoseek.sources.database_files import (
     FILE,
+    LONG_BINDERS,
     harmonise_files,
     merge_files,
     open_database_files,
     parse_delimited_files,
     parse_workbook_files,
 )
-from clonoseek.sources.deliveries import FileCatalogue, FileStore, current_files, last_two_releases
-from clonoseek.sources.folders import read_deliveries
+from clonoseek.sources.deliveries import FileCatalogue, FileStore, last_two_releases
+from clonoseek.sources.folders import database_files_from, read_current_files, read_deliveries
 from clonoseek.sources.parsing import explode_fields, unreadable
-from clonoseek.workspace import materialise, output_folder
+from clonoseek.sources.releases import with_one_release
+from clonoseek.workspace import materialise, output_folder, run_folder
 
 # The beta column of users' files in which no usual name is found.
 FALLBACK_BETA = "beta_aa"
 
 
-def files_of_source(spark: SparkSession, data_dir: str, key: str, input_dir: str | None = None) -> DataFrame:
-    """The current content of one source's files."""
-    return current_files(read_deliveries(spark, data_dir, input_dir).where(F.col("source_key") == key))
-
-
 def _reported(tables: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Parse the files once, and list those that are unreadable."""
     parsed = materialise(tables, *partition_by)
@@ -56,24 +54,24 @@ def read_delimited_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
 ) -> DataFrame:
     """Every field of the current CSV and TSV files, with its record number and column."""
-    tables = parse_delimited_files(current_files(read_deliveries(spark, data_dir, input_dir)))
-    return explode_fields(_reported(tables, output_folder(spark, "read_delimited_files", output_dir)), FILE)
+    tables = parse_delimited_files(read_current_files(spark, data_dir, input_dir))
+    return explode_fields(_reported(tables, run_folder(spark, "read_delimited_files", output_dir)), FILE)
 
 
 def read_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
 ) -> DataFrame:
     """Every cell of the data sheet of the current XLSX files, with its record number and column."""
-    tables = parse_workbook_files(current_files(read_deliveries(spark, data_dir, input_dir)))
-    return explode_fields(_reported(tables, output_folder(spark, "read_workbooks", output_dir)), FILE)
+    tables = parse_workbook_files(read_current_files(spark, data_dir, input_dir))
+    return explode_fields(_reported(tables, run_folder(spark, "read_workbooks", output_dir)), FILE)
 
 
 def harmonise_vdjdb_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, input_dir: str | None = None
 ) -> DataFrame:
     """Catalogue rows of each VDJdb release, in the full or the slim layout, plain or zipped."""
-    files = files_of_source(spark, data_dir, "vdjdb", input_dir)
-    return harmonise_and_report(files, "vdjdb", output_folder(spark, "harmonise_vdjdb_files", output_dir))
+    files = read_current_files(spark, data_dir, input_dir, "vdjdb")
+    return harmonise_and_report(files, "vdjdb", run_folder(spark, "harmonise_vdjdb_files", output_dir))
 
 
 def harmonise_custom_files(
@@ -84,8 +82,9 @@ def harmonise_custom_files(
     fallback_beta: str | None = FALLBACK_BETA,
 ) -> DataFrame:
     """Catalogue rows of users' own database files, whose columns are found by their usual names."""
-    folder = output_folder(spark, "harmonise_custom_files", output_dir)
-    return harmonise_and_report(files_of_source(spark, data_dir, "custom", input_dir), "custom", folder, fallback_beta)
+    folder = run_folder(spark, "harmonise_custom_files", output_dir)
+    files = read_current_files(spark, data_dir, input_dir, "custom")
+    return harmonise_and_report(files, "custom", folder, fallback_beta)
 
 
 def build_file_catalogue(
@@ -94,15 +93,20 @@ def build_file_catalogue(
     output_dir: str | None = None,
     input_dir: str | None = None,
     sources: Sequence[str] = ALL_SOURCES,
+    vdjdb_release: str | None = None,
 ) -> DataFrame:
     """The searchable catalogue straight from the public sources' files, as they were downloaded.
 
-    Where several files of a source list a receptor, the first by name has its way.
+    VDJdb comes from one file: ``vdjdb_release``, or else the last full release by name, or else the
+    last slim one. 10x files may be wide matrices or long binder tables. Where several files of a
+    source list a receptor, the first by name has its way.
     """
     keys = check_source_keys(sources)
-    files = current_files(read_deliveries(spark, data_dir, input_dir))
-    folder = output_folder(spark, "build_file_catalogue", output_dir)
+    files = read_current_files(spark, data_dir, input_dir, *keys)
+    keys += [LONG_BINDERS] if "tenx" in keys else []
+    folder = run_folder(spark, "build_file_catalogue", output_dir)
     opened = _reported(open_database_files(files, keys), folder, "source_key")
+    opened = with_one_release(opened, vdjdb_release) if "vdjdb" in keys else opened
     return mark_searchable(merge_files(harmonise_files(opened, keys)))
 
 
@@ -113,21 +117,40 @@ def reshape_donor_files(
 
     It is also written as CSV under ``binders``, and each file's count under ``binders_per_file``.
     """
-    folder = output_folder(spark, "reshape_donor_files", output_dir)
-    tables = _reported(parse_delimited_files(files_of_source(spark, data_dir, "tenx", input_dir)), folder)
+    folder = run_folder(spark, "reshape_donor_files", output_dir)
+    tables = _reported(parse_delimited_files(read_current_files(spark, data_dir, input_dir, "tenx")), folder)
     binders = file_binders(tables, ["file_name"])
     per_file = (
         binders.unionByName(tables.where("problem IS NULL").select("file_name"), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(F.expr("count(reagent) AS binder_rows"))
     )
-    clones, _ = concurrently(
+    clones = collapse_clones(binders, order=["file_name", "row_id", "reagent_no"])
+    written, _ = concurrently(
         spark,
-        lambda: materialise(collapse_clones(binders, order=["file_name", "row_id", "reagent_no"])),
+        lambda: write_in_order(clones, LONG_COLUMNS, f"{folder}/binders"),
         lambda: write_csv(per_file, f"{folder}/binders_per_file"),
     )
-    write_csv(clones, f"{folder}/binders")
-    return clones
+    return written
+
+
+def harmonise_long_binders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, long_files: Sequence[str] | None = None
+) -> DataFrame:
+    """The catalogue's 10x rows from long binder CSVs, whose records count in the order of their paths.
+
+    ``long_files`` are existing ones. Without them, the binding matrix and then the donors' files are
+    first reshaped and written, under ``cell_matrix`` and ``donor_files``, and loaded from there.
+    """
+    folder = run_folder(spark, "harmonise_long_binders", output_dir)
+    if not long_files:
+        concurrently(
+            spark,
+            lambda: reshape_cell_matrix(spark, data_dir, f"{folder}/cell_matrix"),
+            lambda: reshape_donor_files(spark, data_dir, f"{folder}/donor_files"),
+        )
+        long_files = [f"{folder}/cell_matrix/binders", f"{folder}/donor_files/binders"]
+    return merge_files(harmonise_and_report(database_files_from(spark, long_files, LONG_BINDERS), LONG_BINDERS, folder))
 
 
 def refresh_source_files(

@@ -10,7 +10,7 @@ from clonoseek.operators.search import DEFAULT_RULE, MatchRule, sort_hits
 from clonoseek.plans.matching import match_known_receptors
 from clonoseek.sources.csv_files import read_numbered_csv, write_csv
 from clonoseek.sources.tables import read_query_rows, read_table
-from clonoseek.workspace import output_folder
+from clonoseek.workspace import materialise, run_folder
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -58,9 +58,9 @@ def export_sorted_hits(
     single_file: bool = False,
 ) -> DataFrame:
     """Write all hits as ordered CSV under ``hits``, and return them as read back, with line numbers."""
-    folder = f"{output_folder(spark, 'export_sorted_hits', output_dir)}/hits"
+    folder = f"{run_folder(spark, 'export_sorted_hits', output_dir)}/hits"
     # Sorting reads its input twice, the first time to choose the ranges.
-    found = match_known_receptors(spark, data_dir, rule)
+    found = materialise(match_known_receptors(spark, data_dir, rule))
     write_csv(sort_hits(found, rule, then_by=["query_id", "entry_id"]), folder, single_file)
     return read_numbered_csv(spark, folder, found.schema)
 

@@ -5,7 +5,8 @@ Each writes its hits under ``hits`` in the output folder, with a header even if
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,19 @@ from clonoseek.analytics.hits import summarise_hit_rows
 from clonoseek.operators.catalogue import for_chain_mode, mark_searchable
 from clonoseek.operators.harmonise import ALL_SOURCES, ANNOTATIONS, check_source_keys
 from clonoseek.operators.naming import name_queries
+from clonoseek.operators.ordering import union_all
 from clonoseek.operators.pairing import cell_betas
 from clonoseek.operators.search import MatchRule, search, sort_hits
-from clonoseek.plans.files import FALLBACK_BETA, files_of_source, harmonise_and_report
+from clonoseek.plans.files import FALLBACK_BETA, harmonise_and_report
 from clonoseek.session import concurrently
 from clonoseek.sources.catalogues import StoredCatalogue, harmonise_sources, load_catalogue
 from clonoseek.sources.csv_files import write_csv
-from clonoseek.sources.folders import database_files_from, read_uploads
-from clonoseek.sources.tables import read_query_rows, table_path
-from clonoseek.sources.uploads import read_queries, rejected_uploads, unpaired_names
-from clonoseek.workspace import materialise, output_folder
+from clonoseek.sources.folders import database_files_from, read_current_files, read_uploads
+from clonoseek.sources.large_files import RejectedInput, read_query_file
+from clonoseek.sources.listing import list_files
+from clonoseek.sources.tables import read_query_rows, read_table
+from clonoseek.sources.uploads import HAS_ALL_CHAINS, name_counts, read_queries, rejected_uploads, unpaired_names
+from clonoseek.workspace import materialise, output_folder, run_folder
 
 
 def entries_for(catalogue: DataFrame, rule: MatchRule) -> DataFrame:
@@ -43,7 +47,7 @@ def _prepare_sides(
 
 
 def _upload_hits(queries: DataFrame, entries: DataFrame, rule: MatchRule, folder: str) -> DataFrame:
-    hits = search(queries.select("upload_id", "query_name", *rule.query_columns), entries, rule)
+    hits = materialise(search(queries.select("upload_id", "query_name", *rule.query_columns), entries, rule))
     write_csv(sort_hits(hits, rule, within=["upload_id"]), f"{folder}/hits")
     return hits
 
@@ -57,16 +61,20 @@ def search_uploads(
     method: str = "blosum",
     threshold: float = 0.97,
     chain: str = "beta",
+    alpha_dir: str | None = None,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Search the requests of one chain mode, or the files in ``input_dir``, against the chosen sources.
 
     Each upload's hits are written by query sequence, then score descending. Uploads without
     queries go to ``rejected`` with the reason, and in paired mode the names that only one of two
-    FASTA files has go to ``unpaired_names``.
+    FASTA files has go to ``unpaired_names``. With ``input_dir``, ``alpha_dir`` holds alpha FASTA
+    files of the same names, and ``columns`` may give a table's ``seq_col``, ``alpha_col`` and ``name_col``.
     """
     rule, keys = MatchRule(method, threshold, chain), check_source_keys(sources)
-    folder = output_folder(spark, f"search_uploads_{chain}", output_dir)
-    uploads = read_uploads(spark, data_dir, input_dir, chain).where(F.col("chain_mode") == chain)
+    folder = run_folder(spark, f"search_uploads_{chain}", output_dir)
+    uploads = read_uploads(spark, data_dir, input_dir, chain, alpha_path=alpha_dir, **columns or {})
+    uploads = uploads.where(F.col("chain_mode") == chain)
     queries, entries = _prepare_sides(
         spark, rule, lambda: read_queries(uploads), lambda: load_catalogue(spark, data_dir, keys)
     )
@@ -95,6 +103,58 @@ def search_uploads_paired(spark: SparkSession, data_dir: str, output_dir: str |
     return search_uploads(spark, data_dir, output_dir=output_dir, chain="paired")
 
 
+def _read_input(spark: SparkSession, input_dir: str, name: str, options: Mapping[str, str], chain: str) -> DataFrame:
+    """An input's names, unpaired ones included, or else one row with the ``status`` of its rejection."""
+    paths = {key: f"{input_dir}/{options[key]}" for key in ("path", "alpha_path") if key in options}
+    columns = "chain_mode", "query_name", "query_cdr3a", "query_cdr3b"
+    try:
+        rows, status = read_query_file(spark, chain=chain, keep_unpaired=True, **{**options, **paths}), None
+    except RejectedInput as rejection:
+        rows, status = spark.range(1).selectExpr(*(f"string(NULL) AS {column}" for column in columns)), rejection.status
+    return rows.select(F.lit(name).alias("input_name"), *columns, F.lit(status).cast("string").alias("status"))
+
+
+def search_query_files(
+    spark: SparkSession,
+    data_dir: str,
+    input_dir: str | None = None,
+    inputs: Mapping[str, Mapping[str, str]] | None = None,
+    output_dir: str | None = None,
+    sources: Sequence[str] = ALL_SOURCES,
+    method: str = "blosum",
+    threshold: float = 0.97,
+    chain: str = "beta",
+) -> DataFrame:
+    """Search a few files of any size in ``input_dir``, and return every name with its number of hits.
+
+    ``inputs`` maps each input's name to its ``path`` within the folder and, where needed, its
+    ``alpha_path``, ``seq_col``, ``alpha_col`` and ``name_col``; by default each file is an input. A
+    name that only one of two FASTA files has gets null for ``hits``. ``inputs`` in the output folder
+    gives each input's status, its queries, and the names that each FASTA file had to skip.
+    """
+    rule, keys = MatchRule(method, threshold, chain), check_source_keys(sources)
+    if input_dir and not inputs:
+        inputs = {file.file_name: {"path": file.file_name} for file in list_files(spark, input_dir).collect()}
+    if not (input_dir and inputs):
+        raise ValueError("Give an input_dir that holds the query files.")
+    folder = run_folder(spark, "search_query_files", output_dir)
+    readers = [partial(_read_input, spark, input_dir, name, options, chain) for name, options in inputs.items()]
+    names, entries = _prepare_sides(
+        spark, rule, lambda: union_all(concurrently(spark, *readers)), lambda: load_catalogue(spark, data_dir, keys)
+    )
+
+    status = f"coalesce(max(status), if(bool_or({HAS_ALL_CHAINS}), 'ok', 'no_common_names')) AS status"
+    write_csv(names.groupBy("input_name").agg(F.expr(status), *name_counts()), f"{folder}/inputs")
+    query = ["input_name", "query_name"]
+    hits = materialise(search(names.select(*query, *rule.query_columns), entries, rule))
+    write_csv(sort_hits(hits, rule, within=["input_name"]), f"{folder}/hits")
+    return (
+        names.where("status IS NULL")
+        .join(hits.groupBy(query).count(), query, "left")
+        .selectExpr(*query, "query_cdr3a", "query_cdr3b", f"if({HAS_ALL_CHAINS}, zeroifnull(count), NULL) AS hits")
+    )
+
+
 def search_airr_cohort(
     spark: SparkSession,
     data_dir: str,
@@ -105,8 +165,7 @@ def search_airr_cohort(
 ) -> DataFrame:
     """Search the beta chain of every cell of the cohort. Each cell of a clone gets the clone's hits."""
     rule, keys = MatchRule(method, threshold), check_source_keys(sources)
-    # Under its stored schema, a table that lacks an AIRR column is refused instead of read as nulls.
-    cells = cell_betas(spark.read.parquet(table_path(data_dir, "airr_chains")))
+    cells = cell_betas(read_table(spark, data_dir, "airr_chains"))
     queries, entries = _prepare_sides(
         spark,
         rule,
@@ -114,7 +173,7 @@ def search_airr_cohort(
         lambda: load_catalogue(spark, data_dir, keys),
     )
     hits = search(queries, entries, rule)
-    write_csv(hits, f"{output_folder(spark, 'search_airr_cohort', output_dir)}/hits")
+    write_csv(hits, f"{run_folder(spark, 'search_airr_cohort', output_dir)}/hits")
     return hits
 
 
@@ -135,13 +194,13 @@ def search_with_custom_sources(
     unreadable or have no beta column are listed under ``unreadable``.
     """
     rule, keys = MatchRule(method, threshold, chain), check_source_keys(sources)
-    folder = output_folder(spark, "search_with_custom_sources", output_dir)
+    folder = run_folder(spark, "search_with_custom_sources", output_dir)
 
     def catalogue() -> DataFrame:
         if custom_files:
             files = database_files_from(spark, custom_files, "custom")
         else:
-            files = files_of_source(spark, data_dir, "custom")
+            files = read_current_files(spark, data_dir, None, "custom")
         rows = harmonise_and_report(files, "custom", folder, fallback_beta).drop("file_name")
         return mark_searchable(rows.unionByName(harmonise_sources(spark, data_dir, keys)) if keys else rows)
 
@@ -169,8 +228,9 @@ def search_stored_catalogue(
     the raw sources are not read. The hit counts per request and source go to ``hits_by_source``.
     """
     rule, keys = MatchRule(method, threshold), check_source_keys(sources)
-    folder = output_folder(spark, "search_stored_catalogue", output_dir)
-    stored = StoredCatalogue(spark, catalogue_dir or f"{folder}/catalogue")
+    root = output_folder(spark, "search_stored_catalogue", output_dir)
+    folder = run_folder(spark, "search_stored_catalogue", root)
+    stored = StoredCatalogue(spark, catalogue_dir or f"{root}/catalogue")
     pasted = read_uploads(spark, data_dir).where("file_name IS NULL AND chain_mode = 'beta'")
     queries, catalogue = concurrently(
         spark,

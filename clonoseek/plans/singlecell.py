@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clonoseek.operators import singlecell
-from clonoseek.sources.csv_files import write_csv
+from clonoseek.sources.csv_files import write_in_order
 from clonoseek.sources.tables import read_table
-from clonoseek.workspace import materialise, output_folder
+from clonoseek.workspace import run_folder
 
 
 def label_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,8 @@ def unpivot_binders(spark: SparkSession, data_dir: str) -> DataFrame:
 def reshape_cell_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The long table of each donor's clones and what they bind, also written as CSV under ``binders``."""
     binders = singlecell.matrix_binders(read_table(spark, data_dir, "cell_matrix"))
-    clones = materialise(singlecell.collapse_clones(binders))
-    write_csv(clones, f"{output_folder(spark, 'reshape_cell_matrix', output_dir)}/binders")
-    return clones
+    folder = run_folder(spark, "reshape_cell_matrix", output_dir)
+    return write_in_order(singlecell.collapse_clones(binders), singlecell.LONG_COLUMNS, f"{folder}/binders")
 
 
 def reagent_summary(spark: SparkSession, data_dir: str) -> DataFrame:

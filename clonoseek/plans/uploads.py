@@ -5,12 +5,14 @@ A job with ``input_dir`` reads the files of that folder as requests instead.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clonoseek.sources import uploads as readers
 from clonoseek.sources.csv_files import write_csv
 from clonoseek.sources.folders import read_uploads
-from clonoseek.workspace import materialise, output_folder
+from clonoseek.workspace import materialise, run_folder
 
 
 def detect_upload_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,21 +42,21 @@ def _report_problems(uploads: DataFrame, file_format: str, folder: str) -> None:
 def read_query_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The named queries of all CSV and TSV tables. Tables that cannot be used go to ``problems``."""
     uploads = read_uploads(spark, data_dir)
-    _report_problems(uploads, "tabular", output_folder(spark, "read_query_tables", output_dir))
+    _report_problems(uploads, "tabular", run_folder(spark, "read_query_tables", output_dir))
     return readers.read_query_tables(uploads)
 
 
 def read_airr_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One query per cell of all AIRR files. Files that cannot be used go to ``problems``."""
     uploads = read_uploads(spark, data_dir)
-    _report_problems(uploads, "airr", output_folder(spark, "read_airr_files", output_dir))
+    _report_problems(uploads, "airr", run_folder(spark, "read_airr_files", output_dir))
     return readers.read_airr_files(uploads)
 
 
 def pair_fasta_by_name(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Paired queries from two FASTA texts. Requests that pair nothing go to ``no_common_names``."""
     uploads = read_uploads(spark, data_dir)
-    folder = output_folder(spark, "pair_fasta_by_name", output_dir)
+    folder = run_folder(spark, "pair_fasta_by_name", output_dir)
     write_csv(readers.pairing_report(uploads).where("paired_names = 0"), f"{folder}/no_common_names")
     return readers.pair_fasta_by_name(uploads)
 
@@ -64,15 +66,26 @@ def pairing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.pairing_report(read_uploads(spark, data_dir))
 
 
-def read_queries(spark: SparkSession, data_dir: str, input_dir: str | None = None, chain: str = "beta") -> DataFrame:
-    """The named queries of all requests, in every format. ``chain`` is the mode of ``input_dir``'s files."""
-    return readers.read_queries(read_uploads(spark, data_dir, input_dir, chain))
+def read_queries(
+    spark: SparkSession,
+    data_dir: str,
+    input_dir: str | None = None,
+    chain: str = "beta",
+    alpha_dir: str | None = None,
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The named queries of all requests, in every format.
+
+    For the files of ``input_dir``, ``chain`` is the mode, ``alpha_dir`` holds alpha FASTA files of the
+    same names, and ``columns`` may give a table's ``seq_col``, ``alpha_col`` and ``name_col``.
+    """
+    return readers.read_queries(read_uploads(spark, data_dir, input_dir, chain, alpha_path=alpha_dir, **columns or {}))
 
 
 def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each request's number of queries, or why it is rejected. Rejections also go to ``quarantine``."""
     uploads = read_uploads(spark, data_dir)
-    quarantine = f"{output_folder(spark, 'validate_uploads', output_dir)}/quarantine"
+    quarantine = f"{run_folder(spark, 'validate_uploads', output_dir)}/quarantine"
     accepted = materialise(readers.count_queries(readers.read_queries(uploads)))
     rejected = readers.rejected_uploads(uploads, accepted)
     rejected.write.parquet(quarantine)

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_CONCURRENT_STEPS = 8
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; ``settings`` win over the defaults.
@@ -62,6 +64,6 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together, so each fills the cores that the others leave idle."""
     in_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(contextvars.copy_context().run, in_job_group(step)) for step in steps]
         return [step.result() for step in running]

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clonoseek.operators.catalogue import for_chain_mode, from_sources, mark_searchable
+from clonoseek.operators.catalogue import SERVES_MODE, for_chain_mode, from_sources, mark_searchable
 from clonoseek.operators.harmonise import (
     ALL_SOURCES,
     CATALOGUE_COLUMNS,
@@ -62,12 +62,24 @@ class StoredCatalogue:
 
     def exists(self) -> bool:
         """Whether a complete catalogue is stored. An interrupted write does not count."""
-        return bool(self.versions.numbers())
+        return self.versions.next_number() > 0
 
-    def replace(self, catalogue: DataFrame) -> None:
+    def origin(self) -> str | None:
+        """What the stored catalogue was built from, if :meth:`replace` was told."""
+        return self.versions.note(self.versions.next_number() - 1) if self.exists() else None
+
+    def replace(self, catalogue: DataFrame, origin: str | None = None) -> None:
         """Store a catalogue. Readers get the earlier one until this one is complete."""
         entries = for_chain_mode(catalogue, self.chain)
-        self.versions.commit(self.versions.next_number(), {"entries": entries}, ["source_db"])
+        self.versions.commit(self.versions.next_number(), {"entries": entries}, ["source_db"], origin)
+
+    @classmethod
+    def replace_source(cls, spark: SparkSession, root: str, key: str, harmonised: DataFrame) -> None:
+        """Make these rows the whole of one source in every chain mode, and keep the other sources."""
+        others = [other for other in ALL_SOURCES if other != key]
+        for stored in (cls(spark, root, chain) for chain in SERVES_MODE):
+            rows = harmonised.select(*CATALOGUE_COLUMNS)
+            stored.replace(mark_searchable(rows.unionByName(stored.read(others)) if stored.exists() else rows))
 
     def read(self, keys: Sequence[str] = ALL_SOURCES) -> DataFrame:
         """The stored rows of the chosen sources."""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clonoseek.operators.ordering import number_in_blocks
+from clonoseek.workspace import materialise
 
 # RFC 4180 quoting. Null and the empty string are both written as nothing, and padding is kept.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "lineSep": "\n",
@@ -25,12 +28,19 @@ def write_csv(frame: DataFrame, folder: str, single_file: bool = False) -> None:
     The files, taken in name order, keep the order of a sorted frame. An empty frame gives one
     file with just the header. ``single_file`` has one task write everything, for small results.
     """
-    (frame.coalesce(1) if single_file else frame).write.options(**_DIALECT).csv(folder)
+    (frame.coalesce(1) if single_file else frame).write.options(**DIALECT).csv(folder)
+
+
+def write_in_order(frame: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
+    """Write ``columns`` as CSV, sorted by the frame's other columns, and return them."""
+    stored = materialise(frame)
+    write_csv(stored.orderBy(stored.drop(*columns).columns).select(*columns), folder)
+    return stored.select(*columns)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote; empty fields return as null."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").schema(schema).csv(folder)
+    return spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST").schema(schema).csv(folder)
 
 
 def read_numbered_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Read database files, in each source's own format and headers, into catalogue rows.
 
 The input has one row per file: ``source_key``, ``file_name`` and the bytes in ``payload``.
+Where it also has a ``location``, plain text is read from there instead, split over many tasks.
 """
 
 from __future__ import annotations
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 from clonoseek.functions.delimited import COMMA, TAB, field_at, position_by_alias, position_of
 from clonoseek.functions.text import file_stem, to_number
 from clonoseek.operators.columns import with_computed
-from clonoseek.operators.harmonise import ANNOTATIONS, CATALOGUE_COLUMNS, CUSTOM, SOURCES, harmonise
+from clonoseek.operators.harmonise import ANNOTATIONS, CATALOGUE_COLUMNS, CUSTOM, SOURCES, TENX_LONG, harmonise
 from clonoseek.operators.ordering import keep_first, union_all
 from clonoseek.operators.singlecell import PACKED_CHAINS, file_binders
-from clonoseek.sources import archives, parsing
+from clonoseek.sources import archives, parsing, split_tables
+from clonoseek.workspace import materialise
 
 FILE = ("source_key", "file_name")
-FILE_SOURCES = {**SOURCES, "custom": CUSTOM}
+DELIVERED_SOURCES = (*SOURCES, "custom")
+# Where this key is asked for, the files of "tenx" that are not wide matrices count under it.
+LONG_BINDERS = "tenx_long"
+FILE_SOURCES = {**SOURCES, "custom": CUSTOM, LONG_BINDERS: TENX_LONG}
 
 # The sheet that holds the records; other sources use their first one.
 SHEET_NAMES = {"cedar": "Sheet1", "neotcr": "All"}
@@ -33,6 +38,7 @@ VDJDB_SLIM = (
     "complex.id", "gene", "cdr3", "species", "vdjdb.score",
     "antigen.epitope", "antigen.gene", "antigen.species", "mhc.a",
 )
+IS_FULL_RELEASE = "array_contains(header, 'CDR3') AND array_contains(header, 'Gene')"
 
 # Accepted column names of a user's database, best first.
 CUSTOM_ALIASES = {
@@ -52,7 +58,11 @@ _IS_WORKBOOK = "lower(right(file_name, 5)) = '.xlsx'"
 
 def _parse_texts(files: DataFrame, has_commas: str) -> DataFrame:
     separator = F.when(F.expr(has_commas), COMMA).otherwise(TAB)
-    return parsing.parse_bytes(files, separator, is_latin_1=F.expr("source_key = 'mcpas'"))
+    is_latin_1 = F.expr("source_key = 'mcpas'")
+    if "location" not in files.columns:
+        return parsing.parse_bytes(files, separator, is_latin_1)
+    described = files.drop("payload").withColumns({"separator": separator, "is_latin_1": is_latin_1})
+    return split_tables.parse_files(materialise(described)).drop("location")
 
 
 def parse_delimited_files(files: DataFrame) -> DataFrame:
@@ -71,12 +81,13 @@ def _parse_by_source(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_release = "source_key = 'vdjdb'"
     is_plain = f"if({is_release}, NOT {_IS_ZIP}, {_IS_TEXT})"
     is_workbook = f"(source_key NOT IN ('vdjdb', 'custom') AND {_IS_WORKBOOK})"
+    has_commas = f"{_IS_CSV} AND NOT {is_release}"
 
-    texts = files.where(is_plain)
+    parsed, files = [_parse_texts(files.where(is_plain), has_commas)], files.drop("location")
     if "vdjdb" in keys:
         zipped = files.where(f"{is_release} AND {_IS_ZIP}")
-        texts = texts.union(zipped.withColumn("payload", archives.first_member("payload", (".txt", ".tsv"))))
-    parsed = [_parse_texts(texts, f"{_IS_CSV} AND NOT {is_release}")]
+        unpacked = zipped.withColumn("payload", archives.first_member("payload", (".txt", ".tsv")))
+        parsed.append(_parse_texts(unpacked, has_commas))
     if set(keys) - {"vdjdb", "custom"}:
         parsed.append(parse_workbook_files(files.where(is_workbook)))
     others = files.where(f"NOT ({is_release} OR {_IS_TEXT} OR {is_workbook})").selectExpr(
@@ -91,7 +102,7 @@ def _file_columns(key: str) -> Sequence[str]:
         return [PACKED_CHAINS]
     if key == "custom":
         return list(CUSTOM_ALIASES)
-    return [name for name in SOURCES[key].columns if name != "mhc_class"]
+    return [name for name in FILE_SOURCES[key].columns if name != "mhc_class"]
 
 
 def _positions(key: str, fallback_beta: str | None) -> Column:
@@ -105,13 +116,12 @@ def _positions(key: str, fallback_beta: str | None) -> Column:
             beta = F.when(beta > 0, beta).otherwise(position_of("header", F.lit(fallback_beta)))
         return F.array(beta, *others)
     if key == "vdjdb":
-        is_full = "array_contains(header, 'CDR3') AND array_contains(header, 'Gene')"
-        return F.expr(f"if({is_full}, {exactly(VDJDB_FULL)}, {exactly(VDJDB_SLIM)})")
+        return F.expr(f"if({IS_FULL_RELEASE}, {exactly(VDJDB_FULL)}, {exactly(VDJDB_SLIM)})")
     return F.expr(exactly(_file_columns(key)))
 
 
 def open_database_files(
-    files: DataFrame, keys: Sequence[str] = tuple(FILE_SOURCES), fallback_beta: str | None = None
+    files: DataFrame, keys: Sequence[str] = DELIVERED_SOURCES, fallback_beta: str | None = None
 ) -> DataFrame:
     """Parse the files of the given sources and find their columns, as ``positions``.
 
@@ -127,7 +137,11 @@ def open_database_files(
     )
     incomplete = "if(source_key = 'custom', positions[0], array_min(positions)) = 0"
     tables = _parse_by_source(files.where(F.col("source_key").isin(*keys)), keys)
-    return with_computed(tables.withColumn("header", F.expr(snake_case)), positions=positions).withColumn(
+    tables = with_computed(tables, header=F.expr(snake_case))
+    if LONG_BINDERS in keys:
+        is_long = f"source_key = 'tenx' AND array_contains(header, 'cdr3b') AND NOT array_contains(header, '{PACKED_CHAINS}')"
+        tables = tables.withColumn("source_key", F.expr(f"if({is_long}, '{LONG_BINDERS}', source_key)"))
+    return with_computed(tables, positions=positions).withColumn(
         "problem", F.expr(f"coalesce(problem, if({incomplete}, 'missing_column', NULL))")
     )
 
@@ -149,13 +163,13 @@ def _raw_rows(tables: DataFrame, key: str, scope: Sequence[str]) -> DataFrame:
     elif key == "custom":
         for name in ANNOTATIONS:
             values[name] = F.when(F.expr(f"{at[name]} = 0"), "").otherwise(values[name])
-        values["source_db"] = file_stem("file_name")
+        values["source_db"] = file_stem(F.substring_index("file_name", "/", -1))
     records = parsing.explode_records(readable, [*scope, "positions"]).withColumnRenamed("record_no", "row_id")
     return records.withColumns(values).drop("positions", "fields")
 
 
 def harmonise_files(
-    opened: DataFrame, keys: Sequence[str] = tuple(FILE_SOURCES), scope: Sequence[str] = FILE
+    opened: DataFrame, keys: Sequence[str] = DELIVERED_SOURCES, scope: Sequence[str] = FILE
 ) -> DataFrame:
     """The catalogue rows of each opened file, harmonised alone. ``scope`` identifies a file."""
     return harmonise([(FILE_SOURCES[key], _raw_rows(opened, key, scope)) for key in keys], scope)

@@ -32,8 +32,12 @@ def _latest(deliveries: DataFrame, *columns: str) -> DataFrame:
 
 
 def current_files(deliveries: DataFrame) -> DataFrame:
-    """Each file with its latest ``payload``. A failed fetch never replaces one."""
-    return _latest(deliveries.where("payload IS NOT NULL"), "payload")
+    """Each file with its latest ``payload``. A failed fetch never replaces one.
+
+    The winners are chosen and stored as bare ids, so the bytes pass through no aggregate.
+    """
+    winners = materialise(_latest(deliveries.where("payload IS NOT NULL"), "delivery_id").select("delivery_id"))
+    return deliveries.join(winners, "delivery_id", "left_semi").drop("delivery_id", "fetched_at")
 
 
 def receipts(deliveries: DataFrame) -> DataFrame:
@@ -91,12 +95,13 @@ class RefreshedStore:
         return self.versions.read_newest("manifest", f"{_RECEIPT_SCHEMA}, version bigint")
 
     def _apply(
-        self, deliveries: DataFrame, derive: Callable[[DataFrame], Mapping[str, DataFrame]]
+        self, deliveries: DataFrame, derive: Callable[[DataFrame], Mapping[str, DataFrame]], rebuild: bool = False
     ) -> None:
         """Commit what ``derive`` makes of the new and changed files; do nothing if nothing is newer."""
         number = self.versions.next_number()
         details = "delivery_id, fetched_at, sha256, size_bytes"
         arrived = receipts(deliveries).where("sha256 IS NOT NULL")
+        is_unchanged = f"latest.sha256 = stored.sha256 AND NOT ({rebuild} AND latest.delivery_id <=> latest_at_hand)"
         merged = (
             self.manifest()
             .unionByName(arrived, allowMissingColumns=True)
@@ -104,11 +109,12 @@ class RefreshedStore:
             .agg(
                 F.expr(f"max_by(struct({details}), {_RECENCY}) AS latest"),
                 F.expr("max_by(struct(delivery_id, sha256, version), version) AS stored"),
+                F.expr(f"max_by(delivery_id, if(version IS NULL, {_RECENCY}, NULL)) AS latest_at_hand"),
             )
             .selectExpr(
                 *FILE,
                 "latest.*",
-                f"if(latest.sha256 = stored.sha256, stored.version, {number}L) AS version",
+                f"if({is_unchanged}, stored.version, {number}L) AS version",
                 "NOT latest.delivery_id <=> stored.delivery_id AS is_newer",
             )
         )
@@ -116,13 +122,15 @@ class RefreshedStore:
         if not newer:
             return
         changed_ids = manifest.where(f"version = {number}").select("delivery_id")
-        changed = deliveries.join(changed_ids, "delivery_id", "left_semi").select(*FILE, "payload")
+        changed = deliveries.join(changed_ids, "delivery_id", "left_semi").drop("delivery_id", "fetched_at")
         tables = {name: rows.selectExpr("*", f"{number}L version") for name, rows in derive(changed).items()}
         self.versions.commit(number, {**tables, "manifest": manifest.drop("is_newer")})
 
     def _current(self, table: str, columns: str) -> DataFrame:
-        stored = self.versions.read(table, f"{_FILE_SCHEMA}, {columns}, version bigint")
-        return stored.join(self.manifest(), [*FILE, "version"], "left_semi").drop("version")
+        manifest = self.manifest()
+        in_use = [row.version for row in manifest.select("version").distinct().collect()]
+        stored = self.versions.read(table, f"{_FILE_SCHEMA}, {columns}, version bigint", in_use)
+        return stored.join(manifest, [*FILE, "version"], "left_semi").drop("version")
 
 
 class FileStore(RefreshedStore):
@@ -137,7 +145,7 @@ class FileStore(RefreshedStore):
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Store the files that are new or changed. Deliveries seen before change nothing."""
-        self._apply(deliveries, lambda changed: {"content": changed})
+        self._apply(deliveries, lambda changed: {"content": changed.select(*FILE, "payload")})
         unseen = deliveries.join(self._received().select("delivery_id"), "delivery_id", "left_anti")
         if not unseen.isEmpty():
             self._receipts.commit(self._receipts.next_number(), {"receipts": receipts(unseen)})
@@ -154,8 +162,11 @@ class FileStore(RefreshedStore):
 class FileCatalogue(RefreshedStore):
     """The catalogue rows of every delivered file, whatever its source and format."""
 
-    def refresh(self, deliveries: DataFrame, fallback_beta: str | None = None) -> None:
-        """Harmonise the files that are new or changed, replacing their earlier rows."""
+    def refresh(self, deliveries: DataFrame, fallback_beta: str | None = None, rebuild: bool = False) -> None:
+        """Harmonise the files that are new or changed, replacing their earlier rows.
+
+        ``rebuild`` redoes every file whose latest delivery is among ``deliveries``.
+        """
 
         def derive(changed: DataFrame) -> dict[str, DataFrame]:
             opened = materialise(open_database_files(changed, fallback_beta=fallback_beta), "source_key")
@@ -164,7 +175,7 @@ class FileCatalogue(RefreshedStore):
                 "unreadable": unreadable(opened, FILE),
             }
 
-        self._apply(deliveries, derive)
+        self._apply(deliveries, derive, rebuild)
 
     def entries(self) -> DataFrame:
         """The current catalogue rows, each with the file it came from."""

@@ -1,7 +1,8 @@
 """Present files in a folder as the tables that the readers take.
 
-A path may be a file, a folder or a glob. Each file becomes one row, so this suits many files of
-modest size; :mod:`clonoseek.sources.large_files` splits a single large one over many tasks.
+A path may be a file, a folder or a glob, and each file becomes one row. An upload is parsed from
+that row, which suits many files of modest size; :mod:`clonoseek.sources.large_files` splits a single
+large one. A database file also keeps its ``location``, from which its text is read in splits.
 """
 
 from __future__ import annotations
@@ -11,13 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clonoseek.sources.deliveries import current_files
+from clonoseek.sources.listing import list_files, with_content
 from clonoseek.sources.parsing import without_byte_order_mark
 from clonoseek.sources.tables import read_table
 
+_FILE_STATE = "xxhash64(path, modified_at, size_bytes)"
+
 
 def _files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    return files.withColumn("file_name", F.substring_index("path", "/", -1))
+    return with_content(list_files(spark, paths))
 
 
 def uploads_from_files(
@@ -47,28 +51,45 @@ def uploads_from_files(
 
 
 def database_files_from(spark: SparkSession, paths: str | Sequence[str], source_key: str) -> DataFrame:
-    """The files of one source, as ``source_key``, ``file_name`` and ``payload``."""
-    return _files(spark, paths).select(
-        F.lit(source_key).alias("source_key"), "file_name", F.col("content").alias("payload")
-    )
+    """The files of one source. They may lie in any folders, so each one's ``file_name`` is its whole path."""
+    files = _files(spark, paths).withColumn("source_key", F.lit(source_key))
+    return files.selectExpr("source_key", "path AS file_name", "content AS payload", "location")
 
 
 def deliveries_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``folder/SOURCE_KEY/FILE_NAME`` as deliveries, fetched when they were last modified."""
     return _files(spark, f"{folder}/*/*").selectExpr(
-        "xxhash64(path, modificationTime, length) AS delivery_id",
+        f"{_FILE_STATE} AS delivery_id",
         "element_at(split(path, '/'), -2) AS source_key",
         "file_name",
-        "modificationTime AS fetched_at",
+        "modified_at AS fetched_at",
         "content AS payload",
+        "location",
     )
 
 
-def read_uploads(spark: SparkSession, data_dir: str, input_dir: str | None = None, chain: str = "beta") -> DataFrame:
-    """The ``uploads`` table, or the files in ``input_dir`` as requests of one chain mode."""
-    return uploads_from_files(spark, input_dir, chain) if input_dir else read_table(spark, data_dir, "uploads")
+def folder_state(spark: SparkSession, folder: str) -> int:
+    """A number that changes when a file ``folder/SOURCE_KEY/FILE_NAME`` is added, removed or modified."""
+    return list_files(spark, f"{folder}/*/*").selectExpr(f"zeroifnull(bit_xor({_FILE_STATE}))").first()[0]
+
+
+def read_uploads(
+    spark: SparkSession, data_dir: str, input_dir: str | None = None, chain: str = "beta", **file_options: str | None
+) -> DataFrame:
+    """The ``uploads`` table, or the files in ``input_dir`` under the options of :func:`uploads_from_files`."""
+    if input_dir:
+        return uploads_from_files(spark, input_dir, chain, **file_options)
+    return read_table(spark, data_dir, "uploads")
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, input_dir: str | None = None) -> DataFrame:
     """The ``source_files`` table, or the files in ``input_dir/SOURCE_KEY``."""
     return deliveries_from_folder(spark, input_dir) if input_dir else read_table(spark, data_dir, "source_files")
+
+
+def read_current_files(spark: SparkSession, data_dir: str, input_dir: str | None = None, *keys: str) -> DataFrame:
+    """The current content of all delivered files, or of those of the given sources."""
+    deliveries = read_deliveries(spark, data_dir, input_dir)
+    deliveries = deliveries.where(F.col("source_key").isin(*keys)) if keys else deliveries
+    # A folder holds each file once.
+    return deliveries.drop("delivery_id", "fetched_at") if input_dir else current_files(deliveries)

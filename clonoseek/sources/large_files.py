@@ -1,8 +1,8 @@
-"""Read one query file that is too large for a single task.
+"""Read one query file of any size over many tasks.
 
 Spark splits the file, and each record gets its number from the counts of the splits before it.
-Only the opening lines are inspected beforehand, for the format and the columns. The queries are
-those that :func:`clonoseek.sources.uploads.read_queries` finds in the same text.
+The queries, and the reasons for a rejection, are those that :mod:`clonoseek.sources.uploads` gives
+for the same text.
 """
 
 from __future__ import annotations
@@ -10,65 +10,81 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clonoseek.functions import delimited, fasta
+from clonoseek.functions import fasta
 from clonoseek.functions.text import cleaned
 from clonoseek.operators.naming import DEFAULT_NAME
 from clonoseek.operators.ordering import number_in_blocks
-from clonoseek.sources import uploads
+from clonoseek.sources import listing, split_tables, uploads
+from clonoseek.sources.parsing import explode_records
+from clonoseek.workspace import materialise_and_count
 
-_INSPECTED_LINES = 100
 
+class RejectedInput(ValueError):
+    """A query file that gives no queries. ``status`` names the reason, as it does for a rejected upload."""
 
-def _pieces(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    return spark.read.text(path, lineSep=separator).selectExpr("value", "_metadata.file_block_start AS _split")
+    def __init__(self, status: str, message: str) -> None:
+        super().__init__(message)
+        self.status = status
+
+
+def _one_file(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        file = listing.list_files(spark, path)
+    except FileNotFoundError as missing:
+        raise RejectedInput("missing_file", str(missing)) from None
+    if len(file.take(2)) != 1:
+        raise RejectedInput("missing_file", f"{path} is not one file; read a folder as uploads instead.")
+    return file
+
+
+def _pieces(file: DataFrame, separator: str | None = None) -> DataFrame:
+    reader = file.sparkSession.read.format("text")
+    return listing.scan(reader.option("lineSep", separator) if separator else reader, file).drop("location")
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Add ``record_no`` in file order. Task ids do not follow that order, but byte offsets do."""
-    return number_in_blocks(pieces, [], "_split", "record_no")
+    return number_in_blocks(pieces, [], "split", "record_no")
+
+
+def _first_line(lines: DataFrame) -> str:
+    return "".join(line.value for line in lines.take(1))
 
 
-def scan_fasta(spark: SparkSession, path: str) -> DataFrame:
+def _scan_fasta(file: DataFrame) -> DataFrame:
     """Every record of a FASTA file, as ``record_no``, ``query_name`` and ``query_sequence``."""
     # The separator takes the ">" off a header. Splitting again finds indented headers.
-    chunks = _pieces(spark, path, "\n>")
-    records = _numbered(chunks.select("_split", F.explode(fasta.split_records(F.expr("'>' || value"))).alias("record")))
-    if any(line.value.lstrip().startswith(">") for line in spark.read.text(path).take(1)):
+    chunks = _pieces(file, "\n>")
+    records = _numbered(chunks.select("split", F.explode(fasta.split_records(F.expr("'>' || value"))).alias("record")))
+    if _first_line(_pieces(file)).lstrip().startswith(">"):
         records = records.withColumn("record", F.expr("substr(record, if(record_no = 1, instr(record, '>'), 0) + 1)"))
     else:
         records = records.where("record_no > 1").withColumn("record_no", F.expr("record_no - 1"))
     return uploads.name_fasta_records(records)
 
 
-def scan_sequence_list(spark: SparkSession, path: str) -> DataFrame:
+def _scan_sequence_list(file: DataFrame) -> DataFrame:
     """Every non-blank line of a file as a numbered sequence."""
-    lines = _pieces(spark, path).select("_split", cleaned("value").alias("query_sequence"))
+    lines = _pieces(file).select("split", cleaned("value").alias("query_sequence"))
     return _numbered(lines.where("query_sequence <> ''")).selectExpr("*", f"{DEFAULT_NAME} AS query_name")
 
 
-def scan_table(spark: SparkSession, path: str, separator: str, width: int) -> DataFrame:
-    """The ``fields`` and ``record_no`` of every line after the header, which has ``width`` columns.
+def _scan_table(file: DataFrame, path: str, layout: Row) -> DataFrame:
+    """The ``fields`` and ``record_no`` of every record after the header, with the positions of its columns."""
+    parts = split_tables.parse_files(file.withColumns({"separator": F.lit(layout.separator), "is_latin_1": F.lit(False)}))
+    if unreadable := parts.select("problem").dropna().first():
+        raise RejectedInput("unreadable", f"{path} is unreadable: {unreadable.problem}.")
+    if not layout.usable:
+        raise RejectedInput("missing_column", f"{path} lacks a column that this search needs; it has {layout['columns']}.")
+    return explode_records(parts, []).withColumns({name: F.lit(layout[name]) for name in uploads.POSITIONS})
 
-    A split cannot know that it starts inside quotes, so a quoted line end fails the job, as does
-    a record that is too long.
-    """
-    line, mark = F.col("value"), F.lit(separator)
-    lines = _numbered(_pieces(spark, path).where("value <> ''")).where("record_no > 1")
-    malformed = delimited.has_unclosed_quote(line, mark) | (F.size("fields") > width)
-    complaint = F.expr("raise_error('Record ' || (record_no - 1) || ' is too long or ends inside quotes.')")
-    return lines.withColumn("fields", delimited.split_fields(line, mark)).select(
-        F.when(malformed, complaint).otherwise(F.col("fields")).alias("fields"), F.expr("record_no - 1 AS record_no")
-    )
-
-
-def _inspect(spark: SparkSession, path: str, request: dict[str, str | None]) -> Row:
-    """The file's format and, for a table, the positions of its columns."""
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) > 1:
-        raise ValueError(f"{path} names several files; read them as uploads instead.")
-    opening = "\n".join(line.value for line in lines.take(_INSPECTED_LINES))
+
+def _layout(file: DataFrame, request: dict[str, str | None]) -> Row:
+    """The file's format, which its first line decides, and for a table the columns in its first non-empty one."""
+    lines = _pieces(file)
+    opening = _first_line(lines) or "\n" + _first_line(lines.where("value <> ''"))
     values = {name: F.lit(value).cast("string") for name, value in {**request, "body": opening}.items()}
-    formatted = uploads.with_format(spark.range(1).withColumns(values))
+    formatted = uploads.with_format(file.withColumns({**values, "file_name": F.regexp_replace("file_name", r"\.gz$", "")}))
     return uploads.with_column_positions(formatted).first() or formatted.first()
 
 
@@ -81,30 +97,33 @@ def read_query_file(
     alpha_col: str | None = None,
     name_col: str | None = None,
     is_list: bool = False,
+    keep_unpaired: bool = False,
 ) -> DataFrame:
-    """The named queries of a FASTA, AIRR or tabular file, or of a plain list if ``is_list``.
+    """The stored, named queries of a FASTA, AIRR or tabular file, or of a plain list if ``is_list``.
 
-    In paired mode, ``alpha_path`` is the FASTA file whose names pair with those of ``path``.
+    In paired mode, ``alpha_path`` is the FASTA file whose names pair with those of ``path``. With
+    ``keep_unpaired``, a name that only one of them has gets a row too, whose other chain is null.
+    A file without queries raises :class:`RejectedInput`, unless it has such rows.
     """
-    file_name = None if is_list else path.rpartition("/")[2].removesuffix(".gz")
+    file, request = _one_file(spark, path), {"upload_id": F.lit(path), "chain_mode": F.lit(chain)}
+    is_fasta_pair = chain == "paired" and alpha_path is not None
     columns = {"seq_col": seq_col, "alpha_col": alpha_col, "name_col": name_col}
-    layout = _inspect(spark, path, {"file_name": file_name, "chain_mode": chain, **columns})
-    request = {"upload_id": F.lit(path), "chain_mode": F.lit(chain)}
+    layout = None if is_fasta_pair or is_list else _layout(file, {"chain_mode": chain, **columns})
 
-    if chain == "paired" and alpha_path:
-        betas = scan_fasta(spark, path).selectExpr("*", "'body' AS slot")
-        alphas = scan_fasta(spark, alpha_path).selectExpr("*", "'alpha_body' AS slot")
+    if is_fasta_pair:
+        betas = _scan_fasta(file).selectExpr("*", "'body' AS slot")
+        alphas = _scan_fasta(_one_file(spark, alpha_path)).selectExpr("*", "'alpha_body' AS slot")
         claims = uploads.sequence_claims(betas.unionByName(alphas).withColumns(request))
-    elif layout.delimiter is None:
+    elif is_list or layout.file_format == "fasta":
         if chain == "paired":
-            raise ValueError(f"{path} holds one chain; a paired search also needs an alpha FASTA file.")
-        scan = scan_fasta if layout.file_format == "fasta" else scan_sequence_list
-        claims = uploads.sequence_claims(scan(spark, path).withColumns({**request, "slot": F.lit("body")}))
-    elif layout.usable:
-        positions = {name: F.lit(layout[name]) for name in uploads.POSITIONS}
-        records = scan_table(spark, path, layout.separator, len(layout["columns"]))
-        records = records.withColumns({**request, **positions})
-        claims = uploads.airr_claims(records) if layout.file_format == "airr" else uploads.table_claims(records)
+            raise RejectedInput("needs_alpha_file", f"{path} holds one chain; a paired search also needs an alpha FASTA file.")
+        records = _scan_sequence_list(file) if is_list else _scan_fasta(file)
+        claims = uploads.sequence_claims(records.withColumns({**request, "slot": F.lit("body")}))
     else:
-        raise ValueError(f"{path} lacks a column that this {chain} search needs; it has {layout['columns']}.")
-    return uploads.settle_claims(claims)
+        records = _scan_table(file, path, layout).withColumns(request)
+        claims = uploads.airr_claims(records) if layout.file_format == "airr" else uploads.table_claims(records)
+
+    queries, count = materialise_and_count(uploads.settle_claims(claims, keep_unpaired and is_fasta_pair))
+    if not count:
+        raise RejectedInput("no_common_names" if is_fasta_pair else "no_sequences", f"{path} gives no {chain} queries.")
+    return queries

@@ -1,8 +1,9 @@
 """Parse files that are held one per row into tables.
 
-Whatever its format, a parsed file has three more columns: ``header``, the array of its column
-names; ``records``, an array of arrays of fields; and ``problem``, which is null unless the file is
-unreadable, in which case ``records`` is null. One bad file therefore never fails a job.
+Whatever its format, a parsed file has four more columns: ``header``, the array of its column
+names; ``records``, an array of arrays of fields; ``records_before``, which is 0 unless the file was
+split over several rows; and ``problem``, which is null unless the file is unreadable, in which case
+``records`` is null. One bad file therefore never fails a job.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ def _with_table(files: DataFrame, problem: Column) -> DataFrame:
         "* EXCEPT (_grid)",
         "get(_grid, 0) AS header",
         "if(problem IS NULL, slice(_grid, 2, size(_grid)), NULL) AS records",
+        "0L AS records_before",
     )
 
 
@@ -67,9 +69,9 @@ def parse_workbook(files: DataFrame, sheet_name: Column) -> DataFrame:
 def explode_records(tables: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per data record: the ``keep`` columns, its ``fields`` and ``record_no`` from 1."""
     return (
-        tables.selectExpr(*keep, "posexplode_outer(records) AS (record_no, fields)")
+        tables.selectExpr(*keep, "records_before", "posexplode_outer(records) AS (record_no, fields)")
         .where("fields IS NOT NULL")
-        .selectExpr("* EXCEPT (record_no)", "bigint(record_no) + 1 AS record_no")
+        .selectExpr("* EXCEPT (records_before, record_no)", "records_before + record_no + 1 AS record_no")
     )
 
 

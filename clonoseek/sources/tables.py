@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clonoseek.operators.columns import require_columns
+
 SCHEMAS = {
     "airr_chains": """
         row_id bigint, sample_id bigint, subject_id bigint, visit int, cell_id string,
@@ -53,9 +55,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table. One with no declared schema, like the cell matrix, keeps its own columns."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    """Read a table. One with no declared schema, like the cell matrix, keeps its own columns.
+
+    A table that lacks a declared column is refused, since it would be read as all nulls.
+    """
+    stored = spark.read.parquet(table_path(data_dir, name))
+    if name not in SCHEMAS:
+        return stored
+    declared = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    require_columns(stored, declared.columns, f"The table {name}")
+    return declared
 
 
 def read_query_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +76,9 @@ def read_query_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of the files that land in it."""
+    """Read a table as a stream of the files that land in it. Those already there must have its columns."""
+    if spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).inputFiles():
+        read_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -36,6 +36,9 @@ NEEDS_BETA = "chain_mode IN ('beta', 'paired')"
 HAS_KNOWN_MODE = "chain_mode IN ('beta', 'alpha', 'paired')"
 IS_FASTA_PAIR = "(chain_mode = 'paired' AND alpha_body IS NOT NULL)"
 
+# A SQL condition on a query.
+HAS_ALL_CHAINS = "(chain_mode <> 'paired' OR (query_cdr3a IS NOT NULL AND query_cdr3b IS NOT NULL))"
+
 _REQUEST = ("upload_id", "chain_mode")
 
 # The columns that say where a table's fields are.
@@ -201,8 +204,8 @@ def airr_claims(records: DataFrame) -> DataFrame:
     )
 
 
-def settle_claims(claims: DataFrame) -> DataFrame:
-    """One query per upload and name that has the chains its mode needs, with its first ``record_no``."""
+def settle_claims(claims: DataFrame, keep_unpaired: bool = False) -> DataFrame:
+    """One query per upload and name that has the chains its mode needs, or one of them, with its first ``record_no``."""
     winners = (
         F.expr(f"max_by({chain}, if({chain} IS NULL, NULL, weight)) AS {chain}")
         for chain in ("query_cdr3a", "query_cdr3b")
@@ -211,7 +214,7 @@ def settle_claims(claims: DataFrame) -> DataFrame:
         claims.where("query_cdr3a IS NOT NULL OR query_cdr3b IS NOT NULL")
         .groupBy(*_REQUEST, "query_name")
         .agg(*winners, F.expr("min(record_no) AS record_no"))
-        .where("chain_mode <> 'paired' OR (query_cdr3a IS NOT NULL AND query_cdr3b IS NOT NULL)")
+        .where("true" if keep_unpaired else HAS_ALL_CHAINS)
     )
 
 
@@ -310,6 +313,15 @@ def count_queries(queries: DataFrame) -> DataFrame:
     )
 
 
+def name_counts() -> list[Column]:
+    """Aggregates of a query file's names: its ``queries``, and those skipped as ``beta_only`` or ``alpha_only``."""
+    return [
+        F.expr(f"count_if({HAS_ALL_CHAINS}) AS queries"),
+        F.expr(f"count_if(NOT {HAS_ALL_CHAINS} AND query_cdr3a IS NULL) AS beta_only"),
+        F.expr(f"count_if(NOT {HAS_ALL_CHAINS} AND query_cdr3b IS NULL) AS alpha_only"),
+    ]
+
+
 def with_rejections(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Counts per accepted upload with the status ``ok``, plus the rejected uploads with zeros."""
     counts = [name for name in accepted.columns if name != "upload_id"]

@@ -2,16 +2,19 @@
 
 A version is written to a folder of its own and counts only once its marker file exists. Readers
 therefore never see half a write, a stopped job can simply be run again, and nothing is ever
-overwritten or deleted. One writer at a time is assumed. The layout is::
+overwritten or deleted. One writer at a time is assumed. Versions are numbered from 0 without gaps
+and found by name, so no operation lists them or costs more as they pile up. The layout is::
 
-    ROOT/committed/000000000007-3fa9c1d07b52    empty marker
+    ROOT/committed/000000000007                 marker, which names the folder
     ROOT/000000000007-3fa9c1d07b52/TABLE/       Parquet
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,45 +28,54 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._count = 0
+        self._markers: dict[int, dict] = {}
 
-    def _folders(self) -> dict[int, str]:
-        file_system, markers = hadoop_path(self.spark, f"{self.root}/committed")
-        if not file_system.exists(markers):
-            return {}
-        # A stream has a marker per batch, so the names are fetched as one text and not one by one.
-        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(markers))
-        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        names = sorted(path.rpartition("/")[2] for path in listing.splitlines())
-        return {int(name.partition("-")[0]): f"{self.root}/{name}" for name in names}
+    def _marker_path(self, number: int):
+        return hadoop_path(self.spark, f"{self.root}/committed/{number:012d}")
 
-    def numbers(self) -> list[int]:
-        """The numbers of the committed versions, ascending."""
-        return list(self._folders())
+    def _marker(self, number: int) -> dict:
+        if number not in self._markers:
+            file_system, marker = self._marker_path(number)
+            with closing(file_system.open(marker)) as content:
+                self._markers[number] = json.loads(content.readAllBytes())
+        return self._markers[number]
 
     def next_number(self) -> int:
-        """The number after the newest version, or 0."""
-        return max(self.numbers(), default=-1) + 1
+        """The number after the newest version, or 0. It is found by probing in doubling steps."""
+        step = 1
+        while step:
+            file_system, marker = self._marker_path(self._count + step - 1)
+            self._count, step = (self._count + step, 2 * step) if file_system.exists(marker) else (self._count, step // 2)
+        return self._count
+
+    def note(self, number: int) -> str | None:
+        """The note that a version was committed with."""
+        return self._marker(number)["note"]
 
     def commit(
-        self, number: int, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
+        self, number: int, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = (), note: str | None = None
     ) -> None:
         """Write the tables, then make all of them visible at once as version ``number``."""
-        if number in self.numbers():
-            raise ValueError(f"Version {number} of {self.root} exists already.")
+        if number != self.next_number():
+            raise ValueError(f"The next version of {self.root} is {self.next_number()}, not {number}.")
         name = f"{number:012d}-{uuid.uuid4().hex[:12]}"
         for table, rows in tables.items():
             rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{table}")
-        file_system, marker = hadoop_path(self.spark, f"{self.root}/committed/{name}")
-        file_system.create(marker, False).close()
+        file_system, draft = hadoop_path(self.spark, f"{self.root}/committed/_{name}")
+        with closing(file_system.create(draft, False)) as content:
+            content.writeBytes(json.dumps({"folder": name, "note": note}))
+        if not file_system.rename(draft, self._marker_path(number)[1]):
+            raise OSError(f"Version {number} of {self.root} could not be committed.")
 
     def read(self, table: str, schema: StructType | str, numbers: Iterable[int] | None = None) -> DataFrame:
         """A table's rows from the given versions, or from all; empty if there are none."""
-        folders = self._folders()
-        paths = [f"{folders[number]}/{table}" for number in (folders if numbers is None else numbers)]
+        numbers = range(self.next_number()) if numbers is None else numbers
+        paths = [f"{self.root}/{self._marker(number)['folder']}/{table}" for number in numbers]
         if not paths:
             return self.spark.read.schema(schema).parquet().limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_newest(self, table: str, schema: StructType | str) -> DataFrame:
         """A table as of the newest version; empty if there is none."""
-        return self.read(table, schema, self.numbers()[-1:])
+        return self.read(table, schema, range(self.next_number())[-1:])

@@ -14,8 +14,10 @@ from clonoseek.operators.catalogue import labelled_betas
 from clonoseek.operators.ordering import union_all
 from clonoseek.operators.pairing import CELL, beta_chains, paired_cells
 from clonoseek.operators.search import MatchRule, search, searchable_entries
-from clonoseek.operators.skew import salted_join
+from clonoseek.operators.similarity import BlosumIndex
+from clonoseek.operators.skew import KeyedTable, salted_join
 from clonoseek.streaming.output import StreamOutput, StreamTable
+from clonoseek.workspace import materialise
 
 CHAIN_HITS = StreamTable(
     "hits",
@@ -51,13 +53,15 @@ def _new_betas(chains: DataFrame, *columns: str) -> DataFrame:
 def match_chains(
     chains: DataFrame, entries: DataFrame, output: StreamOutput, threshold: float = 0.97
 ) -> DataFrame:
-    """Append the BLOSUM62 hits of each arriving beta row against static ``entries``."""
-    catalogue = entries.select("entry_id", "cdr3b", "epitope", "pathogen", "source_db")
-    rule = MatchRule("blosum", threshold)
-    output.run(
-        _new_betas(chains, "sample_id", "cell_id", "cdr3b AS query_cdr3b"),
-        lambda batch: {CHAIN_HITS: search(output.hold(batch), catalogue, rule)},
-    )
+    """Append the BLOSUM62 hits of each arriving beta row against static ``entries``, which are read once."""
+    catalogue = searchable_entries(entries.select("entry_id", "cdr3b", "epitope", "pathogen", "source_db"))
+    index, rule = BlosumIndex(catalogue, "cdr3b", threshold), MatchRule("blosum", threshold)
+
+    def match(batch: DataFrame) -> dict[StreamTable, DataFrame]:
+        betas = output.hold(batch)
+        return {CHAIN_HITS: search(betas, materialise(index.candidates(betas, "query_cdr3b")), rule)}
+
+    output.run(_new_betas(chains, "sample_id", "cell_id", "cdr3b AS query_cdr3b"), match)
     return output.read(CHAIN_HITS)
 
 
@@ -75,7 +79,7 @@ def pair_cells(chains: DataFrame, output: StreamOutput) -> DataFrame:
 
 def count_daily_hits(chains: DataFrame, entries: DataFrame, output: StreamOutput) -> DataFrame:
     """Upsert, per day and pathogen, the beta rows that equal a known receptor and their molecules."""
-    known = labelled_betas(entries, "pathogen").select("cdr3b", "pathogen").distinct()
+    known = KeyedTable(labelled_betas(entries, "pathogen").select("cdr3b", "pathogen").distinct(), ["cdr3b"])
 
     def totals(rows: DataFrame, *groups: str) -> DataFrame:
         return rows.groupBy(*groups).agg(F.expr("sum(chains) AS chains"), F.expr("sum(umis) AS umis"))
@@ -83,7 +87,7 @@ def count_daily_hits(chains: DataFrame, entries: DataFrame, output: StreamOutput
     def add_batch(batch: DataFrame) -> dict[StreamTable, DataFrame]:
         # Counting first leaves one row per day for a giant clone.
         per_beta = output.hold(totals(batch, "hit_date", "cdr3b"))
-        gains = totals(per_beta.join(known, "cdr3b"), *DAILY_COUNTS.key)
+        gains = totals(known.join(per_beta), *DAILY_COUNTS.key)
         earlier = output.read(DAILY_COUNTS).join(gains, list(DAILY_COUNTS.key), "left_semi")
         return {DAILY_COUNTS: totals(gains.unionByName(earlier), *DAILY_COUNTS.key)}
 
@@ -105,18 +109,22 @@ def alert_on_new_entries(chains: DataFrame, entries: DataFrame, output: StreamOu
     sightings = betas.groupBy(*sighting).agg(F.expr("min(sequenced_at) AS first_seen_at"))
     added = searchable_entries(entries.select("entry_id", "cdr3b", "epitope", "source_db", "added_at"))
 
+    def history(table: StreamTable, news: DataFrame) -> DataFrame:
+        """The stored rows with the betas of the news. Those are stored first, so Spark knows how few they are."""
+        return materialise(output.read(table).join(materialise(news.select("cdr3b").distinct()), "cdr3b", "left_semi"))
+
     def alert(batch: DataFrame) -> dict[StreamTable, DataFrame]:
         news = output.hold(batch)
         new_sightings = news.where("entry_id IS NULL").select(*sightings.columns)
         new_entries = news.where("entry_id IS NOT NULL").select(*added.columns)
         # Settling the earlier sightings first means that no alert arises twice, so alerts need no shuffle.
         unchanged = (
-            salted_join(output.read(SIGHTINGS), new_entries.select("cdr3b").distinct(), ["cdr3b"], "left_semi")
+            history(SIGHTINGS, new_entries)
             .groupBy(*sighting)
             .agg(F.expr("min(first_seen_at) AS first_seen_at"))
             .join(new_sightings, sighting, "left_anti")
         )
-        all_entries = output.read(ENTRIES).unionByName(new_entries)
+        all_entries = history(ENTRIES, new_sightings).unionByName(new_entries)
         alerts = union_all([
             salted_join(seen, listed, ["cdr3b"], many_to_many=True)
             for seen, listed in ((new_sightings, all_entries), (unchanged, new_entries))

@@ -7,19 +7,20 @@ Spark replays a batch that it did not see finish; if its version exists, nothing
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clonoseek.operators.ordering import keep_first
-from clonoseek.session import shuffle_partitions, default_settings
+from clonoseek.session import default_settings, shuffle_partitions
 from clonoseek.sources.versions import Versions
 from clonoseek.workspace import temporary_scratch, write_scratch
 
 # An upserted table is written whole in every batch whose number is a multiple of this, and as
-# changes in between. That bounds what a reader has to merge.
+# changes in between. An appended table is compacted whenever this many of its parts of one size
+# have gathered, so a row is rewritten only a logarithmic number of times. Both bound what a reader opens.
 SNAPSHOT_INTERVAL = 32
 
 # State that is never dropped must be able to outgrow the heap.
@@ -46,6 +47,16 @@ class StreamTable:
 Step = Callable[[DataFrame], Mapping[StreamTable, DataFrame]]
 
 
+def _appended_parts(batches: int) -> Iterator[int]:
+    """The versions that hold an appended table after this many batches, each row in exactly one."""
+    size = 1
+    while batches:
+        while batches % (size * SNAPSHOT_INTERVAL) == 0:
+            size *= SNAPSHOT_INTERVAL
+        yield batches - 1
+        batches -= size
+
+
 class StreamOutput:
     """The checkpoint and tables of one streaming job, in one shared folder.
 
@@ -63,7 +74,7 @@ class StreamOutput:
         """Feed each micro-batch to ``step`` and commit the rows that it returns per table."""
 
         def commit(batch: DataFrame, number: int) -> None:
-            if number in self.versions.numbers():
+            if number < self.versions.next_number():
                 # Stateful operators only save a batch's state when its rows are consumed.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -87,7 +98,10 @@ class StreamOutput:
 
     def _stored(self, table: StreamTable, rows: DataFrame, number: int) -> DataFrame:
         if not table.key:
-            return rows
+            absorbed = sorted(set(_appended_parts(number)).difference(_appended_parts(number + 1)))
+            if not absorbed:
+                return rows
+            return self.versions.read(table.name, table.schema, absorbed).unionByName(rows).hint("rebalance")
         if number and number % SNAPSHOT_INTERVAL == 0:
             both = rows.selectExpr("*", "0 AS _age").unionByName(self.read(table).selectExpr("*", "1 AS _age"))
             rows = keep_first(both, table.key, ["_age"]).drop("_age")
@@ -95,11 +109,10 @@ class StreamOutput:
 
     def read(self, table: StreamTable) -> DataFrame:
         """A table as of the last committed batch."""
+        batches = self.versions.next_number()
         if not table.key:
-            return self.versions.read(table.name, table.schema)
-        numbers = self.versions.numbers()
-        snapshot = max((number for number in numbers if number % SNAPSHOT_INTERVAL == 0), default=0)
-        needed = [number for number in numbers if number >= snapshot]
+            return self.versions.read(table.name, table.schema, _appended_parts(batches))
+        needed = range(max(batches - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, batches)
         rows = self.versions.read(table.name, f"{table.schema}, _batch bigint", needed)
         columns = rows.columns[:-1]
         if len(needed) > 1:

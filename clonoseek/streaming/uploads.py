@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clonoseek.functions.text import MIN_SEARCH_LENGTH, valid_or_null
 from clonoseek.operators.columns import with_computed
 from clonoseek.operators.harmonise import ANNOTATIONS
-from clonoseek.operators.skew import salted_join
+from clonoseek.operators.skew import KeyedTable, salted_join
 from clonoseek.sources.uploads import read_queries, rejected_uploads, with_rejections
 from clonoseek.streaming.output import StreamOutput, StreamTable
 from clonoseek.workspace import materialise
@@ -38,15 +38,15 @@ def search_uploads(uploads: DataFrame, entries: DataFrame, output: StreamOutput)
     """Search each upload exactly, in its own chain mode, and return every upload's outcome.
 
     The named hits go to :data:`UPLOAD_HITS`, and uploads without queries to
-    :data:`REJECTED_UPLOADS`. All chain modes share one join.
+    :data:`REJECTED_UPLOADS`. All chain modes share one join, with ``entries`` keyed and stored once.
     """
-    catalogue = _by_lookup_key(entries)
+    catalogue = KeyedTable(_by_lookup_key(entries), ["lookup"])
 
     def search_batch(batch: DataFrame) -> dict[StreamTable, DataFrame]:
         queries = output.hold(read_queries(batch)).selectExpr(
             "*", "concat_ws('/', chain_mode, query_cdr3a, query_cdr3b) AS lookup"
         )
-        answers = materialise(salted_join(catalogue, queries.select("lookup").distinct(), ["lookup"], "left_semi"))
+        answers = materialise(catalogue.join(queries.select("lookup").distinct()))
         listings = answers.groupBy("lookup").agg(F.expr("count(*) AS entries"))
         searched = (
             salted_join(queries, listings, ["lookup"], "left")

@@ -6,14 +6,14 @@ of any executor, cut the lineage of iterative jobs, and give the optimiser their
 
 from __future__ import annotations
 
-import functools
 import logging
-import tempfile
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,29 +23,46 @@ _RUN_FOLDER = f"clonoseek-{uuid.uuid4().hex}"
 _scratch_name = ContextVar("scratch_name", default="scratch")
 
 
-@functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="clonoseek-")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder.
+
+    Only a session that runs in one process may leave it unset. It then works in Spark's own folder
+    under ``spark.local.dir``, which Spark removes when the session stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.startswith("local"):
-        return _single_machine_folder()
+    if re.fullmatch(r"local(\[.*])?", context.master):
+        return f"file:{SparkFiles.getRootDirectory()}"
     raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
-    """Where a job puts its files: the ``chosen`` folder, or a new one under the shared folder."""
+    """Where a job keeps what lasts from run to run: the ``chosen`` folder, or a new one under the shared folder."""
     folder = chosen or f"{shared_folder(spark)}/{_RUN_FOLDER}/{job}-{uuid.uuid4().hex[:12]}"
     log.info("%s writes to %s", job, folder)
     return folder
 
 
+def run_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
+    """Where one run of a job puts its results: the :func:`output_folder`, or ``run-2``, ``run-3``, ... inside it.
+
+    Each run claims its number with a marker file. A job can therefore always run again in its
+    folder, also after a stop, and nothing is ever overwritten.
+    """
+    root = output_folder(spark, job, chosen)
+    if not chosen:
+        return root
+    file_system, claims = hadoop_path(spark, f"{root}/_runs")
+    number = len(file_system.listStatus(claims)) + 1 if file_system.exists(claims) else 1
+    while not file_system.createNewFile(hadoop_path(spark, f"{root}/_runs/{number}")[1]):
+        number += 1
+    if number > 1:
+        log.warning("%s has run in %s before; this run writes to run-%d there", job, root, number)
+    return root if number == 1 else f"{root}/run-{number}"
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and ``path`` as its Path object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -56,9 +73,14 @@ def _scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/{_scratch_name.get()}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A path in the scratch folder that nothing uses yet."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def write_scratch(frame: DataFrame, *partition_by: str) -> str:
     """Write ``frame`` to a new scratch table and return its path."""
-    path = f"{_scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
+    path = scratch_path(frame.sparkSession)
     # Most sequences are distinct, so Parquet would build dictionaries only to abandon them.
     frame.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by or None)
     return path
@@ -76,6 +98,17 @@ def materialise_and_count(frame: DataFrame, condition: str = "true") -> tuple[Da
     return stored, seen.get["matching"]
 
 
+def materialise_in_buckets(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Materialise ``frame`` so that later joins on ``keys`` need not shuffle it."""
+    spark, name = frame.sparkSession, f"clonoseek_{uuid.uuid4().hex}"
+    # Only a catalogue table can describe buckets. The scan keeps that knowledge, and the files outlive the entry.
+    frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=scratch_path(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch folder and remove it afterwards.

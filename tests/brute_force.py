@@ -113,7 +113,7 @@ def parse_workbook(payload, sheet):
 
 def find_column(header, aliases):
     for alias in aliases:
-        spellings = [name for name in header if name.lower() == alias.lower()]
+        spellings = [name for name in dict.fromkeys(header) if name.lower() == alias.lower()]
         if spellings:
             return alias if alias in spellings else spellings[-1]
     return None

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from clonoseek.session import build_session
+from clonoseek.session import build_session, default_settings
 from tests.awkward_tables import write_awkward_copy, write_empty_copy
 from tests.helpers import as_if_large
 
@@ -57,6 +57,14 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    """Cut even small files into many splits, and those into blocks of a few lines."""
+    monkeypatch.setattr("clonoseek.sources.split_tables.LINES_PER_BLOCK", 4)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        yield
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """The sample tables as they are, and the awkward copy as if it were large."""

@@ -1,5 +1,6 @@
 """Salted joins, numbering, CSV and the working folders."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clonoseek import workspace
-from clonoseek.operators.ordering import keep_first, number_rows
-from clonoseek.operators.skew import salted_join, spread
+from clonoseek.operators.ordering import highest_covering, keep_first, number_rows
+from clonoseek.operators.skew import KeyedTable, salted_join, spread
 from clonoseek.sources.csv_files import read_numbered_csv, write_csv
 from tests.helpers import assert_rows, csv_rows
 
@@ -30,6 +31,40 @@ def test_the_output_of_a_hot_key_is_whole_and_spread_over_the_partitions(spark,
     assert max(sizes) < 1.5 * sum(sizes) / 8
 
 
+@pytest.mark.parametrize(("row_type", "lookup_type"), [("int", "bigint"), ("double", "smallint"), ("string", "int")])
+def test_hot_keys_of_different_types_lose_no_row(spark, at_scale, row_type, lookup_type):
+    rows = spark.range(300).selectExpr("id AS a", f"{row_type}(id % 3) AS key")
+    lookup = spark.range(90).selectExpr("id AS b", f"{lookup_type}(id % 3) AS key")
+    assert salted_join(rows, lookup, ["key"], many_to_many=True).count() == 3 * 100 * 30
+    assert salted_join(rows, lookup, ["key"], row_counts=rows.groupBy("key").count()).count() == 3 * 100 * 30
+
+
+def test_a_hot_key_of_identical_rows_is_spread_too(spark, at_scale):
+    rows = spark.range(0, 8000, numPartitions=40).selectExpr("1 AS key", "'same' AS value")
+    joined = salted_join(rows, spark.range(3).selectExpr("int(id) AS key"), ["key"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
+
+
+def test_a_keyed_table_joins_without_being_shuffled(spark, at_scale, capsys):
+    rows, probes = spark.range(900).selectExpr("greatest(id, 300) key", "id value"), spark.range(295, 305).toDF("key")
+    joined = KeyedTable(rows, ["key"]).join(probes.selectExpr("int(key) AS key"))
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert_rows(joined, rows.join(probes, "key").collect())
+    assert spark.catalog.listTables() == []
+
+
+def test_the_highest_covering_interval(spark):
+    rng = random.Random(6)
+    intervals = [(start, start + rng.randint(1, 40), rng.random()) for start in rng.choices(range(200), k=15)]
+    intervals.append((230, None, 0.5))
+    covering = {point: [v for start, stop, v in intervals if start <= point < (stop or 999)] for point in range(257)}
+    found = highest_covering(spark.createDataFrame(intervals, "start bigint, stop bigint, value double"), 256)
+    assert_rows(found, [(point, max(values)) for point, values in covering.items() if values])
+
+
 def test_spreading_survives_a_preceding_distinct(spark):
     few = spark.range(400).selectExpr("id % 200 AS value").distinct()
     assert len(set(spread(few).select(F.spark_partition_id()).collect())) == 8
@@ -83,10 +118,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_temporary_ones_go(spar
     assert not passing.exists() and kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(spark, master):
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
-    assert Path(workspace.shared_folder(session("local[2]"))).is_dir()
+    assert Path(workspace.shared_folder(session("local[2]")).removeprefix("file:")).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session("yarn"))
+        workspace.shared_folder(session(master))

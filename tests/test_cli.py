@@ -60,3 +60,21 @@ def test_listing_the_jobs(capsys):
     main(["jobs"])
     names = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "match_blosum_beta" in names and "read_table" not in names
+
+
+def test_a_stored_catalogue_follows_its_source_folder(folder):
+    arguments = ["search", f"{folder}/patient.fasta", f"{folder}/out", f"--catalogue-dir={folder}/stored"]
+    arguments += [f"--source-dir={folder}/sources", "--method=edit", "--threshold=1"]
+    main(arguments)
+    main(arguments)
+    (folder / "sources/mixtcrpred/a.csv").write_text("")
+    main(arguments)
+    assert [hits(folder / "out" / run)[0][2] for run in ("", "run-2", "run-3")] == ["A2", "A2", "B7"]
+    assert not (folder / "out/run-2/sources").exists()
+
+
+def test_unpaired_names_are_counted(folder, capsys):
+    (folder / "alpha.fa").write_text(">cell_1\nCAVIDYKLSF\n>x\nCAVF\n>y\nCAVF\n")
+    paired = ["--chain=paired", f"--alpha-input={folder}/alpha.fa", f"--custom={folder}/lab.tsv", "--method=exact"]
+    main(["search", f"{folder}/patient.fasta", f"{folder}/out", *paired])
+    assert f"Skipped names: 1 only in {folder}/patient.fasta, 2 only in {folder}/alpha.fa" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Delivered database files: reading, harmonising and keeping stores in step."""
 
+import functools
 import io
 import re
 import zipfile
@@ -30,17 +31,36 @@ STATEMENTS = {
 VDJDB_COLUMNS = "complex_id gene cdr3 species score epitope epitope_gene epitope_species mhc_a".split()
 
 
-def release_table(name, payload):
+def raw_release(name, payload):
     if name.endswith(".zip"):
         if not zipfile.is_zipfile(io.BytesIO(payload)):
-            return None
+            return [], []
         archive = zipfile.ZipFile(io.BytesIO(payload))
         payload = archive.read(sorted(n for n in archive.namelist() if n[-4:] in (".txt", ".tsv"))[0])
-    header, records = slow.parse_payload(payload, "\t") or ([], [])
+    return slow.parse_payload(payload, "\t") or ([], [])
+
+
+def release_table(name, payload):
+    header, records = raw_release(name, payload)
     layout = database_files.VDJDB_FULL if {"CDR3", "Gene"} <= set(header) else database_files.VDJDB_SLIM
     return [dict(zip(layout, VDJDB_COLUMNS)).get(name, "unused") for name in header], records
 
 
+@functools.cache
+def release_layout(name, payload):
+    if not set(VDJDB_COLUMNS) <= set(release_table(name, payload)[0]):
+        return None
+    return "full" if {"CDR3", "Gene"} <= set(raw_release(name, payload)[0]) else "slim"
+
+
+def release_in_force(payloads):
+    """``(name, layout, payload)``, or nothing."""
+    for layout in ("full", "slim"):
+        if names := [name for name, payload in payloads.items() if release_layout(name, payload) == layout]:
+            return max(names), layout, payloads[max(names)]
+    return ()
+
+
 def file_entries(key, name, payload):
     """One file's catalogue rows: its records, as a table of their own, under the source's SQL."""
     if key == "custom":
@@ -110,9 +130,9 @@ def test_catalogue_of_all_files(spark, data_dir, current):
 
 
 def test_searchable_catalogue_from_files(spark, data_dir, current):
-    first = {}
-    for key, _, *row in expected_catalogue(dict(sorted(current.items()))):
-        if key != "custom":
+    first, in_force = {}, release_in_force({name: payload for (key, name), payload in current.items() if key == "vdjdb"})
+    for key, name, *row in expected_catalogue(dict(sorted(current.items()))):
+        if key not in ("custom", "vdjdb") or (key, name) == ("vdjdb", *in_force[:1]):
             first.setdefault((key, row[0], row[2], key in ("vdjdb", "cedar") and row[1]), row)
     marked = [(*row, slow.valid(row[0], 8), slow.valid(row[1], 8)) for row in first.values()]
     assert_rows(files.build_file_catalogue(spark, data_dir), [row for row in marked if any(row[-2:])])
@@ -275,3 +295,64 @@ def test_both_vdjdb_layouts_give_the_same_rows(spark, tmp_path):
         found.select("file_name", "cdr3b", "cdr3a"), [(n, *r) for n in ("full.tsv", "slim.zip") for r in receptors]
     )
     assert problems(tmp_path) == {"cut.zip": "undecodable", "narrow.txt": "missing_column"}
+
+
+def test_empty_and_underscored_files_are_not_passed_over(spark, tmp_path):
+    land(tmp_path, "iedb", {"empty.xlsx": b""})
+    folders = land(tmp_path, "custom", {"empty.csv": b"", "_x.csv": b"seq\nCAAF", ".hidden.csv": b"seq\nCCCF"})
+    assert_rows(files.read_delimited_files(spark, "", **folders), [("custom", "_x.csv", 1, 1, "seq", "CAAF")])
+    assert problems(tmp_path) == {"empty.csv": "no_header"}
+    assert files.read_workbooks(spark, "", **folders).collect() == []
+    assert [row["problem"] for row in csv_rows(tmp_path / "out/run-2/unreadable")] == ["damaged"]
+
+
+def test_an_emptied_file_loses_its_rows(spark, tmp_path):
+    folders = land(tmp_path, "custom", {"a.csv": b"seq\nCAAF", "_b.csv": b"seq\nCCCF"})
+    assert files.refresh_catalogue(spark, "", **folders).count() == 2
+    (tmp_path / "in/custom/a.csv").write_bytes(b"")
+    assert_rows(files.refresh_catalogue(spark, "", **folders).select("file_name", "cdr3b"), [("_b.csv", "CCCF")])
+    log = files.refresh_source_files(spark, "", input_dir=folders["input_dir"])
+    assert_rows(log.select("file_name", "status", "size_bytes"), [("a.csv", "new", 0), ("_b.csv", "new", 8)])
+
+
+@pytest.mark.parametrize(("job", "key"), [(files.harmonise_vdjdb_files, "vdjdb"), (files.reshape_donor_files, "tenx")])
+def test_files_in_many_splits_give_the_rows_of_whole_ones(spark, sample_dir, tmp_path, request, job, key):
+    expected = job(spark, sample_dir).collect()
+    histories = slow.file_histories(table_rows(sample_dir, "source_files"))
+    folders = land(tmp_path, key, {name: history[-1] for (source, name), history in histories.items() if source == key})
+    request.getfixturevalue("tiny_splits")
+    assert expected
+    assert_rows(job(spark, "", **folders), expected)
+
+
+def test_long_binders_are_loaded_from_their_written_tables(spark, data_dir, current):
+    matrix = [(row["row_id"], row) for row in table_rows(data_dir, "cell_matrix")]
+    header = [{"cd4": "CD4", "cd8a": "CD8a"}.get(name, name) for name in matrix[0][1]]
+    cells = [[None if value is None else str(value) for value in row.values()] for _, row in sorted(matrix)]
+    records = [(*row[2:4], *map(str.upper, row[4:8])) for row in slow.donor_binders((header, cells))]
+    for (key, name), payload in sorted(current.items()):
+        records += [row[2:8] for row in slow.donor_binders(key == "tenx" and slow.parse_file(key, name, payload))]
+    first = {}
+    for beta, alpha, epitope, hla, antigen, pathogen in records:
+        row = slow.clean(beta), slow.clean(alpha or None), epitope, antigen, pathogen, hla, "10xDcode"
+        first.setdefault((row[0], epitope), row)
+    assert_rows(files.harmonise_long_binders(spark, data_dir), [row for row in first.values() if slow.valid(row[0])])
+
+
+def test_a_catalogue_takes_long_binder_tables_and_one_release(spark, tmp_path):
+    def release(header, beta):
+        return ("\t".join(header) + f"\n1\tTRB\t{beta}\tHomoSapiens\t1\tE\tG\tS\tH").encode()
+
+    long = b"cdr3b,cdr3a,epitope,HLA,antigen,pathogen\n cassssssf,,pep ,A2,NA,v\nCASSSSSSF,CAVF,pep,B7,,\nCASTTTTTF,,,,,"
+    land(tmp_path, "tenx", {"long.csv": long, "narrow.csv": b"cdr3b\nCASF"})
+    full, slim = database_files.VDJDB_FULL, database_files.VDJDB_SLIM
+    contents = {"2023.tsv": release(full, "CAAAAAAAF"), "2024.tsv": release(full, "CDDDDDDDF"), "2025.tsv": b"cut"}
+    folders = land(tmp_path, "vdjdb", contents | {"slim.txt": release(slim, "CEEEEEEEF")})
+
+    binder = ("CASSSSSSF", None, "pep", None, "v", "A2", "10xDcode")
+    found = files.build_file_catalogue(spark, "", **folders).drop("for_beta", "for_alpha")
+    assert_rows(found, [binder, ("CDDDDDDDF", None, "E", "G", "S", "H", "VDJdb")])
+    assert problems(tmp_path) == {"narrow.csv": "missing_column", "2025.tsv": "missing_column"}
+    chosen = files.build_file_catalogue(spark, "", **folders, sources=["vdjdb"], vdjdb_release="slim.txt")
+    assert_rows(chosen.select("cdr3b"), [("CEEEEEEEF",)])
+    assert_rows(files.harmonise_long_binders(spark, "", long_files=[f"{tmp_path}/in/tenx"]), [binder])

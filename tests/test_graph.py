@@ -1,13 +1,17 @@
 """Graph algorithms on shapes that defeat naive ones: long chains, hubs and bridged cliques."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 
 from clonoseek.analytics.clusters import collapse_errors, find_communities
 from clonoseek.operators import graph
+from clonoseek.operators.similarity import single_edit_links
 from clonoseek.plans.clusters import specificity_communities
+from clonoseek.session import default_settings
+from clonoseek.workspace import materialise
 from tests.helpers import assert_rows
 
 
@@ -22,11 +26,13 @@ def groups_of(rows):
     return sorted(map(sorted, groups.values()))
 
 
-@pytest.mark.parametrize("max_final_links", [0, 30, graph.MAX_FINAL_LINKS])
-def test_components_of_a_chain_a_hub_and_a_pair(spark, max_final_links):
+@pytest.mark.parametrize("links_per_block", [4, 30, graph.LINKS_PER_BLOCK])
+def test_components_of_a_chain_a_hub_and_a_pair(spark, monkeypatch, links_per_block):
+    monkeypatch.setattr(graph, "LINKS_PER_BLOCK", links_per_block)
     chain = random.Random(1).sample(range(200), 200)
     links = links_of(spark, [*pairwise(chain), *((1000, leaf) for leaf in range(1001, 1300)), (2001, 2000)])
-    found = graph.connected_components(links, max_final_links).select("node", "leader").collect()
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = graph.connected_components(materialise(links)).select("node", "leader").collect()
     assert groups_of(found) == [list(range(200)), list(range(1000, 1300)), [2000, 2001]]
 
 
@@ -55,20 +61,21 @@ def test_a_ring_of_cliques_splits_into_the_cliques(spark):
     assert groups_of(graph.modularity_communities(links).select("node", "leader").collect()) == cliques
 
 
-def test_two_chained_families_become_two_pure_communities(spark):
-    first, second = [f"CASS{x}GGGEQF" for x in "ACDEFHIK"], [f"CASSAWW{x}EQF" for x in "GLMNPQRS"]
+@pytest.mark.parametrize("size", [5, 8])
+def test_two_chained_families_become_two_pure_communities(spark, size):
+    first, second = [f"CASS{x}GGGEQF" for x in "ACDEFHIK"[:size]], [f"CASSAWW{x}EQF" for x in "GLMNPQRS"[:size]]
     known = [(beta, "ONE") for beta in first[:4]] + [(beta, "TWO") for beta in second[:4]]
     cohort = [(beta,) for beta in [*first, *second, "CASSAWGGEQF", "CATTTTTTTTF"]]
     rows = find_communities(
         spark.createDataFrame(cohort, "cdr3b string"), spark.createDataFrame(known, "cdr3b string, epitope string")
     ).collect()
     found = {row.cdr3b: (row.cluster_size, row.epitope, row.epitope_share, row.known_members) for row in rows}
-    assert {found[beta] for beta in first} == {(17, "ONE", 1.0, 4)}
-    assert {found[beta] for beta in second} == {(17, "TWO", 1.0, 4)}
+    assert {found[beta] for beta in first} == {(2 * size + 1, "ONE", 1.0, 4)}
+    assert {found[beta] for beta in second} == {(2 * size + 1, "TWO", 1.0, 4)}
     assert found["CATTTTTTTTF"] == (1, None, None, 0)
 
 
-def test_communities_partition_the_clusters(spark, data_dir):
+def test_communities_partition_the_clusters_and_raise_their_modularity(spark, data_dir):
     rows = specificity_communities(spark, data_dir).collect()
     by_beta = {row.cdr3b: row for row in rows}
     assert len(by_beta) == len(rows) > 0
@@ -76,6 +83,15 @@ def test_communities_partition_the_clusters(spark, data_dir):
         figures = {(by_beta[b].community_label, by_beta[b].community_size, by_beta[b].cluster_label) for b in members}
         assert figures == {(members[0], len(members), by_beta[members[0]].cluster_label)}
 
+    links = single_edit_links(spark.createDataFrame(zip(by_beta), "cdr3b string"), "cdr3b").collect()
+    ends = [[(by_beta[beta].cluster_label, by_beta[beta].community_label) for beta in link] for link in links]
+    totals, inner, modularity = Counter(a[0] for a, _ in ends), Counter(a for a, b in ends if a == b), Counter()
+    for community, volume in Counter(end for link in ends for end in link).items():
+        modularity[community[0]] += inner[community] / totals[community[0]] - (volume / 2 / totals[community[0]]) ** 2
+    # A cluster that is left whole has the modularity 0.
+    split = {row.cluster_label for row in rows if row.community_size < row.cluster_size}
+    assert split and split == {cluster for cluster, value in modularity.items() if value > 0}
+
 
 def test_no_chains_give_no_communities(spark, empty_dir):
     assert specificity_communities(spark, empty_dir).collect() == []

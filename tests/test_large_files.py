@@ -6,15 +6,11 @@ import random
 import pytest
 
 from clonoseek import read_query_file
+from clonoseek.sources.large_files import RejectedInput
 from tests import brute_force as slow
 from tests.helpers import assert_rows
 
-
-@pytest.fixture(autouse=True)
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+pytestmark = pytest.mark.usefixtures("tiny_splits")
 
 
 def lines(seed, *templates):
@@ -26,6 +22,9 @@ def lines(seed, *templates):
 
 RECORDS = (">n{n} a > b\n{s}\n", " >n{n}\r\n{s}\r\n\r\n {s}\r\n", ">\n{s}\n", ">n{n}\n", ">>{n}\r{s}\r")
 TABLE = "id,CDR3,cdr3a\n" + lines(3, "{n},{s},A{s}\n", '"{n},""x""", {s}\r\n', ",{s},{s}\n", "{n},NA,{s}\n", "\n")
+QUOTED_ENDS = "\n" * 120 + "id,cdr3b,note\n" + lines(
+    6, '"{n}\n",{s},"a\r\n""b"",\nc"\n', '{n},{s},5" wide\n', '{n},{s},"\n"\r', '"{n}",{s},"' + "\n" * 11 + '"\n'
+)
 AIRR = "cell_id\tv_call\tjunction_aa\tproductive\n" + lines(
     4, "{n}\tTRAV1\t{s}\tT\n", "{n}\tTRBV1\t{s}\tt\n", "{n}\tTRBV1\t{s}\tF\n"
 )
@@ -40,9 +39,10 @@ AIRR = "cell_id\tv_call\tjunction_aa\tproductive\n" + lines(
         ("a.csv", TABLE, "beta", None),
         ("a.csv", TABLE, "paired", None),
         ("a.tsv", AIRR, "paired", None),
+        ("_a [1]+%20.csv", QUOTED_ENDS, "beta", None),
         (None, lines(5, "{s}\n", " {s} \r\n", " \n"), "beta", None),
     ],
-    ids=["fasta", "preamble", "two files", "table", "paired table", "airr", "list"],
+    ids=["fasta", "preamble", "two files", "table", "paired table", "airr", "quoted line ends", "list"],
 )
 def test_split_reading(spark, tmp_path, name, body, chain, alpha_body):
     path, alpha_path = tmp_path / (name or "pasted"), tmp_path / "alpha.fa"
@@ -64,15 +64,26 @@ def test_a_compressed_table_with_named_columns(spark, tmp_path):
     assert_rows(found.select("query_name", "query_cdr3b"), [("007", "CASF")])
 
 
+@pytest.mark.parametrize("line", [0, 99, 100])
+def test_a_list_stays_a_list_whatever_it_holds(spark, tmp_path, line):
+    (tmp_path / "pasted").write_text("CASF\n" * line + ">\n" + "CASF\n" * (101 - line))
+    assert read_query_file(spark, str(tmp_path / "pasted"), is_list=True).count() == 102
+
+
 @pytest.mark.parametrize(
     ("name", "body", "chain", "complaint"),
     [
         ("a.fa", ">a\nCASF", "paired", "needs an alpha FASTA"),
+        ("a.fa", "", "beta", "gives no beta queries"),
         ("a.csv", "x,y\n1,2", "beta", "lacks a column"),
-        ("a.csv", 'cdr3b,id\nCASF,a\nCASF,"b\nc"', "beta", "Record 2 is too long or ends inside quotes"),
+        ("a.csv", 'cdr3b,id\nCASF,a\nCASF,"b\nc', "beta", "unclosed_quote"),
+        ("a.csv", "cdr3b\n" + "CASF\n" * 9 + "CASF,\n", "beta", "record_too_long"),
+        ("a.csv", "", "beta", "no_header"),
     ],
 )
-def test_unusable_files_are_refused(spark, tmp_path, name, body, chain, complaint):
+def test_unusable_files_are_refused_like_uploads(spark, tmp_path, name, body, chain, complaint):
     (tmp_path / name).write_text(body)
-    with pytest.raises(Exception, match=complaint):
-        read_query_file(spark, str(tmp_path / name), chain).collect()
+    with pytest.raises(RejectedInput, match=complaint) as rejection:
+        read_query_file(spark, str(tmp_path / name), chain)
+    upload = dict.fromkeys(["alpha_body", "seq_col", "alpha_col", "name_col"])
+    assert rejection.value.status == slow.upload_status(upload | {"file_name": name, "body": body, "chain_mode": chain})

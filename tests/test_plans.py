@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clonoseek import workspace
 from clonoseek.analytics.hits import rank_epitopes
 from clonoseek.plans import catalogue, cohort, matching, reports, uploads
+from clonoseek.sources import deliveries
 from clonoseek.sources.catalogues import StoredCatalogue
+from clonoseek.sources.tables import read_table
 
 
 @pytest.fixture
@@ -29,9 +32,10 @@ def plan_of(capsys):
 )
 def test_no_job_compares_all_pairs_or_leaves_the_jvm(spark, small_dir, at_scale, monkeypatch, plan_of, job):
     # A stored intermediate table would hide the plan that made it.
-    monkeypatch.setattr("clonoseek.operators.search.materialise", lambda frame: frame)
-    monkeypatch.setattr("clonoseek.analytics.catalogue.materialise", lambda frame: frame)
-    assert not re.findall("Cartesian|NestedLoop|Python|InArrow|InPandas", plan_of(job(spark, small_dir)))
+    frames, write = [], workspace.write_scratch
+    monkeypatch.setattr(workspace, "write_scratch", lambda frame, *parts: frames.append(frame) or write(frame, *parts))
+    frames.append(job(spark, small_dir))
+    assert not re.findall("Cartesian|NestedLoop|Python|InArrow|InPandas", "".join(map(plan_of, frames)))
 
 
 def test_the_ranked_epitopes_of_a_giant_clone_come_from_all_partitions(spark):
@@ -68,3 +72,11 @@ def test_top_clones_are_cut_before_the_shuffle(spark, small_dir, plan_of):
 def test_a_stored_catalogue_is_pruned_by_source(spark, small_dir, tmp_path, plan_of):
     catalogue.store_catalogue(spark, small_dir, str(tmp_path))
     assert re.search(r"PartitionFilters: .*McPAS", plan_of(StoredCatalogue(spark, str(tmp_path)).read(["mcpas"])))
+
+
+def test_current_files_are_chosen_without_their_bytes(spark, small_dir, monkeypatch, plan_of):
+    stored = []
+    monkeypatch.setattr(deliveries, "materialise", lambda frame: stored.append(frame) or frame)
+    deliveries.current_files(read_table(spark, small_dir, "source_files"))
+    steps = [step for step in plan_of(stored[0]).split("\n\n")[1:] if re.search(r"\) (\w*Aggregate|Exchange|Sort)", step)]
+    assert steps and not any("payload" in step for step in steps)

@@ -181,3 +181,55 @@ def test_storing_replaces_and_an_interrupted_write_is_never_served(spark, small_
     with pytest.raises(Exception, match="stopped"):
         stored.replace(failing)
     assert_matches_sql(stored.read(), small_dir, catalogue_sql.BETA_CATALOGUE)
+
+
+def test_custom_files_with_one_name_stay_apart(spark, small_dir, tmp_path):
+    beta = next(row["cdr3b"] for row in table_rows(small_dir, "query_rows")[::-1] if slow.valid(row["cdr3b"], 8))
+    for lab in ("a", "b"):
+        (tmp_path / lab).mkdir()
+        (tmp_path / lab / "db.csv").write_text(f"cdr3b,epitope,antigen\n{beta},PEP,{lab}")
+    paths = [f"{tmp_path}/{lab}/db.csv" for lab in "ab"]
+    hits = searches.search_with_custom_sources(spark, small_dir, sources=[], custom_files=paths)
+    assert_rows(hits.select("antigen", "source_db").distinct(), [("a", "db"), ("b", "db")])
+
+
+@pytest.fixture
+def paired_files(small_dir, tmp_path):
+    """A known receptor as a table with unusual column names and as two FASTA files; and an empty file."""
+    beta, alpha, *_ = next(row for row in run_sql(small_dir, catalogue_sql.CATALOGUE)[1] if all(row[-2:]))
+    contents = {
+        "in/a.csv": f'who,b,a,note\nx,{beta},{alpha},"two\nlines"\ny,CASWWWWWF,{alpha},\n',
+        "in/b.fa": f">x\n{beta}\n>lone\nCASF\n",
+        "in/c.csv": "",
+        "alphas/b.fa": f">x\n{alpha}\n>p\nCAVF\n>q\nCAVF\n",
+    }
+    for name, text in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    return {"name_col": "who", "seq_col": "b", "alpha_col": "a"}
+
+
+def test_a_folder_of_uploads_takes_alpha_files_and_column_names(spark, small_dir, tmp_path, paired_files):
+    options = {"chain": "paired", "alpha_dir": f"{tmp_path}/alphas", "columns": paired_files}
+    hits = searches.search_uploads(spark, small_dir, f"{tmp_path}/in", f"{tmp_path}/out", **options)
+    assert {(row.upload_id.rpartition("/")[2], row.query_name) for row in hits.collect()} == {("a.csv", "x"), ("b.fa", "x")}
+    assert [(row["file_name"], row["status"]) for row in csv_rows(tmp_path / "out/rejected")] == [("c.csv", "unreadable")]
+
+
+def test_a_search_of_large_files_accounts_for_every_name_and_input(spark, small_dir, tmp_path, paired_files):
+    inputs = {
+        "table": {"path": "in/a.csv", **paired_files},
+        "fasta": {"path": "in/b.fa", "alpha_path": "alphas/b.fa"},
+        "empty": {"path": "in/c.csv"},
+        "half": {"path": "in/b.fa"},
+        "lost": {"path": "in/d.csv"},
+    }
+    found = searches.search_query_files(spark, small_dir, str(tmp_path), inputs, f"{tmp_path}/out", chain="paired")
+    hits = Counter((row["input_name"], row["query_name"]) for row in csv_rows(tmp_path / "out/hits"))
+    assert hits.keys() == {("table", "x"), ("fasta", "x")}
+    unpaired = [("fasta", name, None) for name in ("lone", "p", "q")]
+    expected = [*((*query, count) for query, count in hits.items()), ("table", "y", 0), *unpaired]
+    assert_rows(found.select("input_name", "query_name", "hits"), expected)
+    assert sorted(",".join(row.values()) for row in csv_rows(tmp_path / "out/inputs")) == [
+        "empty,unreadable,0,0,0", "fasta,ok,1,1,2", "half,needs_alpha_file,0,0,0", "lost,missing_file,0,0,0", "table,ok,2,0,0",
+    ]

@@ -12,7 +12,7 @@ from clonoseek.sources.tables import stream_table
 from clonoseek.sources.versions import Versions
 from clonoseek.streaming.chains import pair_cells
 from clonoseek.streaming.entries import REJECTED_ENTRIES
-from clonoseek.streaming.output import StreamOutput
+from clonoseek.streaming.output import StreamOutput, StreamTable
 from tests import brute_force as slow
 from tests.helpers import assert_matches_sql, assert_rows, table_rows
 
@@ -52,7 +52,7 @@ def test_shuffled_arrivals_with_stops_before_and_after_a_commit(spark, awkward_d
             job(spark, str(landing), output)
     land(1)
     assert_matches_sql(job(spark, str(landing), output, files_per_batch=1), awkward_dir, STATEMENTS[job])
-    assert StreamOutput(spark, output).versions.numbers() == [0, 1, 2]
+    assert StreamOutput(spark, output).versions.next_number() == 3
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -60,6 +60,31 @@ def test_changes_since_the_last_snapshot_are_merged_on_reading(spark, awkward_di
     assert_matches_sql(job(spark, awkward_dir, files_per_batch=2), awkward_dir, STATEMENTS[job])
 
 
+@pytest.mark.parametrize("job", [*WITH_STATIC_ENTRIES, streams.stream_search_uploads])
+def test_batches_never_read_the_static_entries(spark, small_dir, tmp_path, monkeypatch, job):
+    for table in ("airr_chains", "uploads", "known_receptors"):
+        shutil.copyfile(f"{small_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+    run = StreamOutput.run
+
+    def run_without_entries(self, *arguments):
+        (tmp_path / "known_receptors.parquet").write_bytes(b"")
+        run(self, *arguments)
+
+    monkeypatch.setattr(StreamOutput, "run", run_without_entries)
+    assert job(spark, str(tmp_path)).count() > 0
+
+
+def test_an_appended_table_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clonoseek.streaming.output.SNAPSHOT_INTERVAL", 3)
+    spark.range(0, 13, numPartitions=13).write.parquet(f"{tmp_path}/landing")
+    arriving = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/landing")
+    output, table = StreamOutput(spark, f"{tmp_path}/output"), StreamTable("ids", "id bigint")
+    output.run(arriving, lambda batch: {table: batch})
+
+    assert_rows(output.read(table), zip(range(13)))
+    assert len({Path(path).parent for path in output.read(table).inputFiles()}) == len([9, 3, 1])
+
+
 def test_entries_without_a_valid_beta_are_quarantined_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         streams.stream_catalogue_upsert(spark, awkward_dir, str(tmp_path), files_per_batch=1)
