@@ -100,7 +100,9 @@ def _run_pieces(keyed: DataFrame, splitters: list[bytes], run_rows: int) -> Data
         run = pa.concat_batches(batches).sort_by("sort_key")
         keys = run["sort_key"].to_pylist()
         bounds = np.array([0, *(bisect_left(keys, splitter) for splitter in splitters), len(keys)])
-        pieces = pa.record_batch({"range": np.arange(len(bounds) - 1), "piece": as_lists(run.to_struct_array(), bounds)})
+        pieces = pa.record_batch(
+            {"range": np.arange(len(bounds) - 1), "piece": as_lists(run.to_struct_array(), bounds)}
+        )
         return pieces.filter(np.diff(bounds) > 0)
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

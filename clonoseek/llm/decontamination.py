@@ -73,7 +73,7 @@ class LeakRule:
 DEFAULT_RULE = LeakRule()
 
 
-def _word_rates(docs: DataFrame, wanted: BloomFilter) -> tuple[DataFrame, float]:
+def _word_counts(docs: DataFrame, wanted: BloomFilter) -> tuple[DataFrame, float]:
     """``(word, n)`` over all documents for the ``wanted`` words, and the logarithm of the corpus's size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +90,12 @@ def _word_rates(docs: DataFrame, wanted: BloomFilter) -> tuple[DataFrame, float]
 
 def _seeds(docs: DataFrame, wordings: DataFrame, word_count: int, rule: LeakRule) -> DataFrame:
     """``(seed, wording, needed)``: each wording's seeds, and how many of them a passage must hold."""
-    counts, log_size = _word_rates(docs, bloom_filter(wordings.select(F.explode("words")), word_count))
+    counts, log_size = _word_counts(docs, bloom_filter(wordings.select(F.explode("words")), word_count))
     places = wordings.selectExpr("wording", "posexplode(arrays_zip(words, grams)) AS (place, at)")
     places = places.selectExpr("wording", "place", "at.words AS word", "at.grams AS seed")
     wording = Window.partitionBy("wording")
-    log_rate = F.sum(F.log1p(F.zeroifnull("n")) - log_size).over(wording.orderBy("place").rowsBetween(1 - rule.seed_words, 0))
+    gram = wording.orderBy("place").rowsBetween(1 - rule.seed_words, 0)
+    log_rate = F.sum(F.log1p(F.zeroifnull("n")) - log_size).over(gram)
     grams = materialise(
         salted_join(places, counts, ["word"], "left")
         .withColumn("log_rate", log_rate)
@@ -176,10 +177,11 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, keep: Sequence[str
         return {"words": as_lists(words.hashes, words.bounds), "grams": as_lists(grams, words.bounds)}
 
     seen = Observation()
+    sizes = F.expr("zeroifnull(sum(size(words))) AS words"), F.expr("zeroifnull(max(size(words))) AS longest")
     items = materialise(
         with_fields(items.select("item_id", "text"), over_texts(describe, "words array<bigint>, grams array<bigint>"))
         .selectExpr("item_id", "words", "grams", "xxhash64(words) AS wording")
-        .observe(seen, F.expr("zeroifnull(sum(size(words))) AS words"), F.expr("zeroifnull(max(size(words))) AS longest"))
+        .observe(seen, *sizes)
     )
     wordings = items.drop("item_id").distinct()
     seeds, seed_count = materialise_and_count(_seeds(docs, wordings, seen.get["words"], rule))

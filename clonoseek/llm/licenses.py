@@ -40,7 +40,8 @@ def _term_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Da
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates must not exceed {MAX_TEMPLATE_CHARACTERS} characters.")
     listed = [{"template": number, "license": name, "text": text} for number, (name, text) in enumerate(templates)]
-    rows = spark.range(1).select(F.inline(constant(listed, "array<struct<template: int, license: string, text: string>>")))
+    literal = constant(listed, "array<struct<template: int, license: string, text: string>>")
+    rows = spark.range(1).select(F.inline(literal))
     licenses = len({name for name, _ in templates})
     idf = 1 + F.log((1 + licenses) / (1 + F.size(F.collect_set("license").over(Window.partitionBy("term")))))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
@@ -58,7 +59,8 @@ def _term_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Da
 
 def _notices(is_license_file: Column) -> Column:
     """The lines and paragraphs of ``text`` that have a legal word, and all of a licence file."""
-    parts = F.concat(F.split("text", r"\R"), F.split("text", r"\n\h*\r?\n"), F.array(F.when(is_license_file, F.col("text"))))
+    lines, paragraphs = F.split("text", r"\R"), F.split("text", r"\n\h*\r?\n")
+    parts = F.concat(lines, paragraphs, F.array(F.when(is_license_file, F.col("text"))))
     notices = F.array_distinct(F.filter(parts, lambda part: part.rlike(_LEGAL_WORD)))
     return F.when(F.col("text").rlike(_LEGAL_WORD), notices)
 
@@ -126,7 +128,7 @@ def scan_licenses(
     A null or empty text has no notice. A null path neither inherits nor passes anything on.
     Repeated rows each get a result.
     """
-    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE) & ~F.col("path").rlike(_SOURCE_SUFFIX), F.lit(False))
+    is_license_file = (F.col("path").rlike(_LICENSE_FILE) & ~F.col("path").rlike(_SOURCE_SUFFIX)).eqNullSafe(True)
     scanned = materialise(
         files.select(
             carried("path", *keep),

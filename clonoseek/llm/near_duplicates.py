@@ -54,6 +54,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return shared.selectExpr("bucket", "node", f"count > {MAX_SMALL_BUCKET} AS is_crowded")
 
 
+def _bucket_pairs(shared: DataFrame) -> DataFrame:
+    """The pairs of nodes in each bucket of at most ``MAX_SMALL_BUCKET``."""
+    small = shared.where("NOT is_crowded").repartition("bucket").groupBy("bucket")
+    members = small.agg(F.expr("collect_list(node) AS nodes"))
+    return members.selectExpr("explode(nodes) AS a", "nodes").selectExpr("a", "explode(nodes) AS b").where("a < b")
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, count: int, width: int) -> DataFrame:
     """Add the ``shingles`` of the ``wanted`` nodes, from a second reading that shuffles no text."""
     is_wanted = bloom_filter(wanted.select(F.xxhash64("doc_id")), count)
@@ -72,7 +79,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, count: int, width: int) -> Da
     id_hash = F.xxhash64("doc_id").alias("id_hash")
     sets = docs.select(id_hash, utf8()).mapInArrow(shingle, "id_hash bigint, digest binary, shingles array<bigint>")
     once = sets.repartition("id_hash", "digest").dropDuplicates(["id_hash", "digest"])
-    return once.join(wanted.select("*", id_hash), ["id_hash", "digest"]).select("node", "size", "is_crowded", "shingles")
+    return once.join(wanted.select("*", id_hash), ["id_hash", "digest"]).drop("id_hash", "digest", "doc_id", "count")
 
 
 def _rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -102,10 +109,9 @@ def _possible_pairs(rare: DataFrame, others: DataFrame, **salting) -> DataFrame:
 
 def _leader_pairs(rare: DataFrame) -> DataFrame:
     """Each node with the node of its shingle that has the most to spare."""
-    best = F.expr("max_by(node, room / size + xxhash64(node) / 1e30) AS node")
+    best = F.expr("max(struct(room / size AS spare, node, size, room)) AS best")
     counted = materialise(rare.groupBy("shingle").agg(best, F.expr("count(*) AS count")).where("count > 1"))
-    leaders = counted.selectExpr("shingle", "node AS leader")
-    return salted_join(rare, leaders, ["shingle"], row_counts=counted).where("node <> leader").select("node", "leader")
+    return _possible_pairs(rare, counted.select("shingle", "best.*"), row_counts=counted).select("node", "other.node")
 
 
 def _crossing_pairs(rare: DataFrame, groups: DataFrame) -> DataFrame:
@@ -143,10 +149,8 @@ def _groups(docs: DataFrame, nodes: DataFrame, width: int, threshold: Fraction)
     involved = shared.groupBy("node").agg(F.expr("bool_or(is_crowded) AS is_crowded"))
     sets = materialise(_full_sets(docs, *materialise_and_count(nodes.drop("buckets").join(involved, "node")), width))
 
-    small = shared.where("NOT is_crowded").repartition("bucket").groupBy("bucket").agg(F.expr("collect_list(node) nodes"))
-    neighbours = small.selectExpr("explode(nodes) AS a", "nodes").selectExpr("a", "explode(nodes) AS b").where("a < b")
     rare = materialise(_rare_shingles(sets.where("is_crowded"), threshold))
-    groups = connected_components(_confirmed(neighbours.union(_leader_pairs(rare)), sets, threshold)[0])
+    groups = connected_components(_confirmed(_bucket_pairs(shared).union(_leader_pairs(rare)), sets, threshold)[0])
 
     late_links, found = _confirmed(_crossing_pairs(rare, groups), sets, threshold)
     return connected_components(materialise(late_links.union(groups.select("node", "leader")))) if found else groups
@@ -171,6 +175,7 @@ def find_near_duplicates(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
+    # A fresh copy travels to the tasks without any permutations that were drawn here.
     rows = materialise(_sketches(docs, shingle_words, replace(minhash), keep))
     is_linkable = F.expr("size > 0 AND doc_id IS NOT NULL")
     nodes = materialise(

@@ -43,9 +43,9 @@ _COUNTS_PER_FLUSH = 1_000_000
 
 def _byte_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with the ``order`` before it, packed so that a shorter context is a mask away."""
-    end = bytes([_BOUNDARY])
+    symbols = np.frombuffer(bytes([_BOUNDARY]).join([*texts, b""]).lower(), np.uint8)
     bounds = offsets([len(text) + 1 for text in texts])
-    first, *others = with_history(np.frombuffer(end.join([*texts, b""]).lower(), np.uint8), bounds, order + 1, _BOUNDARY)
+    first, *others = with_history(symbols, bounds, order + 1, _BOUNDARY)
     grams = first.astype(np.int64)
     for column in others:
         grams <<= 8
@@ -176,8 +176,9 @@ def _code_lengths(model: PpmModel, docs: DataFrame) -> WeightTable:
 
     wanted = _count_keys(docs, partial(_byte_grams, order=order)).selectExpr("key", "0L AS n", "n AS uses")
     both = wanted.union(model.grams.selectExpr("key", "n", "0L"))
-    sharded = both.selectExpr("*", f"key DIV 256 % {256**_SHARD_DEPTH} AS shard").repartition("shard")
-    coded = sharded.sortWithinPartitions("shard").mapInArrow(code_whole_shards, "key bigint, weight double, uses bigint")
+    sharded = both.selectExpr("*", f"key DIV 256 % {256**_SHARD_DEPTH} AS shard")
+    in_order = sharded.repartition("shard").sortWithinPartitions("shard")
+    coded = in_order.mapInArrow(code_whole_shards, "key bigint, weight double, uses bigint")
     return WeightTable(materialise(coded), partial(_gram_keys, order=order))
 
 

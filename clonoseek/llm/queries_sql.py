@@ -20,9 +20,12 @@ NEAR_DUPLICATE_GROUPS = r"""
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
         FROM documents
     ),
-    words AS (SELECT doc_id, len(words) AS length, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+    words AS (
+        SELECT doc_id, len(words) AS length, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+    ),
     shingles AS (
-        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS shingle
+        SELECT DISTINCT
+            doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS shingle
         FROM words QUALIFY place >= least(length, 5)
     ),
     sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),

@@ -141,9 +141,10 @@ def top_k_inner_products(
     higher_bins = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
     while open_bits:
         shift = max(open_bits - bin_bits, 0)
-        counts = score_all(ranges, partial(_histograms, shift=shift, bins=2 ** (open_bits - shift)), "vec_id", "bin", "n")
+        count_in_bins = partial(_histograms, shift=shift, bins=2 ** (open_bits - shift))
         chosen = (
-            counts.repartition("vec_id")
+            score_all(ranges, count_in_bins, "vec_id", "bin", "n")
+            .repartition("vec_id")
             .groupBy("vec_id", "bin")
             .agg(F.expr("sum(n) AS n"))
             .withColumn("above", F.sum("n").over(higher_bins) - F.col("n"))

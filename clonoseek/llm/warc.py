@@ -40,6 +40,10 @@ _RECORD_SCHEMA = pa.schema({
 })
 
 
+def _store_of(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 def _head(first_line: str, fields: dict) -> bytes:
     return "\r\n".join([first_line, *(f"{name}: {value}" for name, value in fields.items())]).encode() + _BLANK_LINE
 
@@ -124,7 +128,7 @@ def write_warc(
         members = (gzip.compress(_record(row, content_type), compresslevel=4, mtime=0) for row in rows)
         for first in members:
             path, count = f"{folder_uri}/{uuid.uuid4().hex}.warc.gz", 0
-            store, name = fs.FileSystem.from_uri(path)
+            store, name = _store_of(path)
             with store.open_output_stream(name, compression=None, buffer_size=CHUNK_BYTES) as archive:
                 for member in chain([first], members):
                     archive.write(member)
@@ -139,7 +143,7 @@ def write_warc(
 
 def _members(path: str) -> Iterator[tuple[int, int, bytes]]:
     """The offset, stored length and content of each gzip member of a file."""
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = _store_of(path)
     with store.open_input_stream(name, compression=None, buffer_size=CHUNK_BYTES) as archive:
         offset, unread = 0, b""
         while unread := unread or archive.read(_READ_BYTES):

@@ -8,6 +8,7 @@ is judged like any other, except that it is never a near duplicate.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,17 @@ from clonoseek.sources.tables import read_table
 from clonoseek.workspace import materialise
 
 
-def _without(docs: DataFrame, rejected_among: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``docs`` less the rejected rows. These are known by id and ``content``, since an id may be null."""
-    content = F.xxhash64(docs["text"], docs["lang"])
-    rejected = rejected_among(docs.select("doc_id", "text", "lang", content.alias("content")))
-    rejected = materialise(rejected.select("doc_id", "content"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (content == rejected["content"]), "left_anti")
+def _without(docs: DataFrame, rejected_among: Callable[[DataFrame], DataFrame], once: bool = False) -> DataFrame:
+    """``docs`` less the rejected rows, and with ``once`` less any repeats, in at most one shuffle.
+
+    A row is known by its id and a hash of its ``content``, since an id may be null.
+    """
+    key, content = f"_{uuid.uuid4().hex}", F.xxhash64("text", "lang").alias("content")
+    rejected = rejected_among(docs.select("doc_id", "text", "lang", content))
+    keyed = docs.withColumn(key, F.struct("doc_id", content))
+    keyed = keyed.repartition(key).dropDuplicates([key]) if once else keyed
+    left = keyed.join(materialise(rejected.select(F.struct("doc_id", "content").alias(key))), key, "left_anti")
+    return left.drop(key)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +50,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies, and one of any rows that repeat it."""
-    firsts = _without(docs, lambda rows: find_near_duplicates(rows, keep=["content"]).where("NOT kept"))
-    return firsts.dropDuplicates(["doc_id", "text"])
+    return _without(docs, lambda rows: find_near_duplicates(rows, keep=["content"]).where("NOT kept"), once=True)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

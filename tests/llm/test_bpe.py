@@ -18,7 +18,10 @@ from tests.helpers import assert_rows, table_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 WORD_ENDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD_PIECES = ["<|endoftext|>", "<|START", "'s", "'LL", "!'", " ", "\n", "\N{COMBINING ACUTE ACCENT}", "Σ", "½", "\x1c", "\x85", "the"]
+AWKWARD_PIECES = [
+    "<|endoftext|>", "<|START", "'s", "'LL", "!'", " ", "\n", "\N{COMBINING ACUTE ACCENT}", "Σ", "½", "\x1c", "\x85",
+    "the",
+]
 
 
 @functools.cache

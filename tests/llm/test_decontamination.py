@@ -68,10 +68,14 @@ def test_a_widely_copied_item_is_found_and_a_shared_instruction_is_not(spark):
 
 def test_the_sample_corpus(spark, sample_dir):
     items = [row["text"] for row in table_rows(sample_dir, "benchmark")]
-    expected = [(row["doc_id"], any(item in row["text"] for item in items)) for row in table_rows(sample_dir, "documents")]
+    expected = [
+        (row["doc_id"], any(item in row["text"] for item in items)) for row in table_rows(sample_dir, "documents")
+    ]
     assert_rows(document_leaks(spark, sample_dir).select("doc_id", "contaminated"), expected)
 
 
 def test_empty_tables(spark):
     assert mark_contaminated(documents(spark, []), items_of(spark, [" ".join(ITEM)])).collect() == []
-    assert_rows(mark_contaminated(documents(spark, ["a b c"]), items_of(spark, [])), [(0, False, 0.0, None, None, None)])
+    assert_rows(
+        mark_contaminated(documents(spark, ["a b c"]), items_of(spark, [])), [(0, False, 0.0, None, None, None)]
+    )

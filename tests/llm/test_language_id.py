@@ -27,7 +27,8 @@ def probability(gram, counts):
     followers = [n for seen, n in counts.items() if seen[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(n) for n in (1, 2))
     discount = (once + 1) / (once + 2 * twice + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * shorter) / sum(followers) if followers else shorter
+    mass = max(counts[gram] - discount, 0) + discount * len(followers) * shorter
+    return mass / sum(followers) if followers else shorter
 
 
 def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark):

@@ -23,10 +23,11 @@ def files_of(spark, rows):
 
 
 HEADER = textwrap.indent(textwrap.fill(longest("Apache-2.0"), 50), "# ")
+MIT_FILE = f"Copyright 2020 Some One. All rights reserved.\n\n{longest('MIT')}"
 
 # Path, text, and the expected licence, origin and file that it comes from.
 TREE = [
-    ("a/LICENSE", f"Copyright 2020 Some One. All rights reserved.\n\n{longest('MIT')}", "MIT", "license_file", "a/LICENSE"),
+    ("a/LICENSE", MIT_FILE, "MIT", "license_file", "a/LICENSE"),
     ("a/x/y/deep.py", "print()", "MIT", "inherited", "a/LICENSE"),
     ("a/x/y/deep.py", "print()", "MIT", "inherited", "a/LICENSE"),
     ("/a//empty", None, "MIT", "inherited", "a/LICENSE"),

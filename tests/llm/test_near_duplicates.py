@@ -48,7 +48,9 @@ def test_a_signature_comes_from_two_permutations_and_estimates_similarity():
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    assert_rows(document_duplicates(spark, sample_dir), run_sql(sample_dir, "documents", queries_sql.NEAR_DUPLICATE_GROUPS))
+    assert_rows(
+        document_duplicates(spark, sample_dir), run_sql(sample_dir, "documents", queries_sql.NEAR_DUPLICATE_GROUPS)
+    )
 
 
 def test_families_at_the_threshold_chains_and_odd_rows(spark, at_scale):

@@ -49,7 +49,8 @@ def slow_scores(training, texts, order):
         counts = [words[token] for token in tokens(text)]
         base = sum(math.log10((n + 1) / (total + len(words) + 1)) for n in counts)
         score = sum(n * math.log10(probability(trie, gram)) for gram, n in grams(text, order).items())
-        yield len(counts), sum(map(bool, counts)), total, base, score, -score * math.log2(10) / grams(text, order).total()
+        bits_per_byte = -score * math.log2(10) / grams(text, order).total()
+        yield len(counts), sum(map(bool, counts)), total, base, score, bits_per_byte
 
 
 @pytest.mark.parametrize("context", [b"kal", b"\xff\xff\xff", b"zzk", b"zzz"])
@@ -71,7 +72,9 @@ def test_odd_rows_when_most_keys_are_joined(spark, at_scale, monkeypatch):
 def test_the_sample_corpus(spark, small_dir):
     rows = table_rows(small_dir, "documents")
     held_out = [zlib.crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in rows]
-    expected = slow_scores([row["text"] for row, out in zip(rows, held_out) if not out], [row["text"] for row in rows], 4)
+    expected = slow_scores(
+        [row["text"] for row, out in zip(rows, held_out) if not out], [row["text"] for row in rows], 4
+    )
     assert_rows(
         document_code_lengths(spark, small_dir),
         [(row["doc_id"], out, *scores) for row, out, scores in zip(rows, held_out, expected)],

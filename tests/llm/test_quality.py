@@ -38,8 +38,8 @@ def slow_model(counts, min_count):
         return sum(followers[context]), sum(map(discount, followers[context]))
 
     def probability(gram):
-        total, freed = totals(gram[:-1])
-        return (counts[gram] - discount(counts[gram]) + freed * shorter(gram[1:])) / total if total else shorter(gram[1:])
+        (total, freed), lower = totals(gram[:-1]), shorter(gram[1:])
+        return (counts[gram] - discount(counts[gram]) + freed * lower) / total if total else lower
 
     return probability
 
@@ -54,19 +54,23 @@ def test_perplexities_when_most_ngrams_are_joined(spark, small_dir, at_scale, mo
     assert sum(probability(("of", "the", word)) for word in words) == pytest.approx(1)
 
     rows = [*enumerate([*texts[55:70], *ODD_TEXTS[:4], *ODD_TEXTS[-2:]]), (None, "the of"), (None, "the of")]
-    found = perplexities(documents(spark, rows, grams="5"), train_kneser_ney(documents(spark, training)), keep=["grams"])
+    found = perplexities(
+        documents(spark, rows, grams="5"), train_kneser_ney(documents(spark, training)), keep=["grams"]
+    )
     logs = [[math.log(probability(gram)) for gram in trigrams(text)] for _, text in rows]
     assert_rows(found, [(row[0], 5, len(log), math.exp(-sum(log) / len(log))) for row, log in zip(rows, logs)])
 
 
 def test_unseen_good_documents_stay_and_junk_goes(spark, sample_dir):
     odd = documents(spark, [(None, None), (-1, " "), *[(-2, "Ta ri po.")] * 2], lang="string(NULL)")
-    docs = read_table(spark, sample_dir, "documents").select(odd.columns).union(odd).selectExpr("*", "1 kept", "2 language")
+    docs = read_table(spark, sample_dir, "documents").select(odd.columns).union(odd)
+    docs = docs.selectExpr("*", "1 kept", "2 language")
     trusted = trusted_documents(spark, sample_dir).where("doc_id % 3 > 0")
     rows = judge_quality(docs, trusted.union(trusted), keep=["lang", "kept", "language"]).collect()
 
     assert rows[0].__fields__ == ["doc_id", "lang", "language", "n_tokens", "perplexity", "max_perplexity", "kept"]
-    assert Counter((row.doc_id, row.kept) for row in rows if not row.lang) == {(None, False): 1, (-1, False): 1, (-2, True): 2}
+    added = Counter((row.doc_id, row.kept) for row in rows if not row.lang)
+    assert added == {(None, False): 1, (-1, False): 1, (-2, True): 2}
     kept = {row.doc_id: row.kept for row in rows}
     unseen = [label for label in table_rows(sample_dir, "labels") if label["doc_id"] % 3 == 0 or not label["quality"]]
     junk, good = ([kept[label["doc_id"]] for label in unseen if label["quality"] == value] for value in (0, 1))

@@ -49,6 +49,7 @@ def test_a_bloom_filter_holds_its_keys_and_few_others(spark):
 
 def test_a_sample_is_bounded_per_class_and_counts_copies_once(spark):
     texts = [prose(seed, 20) for seed in range(2_000)] + ["again"] * 1_000
-    sample = sample_per_class(documents(spark, texts, kind="if(doc_id < 1990, 'large', 'small')"), "kind", 30_000).collect()
+    docs = documents(spark, texts, kind="if(doc_id < 1990, 'large', 'small')")
+    sample = sample_per_class(docs, "kind", 30_000).collect()
     assert 20_000 < sum(len(row.text) for row in sample if row.kind == "large") < 40_000
     assert sorted(row.text for row in sample if row.kind == "small") == sorted({*texts[1990:]})

@@ -22,7 +22,9 @@ def sorted_best(vectors, queries, k):
 
 
 def test_the_sample_vectors(spark, sample_dir):
-    assert_rows(nearest_embeddings(spark, sample_dir), run_sql(sample_dir, "embeddings", queries_sql.NEAREST_EMBEDDINGS))
+    assert_rows(
+        nearest_embeddings(spark, sample_dir), run_sql(sample_dir, "embeddings", queries_sql.NEAREST_EMBEDDINGS)
+    )
 
 
 def test_ties_odd_rows_and_many_blocks(spark):
@@ -45,7 +47,9 @@ def test_scores_beyond_double_precision_and_fewer_candidates_than_asked(spark):
 
 def test_quantising_floors_and_leaves_out_unusable_vectors(spark):
     rows = [[0.5, -0.001], None, [None], [math.nan], [1.0, -math.inf], []]
-    assert_rows(quantise(spark.createDataFrame(enumerate(rows), "vec_id int, embedding array<float>")), [(0, (32, -1)), (5, ())])
+    assert_rows(
+        quantise(spark.createDataFrame(enumerate(rows), "vec_id int, embedding array<float>")), [(0, (32, -1)), (5, ())]
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1])]])

@@ -15,7 +15,8 @@ INSULTS = ("gruxfub", "zwibbet")
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [f"{prose(n, 30)} {INSULTS[n % 2] * (n % 5 == 0)} {prose(-n, 30)}" for n in range(300)] + [None, "", (None, "x")]
+    texts = [f"{prose(n, 30)} {INSULTS[n % 2] * (n % 5 == 0)} {prose(-n, 30)}" for n in range(300)]
+    texts += [None, "", (None, "x")]
     labels = spark.range(302).selectExpr("id AS doc_id", "if(id = 11, NULL, int(id % 5 = 0 AND id < 300)) AS toxic")
     return train_toxicity_model(documents(spark, texts, toxic="1", weight="0"), labels.union(labels))
 

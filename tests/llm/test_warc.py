@@ -46,9 +46,13 @@ def test_odd_captures_survive_a_round_trip(spark, tmp_path):
         (7, "", None, None), (8, "http://a/", NOON, b""), (8, "http://a/", NOON, b""), (9, "http://c/", NOON, large),
     ]
     folder = tmp_path / "an archive"
-    archives = write_warc(spark.createDataFrame(rows, CAPTURES).selectExpr("*", "1 digest"), str(folder), max_file_bytes=1)
+    archives = write_warc(
+        spark.createDataFrame(rows, CAPTURES).selectExpr("*", "1 digest"), str(folder), max_file_bytes=1
+    )
     records = read_warc(archives.union(archives))
-    found = records.select(capture_id_in("record_id"), "url", "captured_at", capture_id_in("refers_to"), "payload_bytes")
+    found = records.select(
+        capture_id_in("record_id"), "url", "captured_at", capture_id_in("refers_to"), "payload_bytes"
+    )
     assert_rows(found, [
         (5, "http://a/", NOON, -2, len(nested)), (-2, "http://b/é%20x%0D%0AWARC-Type:%20y", NOON, None, len(nested)),
         (None, "about:blank", EPOCH, -2, len(nested)), (7, "about:blank", EPOCH, None, 0), (8, "http://a/", NOON, 7, 0),
@@ -66,7 +70,9 @@ def test_records_lie_at_their_offsets_and_damage_is_an_error(spark, tmp_path):
     assert sum(row.record_type == "revisit" for row in records) == 9
     for row in records:
         record = gzip.decompress(Path.from_uri(row.path).read_bytes()[row.offset : row.offset + row.length])
-        assert record.startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\nWARC-Record-ID: <{row.record_id}>".encode())
+        assert record.startswith(
+            f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\nWARC-Record-ID: <{row.record_id}>".encode()
+        )
         assert b"WARC-Date: 2024-05-01T12:00:00Z\r\n" in record
 
     # Deliberately cut off for the test.
@@ -95,8 +101,9 @@ def test_a_history_that_spans_many_ranges(spark):
 def test_the_sample_pages(spark, sample_dir):
     pages = {row["page_id"]: (row["html"] or "").encode() for row in table_rows(sample_dir, "pages")}
     firsts = {payload: number for number, payload in sorted(pages.items(), reverse=True)}
+    originals = {n: None if firsts[payload] == n else firsts[payload] for n, payload in pages.items()}
     expected = [
-        (n, len(payload), digest(payload), *(("response", None) if firsts[payload] == n else ("revisit", firsts[payload])))
+        (n, len(payload), digest(payload), "response" if originals[n] is None else "revisit", originals[n])
         for n, payload in pages.items()
     ]
     found = archived_pages(spark, sample_dir)
