@@ -66,7 +66,8 @@ def _catalogue(spark: SparkSession, options: argparse.Namespace, folder: str) ->
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
-    rule, folder = MatchRule(options.method, options.threshold, options.chain), run_folder(spark, "search", options.output)
+    rule = MatchRule(options.method, options.threshold, options.chain)
+    folder = run_folder(spark, "search", options.output)
     layout = options.alpha_input, options.seq_col, options.alpha_col, options.name_col, options.list
     names = read_query_file(spark, options.input, rule.chain, *layout, keep_unpaired=True)
     count, beta_only, alpha_only = names.agg(*name_counts()).first()

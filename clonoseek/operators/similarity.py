@@ -59,9 +59,10 @@ class BlosumIndex:
         self._table = KeyedTable(_with_blosum_key(numbered, [column], threshold, widen=False), [blocking.KEY])
 
     def candidates(self, queries: DataFrame, column: str) -> DataFrame:
-        """The rows that share a blocking key with one of the valid sequences in ``column``, and so all their matches."""
+        """The rows that share a blocking key with a valid sequence in ``column``, and so all its matches."""
         keyed = _with_blosum_key(queries.select(column).distinct(), [column], self._threshold, widen=False)
-        return self._table.join(keyed.select(blocking.KEY).distinct()).select("_row", *self._columns).distinct().drop("_row")
+        fetched = self._table.join(keyed.select(blocking.KEY).distinct())
+        return fetched.select("_row", *self._columns).distinct().drop("_row")
 
 
 def blosum_pairs(

@@ -110,7 +110,8 @@ class KeyedTable:
         sizes = rows.groupBy(F.expr(f"{_hash(on)} AS _hot_key")).agg(F.expr(f"count(*) / {ROWS_PER_SLICE} AS slices"))
         self._hot = _HotKeys(materialise(sizes.where("slices > 1")), _hash(on), _hash(_stable_columns(rows)))
         self._keys = {name: F.col(quoted(name)).cast(rows.schema[name].dataType) for name in on}
-        self._rows = materialise_in_buckets(self._hot.deal(rows, "_slice"), self._on, shuffle_partitions(rows.sparkSession))
+        sliced = self._hot.deal(rows, "_slice")
+        self._rows = materialise_in_buckets(sliced, self._on, shuffle_partitions(rows.sparkSession))
 
     def join(self, probes: DataFrame) -> DataFrame:
         """The inner join with ``probes``, which should have few rows per key."""

@@ -73,6 +73,7 @@ def select_vdjdb_release(
     history = ReleaseHistory(read_deliveries(spark, data_dir, input_dir))
     entries = materialise(history.entries())
     write_csv(history.unreadable_files(), f"{run_folder(spark, 'select_vdjdb_release', root)}/unreadable")
-    StoredCatalogue.replace_source(spark, catalogue_dir or f"{root}/catalogue", "vdjdb", entries.where("until_delivery IS NULL"))
+    in_force = entries.where("until_delivery IS NULL")
+    StoredCatalogue.replace_source(spark, catalogue_dir or f"{root}/catalogue", "vdjdb", in_force)
     history.warn_unless_full()
     return entries

@@ -115,11 +115,12 @@ def sheet_grid(payload: Column | str, sheet_name: Column) -> Column:
         return {"problem": "missing_sheet"} if rows is None else {"grid": rows}
 
     @F.arrow_udf("grid array<array<string>>, problem string")
-    def read_sheets(payloads: pa.Array, names: pa.Array) -> pa.Array:
+    def read_sheets(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         layout = pa.struct({"grid": pa.list_(pa.list_(pa.string())), "problem": pa.string()})
-        sheets = (read(content.as_py(), name.as_py()) for content, name in zip(payloads, names))
-        # Converting file by file keeps only one sheet in Python objects at a time.
-        return pa.concat_arrays([pa.array([], layout), *(pa.array([s], layout) for s in sheets)])
+        # Handing over file by file keeps only one unpacked sheet in memory.
+        for payloads, names in batches:
+            for content, name in zip(payloads, names):
+                yield pa.array([read(content.as_py(), name.as_py())], layout)
 
     return read_sheets(payload, sheet_name)
 
@@ -135,7 +136,7 @@ def first_member(payload: Column | str, suffixes: tuple[str, ...]) -> Column:
             return None
 
     @F.arrow_udf("binary")
-    def unpack_archives(payloads: pa.Array) -> pa.Array:
-        return pa.array([unpack(content.as_py()) for content in payloads], pa.binary())
+    def unpack_archives(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array([unpack(content.as_py())], pa.binary()) for payloads in batches for content in payloads)
 
     return unpack_archives(payload)

@@ -54,6 +54,9 @@ _IS_TEXT = "lower(right(file_name, 4)) IN ('.csv', '.tsv', '.txt')"
 _IS_CSV = "lower(right(file_name, 4)) = '.csv'"
 _IS_ZIP = "lower(right(file_name, 4)) = '.zip'"
 _IS_WORKBOOK = "lower(right(file_name, 5)) = '.xlsx'"
+_IS_LONG_TABLE = f"""
+    source_key = 'tenx' AND array_contains(header, 'cdr3b') AND NOT array_contains(header, '{PACKED_CHAINS}')
+"""
 
 
 def _parse_texts(files: DataFrame, has_commas: str) -> DataFrame:
@@ -139,8 +142,7 @@ def open_database_files(
     tables = _parse_by_source(files.where(F.col("source_key").isin(*keys)), keys)
     tables = with_computed(tables, header=F.expr(snake_case))
     if LONG_BINDERS in keys:
-        is_long = f"source_key = 'tenx' AND array_contains(header, 'cdr3b') AND NOT array_contains(header, '{PACKED_CHAINS}')"
-        tables = tables.withColumn("source_key", F.expr(f"if({is_long}, '{LONG_BINDERS}', source_key)"))
+        tables = tables.withColumn("source_key", F.expr(f"if({_IS_LONG_TABLE}, '{LONG_BINDERS}', source_key)"))
     return with_computed(tables, positions=positions).withColumn(
         "problem", F.expr(f"coalesce(problem, if({incomplete}, 'missing_column', NULL))")
     )

@@ -71,11 +71,12 @@ def _scan_sequence_list(file: DataFrame) -> DataFrame:
 
 def _scan_table(file: DataFrame, path: str, layout: Row) -> DataFrame:
     """The ``fields`` and ``record_no`` of every record after the header, with the positions of its columns."""
-    parts = split_tables.parse_files(file.withColumns({"separator": F.lit(layout.separator), "is_latin_1": F.lit(False)}))
+    dialect = {"separator": F.lit(layout.separator), "is_latin_1": F.lit(False)}
+    parts = split_tables.parse_files(file.withColumns(dialect))
     if unreadable := parts.select("problem").dropna().first():
         raise RejectedInput("unreadable", f"{path} is unreadable: {unreadable.problem}.")
     if not layout.usable:
-        raise RejectedInput("missing_column", f"{path} lacks a column that this search needs; it has {layout['columns']}.")
+        raise RejectedInput("missing_column", f"{path} lacks a column; it has {layout['columns']}.")
     return explode_records(parts, []).withColumns({name: F.lit(layout[name]) for name in uploads.POSITIONS})
 
 
@@ -84,7 +85,8 @@ def _layout(file: DataFrame, request: dict[str, str | None]) -> Row:
     lines = _pieces(file)
     opening = _first_line(lines) or "\n" + _first_line(lines.where("value <> ''"))
     values = {name: F.lit(value).cast("string") for name, value in {**request, "body": opening}.items()}
-    formatted = uploads.with_format(file.withColumns({**values, "file_name": F.regexp_replace("file_name", r"\.gz$", "")}))
+    values["file_name"] = F.regexp_replace("file_name", r"\.gz$", "")
+    formatted = uploads.with_format(file.withColumns(values))
     return uploads.with_column_positions(formatted).first() or formatted.first()
 
 
@@ -116,7 +118,7 @@ def read_query_file(
         claims = uploads.sequence_claims(betas.unionByName(alphas).withColumns(request))
     elif is_list or layout.file_format == "fasta":
         if chain == "paired":
-            raise RejectedInput("needs_alpha_file", f"{path} holds one chain; a paired search also needs an alpha FASTA file.")
+            raise RejectedInput("needs_alpha_file", f"{path} holds one chain; pairing needs an alpha FASTA file.")
         records = _scan_sequence_list(file) if is_list else _scan_fasta(file)
         claims = uploads.sequence_claims(records.withColumns({**request, "slot": F.lit("body")}))
     else:

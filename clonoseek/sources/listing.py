@@ -27,14 +27,13 @@ _SCHEMA = pa.schema({
 
 def _statuses(spark: SparkSession, pattern: str) -> Iterator:
     file_system, location = hadoop_path(spark, pattern)
-    matches = file_system.listStatus(location) if file_system.exists(location) else None
-    if matches is None and not (matches := file_system.globStatus(location)):
+    is_literal = file_system.exists(location)
+    matches = [file_system.getFileStatus(location)] if is_literal else file_system.globStatus(location)
+    if not matches:
         raise FileNotFoundError(f"Nothing is at {pattern}.")
     for match in matches:
-        if match.isFile():
-            yield match
-        elif not file_system.exists(location):
-            yield from (status for status in file_system.listStatus(match.getPath()) if status.isFile())
+        inside = [match] if match.isFile() else file_system.listStatus(match.getPath())
+        yield from (status for status in inside if status.isFile())
 
 
 def _visible_copy(spark: SparkSession, path: str, name: str) -> str:
@@ -54,16 +53,17 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
             if not name.startswith(".") and name != "_SUCCESS" and path not in files:
                 location = _visible_copy(spark, path, name) if name.startswith("_") else path
                 files[path] = path, name, status.getLen(), 1000 * status.getModificationTime(), location
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(_SCHEMA.names, row)) for row in files.values()], _SCHEMA))
+    rows = [dict(zip(_SCHEMA.names, values)) for values in files.values()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
 
 
 def scan(reader: DataFrameReader, files: DataFrame) -> DataFrame:
     """What ``reader`` finds in listed files, with each row's ``location`` and the ``split`` that it starts in."""
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.location) for row in files.select("location").collect()]
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return reader.load(literal).select(
-        "*", F.regexp_replace(location, "^([^:]+):///", "$1:/").alias("location"), F.expr("_metadata.file_block_start split")
-    )
+    # Scans give a file's URI, whereas a listing gives its plain path.
+    unescaped = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    location = F.regexp_replace(unescaped, "^([^:]+):///", "$1:/").alias("location")
+    return reader.load(literal).select("*", location, F.expr("_metadata.file_block_start AS split"))
 
 
 def with_content(files: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ class ReleaseHistory:
     def __init__(self, deliveries: DataFrame) -> None:
         fetched = deliveries.where("source_key = 'vdjdb' AND payload IS NOT NULL")
         turns = materialise(number_rows(materialise(receipts(fetched)), [], ["fetched_at", "delivery_id"], "turn"))
-        contents = materialise(turns.groupBy(_CONTENT).agg(F.expr("min(delivery_id) content_id"), F.expr("count(*) count")))
+        figures = F.expr("min(delivery_id) AS content_id"), F.expr("count(*) AS count")
+        contents = materialise(turns.groupBy(_CONTENT).agg(*figures))
         distinct = fetched.withColumnRenamed("delivery_id", "content_id").join(contents, "content_id", "left_semi")
         self._opened = materialise(open_database_files(distinct, ["vdjdb"]))
         layouts = self._opened.where("problem IS NULL").selectExpr("content_id", f"{_LAYOUT} AS layout").distinct()
@@ -85,4 +86,5 @@ class ReleaseHistory:
 
     def warn_unless_full(self) -> None:
         """Warn if the slim fallback, or no release at all, is finally in force."""
-        _warn_unless_full(*self.periods.where("until_delivery IS NULL").select("file_name", "layout").first() or [None] * 2)
+        lasting = self.periods.where("until_delivery IS NULL").select("file_name", "layout").first()
+        _warn_unless_full(*lasting or (None, None))

@@ -19,6 +19,7 @@ from clonoseek.workspace import materialise
 LINES_PER_BLOCK = 1_024
 
 _BLOCK = ["location", "block"]
+_AFTER_A_QUOTE = """'"' || text"""
 
 
 def _whole_file() -> WindowSpec:
@@ -47,28 +48,35 @@ def _blocks(files: DataFrame) -> DataFrame:
         blocks,
         text=F.expr("if(is_latin_1, decode(binary(text), 'ISO-8859-1'), try_validate_utf8(text))"),
         if_outside=delimited.has_unclosed_quote(F.col("text"), separator),
-        if_inside=delimited.has_unclosed_quote(F.expr("""'"' || text"""), separator),
+        if_inside=delimited.has_unclosed_quote(F.expr(_AFTER_A_QUOTE), separator),
     )
 
 
 def _quote_states(blocks: DataFrame) -> DataFrame:
-    """Whether each block ``starts_inside`` quotes: as the last block that decides it left them, or flipped since."""
-    flips = F.zeroifnull(F.sum(F.expr("int(if_outside AND NOT if_inside)")).over(_earlier_blocks()))
-    decided = F.last(F.expr("if(if_outside = if_inside, int(if_inside) + flips, NULL)"), ignorenulls=True).over(_earlier_blocks())
-    starts_inside = (F.zeroifnull(decided) + F.col("flips")) % 2 == 1
-    return blocks.withColumn("flips", flips).select(*_BLOCK, starts_inside.alias("starts_inside"))
+    """Whether each block ``starts_inside`` quotes, and the ``problem`` of a file that cannot be split into records.
 
+    A block either ends the same way however it starts, or keeps the state, or flips it. So a state is
+    that which the last deciding block left, flipped once for each flip since.
+    """
+    earlier, file = _earlier_blocks(), _whole_file()
+    flips = F.zeroifnull(F.sum(F.expr("int(if_outside AND NOT if_inside)")).over(earlier))
+    decided = F.last(F.expr("if(if_outside = if_inside, int(if_inside) + flips, NULL)"), True).over(earlier)
+    is_undecodable = F.bool_or(F.isnull("if_inside")).over(file)
+    ends_inside = F.max_by(F.expr("if(starts_inside, if_inside, if_outside)"), "block").over(file)
+    return (
+        blocks.withColumn("flips", flips)
+        .withColumn("starts_inside", (F.zeroifnull(decided) + F.col("flips")) % 2 == 1)
+        .withColumn("problem", F.when(is_undecodable, "undecodable").when(ends_inside, "unclosed_quote"))
+        .select(*_BLOCK, "starts_inside", "problem")
+    )
 
-def _whole_records(blocks: DataFrame) -> DataFrame:
-    """Each block's ``grid`` of the records that start in it, or else its file's ``problem``."""
-    states = blocks.select(*_BLOCK, "if_outside", "if_inside").join(_quote_states(blocks), _BLOCK)
-    ends_inside = F.max_by(F.expr("if(starts_inside, if_inside, if_outside)"), "block").over(_whole_file())
-    problem = F.when(F.bool_or(F.isnull("if_inside")).over(_whole_file()), "undecodable").when(ends_inside, "unclosed_quote")
-    states = materialise(states.select(*_BLOCK, "starts_inside", problem.alias("problem")))
 
+def _whole_records(blocks: DataFrame) -> DataFrame:
+    """Each block's ``grid`` of the records that start in it, with its ``rows`` and ``width``."""
     separator = F.col("separator")
-    rest_of_record = F.substr(delimited.first_record(F.expr("""'"' || text"""), separator), F.lit(2))
-    cut = with_computed(blocks.join(states, _BLOCK), lead=F.when(F.expr("starts_inside AND problem IS NULL"), rest_of_record))
+    rest_of_record = F.substr(delimited.first_record(F.expr(_AFTER_A_QUOTE), separator), F.lit(2))
+    lead = F.when(F.expr("starts_inside AND problem IS NULL"), rest_of_record)
+    cut = with_computed(blocks.join(materialise(_quote_states(blocks)), _BLOCK), lead=lead)
     began_in = F.max(F.when(F.col("starts_record"), F.col("block"))).over(_earlier_blocks())
     endings = (
         cut.selectExpr(*_BLOCK, "lead", "NOT lead <=> text AS starts_record")
@@ -78,8 +86,25 @@ def _whole_records(blocks: DataFrame) -> DataFrame:
         .agg(F.expr(f"{_joined_lines('place', 'lead')} AS ending"))
     )
     own_text = F.expr(r"if(problem IS NULL, concat_ws('\n', substr(text, zeroifnull(length(lead)) + 1), ending), '')")
-    grid = F.transform(delimited.split_records(own_text, separator), lambda line: delimited.split_fields(line, separator))
-    return cut.join(endings, _BLOCK, "left").select(*_BLOCK, "problem", grid.alias("grid"))
+    records = delimited.split_records(own_text, separator)
+    grid = F.transform(records, lambda record: delimited.split_fields(record, separator))
+    return with_computed(cut.join(endings, _BLOCK, "left"), grid=grid).selectExpr(
+        *_BLOCK, "problem", "grid", "size(grid) AS rows", "array_max(transform(grid, row -> size(row))) AS width"
+    )
+
+
+def _headings(grids: DataFrame) -> DataFrame:
+    """The file's ``header`` and the ``rows_before`` for each block; for an unreadable file, only its first block."""
+    file = _whole_file()
+    header = F.min_by(F.expr("get(grid, 0)"), F.expr("if(rows > 0, block, NULL)")).over(file)
+    too_long = F.when(F.max("width").over(file) > F.array_size(header), "record_too_long")
+    return grids.select(
+        *_BLOCK,
+        header.alias("header"),
+        F.zeroifnull(F.sum("rows").over(_earlier_blocks())).alias("rows_before"),
+        F.coalesce("problem", too_long).alias("problem"),
+        (F.col("block") == F.min("block").over(file)).alias("is_first"),
+    ).where("is_first OR (problem IS NULL AND header IS NOT NULL)")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -87,22 +112,11 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     A readable file gives one row per block of its records, and an unreadable one a single row.
     """
-    sized = with_computed(_whole_records(materialise(_blocks(files))), grid=F.col("grid"))
-    grids = materialise(sized.selectExpr("*", "size(grid) AS rows", "array_max(transform(grid, row -> size(row))) AS width"))
-    header = F.min_by(F.expr("get(grid, 0)"), F.expr("if(rows > 0, block, NULL)")).over(_whole_file())
-    summaries = materialise(
-        grids.select(
-            *_BLOCK,
-            header.alias("header"),
-            F.zeroifnull(F.sum("rows").over(_earlier_blocks())).alias("rows_before"),
-            F.coalesce("problem", F.when(F.max("width").over(_whole_file()) > F.array_size(header), "record_too_long")).alias("problem"),
-            (F.col("block") == F.min("block").over(_whole_file())).alias("is_first"),
-        ).where("is_first OR (problem IS NULL AND header IS NOT NULL)")
-    )
-    parts = grids.select(*_BLOCK, "grid").join(summaries, _BLOCK).join(F.broadcast(files), "location")
-    blank = files.join(summaries, "location", "left_anti")
+    grids = materialise(_whole_records(materialise(_blocks(files))))
+    headings = materialise(_headings(grids))
+    parts = grids.select(*_BLOCK, "grid").join(headings, _BLOCK).join(F.broadcast(files), "location")
     return (
-        parts.unionByName(blank, allowMissingColumns=True)
+        parts.unionByName(files.join(headings, "location", "left_anti"), allowMissingColumns=True)
         .withColumn("problem", F.expr("coalesce(problem, if(header IS NULL, 'no_header', NULL))"))
         .selectExpr(
             *files.drop("separator", "is_latin_1").columns,

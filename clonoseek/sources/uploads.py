@@ -205,7 +205,10 @@ def airr_claims(records: DataFrame) -> DataFrame:
 
 
 def settle_claims(claims: DataFrame, keep_unpaired: bool = False) -> DataFrame:
-    """One query per upload and name that has the chains its mode needs, or one of them, with its first ``record_no``."""
+    """One query per upload and name that has the chains its mode needs, with its first ``record_no``.
+
+    With ``keep_unpaired``, one chain is enough.
+    """
     winners = (
         F.expr(f"max_by({chain}, if({chain} IS NULL, NULL, weight)) AS {chain}")
         for chain in ("query_cdr3a", "query_cdr3b")

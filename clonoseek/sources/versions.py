@@ -46,7 +46,10 @@ class Versions:
         step = 1
         while step:
             file_system, marker = self._marker_path(self._count + step - 1)
-            self._count, step = (self._count + step, 2 * step) if file_system.exists(marker) else (self._count, step // 2)
+            if file_system.exists(marker):
+                self._count, step = self._count + step, 2 * step
+            else:
+                step //= 2
         return self._count
 
     def note(self, number: int) -> str | None:

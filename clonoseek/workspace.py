@@ -101,8 +101,9 @@ def materialise_and_count(frame: DataFrame, condition: str = "true") -> tuple[Da
 def materialise_in_buckets(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     """Materialise ``frame`` so that later joins on ``keys`` need not shuffle it."""
     spark, name = frame.sparkSession, f"clonoseek_{uuid.uuid4().hex}"
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
     # Only a catalogue table can describe buckets. The scan keeps that knowledge, and the files outlive the entry.
-    frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=scratch_path(spark))
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark))
     try:
         return spark.table(name)
     finally:

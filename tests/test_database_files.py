@@ -130,7 +130,8 @@ def test_catalogue_of_all_files(spark, data_dir, current):
 
 
 def test_searchable_catalogue_from_files(spark, data_dir, current):
-    first, in_force = {}, release_in_force({name: payload for (key, name), payload in current.items() if key == "vdjdb"})
+    first = {}
+    in_force = release_in_force({name: payload for (key, name), payload in current.items() if key == "vdjdb"})
     for key, name, *row in expected_catalogue(dict(sorted(current.items()))):
         if key not in ("custom", "vdjdb") or (key, name) == ("vdjdb", *in_force[:1]):
             first.setdefault((key, row[0], row[2], key in ("vdjdb", "cedar") and row[1]), row)
@@ -343,7 +344,8 @@ def test_a_catalogue_takes_long_binder_tables_and_one_release(spark, tmp_path):
     def release(header, beta):
         return ("\t".join(header) + f"\n1\tTRB\t{beta}\tHomoSapiens\t1\tE\tG\tS\tH").encode()
 
-    long = b"cdr3b,cdr3a,epitope,HLA,antigen,pathogen\n cassssssf,,pep ,A2,NA,v\nCASSSSSSF,CAVF,pep,B7,,\nCASTTTTTF,,,,,"
+    long = b"cdr3b,cdr3a,epitope,HLA,antigen,pathogen\n"
+    long += b" cassssssf,,pep ,A2,NA,v\nCASSSSSSF,CAVF,pep,B7,,\nCASTTTTTF,,,,,"
     land(tmp_path, "tenx", {"long.csv": long, "narrow.csv": b"cdr3b\nCASF"})
     full, slim = database_files.VDJDB_FULL, database_files.VDJDB_SLIM
     contents = {"2023.tsv": release(full, "CAAAAAAAF"), "2024.tsv": release(full, "CDDDDDDDF"), "2025.tsv": b"cut"}

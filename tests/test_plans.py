@@ -78,5 +78,7 @@ def test_current_files_are_chosen_without_their_bytes(spark, small_dir, monkeypa
     stored = []
     monkeypatch.setattr(deliveries, "materialise", lambda frame: stored.append(frame) or frame)
     deliveries.current_files(read_table(spark, small_dir, "source_files"))
-    steps = [step for step in plan_of(stored[0]).split("\n\n")[1:] if re.search(r"\) (\w*Aggregate|Exchange|Sort)", step)]
+    steps = [
+        step for step in plan_of(stored[0]).split("\n\n")[1:] if re.search(r"\) (\w*Aggregate|Exchange|Sort)", step)
+    ]
     assert steps and not any("payload" in step for step in steps)

@@ -47,10 +47,13 @@ def test_fallbacks_gaps_and_the_stored_source(spark, small_dir, tmp_path):
     slim, old = release(VDJDB_SLIM, "CSSSSSSSF"), release(VDJDB_FULL, "CAAAAAAAF")
     fetches = [
         ("z.txt", slim), ("z.txt", b""), ("z.txt", slim), ("a.tsv", old), ("a.tsv", old), ("a.tsv", None),
-        ("b.tsv", release(VDJDB_FULL)), ("b.tsv", release(VDJDB_FULL, "CDDDDDDDF")), ("b.tsv", b"cut"), ("a.tsv", b"\xff"),
+        ("b.tsv", release(VDJDB_FULL)), ("b.tsv", release(VDJDB_FULL, "CDDDDDDDF")), ("b.tsv", b"cut"),
+        ("a.tsv", b"\xff"),
     ]
     when = {"source_key": "vdjdb", "fetched_at": datetime(2025, 1, 1, tzinfo=UTC)}
-    rows = [when | {"delivery_id": n, "file_name": name, "payload": payload} for n, (name, payload) in enumerate(fetches)]
+    rows = [
+        when | {"delivery_id": n, "file_name": name, "payload": payload} for n, (name, payload) in enumerate(fetches)
+    ]
     pq.write_table(pa.Table.from_pylist(rows[::-1]), tmp_path / "source_files.parquet")
     stored = StoredCatalogue(spark, f"{tmp_path}/catalogue")
     stored.replace(load_catalogue(spark, small_dir, ["neotcr", "vdjdb"]))
@@ -76,13 +79,14 @@ def test_hits_before_and_after_a_refresh(spark, sample_dir, tmp_path):
         current = {file: history[-1] for file, history in slow.file_histories(rows).items()}
         return {row[:5]: row[5:] for row in expected_catalogue(current) if slow.valid(row[2], 8)}
 
-    old, new = entries(row for row in deliveries if row["fetched_at"] < datetime(2025, 3, 1, tzinfo=UTC)), entries(deliveries)
-    by_length, expected = {}, []
+    old = entries(row for row in deliveries if row["fetched_at"] < datetime(2025, 3, 1, tzinfo=UTC))
+    new, by_length, expected = entries(deliveries), {}, []
     for query in queries:
         if slow.valid(beta := slow.clean(query["cdr3b"])):
             by_length.setdefault(len(beta), []).append((query["query_id"], query["query_name"], beta))
     for key, notes in (old | new).items():
-        status = "added" if key not in old else "withdrawn" if key not in new else "kept" if old[key] == notes else "reannotated"
+        if_in_both = "kept" if old.get(key) == notes else "reannotated"
+        status = "added" if key not in old else "withdrawn" if key not in new else if_in_both
         for query in by_length.get(len(key[2]), []):
             if (score := slow.similarity(query[2], key[2])) >= 0.97:
                 expected.append((*query, *key[:4], round(score, 4), key[4], *notes, status))

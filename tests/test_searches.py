@@ -212,8 +212,10 @@ def paired_files(small_dir, tmp_path):
 def test_a_folder_of_uploads_takes_alpha_files_and_column_names(spark, small_dir, tmp_path, paired_files):
     options = {"chain": "paired", "alpha_dir": f"{tmp_path}/alphas", "columns": paired_files}
     hits = searches.search_uploads(spark, small_dir, f"{tmp_path}/in", f"{tmp_path}/out", **options)
-    assert {(row.upload_id.rpartition("/")[2], row.query_name) for row in hits.collect()} == {("a.csv", "x"), ("b.fa", "x")}
-    assert [(row["file_name"], row["status"]) for row in csv_rows(tmp_path / "out/rejected")] == [("c.csv", "unreadable")]
+    named = {(row.upload_id.rpartition("/")[2], row.query_name) for row in hits.collect()}
+    assert named == {("a.csv", "x"), ("b.fa", "x")}
+    rejected = csv_rows(tmp_path / "out/rejected")
+    assert [(row["file_name"], row["status"]) for row in rejected] == [("c.csv", "unreadable")]
 
 
 def test_a_search_of_large_files_accounts_for_every_name_and_input(spark, small_dir, tmp_path, paired_files):
@@ -231,5 +233,6 @@ def test_a_search_of_large_files_accounts_for_every_name_and_input(spark, small_
     expected = [*((*query, count) for query, count in hits.items()), ("table", "y", 0), *unpaired]
     assert_rows(found.select("input_name", "query_name", "hits"), expected)
     assert sorted(",".join(row.values()) for row in csv_rows(tmp_path / "out/inputs")) == [
-        "empty,unreadable,0,0,0", "fasta,ok,1,1,2", "half,needs_alpha_file,0,0,0", "lost,missing_file,0,0,0", "table,ok,2,0,0",
+        "empty,unreadable,0,0,0", "fasta,ok,1,1,2", "half,needs_alpha_file,0,0,0", "lost,missing_file,0,0,0",
+        "table,ok,2,0,0",
     ]

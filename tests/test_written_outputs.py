@@ -44,7 +44,9 @@ def test_entries_are_routed_by_whether_a_search_can_use_them(spark, awkward_dir,
     catalogue.validate_known_receptors(spark, awkward_dir, str(tmp_path))
     entries = table_rows(awkward_dir, "known_receptors")
     for table, usable in (("searchable", True), ("quarantine", False)):
-        wanted = [e["entry_id"] for e in entries if any(slow.valid(slow.clean(e[c]), 8) for c in ("cdr3a", "cdr3b")) == usable]
+        wanted = [
+            e["entry_id"] for e in entries if any(slow.valid(slow.clean(e[c]), 8) for c in ("cdr3a", "cdr3b")) == usable
+        ]
         assert sorted(pq.read_table(tmp_path / f"entries/table={table}")["entry_id"].to_pylist()) == sorted(wanted)
 
 
@@ -53,7 +55,8 @@ def test_a_stopped_search_runs_again_in_its_folder_and_reuses_its_catalogue(spar
         stop.setattr(searches, "summarise_hit_rows", None)
         searches.search_stored_catalogue(spark, small_dir, str(tmp_path))
     searches.search_stored_catalogue(spark, small_dir, str(tmp_path))
-    assert (tmp_path / "run-2/hits/_SUCCESS").exists() and csv_rows(tmp_path / "run-2/hits") == csv_rows(tmp_path / "hits")
+    assert (tmp_path / "run-2/hits/_SUCCESS").exists()
+    assert csv_rows(tmp_path / "run-2/hits") == csv_rows(tmp_path / "hits")
     assert StoredCatalogue(spark, f"{tmp_path}/catalogue").versions.next_number() == 1
 
 
