@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clonoseek.functions import fasta
 from clonoseek.functions.text import cleaned
-from clonoseek.operators.naming import DEFAULT_NAME
 from clonoseek.operators.ordering import number_in_blocks
 from clonoseek.sources import listing, split_tables, uploads
 from clonoseek.sources.parsing import explode_records
@@ -51,8 +50,14 @@ def _first_line(lines: DataFrame) -> str:
     return "".join(line.value for line in lines.take(1))
 
 
-def _scan_fasta(file: DataFrame) -> DataFrame:
-    """Every record of a FASTA file, as ``record_no``, ``query_name`` and ``query_sequence``."""
+def _one_field(records: DataFrame, field: str, file_format: str, slot: str) -> DataFrame:
+    no_columns = {"beta_at": F.lit(0), "alpha_at": F.lit(0), "name_at": F.lit(0), "airr_at": F.lit([0] * 4)}
+    described = {"fields": F.array(field), "file_format": F.lit(file_format), "slot": F.lit(slot)}
+    return records.withColumns(described | no_columns)
+
+
+def _scan_fasta(file: DataFrame, slot: str = "body") -> DataFrame:
+    """Every record of a FASTA file."""
     # The separator takes the ">" off a header. Splitting again finds indented headers.
     chunks = _pieces(file, "\n>")
     records = _numbered(chunks.select("split", F.explode(fasta.split_records(F.expr("'>' || value"))).alias("record")))
@@ -60,13 +65,12 @@ def _scan_fasta(file: DataFrame) -> DataFrame:
         records = records.withColumn("record", F.expr("substr(record, if(record_no = 1, instr(record, '>'), 0) + 1)"))
     else:
         records = records.where("record_no > 1").withColumn("record_no", F.expr("record_no - 1"))
-    return uploads.name_fasta_records(records)
+    return _one_field(records, "record", "fasta", slot)
 
 
 def _scan_sequence_list(file: DataFrame) -> DataFrame:
-    """Every non-blank line of a file as a numbered sequence."""
-    lines = _pieces(file).select("split", cleaned("value").alias("query_sequence"))
-    return _numbered(lines.where("query_sequence <> ''")).selectExpr("*", f"{DEFAULT_NAME} AS query_name")
+    """Every non-blank line of a file as a record."""
+    return _one_field(_numbered(_pieces(file).where(cleaned("value") != "")), "value", "list", "body")
 
 
 def _scan_table(file: DataFrame, path: str, layout: Row) -> DataFrame:
@@ -77,7 +81,8 @@ def _scan_table(file: DataFrame, path: str, layout: Row) -> DataFrame:
         raise RejectedInput("unreadable", f"{path} is unreadable: {unreadable.problem}.")
     if not layout.usable:
         raise RejectedInput("missing_column", f"{path} lacks a column; it has {layout['columns']}.")
-    return explode_records(parts, []).withColumns({name: F.lit(layout[name]) for name in uploads.POSITIONS})
+    described = {name: F.lit(layout[name]) for name in ("file_format", *uploads.POSITIONS)}
+    return explode_records(parts, []).withColumns({**described, "slot": F.lit("body")})
 
 
 def _layout(file: DataFrame, request: dict[str, str | None]) -> Row:
@@ -86,8 +91,7 @@ def _layout(file: DataFrame, request: dict[str, str | None]) -> Row:
     opening = _first_line(lines) or "\n" + _first_line(lines.where("value <> ''"))
     values = {name: F.lit(value).cast("string") for name, value in {**request, "body": opening}.items()}
     values["file_name"] = F.regexp_replace("file_name", r"\.gz$", "")
-    formatted = uploads.with_format(file.withColumns(values))
-    return uploads.with_column_positions(formatted).first() or formatted.first()
+    return uploads.with_column_positions(uploads.with_format(file.withColumns(values))).first()
 
 
 def read_query_file(
@@ -113,18 +117,15 @@ def read_query_file(
     layout = None if is_fasta_pair or is_list else _layout(file, {"chain_mode": chain, **columns})
 
     if is_fasta_pair:
-        betas = _scan_fasta(file).selectExpr("*", "'body' AS slot")
-        alphas = _scan_fasta(_one_file(spark, alpha_path)).selectExpr("*", "'alpha_body' AS slot")
-        claims = uploads.sequence_claims(betas.unionByName(alphas).withColumns(request))
+        records = _scan_fasta(file).unionByName(_scan_fasta(_one_file(spark, alpha_path), "alpha_body"))
     elif is_list or layout.file_format == "fasta":
         if chain == "paired":
             raise RejectedInput("needs_alpha_file", f"{path} holds one chain; pairing needs an alpha FASTA file.")
         records = _scan_sequence_list(file) if is_list else _scan_fasta(file)
-        claims = uploads.sequence_claims(records.withColumns({**request, "slot": F.lit("body")}))
     else:
-        records = _scan_table(file, path, layout).withColumns(request)
-        claims = uploads.airr_claims(records) if layout.file_format == "airr" else uploads.table_claims(records)
+        records = _scan_table(file, path, layout)
 
+    claims = uploads.record_claims(records.withColumns(request))
     queries, count = materialise_and_count(uploads.settle_claims(claims, keep_unpaired and is_fasta_pair))
     if not count:
         raise RejectedInput("no_common_names" if is_fasta_pair else "no_sequences", f"{path} gives no {chain} queries.")

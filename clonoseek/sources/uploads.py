@@ -15,8 +15,7 @@ from clonoseek.functions.delimited import field_at, position_by_alias, position_
 from clonoseek.functions.text import cleaned, file_suffix, is_valid
 from clonoseek.operators.columns import with_computed
 from clonoseek.operators.naming import DEFAULT_NAME, holds_sequence
-from clonoseek.operators.ordering import union_all
-from clonoseek.operators.pairing import AIRR_COLUMNS, ALPHA, BETA, productive_chains
+from clonoseek.operators.pairing import AIRR_COLUMNS, ALPHA, BETA, PRODUCTIVE
 from clonoseek.sources.parsing import explode_records, parse_text
 
 # File suffixes that settle the format, and the header columns that mark a table as AIRR.
@@ -40,6 +39,7 @@ IS_FASTA_PAIR = "(chain_mode = 'paired' AND alpha_body IS NOT NULL)"
 HAS_ALL_CHAINS = "(chain_mode <> 'paired' OR (query_cdr3a IS NOT NULL AND query_cdr3b IS NOT NULL))"
 
 _REQUEST = ("upload_id", "chain_mode")
+_SLOTS = "inline(array(struct('body', body), struct('alpha_body', alpha_body AS body))) AS (slot, text)"
 
 # The columns that say where a table's fields are.
 POSITIONS = ("beta_at", "alpha_at", "name_at", "airr_at")
@@ -66,21 +66,17 @@ def with_format(uploads: DataFrame) -> DataFrame:
     )
 
 
-def name_fasta_records(records: DataFrame) -> DataFrame:
-    """Split each numbered FASTA ``record`` into ``query_name`` and ``query_sequence``."""
-    name = F.coalesce(fasta.record_name("record"), F.expr(DEFAULT_NAME))
-    return records.withColumns(
-        {"query_name": name, "query_sequence": fasta.record_sequence("record")}
-    ).drop("record")
+def _fasta_name(record: Column | str) -> Column:
+    return F.coalesce(fasta.record_name(record), F.expr(DEFAULT_NAME))
 
 
 def _fasta_records(uploads: DataFrame) -> DataFrame:
     """Every record of both texts of each upload; ``slot`` names the text."""
-    slots = "inline(array(struct('body', body), struct('alpha_body', alpha_body AS body))) AS (slot, text)"
-    return name_fasta_records(
-        uploads.selectExpr(*_REQUEST, slots)
+    return (
+        uploads.selectExpr(*_REQUEST, _SLOTS)
         .select(*_REQUEST, "slot", F.posexplode(fasta.split_records("text")))
         .selectExpr(*_REQUEST, "slot", "bigint(pos) + 1 AS record_no", "col AS record")
+        .withColumns({"query_name": _fasta_name("record"), "query_sequence": fasta.record_sequence("record")})
     )
 
 
@@ -97,26 +93,26 @@ def read_fasta(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _list_records(formatted: DataFrame) -> DataFrame:
-    lines = F.regexp_extract_all("body", F.lit(r"(?U)\S[^\r\n]*+"), 0)
-    return (
-        formatted.where("file_format = 'list'")
-        .select(*_REQUEST, F.posexplode(lines))
-        .select(*_REQUEST, F.expr("bigint(pos) + 1 AS record_no"), cleaned("col").alias("query_sequence"))
-        .selectExpr("*", f"{DEFAULT_NAME} AS query_name", "'body' AS slot")
-    )
+def _list_lines(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"(?U)\S[^\r\n]*+"), 0)
 
 
 def read_sequence_lists(uploads: DataFrame) -> DataFrame:
     """One numbered query per non-blank line of pasted text that is not FASTA."""
-    records = _list_records(with_format(uploads.where("file_name IS NULL")))
-    return records.select("upload_id", "record_no", "query_name", "query_sequence")
+    return (
+        with_format(uploads.where("file_name IS NULL"))
+        .where("file_format = 'list'")
+        .select("upload_id", F.posexplode(_list_lines("body")))
+        .select("upload_id", F.expr("bigint(pos) + 1 AS record_no"), cleaned("col").alias("query_sequence"))
+        .selectExpr("upload_id", "record_no", f"{DEFAULT_NAME} AS query_name", "query_sequence")
+    )
 
 
 def with_column_positions(formatted: DataFrame) -> DataFrame:
-    """The tabular and AIRR uploads, with the positions of their columns and whether they suffice.
+    """Add the positions of a tabular or AIRR upload's ``columns``, and whether they are ``usable``.
 
     A name that the user gave must match exactly and has no fallback; otherwise aliases are tried.
+    Other uploads have no columns, and null for ``usable``.
     """
 
     def locate(explicit: str, aliases: tuple[str, ...]) -> Column:
@@ -125,15 +121,13 @@ def with_column_positions(formatted: DataFrame) -> DataFrame:
             position_of("columns", name)
         )
 
-    first_line = F.expr(r"regexp_extract(coalesce(body, ''), '[^\r\n]+', 0)")
+    first_line = F.expr(r"regexp_extract(coalesce(nvl2(delimiter, body, NULL), ''), '[^\r\n]+', 0)")
     usable = f"""
         if(file_format = 'airr', array_min(airr_at) > 0,
            {HAS_KNOWN_MODE} AND (beta_at > 0 OR NOT {NEEDS_BETA})
            AND (alpha_at > 0 OR NOT {NEEDS_ALPHA}) AND (name_at > 0 OR name_col IS NULL))
     """
-    tables = formatted.where("delimiter IS NOT NULL").selectExpr(
-        "*", r"if(delimiter = 'tab', '\t', ',') AS separator"
-    )
+    tables = formatted.selectExpr("*", r"if(delimiter = 'tab', '\t', ',') AS separator")
     return with_computed(
         tables,
         columns=F.when(first_line == "", F.array()).otherwise(delimited.split_fields(first_line, F.col("separator"))),
@@ -141,7 +135,7 @@ def with_column_positions(formatted: DataFrame) -> DataFrame:
         alpha_at=locate("coalesce(alpha_col, if(chain_mode = 'alpha', seq_col, NULL))", ALPHA_ALIASES),
         name_at=locate("name_col", NAME_ALIASES),
         airr_at=F.expr(f"transform(array{AIRR_COLUMNS}, name -> int(array_position(columns, name)))"),
-    ).selectExpr("*", f"{usable} AS usable")
+    ).selectExpr("*", f"nvl2(delimiter, {usable}, NULL) AS usable")
 
 
 def resolve_columns(uploads: DataFrame) -> DataFrame:
@@ -152,55 +146,70 @@ def resolve_columns(uploads: DataFrame) -> DataFrame:
 
 
 def _parsed_tables(formatted: DataFrame) -> DataFrame:
-    return parse_text(with_column_positions(formatted), "body", "separator")
-
+    """All uploads, parsed as tables where they are such. The others have neither records nor a problem."""
+    located = with_column_positions(formatted).selectExpr("*", "nvl2(delimiter, body, NULL) AS _table")
+    parsed = parse_text(located, "_table", "separator").drop("_table")
+    return parsed.withColumn("problem", F.expr("nvl2(delimiter, problem, NULL)"))
+
+
+def _records(formatted: DataFrame) -> DataFrame:
+    """The records of uploads in any format, from one scan, as :func:`record_claims` takes them."""
+    texts = formatted.selectExpr("*", _SLOTS).where("slot = 'body' OR (file_format = 'fasta' AND text IS NOT NULL)")
+    records = (
+        F.when(F.col("file_format") == "fasta", F.transform(fasta.split_records("text"), lambda one: F.array(one)))
+        .when(F.col("file_format") == "list", F.transform(_list_lines("text"), lambda one: F.array(one)))
+        .when(F.col("usable"), F.col("records"))
+    )
+    return explode_records(
+        _parsed_tables(texts).withColumn("records", records), [*_REQUEST, "file_format", "slot", *POSITIONS]
+    )
 
-def _records(tables: DataFrame, file_format: str) -> DataFrame:
-    usable = tables.where(f"file_format = '{file_format}' AND usable")
-    return explode_records(usable, [*_REQUEST, *POSITIONS])
 
+def record_claims(records: DataFrame) -> DataFrame:
+    """Each record as a claim on a name's chains; per chain, the claim of most ``weight`` wins.
 
-def _claims(records: DataFrame, name: str, alpha: str, beta: str, weight: str) -> DataFrame:
-    """Each record as a claim on a name's chains; per chain, the claim of most weight wins."""
-    return records.selectExpr(
-        *_REQUEST,
-        f"{name} AS query_name",
-        f"if({NEEDS_ALPHA}, {alpha}, NULL) AS query_cdr3a",
-        f"if({NEEDS_BETA}, {beta}, NULL) AS query_cdr3b",
-        "record_no",
-        f"{weight} AS weight",
-    )
+    A record has its request, ``file_format``, ``slot``, ``record_no``, the :data:`POSITIONS` and its
+    ``fields``, of which FASTA and lists have one. Of these the last of a name wins, even if it is
+    empty. In a table it is the last that has all needed chains, and in AIRR a cell's first productive
+    chain of each locus.
+    """
+    record, default_name = F.expr("fields[0]"), F.expr(DEFAULT_NAME)
+    cell, v_call, junction, productive = (field_at(f"airr_at[{i}]") for i in range(len(AIRR_COLUMNS)))
 
+    def by_format(**values: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("file_format") == name, value) for name, value in values.items()))
 
-def sequence_claims(records: DataFrame) -> DataFrame:
-    """Claims of FASTA and list records: the last of a name wins, even if it is empty."""
-    return _claims(
+    read = with_computed(
         records,
-        name="query_name",
-        alpha="if((slot = 'alpha_body') = (chain_mode = 'paired'), query_sequence, NULL)",
-        beta="if(slot = 'body', query_sequence, NULL)",
-        weight="record_no",
+        _first=by_format(fasta=fasta.record_sequence(record), list=record, tabular=field_at("beta_at"), airr=junction),
+        _second=by_format(tabular=field_at("alpha_at")),
+        sequence=cleaned("_first"),
+        table_alpha=cleaned("_second"),
+        locus=by_format(airr=F.when(productive.isin(*PRODUCTIVE) & is_valid("sequence"), v_call.substr(1, 3))),
     )
-
-
-def table_claims(records: DataFrame) -> DataFrame:
-    """Claims of table records: the last of a name that has all needed chains wins."""
-    fields = records.withColumns({role: field_at(f"{role}_at") for role in ("alpha", "beta", "name")})
-    complete = with_computed(fields, alpha=cleaned("alpha"), beta=cleaned("beta")).where(
-        f"({holds_sequence('alpha')} OR NOT {NEEDS_ALPHA}) AND ({holds_sequence('beta')} OR NOT {NEEDS_BETA})"
+    alpha = f"""
+        CASE file_format WHEN 'tabular' THEN table_alpha
+                         WHEN 'airr' THEN if(locus = '{ALPHA}', sequence, NULL)
+                         ELSE if((slot = 'alpha_body') = (chain_mode = 'paired'), sequence, NULL) END
+    """
+    beta = f"if(if(file_format = 'airr', locus = '{BETA}', slot = 'body'), sequence, NULL)"
+    is_complete = f"""
+        ({holds_sequence("table_alpha")} OR NOT {NEEDS_ALPHA}) AND ({holds_sequence("sequence")} OR NOT {NEEDS_BETA})
+    """
+    name = by_format(
+        fasta=_fasta_name(record), list=default_name, tabular=F.coalesce(field_at("name_at"), default_name), airr=cell
     )
-    return _claims(complete, f"coalesce(name, {DEFAULT_NAME})", "alpha", "beta", weight="record_no")
-
-
-def airr_claims(records: DataFrame) -> DataFrame:
-    """Claims of AIRR records: a cell's first productive chain of each locus wins."""
-    chains = records.withColumns({name: field_at(f"airr_at[{i}]") for i, name in enumerate(AIRR_COLUMNS)})
-    return _claims(
-        productive_chains(chains.where("cell_id IS NOT NULL")),
-        name="cell_id",
-        alpha=f"if(locus = '{ALPHA}', junction_aa, NULL)",
-        beta=f"if(locus = '{BETA}', junction_aa, NULL)",
-        weight="-record_no",
+    return (
+        with_computed(read.where(f"file_format <> 'tabular' OR {is_complete}"), query_name=name)
+        .where("query_name IS NOT NULL")
+        .selectExpr(
+            *_REQUEST,
+            "query_name",
+            f"if({NEEDS_ALPHA}, {alpha}, NULL) AS query_cdr3a",
+            f"if({NEEDS_BETA}, {beta}, NULL) AS query_cdr3b",
+            "record_no",
+            "if(file_format = 'airr', -record_no, record_no) AS weight",
+        )
     )
 
 
@@ -221,36 +230,31 @@ def settle_claims(claims: DataFrame, keep_unpaired: bool = False) -> DataFrame:
     )
 
 
+def _queries(formatted: DataFrame) -> DataFrame:
+    return settle_claims(record_claims(_records(formatted)))
+
+
 def read_query_tables(uploads: DataFrame) -> DataFrame:
     """The queries of general CSV and TSV tables."""
-    records = _records(_parsed_tables(with_format(uploads)), "tabular")
-    return settle_claims(table_claims(records)).drop("chain_mode")
+    return _queries(with_format(uploads).where("file_format = 'tabular'")).drop("chain_mode")
 
 
 def read_airr_files(uploads: DataFrame) -> DataFrame:
     """One query per cell of each AIRR file."""
-    records = _records(_parsed_tables(with_format(uploads)), "airr")
-    return settle_claims(airr_claims(records)).drop("chain_mode", "record_no")
-
-
-def pair_fasta_by_name(uploads: DataFrame) -> DataFrame:
-    """Paired queries from requests with a beta and an alpha FASTA text."""
-    claims = sequence_claims(_fasta_records(uploads.where(IS_FASTA_PAIR)))
-    return settle_claims(claims).drop("chain_mode", "record_no")
+    return _queries(with_format(uploads).where("file_format = 'airr'")).drop("chain_mode", "record_no")
 
 
 def read_queries(uploads: DataFrame) -> DataFrame:
     """The named queries of all uploads, whatever their format and chain mode."""
-    formatted = with_format(uploads)
-    single = formatted.where(f"NOT {IS_FASTA_PAIR}")
-    tables = _parsed_tables(single)
-    sequences = _fasta_records(formatted.where(f"file_format = 'fasta' OR {IS_FASTA_PAIR}"))
-    claims = [
-        sequence_claims(sequences.unionByName(_list_records(single))),
-        table_claims(_records(tables, "tabular")),
-        airr_claims(_records(tables, "airr")),
-    ]
-    return settle_claims(union_all(claims)).drop("record_no")
+    # Two texts are both FASTA, whatever the first one looks like.
+    as_pair = {"file_format": "'fasta'", "delimiter": "NULL"}
+    formats = {name: F.expr(f"if({IS_FASTA_PAIR}, {value}, {name})") for name, value in as_pair.items()}
+    return _queries(with_format(uploads).withColumns(formats)).drop("record_no")
+
+
+def pair_fasta_by_name(uploads: DataFrame) -> DataFrame:
+    """Paired queries from requests with a beta and an alpha FASTA text."""
+    return read_queries(uploads.where(IS_FASTA_PAIR)).drop("chain_mode")
 
 
 def _names_by_file(records: DataFrame) -> DataFrame:
@@ -300,12 +304,7 @@ def rejected_uploads(uploads: DataFrame, queries: DataFrame) -> DataFrame:
              WHEN NOT usable THEN 'missing_column'
              ELSE 'no_sequences' END
     """
-    formatted = with_format(empty)
-    return (
-        _parsed_tables(formatted)
-        .unionByName(formatted.where("delimiter IS NULL"), allowMissingColumns=True)
-        .selectExpr("upload_id", "file_name", "chain_mode", f"{reason} AS status")
-    )
+    return _parsed_tables(with_format(empty)).selectExpr("upload_id", "file_name", "chain_mode", f"{reason} AS status")
 
 
 def count_queries(queries: DataFrame) -> DataFrame:

@@ -61,8 +61,8 @@ def test_sources_share_one_shuffle(spark, small_dir, plan_of):
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
-def test_upload_formats_share_one_shuffle(spark, small_dir, plan_of):
-    assert len(re.findall(r"\) Exchange", plan_of(uploads.read_queries(spark, small_dir)))) == 1
+def test_upload_formats_share_one_scan_and_one_shuffle(spark, small_dir, plan_of):
+    assert re.findall(r"\) (Scan|Exchange)", plan_of(uploads.read_queries(spark, small_dir))) == ["Scan", "Exchange"]
 
 
 def test_top_clones_are_cut_before_the_shuffle(spark, small_dir, plan_of):
