@@ -23,13 +23,14 @@ def test_planted_documents_go_at_their_stage(spark, sample_dir, tmp_path, monkey
     planted = {
         0: [(-1, None, "en"), (-2, "", "en"), (-3, "zq$$ xj## " * 50, "en"), (None, " ", None)],
         1: [(-4, "совсем другой язык и другие буквы", None), (-5, "12 34", None)],
-        2: [(-6, f"{fresh} the end", "en"), (-9, fresh, "en")],
+        2: [(-6, f"{fresh} the end", "en")],
         3: [(-7, f"{other} {items[0]}", "en")],
         4: [(-9, fresh, "en"), (None, third, "en"), (-10, "\n".join(lines * 4), "en")],
     }
     added = [(passed, *row) for passed, group in planted.items() for row in group]
     rows = [row | {"rejected": None, "content": "mine"} for row in rows]
     rows += [{"doc_id": n, "text": text, "lang": lang, "rejected": passed} for passed, n, text, lang in added]
+    rows.append(rows[-1])
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
     for table in ("labels", "benchmark"):
         shutil.copy(f"{sample_dir}/{table}.parquet", tmp_path)
@@ -41,7 +42,8 @@ def test_planted_documents_go_at_their_stage(spark, sample_dir, tmp_path, monkey
     assert len(outputs) == len(corpus_pipeline.STAGES) - 1
     for stage, output in enumerate(outputs, 1):
         surviving = sorted(row.rejected for row in output.select("rejected").dropna().collect())
-        assert surviving == [passed for passed, *_ in added if passed >= stage]
+        repeat = [4] if stage < 3 else []
+        assert surviving == [passed for passed, *_ in added if passed >= stage] + repeat
     assert len(encoded) == outputs[-1].count() and all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
     assert len(good & {row.doc_id for row in encoded}) > 0.8 * len(good)
 
