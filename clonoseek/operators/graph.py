@@ -146,7 +146,7 @@ def modularity_communities(links: DataFrame, resolution: float = 1.0) -> DataFra
 
     All nodes start alone. In each pass a community finds the neighbour with which it would gain
     most modularity, and joins it if that one is larger and is not moving itself. Communities stay
-    connected, and the passes end when no merge gains. A higher ``resolution`` splits finer.
+    connected, and the passes end when any merge loses. A higher ``resolution`` splits finer.
     """
     graph = links.selectExpr("total", "1L AS weight", "inline(array(struct(a, b), struct(b AS a, a AS b)))")
     nodes = graph.selectExpr("a AS node", "a AS leader").distinct()
@@ -161,7 +161,7 @@ def modularity_communities(links: DataFrame, resolution: float = 1.0) -> DataFra
         wishes, wishing = materialise_and_count(
             between.groupBy("a", "volume_a")
             .agg(F.expr(f"{best} AS best"))
-            .where("best.gain > 0 AND (best.volume_b > volume_a OR best.volume_b = volume_a AND best.b > a)")
+            .where("best.gain >= 0 AND (best.volume_b > volume_a OR best.volume_b = volume_a AND best.b > a)")
             .selectExpr("a AS node", "best.b AS leader")
         )
         moves = salted_join(wishes, wishes.selectExpr("node AS leader"), ["leader"], "left_anti")

@@ -27,7 +27,8 @@ _ALWAYS_FOUND_SUBSTITUTIONS = 3
 
 
 def _candidates(queries: DataFrame, targets: DataFrame, compared: Sequence[str], same: Sequence[str]) -> DataFrame:
-    return salted_join(targets, queries, [blocking.KEY, *same], many_to_many=True, distinct_by=compared, fineness=8)
+    keyed = salted_join(targets, queries, [blocking.KEY, *same], many_to_many=True, distinct_by=compared, fineness=8)
+    return keyed.drop(blocking.KEY)
 
 
 def _once_each(pairs: DataFrame) -> DataFrame:
