@@ -25,7 +25,7 @@ from clonoseek.workspace import materialise
 
 
 def _without(docs: DataFrame, rejected_among: Callable[[DataFrame], DataFrame], once: bool = False) -> DataFrame:
-    """``docs`` less the rejected rows, and with ``once`` less any repeats, in at most one shuffle.
+    """``docs`` less the rejected rows, and with ``once`` less any repeats.
 
     A row is known by its id and a hash of its ``content``, since an id may be null.
     """
