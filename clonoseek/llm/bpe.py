@@ -13,29 +13,28 @@ from __future__ import annotations
 import codecs
 import json
 import re
-import sys
 import unicodedata
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise, repeat
+from io import BytesIO
+from itertools import pairwise
 from pathlib import Path
+from typing import BinaryIO
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clonoseek.llm.texts import as_lists, limit_batches, offsets, utf8, with_fields
+from clonoseek.llm.texts import as_lists, limit_batches, offsets, owners, utf8, with_fields
 
-_NO_MERGE = sys.maxsize
 # No word reaches from a visible character into the space after it, so text can be cut into blocks there.
 _CUT = re.compile(r"(?<=\S)[ \n]")
 _BLOCK_SIZE = 2**16
-# Each task remembers the ids of this many words, of up to this many characters.
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_LENGTH = 48
+# The words of this much text are encoded together, so a word that recurs in it is merged only once.
+_CHUNK_BYTES = 2**22
 
 # The usual text rules of a tokenizer with word ends: fold case, drop white space, and split by this pattern.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -122,67 +121,79 @@ class BpeVocabulary:
             has_decoder=spec["decoder"] is not None,
         )
 
-    def merge(self, tokens: list[str]) -> list[str]:
-        """Apply the merges to one window, lowest rank first and leftmost among equals."""
-        rank_of = self.ranks.get
-        ranks = list(map(rank_of, pairwise(tokens), repeat(_NO_MERGE)))
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            tokens[at] = merged = tokens[at] + tokens.pop(at + 1)
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), _NO_MERGE)
-        return tokens
-
-    def transduce(self, word: Iterable[str]) -> Iterator[str]:
-        """The tokens of a stream of byte letters, holding no more of it than twice the lookahead."""
-        letters, size = iter(word), 2 * self.lookahead
-        window = list(islice(letters, size))
-        while len(window) == size:
-            settled = 0
-            for token in self.merge(window.copy()):
-                if settled + len(token) > size - self.lookahead:
-                    break
-                settled += len(token)
-                yield token
-            window = [*window[settled:], *islice(letters, settled)]
-        if window:
-            window[-1] += self.word_end
-            yield from self.merge(window)
-
-
-class _WordIds(dict):
-    """The packed ids of each word. It remembers short words, and starts afresh when it is full."""
 
-    def __init__(self, vocabulary: BpeVocabulary) -> None:
-        super().__init__()
-        self._vocabulary = vocabulary
-        self._letter_of = {byte: letter for letter, byte in _byte_of_letter().items()}.__getitem__
+class Transducer:
+    """Turns the byte streams of many words into tokens, in step and one window of each at a time."""
 
-    def __missing__(self, word: str) -> bytes:
-        tokens = self._vocabulary.transduce(map(self._letter_of, word.encode()))
-        packed = array("i", map(self._vocabulary.ids.__getitem__, tokens)).tobytes()
-        if len(word) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+    def __init__(self, vocabulary: BpeVocabulary) -> None:
+        ids, byte_of = vocabulary.ids, _byte_of_letter()
+        letters, merges = sorted(byte_of, key=byte_of.get), sorted(vocabulary.ranks, key=vocabulary.ranks.get)
+        self._inner_ids = np.array([ids[letter] for letter in letters])
+        self._last_ids = np.array([ids[letter + vocabulary.word_end] for letter in letters])
+        self._id_count = max(ids.values()) + 1
+        self._pairs = pd.Index([ids[left] * self._id_count + ids[right] for left, right in merges], np.int64)
+        self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int64)
+        # The stable part of a window has room for any token, so every step moves on.
+        self._stable_bytes = max(vocabulary.lookahead, *map(len, ids))
+        self._window_bytes = self._stable_bytes + vocabulary.lookahead
+
+    def _merge(self, tokens: np.ndarray, window_of: np.ndarray) -> np.ndarray:
+        """The id of the token that begins at each byte, or -1. A pass applies each window's lowest merge."""
+        beginning, places = np.full(len(tokens), -1, np.int32), np.arange(len(tokens))
+        while len(tokens):
+            bounds = np.flatnonzero(np.diff(window_of.take(places), prepend=-1, append=-1))
+            ranks = self._pairs.get_indexer(tokens * self._id_count + np.roll(tokens, -1))
+            ranks[bounds[1:] - 1] = -1
+            # Read as unsigned, the -1 of a pair without a merge is the highest rank.
+            lowest = np.minimum.reduceat(ranks.view(np.uintp), bounds[:-1]).view(np.intp).repeat(np.diff(bounds))
+            is_active = lowest >= 0
+            beginning[places[~is_active]] = tokens[~is_active]
+            lefts = np.flatnonzero((ranks == lowest) & is_active)
+            # Of pairs that overlap, as in "aaaa", every other one from the left is merged.
+            run_starts = np.maximum.accumulate(np.where(np.diff(lefts, prepend=-2) > 1, lefts, 0))
+            lefts = lefts[(lefts - run_starts) % 2 == 0]
+            tokens[lefts], is_active[lefts + 1] = self._merged_ids[ranks[lefts]], False
+            remaining = np.flatnonzero(is_active)
+            tokens, places = tokens.take(remaining), places.take(remaining)
+        return beginning
+
+    def transduce(self, words: Sequence[BinaryIO]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per step, the tokens that have become stable: the numbers of their non-empty words, and their ids."""
+        held = dict.fromkeys(range(len(words)), b"")
+        while held:
+            windows = [rest + words[number].read(self._window_bytes - len(rest)) for number, rest in held.items()]
+            numbers, bounds = np.fromiter(held, np.intp), offsets(list(map(len, windows)))
+            codes, window_of = np.frombuffer(b"".join(windows), np.uint8), owners(bounds)
+            has_ended, tokens = np.diff(bounds) < self._window_bytes, self._inner_ids[codes]
+            lasts = bounds[1:][has_ended] - 1
+            tokens[lasts] = self._last_ids[codes[lasts]]
+
+            beginning = self._merge(tokens, window_of)
+            starts = np.flatnonzero(beginning >= 0)
+            window = window_of[starts]
+            ends = np.append(starts[1:], len(codes)) - bounds[window]
+            is_stable = has_ended[window] | (ends <= self._stable_bytes)
+            yield numbers[window[is_stable]], beginning[starts[is_stable]]
+
+            settled = np.zeros(len(windows), np.intp)
+            np.maximum.at(settled, window[is_stable], ends[is_stable])
+            held = {numbers[place]: windows[place][settled[place] :] for place in np.flatnonzero(~has_ended)}
 
 
 class Encoder:
-    """Turns text into blocks of token ids, packed as 32-bit integers."""
+    """Turns texts into token ids, holding the words of one chunk of text at a time."""
 
     def __init__(self, vocabulary: BpeVocabulary) -> None:
         rules = Tokenizer.from_str(vocabulary.text_rules)
         self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
         self._split = rules.pre_tokenizer.pre_tokenize_str
         self._latin_words = _latin_word_pattern() if vocabulary.has_word_rules else None
-        self._word_ids = _WordIds(vocabulary)
-        self._special_ids = vocabulary.special_ids
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._transducer = Transducer(vocabulary)
+        specials = sorted(vocabulary.special_ids, key=len, reverse=True)
+        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        # Among the words, a special token is marked by a byte that UTF-8 never uses.
+        self._marked = {special: b"\xff" + special.encode() for special in specials}
+        self._special_ids = np.array([vocabulary.special_ids[special] for special in specials], np.int32)
 
     def _words(self, block: str) -> list[str]:
         if self._latin_words and (block.isascii() or not _BEYOND_LATIN.search(block)):
@@ -190,30 +201,54 @@ class Encoder:
         normal = self._normalise(block)
         return [normal[start:stop] for _, (start, stop) in self._split(normal)]
 
-    def _ordinary(self, text: str, start: int, stop: int) -> Iterator[bytes]:
+    def _ordinary_blocks(self, text: str, start: int, stop: int) -> Iterator[tuple[int, list[str]]]:
         while start < stop:
             cut = _CUT.search(text, start + _BLOCK_SIZE, stop)
             end = cut.start() if cut else stop
-            yield b"".join(map(self._word_ids.__getitem__, self._words(text[start:end])))
+            block = text[start:end]
+            yield len(block.encode()), self._words(block)
             start = end
 
-    def encode(self, text: str) -> Iterator[bytes]:
-        """The ids of ``text``, in which a special token's spelling stands for that token."""
+    def _blocks(self, text: str) -> Iterator[tuple[int, list[str] | list[bytes]]]:
+        """The size in bytes and the words of each block of ``text``."""
         start = 0
         for special in self._special.finditer(text):
-            yield from self._ordinary(text, start, special.start())
-            yield array("i", [self._special_ids[special[0]]]).tobytes()
+            yield from self._ordinary_blocks(text, start, special.start())
+            yield len(special[0]), [self._marked[special[0]]]
             start = special.end()
-        yield from self._ordinary(text, start, len(text))
+        yield from self._ordinary_blocks(text, start, len(text))
+
+    def _encode_chunk(self, words: list[str | bytes], text_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words``, of which each distinct one is transduced once, and ``text_ends`` counted in ids."""
+        coded, specials = pa.array([*self._marked.values(), *words], pa.binary()).dictionary_encode(), len(self._marked)
+        streams = list(map(BytesIO, coded.dictionary[specials:].to_numpy(zero_copy_only=False)))
+        steps = [(np.arange(-specials, 0), self._special_ids), *self._transducer.transduce(streams)]
+        numbers, ids = map(np.concatenate, zip(*steps))
+        distinct = as_lists(ids[np.argsort(numbers, kind="stable")], offsets(np.bincount(numbers + specials)))
+        lists = distinct.take(coded.indices[specials:])
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[text_ends]
+
+    def _chunks(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        words, text_ends, size = [], [], 0
+        for text in texts:
+            for length, block in self._blocks(text):
+                if size >= _CHUNK_BYTES:
+                    yield self._encode_chunk(words, text_ends)
+                    words, text_ends, size = [], [], 0
+                words += block
+                size += length
+            text_ends.append(len(words))
+        yield self._encode_chunk(words, text_ends)
+
+    def encode(self, text: str) -> Iterator[bytes]:
+        """Blocks of the ids of ``text``, as 32-bit integers. A special token's spelling stands for that token."""
+        return (ids.tobytes() for ids, _ in self._chunks([text]))
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        packed, ends = bytearray(), [0]
-        for text in texts:
-            for block in self.encode(text.as_py().decode(errors="replace")):
-                packed += block
-            ends.append(len(packed) // 4)
-        return as_lists(np.frombuffer(packed, np.int32), np.array(ends))
+        ids, ends = zip(*self._chunks(text.as_py().decode(errors="replace") for text in texts))
+        shifted = map(np.add, ends, offsets(list(map(len, ids))))
+        return as_lists(np.concatenate(ids), np.concatenate([[0], *shifted]))
 
 
 class Decoder:
@@ -236,19 +271,26 @@ class Decoder:
             return (token + self._gap).encode()
 
         self._gap = " " if word_end or not readable else ""
-        self._bytes = {number: (content if readable else spelling)(token) for token, number in vocabulary.ids.items()}
-        self._bytes |= {number: spelling(token) for token, number in vocabulary.special_ids.items()}
+        known = {number: (content if readable else spelling)(token) for token, number in vocabulary.ids.items()}
+        known |= {number: spelling(token) for token, number in vocabulary.special_ids.items()}
+        self._unknown = max(known) + 1
+        self._tokens = pa.array([known.get(number, b"") for number in range(self._unknown + 1)], pa.binary())
+
+    def _bytes_of(self, ids: Sequence[int]) -> bytes:
+        # Read as unsigned, a negative id lies beyond the vocabulary too.
+        tokens = self._tokens.take(np.minimum(np.asarray(ids, np.int64).view(np.uint64), self._unknown))
+        return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
 
-    def stream(self, blocks: Iterable[Iterable[int]]) -> Iterator[str]:
+    def stream(self, blocks: Iterable[Sequence[int]]) -> Iterator[str]:
         """The text that each block completes. Unknown ids give nothing, and broken UTF-8 gives U+FFFD."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
         for ids in blocks:
-            yield state.decode(b"".join(map(self._bytes.get, ids, repeat(b""))))
+            yield state.decode(self._bytes_of(ids))
         yield state.decode(b"", final=True)
 
     def decode(self, ids: np.ndarray) -> str:
         """The whole text, without the space that follows its last token."""
-        blocks = (ids[start : start + _BLOCK_SIZE].tolist() for start in range(0, len(ids), _BLOCK_SIZE))
+        blocks = (ids[start : start + _BLOCK_SIZE] for start in range(0, len(ids), _BLOCK_SIZE))
         return "".join(self.stream(blocks)).removesuffix(self._gap)
 
     def decode_all(self, lists: pa.ListArray) -> pa.Array:

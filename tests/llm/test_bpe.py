@@ -4,15 +4,27 @@ import functools
 import hashlib
 import os
 import random
-from itertools import count, islice
+from io import BytesIO
+from itertools import islice, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
-
-from clonoseek.llm.bpe import BpeVocabulary, Decoder, Encoder, decode_tokens, encode_texts, sufficient_lookahead
+from tokenizers.pre_tokenizers import ByteLevel
+
+from clonoseek.llm import bpe
+from clonoseek.llm.bpe import (
+    BpeVocabulary,
+    Decoder,
+    Encoder,
+    Transducer,
+    decode_tokens,
+    encode_texts,
+    sufficient_lookahead,
+)
 from clonoseek.llm.queries import document_tokens
 from tests.helpers import assert_rows, table_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -60,6 +72,25 @@ def test_every_latin_character_and_words_far_beyond_the_window(name):
     assert_like_library(name, "word  \n\n " * 20_000)
 
 
+@pytest.mark.parametrize("name", [WORD_ENDS, BYTES])
+def test_texts_that_share_and_span_chunks(name, monkeypatch):
+    monkeypatch.setattr(bpe, "_CHUNK_BYTES", 50)
+    monkeypatch.setattr(bpe, "_BLOCK_SIZE", 20)
+    texts = ["", *AWKWARD_PIECES, prose(2, 90), "", "\0 \0\0", "<|endoftext|>".join(AWKWARD_PIECES), ""]
+    _, encoder, decoder, _ = load(name)
+    ids = encoder.encode_all(pa.array(texts, pa.binary()))
+    assert list(zip(ids.to_pylist(), decoder.decode_all(ids).to_pylist())) == [by_library(name, text) for text in texts]
+
+
+def merged_whole(word, ranks):
+    tokens = [*word[:-1], word[-1] + "$"]
+    while possible := [(ranks[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in ranks]:
+        _, at = min(possible)
+        tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
+    return tokens
+
+
+@settings(deadline=None)
 @given(st.integers())
 def test_the_lookahead_suffices_for_any_merge_list(seed):
     rng, tokens, merges = random.Random(seed), ["a", "b", "c", "a$", "b$"], []
@@ -69,9 +100,15 @@ def test_the_lookahead_suffices_for_any_merge_list(seed):
             merges.append((left, right))
             tokens.append(left + right)
     ranks = {pair: rank for rank, pair in enumerate(merges)}
-    vocabulary = BpeVocabulary({}, {}, ranks, "$", sufficient_lookahead(merges, "$"), "", False, False)
-    word = "".join(rng.choices(tokens, k=rng.randint(1, 150))).replace("$", "")
-    assert list(vocabulary.transduce(word)) == vocabulary.merge([*word[:-1], word[-1] + "$"])
+    tokens = sorted({*tokens, *(letter + end for letter in ByteLevel.alphabet() for end in ("", "$"))})
+    ids = {token: number for number, token in enumerate(tokens)}
+    vocabulary = BpeVocabulary(ids, {}, ranks, "$", sufficient_lookahead(merges, "$"), "", False, False)
+    pieces = ["a", "b", "c", *(left + right.removesuffix("$") for left, right in merges)]
+    words = ["".join(rng.choices(pieces, k=rng.randint(1, 150))) for _ in range(3)]
+    steps = Transducer(vocabulary).transduce([BytesIO(word.encode()) for word in words])
+    numbers, found = map(np.concatenate, zip(*steps))
+    for number, word in enumerate(words):
+        assert [tokens[token] for token in found[numbers == number]] == merged_whole(word, ranks)
 
 
 def test_a_merge_list_out_of_order_is_refused():
@@ -79,10 +116,20 @@ def test_a_merge_list_out_of_order_is_refused():
         sufficient_lookahead([("ab", "c"), ("a", "b")])
 
 
+class EndlessWord:
+    bytes_read = 0
+
+    def read(self, size):
+        self.bytes_read += size
+        return bytes(b"ab"[place % 2] for place in range(self.bytes_read - size, self.bytes_read))
+
+
 def test_tokens_of_an_endless_word_come_within_a_bounded_window():
-    vocabulary, read = load(WORD_ENDS)[0], count()
-    emitted = sum(map(len, islice(vocabulary.transduce("ab"[place % 2] for place in read), 5_000)))
-    assert next(read) - emitted <= 2 * vocabulary.lookahead
+    (vocabulary, *_, library), word, emitted = load(WORD_ENDS), EndlessWord(), 0
+    for _, ids in islice(Transducer(vocabulary).transduce([word]), 20):
+        emitted += sum(len(library.id_to_token(token)) for token in ids)
+        assert word.bytes_read - emitted <= 2 * vocabulary.lookahead
+    assert emitted > 10_000
 
 
 def test_decoding_waits_for_the_rest_of_a_character():
