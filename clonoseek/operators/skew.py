@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clonoseek.functions.text import quoted
@@ -15,7 +15,7 @@ from clonoseek.workspace import materialise, materialise_in_buckets
 ROWS_PER_SLICE = 2_048
 MAX_SLICES = 4_096
 
-# Bounds the broadcast list of hot keys to 12 bytes times this number. A key beyond the list holds
+# Bounds the broadcast list of hot keys to 16 bytes times this number. A key beyond the list holds
 # under 1 / MAX_HOT_KEYS of the rows, and is joined whole.
 MAX_HOT_KEYS = 10_000
 
@@ -80,26 +80,31 @@ def salted_join(
         raise ValueError(f"This join cannot be {how!r}: copies of a row would count as unmatched.")
     key_hash, rows_per_slice = _key_hash(rows, lookup, on), max(ROWS_PER_SLICE // fineness, 1)
 
-    def hot_keys(side: DataFrame, counts: DataFrame | None) -> _HotKeys:
-        dealing = [name for name in _stable_columns(side) if name not in on and name in (distinct_by or side.columns)]
-        row_hash, per_slice = _hash(dealing), rows_per_slice
-        if counts is None and distinct_by:
+    def row_hash(side: DataFrame) -> str:
+        return _hash([name for name in _stable_columns(side) if name not in on and name in (distinct_by or [name])])
+
+    def slices_needed(name: str, side: DataFrame, counts: DataFrame | None) -> tuple[DataFrame, Column]:
+        """Rows that tell of a side's key sizes, and the aggregate that turns them into a number of slices."""
+        size, total, per_slice = "1", "sum", rows_per_slice
+        if counts is not None:
+            side, size, total = counts.where(f"count > {per_slice}"), "count", "max"
+        elif distinct_by:
             # Both sides must see the same estimate, also after a retry, so rows are sampled by their content.
             per_slice = min(_SAMPLED_PER_SLICE, rows_per_slice)
-            side = side.where(f"abs(double({row_hash})) <= {2.0**63 * per_slice / rows_per_slice}")
-        source, size = (side, "count(*)") if counts is None else (counts.where(f"count > {per_slice}"), "max(count)")
-        sizes = source.groupBy(F.expr(f"{key_hash} AS _hot_key")).agg(F.expr(f"{size} / {per_slice} AS slices"))
-        return _HotKeys(sizes, key_hash, row_hash)
-
-    hot_rows, slices = hot_keys(rows, row_counts), ["_row_slice"]
-    hot_lookup = hot_keys(lookup, lookup_counts) if many_to_many else None
-    rows, lookup = hot_rows.deal(rows, "_row_slice"), hot_rows.copy(lookup, "_row_slice")
-    if hot_lookup:
-        rows, lookup = hot_lookup.copy(rows, "_lookup_slice"), hot_lookup.deal(lookup, "_lookup_slice")
-        slices.append("_lookup_slice")
+            side = side.where(f"abs(double({row_hash(side)})) <= {2.0**63 * per_slice / rows_per_slice}")
+        slices = F.expr(f"{total}({name}) / {per_slice} AS {name}")
+        return side.selectExpr(f"{key_hash} AS _hot_key", f"{size} AS {name}"), slices
+
+    sizes, *slices = slices_needed("_row_slice", rows, row_counts)
+    if many_to_many:
+        lookup_sizes, lookup_slices = slices_needed("_lookup_slice", lookup, lookup_counts)
+        sizes, slices = sizes.unionByName(lookup_sizes, allowMissingColumns=True), [*slices, lookup_slices]
+    hot = _HotKeys(sizes.groupBy("_hot_key").agg(*slices), key_hash)
+    rows, lookup = hot.slice(rows, _row_slice=row_hash(rows)), hot.slice(lookup, _lookup_slice=row_hash(lookup))
+    if many_to_many:
         # A broadcast would leave the slices, and so the output, in the few partitions of a small input.
         rows = rows.hint("merge")
-    return rows.join(lookup, [*on, *slices], how).drop(*slices)
+    return rows.join(lookup, [*on, *hot.axes], how).drop(*hot.axes)
 
 
 class KeyedTable:
@@ -107,42 +112,44 @@ class KeyedTable:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
         rows, self._on = materialise(rows), [*on, "_slice"]
-        sizes = rows.groupBy(F.expr(f"{_hash(on)} AS _hot_key")).agg(F.expr(f"count(*) / {ROWS_PER_SLICE} AS slices"))
-        self._hot = _HotKeys(materialise(sizes.where("slices > 1")), _hash(on), _hash(_stable_columns(rows)))
+        sizes = rows.groupBy(F.expr(f"{_hash(on)} AS _hot_key")).agg(F.expr(f"count(*) / {ROWS_PER_SLICE} AS _slice"))
+        self._hot = _HotKeys(materialise(sizes.where("_slice > 1")), _hash(on))
         self._keys = {name: F.col(quoted(name)).cast(rows.schema[name].dataType) for name in on}
-        sliced = self._hot.deal(rows, "_slice")
+        sliced = self._hot.slice(rows, _slice=_hash(_stable_columns(rows)))
         self._rows = materialise_in_buckets(sliced, self._on, shuffle_partitions(rows.sparkSession))
 
     def join(self, probes: DataFrame) -> DataFrame:
         """The inner join with ``probes``, which should have few rows per key."""
-        return self._rows.join(self._hot.copy(probes.withColumns(self._keys), "_slice"), self._on).drop("_slice")
+        return self._rows.join(self._hot.slice(probes.withColumns(self._keys)), self._on).drop("_slice")
 
 
 class _HotKeys:
-    """The frequent keys of one side of a join, each with its number of slices."""
+    """The frequent keys of a join, in one list for both sides.
+
+    Beside ``_hot_key``, ``sizes`` has a column for each axis along which a key is sliced, with the
+    number of slices that it needs there.
+    """
 
-    def __init__(self, sizes: DataFrame, key_hash: str, row_hash: str) -> None:
-        self.key_hash, self.row_hash = key_hash, row_hash
+    def __init__(self, sizes: DataFrame, key_hash: str) -> None:
+        self.key_hash, self.axes = key_hash, sizes.columns[1:]
+        most = F.expr(f"greatest(1, {', '.join(self.axes)})")
+        slices = (f"int(least(ceil(greatest(1, {axis})), {MAX_SLICES})) AS {axis}_count" for axis in self.axes)
         self.table = F.broadcast(
-            sizes.where("slices > 1")
-            .orderBy(F.desc("slices"), "_hot_key")
-            .limit(MAX_HOT_KEYS)
-            .selectExpr("_hot_key", f"int(least(ceil(slices), {MAX_SLICES})) AS _slices")
+            sizes.where(most > 1).orderBy(most.desc(), "_hot_key").limit(MAX_HOT_KEYS).selectExpr("_hot_key", *slices)
         )
 
-    def _with(self, side: DataFrame, column: str) -> DataFrame:
-        marked = side.join(self.table, F.expr(f"{self.key_hash} = _hot_key"), "left")
-        return marked.selectExpr("* EXCEPT (_hot_key, _slices)", column)
-
-    def deal(self, side: DataFrame, name: str) -> DataFrame:
-        """Give each row one of its key's slices.
+    def slice(self, side: DataFrame, **row_hashes: str) -> DataFrame:
+        """Deal each row to one of its key's slices on the axes in ``row_hashes``, and copy it to all on the other.
 
         The partition that a row comes from parts identical rows. Unlike a running number, it is the
         same after a retry that reads the rows in another order.
         """
-        draw = f"shiftright({self.row_hash}, 1) + spark_partition_id()"
-        return self._with(side, f"coalesce(int(pmod({draw}, _slices)), 0) AS {name}")
 
-    def copy(self, side: DataFrame, name: str) -> DataFrame:
-        """Repeat each row for all of its key's slices."""
-        return self._with(side, f"explode(sequence(0, coalesce(_slices, 1) - 1)) AS {name}")
+        def places(axis: str) -> str:
+            if axis not in row_hashes:
+                return f"explode(sequence(0, coalesce({axis}_count, 1) - 1)) AS {axis}"
+            draw = f"shiftright({row_hashes[axis]}, 1) + spark_partition_id()"
+            return f"coalesce(int(pmod({draw}, {axis}_count)), 0) AS {axis}"
+
+        marked = side.join(self.table, F.expr(f"{self.key_hash} = _hot_key"), "left")
+        return marked.selectExpr(f"* EXCEPT ({', '.join(self.table.columns)})", *map(places, self.axes))

@@ -46,6 +46,15 @@ def test_a_hot_key_of_identical_rows_is_spread_too(spark, at_scale):
     assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
 
 
+def test_each_side_looks_up_its_hot_keys_once(spark, at_scale, capsys):
+    rows = spark.range(300).selectExpr("if(id < 200, id % 2, id) AS key", "id AS row")
+    lookup = spark.range(300).selectExpr("if(id < 200, id % 2 * 250, id) AS key", "id AS other")
+    joined = salted_join(rows, lookup, ["key"], many_to_many=True)
+    joined.explain()
+    assert capsys.readouterr().out.count("BroadcastHashJoin") == 2
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "key").collect())
+
+
 def test_a_keyed_table_joins_without_being_shuffled(spark, at_scale, capsys):
     rows, probes = spark.range(900).selectExpr("greatest(id, 300) key", "id value"), spark.range(295, 305).toDF("key")
     joined = KeyedTable(rows, ["key"]).join(probes.selectExpr("int(key) AS key"))
