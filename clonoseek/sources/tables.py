@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clonoseek.operators.columns import require_columns
+from clonoseek.workspace import hadoop_path
 
 SCHEMAS = {
     "airr_chains": """
@@ -48,22 +49,36 @@ SCHEMAS = {
         payload binary""",
 }
 
+_checked_at: dict[str, tuple[int, int] | None] = {}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
+def _change_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The modification time and size of a file or folder, or None where the store keeps no such time."""
+    file_system, location = hadoop_path(spark, path)
+    found = file_system.globStatus(location)
+    stamp = found[0].getModificationTime(), found[0].getLen()
+    return stamp if len(found) == 1 and stamp[0] else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. One with no declared schema, like the cell matrix, keeps its own columns.
 
     A table that lacks a declared column is refused, since it would be read as all nulls.
     """
-    stored = spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
     if name not in SCHEMAS:
-        return stored
-    declared = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    require_columns(stored, declared.columns, f"The table {name}")
+        return spark.read.parquet(path)
+    declared = spark.read.schema(SCHEMAS[name]).parquet(path)
+    # Reading the stored schema takes a Spark job, so a table is checked again only when it may have changed.
+    stamp = _change_stamp(spark, path)
+    if stamp is None or _checked_at.get(path) != stamp:
+        require_columns(spark.read.parquet(path), declared.columns, f"The table {name}")
+        _checked_at[path] = stamp
     return declared
 
 

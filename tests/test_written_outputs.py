@@ -2,12 +2,14 @@
 
 import shutil
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from clonoseek.plans import catalogue, cohort, learning, matching, searches, singlecell
 from clonoseek.sources.catalogues import StoredCatalogue
+from clonoseek.sources.tables import read_table
 from tests import brute_force as slow
 from tests.helpers import csv_rows, table_rows
 
@@ -72,3 +74,17 @@ def test_a_table_without_a_column_is_refused(spark, small_dir, tmp_path):
     pq.write_table(renamed, tmp_path / "known_receptors.parquet")
     with pytest.raises(ValueError, match=r"known_receptors lacks the columns \['cdr3b'\]"):
         matching.match_exact_beta(spark, str(tmp_path))
+
+
+def test_a_table_is_checked_again_only_after_it_changed(spark, small_dir, tmp_path):
+    entries, path = pq.read_table(f"{small_dir}/known_receptors.parquet"), tmp_path / "known_receptors.parquet"
+    pq.write_table(entries, path)
+    read_table(spark, str(tmp_path), "known_receptors")
+    with patch("clonoseek.sources.tables.require_columns") as check:
+        read_table(spark, str(tmp_path), "known_receptors")
+    check.assert_not_called()
+
+    pq.write_table(entries.drop_columns("hla"), path)
+    for _ in range(2):
+        with pytest.raises(ValueError, match=r"lacks the columns \['hla'\]"):
+            read_table(spark, str(tmp_path), "known_receptors")
