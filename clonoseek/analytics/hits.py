@@ -25,19 +25,32 @@ from clonoseek.operators.search import (
     usable_queries,
 )
 from clonoseek.operators.skew import salted_join, spread
+from clonoseek.session import concurrently
 from clonoseek.workspace import materialise
 
 
-def _entries_hit(usable: DataFrame, entries: DataFrame, rule: MatchRule, by: Sequence[str]) -> DataFrame:
-    """Per match and value of the ``by`` columns: the ``score`` and the number of ``entries``."""
-    counted = entries.groupBy(*rule.columns, *by).agg(F.expr("count(*) AS entries"))
-    return matching_sequences(usable, entries, rule).join(counted, rule.columns)
+def _stored_counts(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    return materialise(rows.groupBy(*columns).agg(F.expr(f"count(*) AS {name}")))
 
 
-def _with_copies(found: DataFrame, usable: DataFrame, rule: MatchRule, groups: Sequence[str]) -> DataFrame:
-    """Repeat rows about a query sequence for each group that has it, with its ``copies`` there."""
-    copies = usable.groupBy(*groups, *rule.query_columns).agg(F.expr("count(*) AS copies"))
-    return salted_join(copies, found, rule.query_columns)
+def _entries_hit(usable: DataFrame, counted: DataFrame, rule: MatchRule) -> DataFrame:
+    """The rows of ``counted`` entries for each query sequence that matches them, with the ``score``."""
+    return matching_sequences(usable, counted, rule).join(counted, rule.columns)
+
+
+def _count_and_match(
+    queries: DataFrame, entries: DataFrame, rule: MatchRule, groups: Sequence[str], by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each query sequence's ``copies`` per group, and its matches with their ``entries`` per value of ``by``.
+
+    Each table is read and cleaned once. Blocking and the search for hot keys read only the stored counts.
+    """
+    copies, counted = concurrently(
+        queries.sparkSession,
+        lambda: _stored_counts(usable_queries(queries, rule), [*groups, *rule.query_columns], "copies"),
+        lambda: _stored_counts(searchable_entries(entries, rule), [*rule.columns, *by], "entries"),
+    )
+    return copies, _entries_hit(copies, counted, rule)
 
 
 def _distance(rule: MatchRule, score: str = "score") -> str:
@@ -71,9 +84,9 @@ def summarise_hits(
     queries: DataFrame, catalogue: DataFrame, group: str, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """Per ``group`` of queries: its number of ``queries``, and its :func:`hit_figures`."""
-    usable = usable_queries(queries, rule)
-    entries = searchable_entries(catalogue, rule).withColumn("epitope", trimmed("epitope"))
-    found = _with_copies(_entries_hit(usable, entries, rule, ["epitope", "source_db"]), usable, rule, [group])
+    entries = catalogue.withColumn("epitope", trimmed("epitope"))
+    copies, matches = _count_and_match(queries, entries, rule, [group], ["epitope", "source_db"])
+    found = salted_join(copies, matches, rule.query_columns)
     groups = queries.groupBy(group).agg(F.expr("count(*) AS queries"))
     return summarise_hit_rows(found, groups, group, rule, weight="copies * entries")
 
@@ -82,11 +95,10 @@ def hits_by_source(
     queries: DataFrame, catalogue: DataFrame, group: str, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """The hits of each ``group`` of queries per source, ranked largest first."""
-    usable = usable_queries(queries, rule)
-    found = _entries_hit(usable, searchable_entries(catalogue, rule), rule, ["source_db"])
+    copies, found = _count_and_match(queries, catalogue, rule, [group], ["source_db"])
     largest_first = Window.partitionBy(group).orderBy(F.desc("hits"), "source_db")
     return (
-        _with_copies(found, usable, rule, [group])
+        salted_join(copies, found, rule.query_columns)
         .groupBy(group, "source_db")
         .agg(F.expr("sum(copies * entries) AS hits"))
         .withColumn("source_rank", F.row_number().over(largest_first))
@@ -97,15 +109,14 @@ def hits_by_allele_group(
     queries: DataFrame, catalogue: DataFrame, group: str, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
     """The hits of each ``group`` of queries under every HLA group that an entry names, or under null."""
-    usable = usable_queries(queries, rule)
+    copies, matches = _count_and_match(queries, catalogue, rule, [group], ["hla"])
     found = (
-        _entries_hit(usable, searchable_entries(catalogue, rule), rule, ["hla"])
-        .withColumn("allele_group", F.explode_outer(allele_groups("hla")))
+        matches.withColumn("allele_group", F.explode_outer(allele_groups("hla")))
         .groupBy(*rule.query_columns, "allele_group")
         .agg(F.expr("sum(entries) AS entries"))
     )
     return (
-        _with_copies(found, usable, rule, [group])
+        salted_join(copies, found, rule.query_columns)
         .groupBy(group, "allele_group")
         .agg(F.expr("sum(copies * entries) AS hits"), F.expr("sum(copies) AS queries_hit"))
     )
@@ -150,7 +161,7 @@ def rank_epitopes(queries: DataFrame, catalogue: DataFrame, rule: MatchRule = DE
         F.expr(_distance(rule, "best_score")), F.expr("-size(sources)"), "epitope"
     )
     ranked = (
-        _entries_hit(usable, entries, rule, ["epitope", "source_db"])
+        _entries_hit(usable, _stored_counts(entries, [*rule.columns, "epitope", "source_db"], "entries"), rule)
         .where("epitope <> ''")
         .groupBy(*rule.query_columns, "epitope")
         .agg(
@@ -174,10 +185,10 @@ def sweep_thresholds(
     if chain == "paired":
         raise ValueError("A sweep needs one chain: a paired score is a mean, not what a threshold tests.")
     rule = MatchRule("blosum", lowest_pct / 100, chain)
-    usable = usable_queries(queries, rule)
+    copies, found = _count_and_match(queries, catalogue, rule, [], [])
     nearest = "int(score * 100 + 0.5)"
     matches = materialise(
-        _with_copies(_entries_hit(usable, searchable_entries(catalogue, rule), rule, []), usable, rule, [])
+        salted_join(copies, found, rule.query_columns)
         .selectExpr("*", f"{nearest} - if(score >= {nearest} / 100D, 0, 1) AS reached")
     )
 
