@@ -48,26 +48,36 @@ class LeakRule:
     """What makes a seed, and what makes a leak.
 
     A seed has ``seed_words`` words. It is in the rarer half of its item's n-grams, or would arise by
-    chance at under ``max_seed_rate`` per word. It is in at most ``max_items_per_seed`` different
-    items, unless its item has nothing more telling. A passage is aligned with the items of which it
-    holds ``min_seeds`` seeds, or all that they have.
+    chance at under ``max_seed_rate`` per word, however many items have it. A passage is aligned with
+    all items of which it holds ``min_seeds`` seeds, or all that they have.
 
     A matched word scores 1, and a replaced, added or dropped one costs a half. A leak scores
     ``min_share`` of its item's words, but at least ``min_words`` or the whole item. ``enough_words``
     always suffice, so a long excerpt of a longer item counts too.
+
+    An item's frame, such as an instruction or a reading passage, is wording that ``min_frame_items``
+    different items have, beside at least ``min_words`` words that fewer have. Variants of a template
+    differ in less, so what they share is no frame. The frame and the rest each give their rarer half
+    as seeds. An alignment that only the frame's seeds support must score ``min_frame_share`` of the
+    item or ``enough_frame_words``: a short instruction alone is no leak, but a reading passage is.
     """
 
     seed_words: int = 3
     max_seed_rate: float = 1e-7
-    max_items_per_seed: int = 8
     min_seeds: int = 2
     min_share: float = 0.4
     min_words: int = 7
     enough_words: int = 13
+    min_frame_items: int = 9
+    min_frame_share: float = 2 / 3
+    enough_frame_words: int = 26
 
-    def min_score(self, item_words: int) -> float:
+    def min_score(self, item_words: int, frame_only: bool = False) -> float:
         """The alignment score that a leak of an item of this length needs."""
-        return MATCH * min(max(self.min_share * item_words, self.min_words), self.enough_words, item_words)
+        words = min(max(self.min_share * item_words, self.min_words), self.enough_words, item_words)
+        if frame_only:
+            words = max(words, min(self.min_frame_share * item_words, self.enough_frame_words))
+        return MATCH * words
 
 
 DEFAULT_RULE = LeakRule()
@@ -89,7 +99,7 @@ def _word_counts(docs: DataFrame, wanted: BloomFilter) -> tuple[DataFrame, float
 
 
 def _seeds(docs: DataFrame, wordings: DataFrame, word_count: int, rule: LeakRule) -> DataFrame:
-    """``(seed, wording, needed)``: each wording's seeds, and how many of them a passage must hold."""
+    """``(seed, wording, in_frame, needed)``: each wording's seeds, and how many of them a passage must hold."""
     counts, log_size = _word_counts(docs, bloom_filter(wordings.select(F.explode("words")), word_count))
     places = wordings.selectExpr("wording", "posexplode(arrays_zip(words, grams)) AS (place, at)")
     places = places.selectExpr("wording", "place", "at.words AS word", "at.grams AS seed")
@@ -97,20 +107,26 @@ def _seeds(docs: DataFrame, wordings: DataFrame, word_count: int, rule: LeakRule
     gram = wording.orderBy("place").rowsBetween(1 - rule.seed_words, 0)
     log_rate = F.sum(F.log1p(F.zeroifnull("n")) - log_size).over(gram)
     grams = materialise(
-        salted_join(places, counts, ["word"], "left")
-        .withColumn("log_rate", log_rate)
-        .where(f"place >= {rule.seed_words - 1}")
-        .groupBy("wording", "seed")
-        .agg(F.expr("min(log_rate) AS log_rate"))
+        salted_join(places, counts, ["word"], "left").select("wording", "place", "seed", log_rate.alias("log_rate"))
     )
-    sharing = grams.groupBy("seed").count()
+    sharing = grams.groupBy("seed").agg(F.count_distinct("wording").alias("count"))
+    is_whole = F.col("place") >= rule.seed_words - 1
+    # A word is as widely shared as the most shared n-gram that covers it.
+    word_sharing = F.max(F.when(is_whole, F.col("count"))).over(gram.rowsBetween(0, rule.seed_words - 1))
+    by_sharing = wording.orderBy("word_sharing").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    core_sharing = F.nth_value("word_sharing", max(rule.min_words, 1)).over(by_sharing)
+    in_frame = (F.col("count") >= rule.min_frame_items) & (F.col("count") > core_sharing).eqNullSafe(True)
+    needed = F.least(F.count_if(~F.col("in_frame")).over(wording), F.lit(rule.min_seeds))
     return (
         salted_join(grams, sharing, ["seed"], row_counts=sharing)
-        .withColumn("fewest", F.min("count").over(wording))
-        .where(f"count <= greatest(fewest, {rule.max_items_per_seed})")
-        .withColumn("commoner_than", F.percent_rank().over(wording.orderBy("log_rate")))
+        .withColumn("word_sharing", word_sharing)
+        .withColumn("in_frame", in_frame)
+        .where(is_whole)
+        .groupBy("wording", "seed", "in_frame")
+        .agg(F.expr("min(log_rate) AS log_rate"))
+        .withColumn("commoner_than", F.expr("percent_rank() OVER (PARTITION BY wording, in_frame ORDER BY log_rate)"))
         .where((F.col("commoner_than") <= 0.5) | (F.col("log_rate") < math.log(rule.max_seed_rate)))
-        .select("seed", "wording", F.least(F.count("*").over(wording), F.lit(rule.min_seeds)).alias("needed"))
+        .select("seed", "wording", "in_frame", needed.alias("needed"))
     )
 
 
@@ -148,9 +164,9 @@ def _aligned(pairs: DataFrame, rule: LeakRule) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches):
             characters = Characters(texts)
-            words, leaks = plain_words(characters), []
+            words, frame_only, leaks = plain_words(characters), rows["frame_only"].to_pylist(), []
             for row, (item, (first, last)) in enumerate(zip(rows["words"].to_numpy(False), pairwise(words.bounds))):
-                if found := align(item, words.hashes[first:last], rule.min_score(len(item))):
+                if found := align(item, words.hashes[first:last], rule.min_score(len(item), frame_only[row])):
                     points, start, end = found
                     leaks.append((row, points / MATCH / len(item), first + start, first + end - 1))
             if leaks:
@@ -165,7 +181,7 @@ def _aligned(pairs: DataFrame, rule: LeakRule) -> DataFrame:
                 })
 
     shape = pairs.selectExpr("carried", "wording", "double(NULL) score", "bigint(NULL) start", "bigint(NULL) end")
-    return pairs.select("carried", "wording", "words", "offset", "text").mapInArrow(score, shape.schema)
+    return pairs.select("carried", "wording", "words", "frame_only", "offset", "text").mapInArrow(score, shape.schema)
 
 
 def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, keep: Sequence[str]) -> DataFrame:
@@ -191,9 +207,15 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, keep: Sequence[str
     source = docs.select(carried("doc_id", *keep), utf8())
     passages = _passages(source, bloom_filter(seeds.select("seed"), 16 * seed_count), rule.seed_words, reach)
     passages = materialise(passages.withColumn("passage", F.monotonically_increasing_id()))
-    hits = salted_join(passages.selectExpr("passage", "explode(array_distinct(seeds)) AS seed"), seeds, ["seed"])
-    candidates = materialise(hits.groupBy("passage", "wording", "needed").count().where("count >= needed"))
-    pairs = salted_join(candidates.select("passage", "wording"), wordings.drop("grams"), ["wording"])
+    held = passages.selectExpr("passage", "explode(array_distinct(seeds)) AS seed")
+    candidates = materialise(
+        salted_join(held, seeds, ["seed"], many_to_many=True)
+        .groupBy("passage", "wording", "needed")
+        .agg(F.expr("count(*) AS count"), F.expr("count_if(NOT in_frame) < needed AS frame_only"))
+        .where("count >= needed")
+        .select("passage", "wording", "frame_only")
+    )
+    pairs = salted_join(candidates, wordings.drop("grams"), ["wording"])
     leaks = materialise(_aligned(spread(pairs.join(passages.drop("seeds"), "passage")), rule))
     return salted_join(leaks, items.select("wording", "item_id").distinct(), ["wording"]).drop("wording")
 

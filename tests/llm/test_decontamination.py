@@ -1,6 +1,7 @@
 """Seeded alignment finds verbatim and edited copies of made-up test items, and leaves other texts alone."""
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -66,6 +67,31 @@ def test_a_widely_copied_item_is_found_and_a_shared_instruction_is_not(spark):
     assert_rows(found.select("doc_id", "contaminated", "item_id"), [*expected, (None, True, 7)])
 
 
+def variant(word):
+    return " ".join([*ITEM[:20], word, *ITEM[21:]])
+
+
+@pytest.mark.parametrize("variants", [8, 9, 60])
+def test_edited_copies_match_every_variant_of_a_template(spark, at_scale, variants):
+    # The template and its copies are made up for the test.
+    copies = {variant("other"): (39 - 1 / 2) / 40, " ".join(ITEM[:14]): 14 / 40}
+    items = items_of(spark, [variant(f"name{n}") for n in range(variants)])
+    found = find_leaks(documents(spark, [*copies, " ".join(ITEM[:6])]), items)
+    expected = [(doc, item, score) for doc, score in enumerate(copies.values()) for item in range(variants)]
+    assert_rows(found.select("doc_id", "item_id", "score"), expected)
+
+
+def test_shared_passages_and_templates_leak_but_their_instruction_does_not(spark):
+    # The instruction, the passage and the questions are made up for the test.
+    instruction = " ".join(f"rule{n}" for n in range(20))
+    passage = " ".join(f"story{n}" for n in range(60))
+    questions = [f"{passage} {' '.join(f'ask{item}x{n}' for n in range(15))}" for item in range(10)]
+    variants = [variant(f"name{n}") for n in range(10)]
+    items = items_of(spark, [f"{instruction} {text}" for text in questions + variants])
+    found = find_leaks(documents(spark, [passage, variant("other"), instruction]), items)
+    assert_rows(found.select("doc_id", "item_id"), [(item // 10, item) for item in range(20)])
+
+
 def test_the_sample_corpus(spark, sample_dir):
     items = [row["text"] for row in table_rows(sample_dir, "benchmark")]
     expected = [
