@@ -24,6 +24,7 @@ MAX_TEMPLATE_CHARACTERS = 10_000_000
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.lesser)?(\.(txt|md|rst))?$"
 _SOURCE_SUFFIX = r"(?i)\.(?!(txt|md|rst|lesser)$)[a-z]+$"
 _LEGAL_WORD = r"(?i)licen[cs]|right|permission|redistribut|public domain"
+_PARAGRAPH_BREAK = r"\n\h*\r?\n"
 _TERM = r"\d+(?:\.\d+)?|\p{L}[\p{L}\d]*"
 
 
@@ -59,15 +60,51 @@ def _term_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Da
 
 def _notices(is_license_file: Column) -> Column:
     """The lines and paragraphs of ``text`` that have a legal word, and all of a licence file."""
-    lines, paragraphs = F.split("text", r"\R"), F.split("text", r"\n\h*\r?\n")
+    lines, paragraphs = F.split("text", r"\R"), F.split("text", _PARAGRAPH_BREAK)
     parts = F.concat(lines, paragraphs, F.array(F.when(is_license_file, F.col("text"))))
     notices = F.array_distinct(F.filter(parts, lambda part: part.rlike(_LEGAL_WORD)))
     return F.when(F.col("text").rlike(_LEGAL_WORD), notices)
 
 
-def _own_licenses(files: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
+def _paragraphs() -> Column:
+    """All paragraphs of a ``text`` that has a legal word."""
+    return F.when(F.col("text").rlike(_LEGAL_WORD), F.split("text", _PARAGRAPH_BREAK))
+
+
+def _most_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> int:
+    texts = spark.range(1).select(F.explode(constant([text for _, text in templates], "array<string>")).alias("text"))
+    return texts.agg(F.zeroifnull(F.max(F.regexp_count("text", F.lit(_TERM))))).first()[0]
+
+
+def _notices_and_runs(files: DataFrame, most_terms: int) -> DataFrame:
+    """``(file, notice, text)`` for the notices, and for the runs of consecutive paragraphs that have a legal word.
+
+    A header shares its first and last paragraph with whatever surrounds it. So a run may have
+    ``most_terms`` in either of those, and as many between them.
+    """
+    parts = files.selectExpr(
+        "file", "size(notices) AS first_paragraph", "posexplode(concat(notices, paragraphs)) AS (place, text)"
+    )
+    in_file, is_notice = Window.partitionBy("file"), F.expr("place < first_paragraph")
+    in_order, in_reach = in_file.orderBy("place"), in_file.orderBy("start").rangeBetween(-most_terms, 0)
+    return (
+        parts.repartition("file")
+        .withColumn("terms", F.regexp_count("text", F.lit(_TERM)))
+        .where(F.col("text").rlike(_TERM))
+        .withColumn("piece", F.when(~is_notice & (F.col("terms") <= most_terms), F.col("text")))
+        .withColumn("start", F.sum("terms").over(in_order) - F.col("terms"))
+        .withColumn("previous", F.lag("piece").over(in_order))
+        .withColumn("earlier", F.collect_list("previous").over(in_reach))
+        .where(is_notice | F.expr("piece IS NOT NULL AND size(earlier) > 0"))
+        .withColumn("added", F.expr("explode(sequence(least(size(earlier), 1), size(earlier)))"))
+        .withColumn("text", F.expr("concat_ws(' ', slice(earlier, size(earlier) - added + 1, added), text)"))
+        .where(F.col("text").rlike(_LEGAL_WORD))
+        .selectExpr("file", "shiftleft(bigint(place), 32) + added AS notice", "text")
+    )
+
+
+def _own_licenses(notices: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
     """``(file, license, cosine)`` for the best pair of a notice and a template, visiting only their common terms."""
-    notices = files.selectExpr("file", "posexplode(notices) AS (notice, text)").repartition("file")
     counts = notices.select("file", "notice", _terms("text")).groupBy("file", "notice", "term").count()
     # A term of no template, such as a holder's name, gets the lowest weight. The posting without a
     # template is the notice itself, and so gathers its squared length.
@@ -116,9 +153,10 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of every ``(path, text)`` row, from ``(identifier, text)`` templates.
 
-    Notices are looked for in the whole text. The closest template wins, then the first identifier,
-    but any licence goes before a bare "all rights reserved". Returns ``path``, the ``keep`` columns
-    that no result replaces, and:
+    Notices are looked for in the whole text: in lines, in paragraphs, and in runs of paragraphs up to
+    the longest template's length. The closest template wins, then the first identifier, but any
+    licence goes before a bare "all rights reserved". Returns ``path``, the ``keep`` columns that no
+    result replaces, and:
 
     - ``license``: the identifier, or null. Several licence files in one directory pass theirs on
       joined by ``AND``. One that matches no template is ``NOASSERTION``, and hides those above it.
@@ -136,12 +174,15 @@ def scan_licenses(
             F.regexp_extract_all("path", F.lit("([^/]+)/")).alias("directory"),
             is_license_file.alias("is_license_file"),
             _notices(is_license_file).alias("notices"),
+            _paragraphs().alias("paragraphs"),
             F.monotonically_increasing_id().alias("file"),
         )
     )
-    own = _own_licenses(scanned, _term_index(files.sparkSession, templates), min_cosine)
+    notices = _notices_and_runs(scanned, _most_terms(files.sparkSession, templates))
+    own = _own_licenses(notices, _term_index(files.sparkSession, templates), min_cosine)
     license_or_unknown = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
-    judged = materialise(scanned.drop("notices").join(own, "file", "left").withColumn("license", license_or_unknown))
+    judged = scanned.drop("notices", "paragraphs").join(own, "file", "left")
+    judged = materialise(judged.withColumn("license", license_or_unknown))
 
     directories = materialise(judged.where("directory IS NOT NULL").groupBy("directory").count())
     covered = salted_join(judged, _inherited(judged, directories), ["directory"], "left", distinct_by=["file"])

@@ -54,6 +54,17 @@ def test_notices_and_inheritance(spark, at_scale):
     assert_rows(found, [(path, 7, *result) for path, _, *result in TREE + crowd])
 
 
+def test_headers_with_empty_lines_are_scored_whole(spark):
+    rows = [("LICENSE", longest("MIT"), "MIT")]
+    for name in ("ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        for number, gap in enumerate(["\n\n", "\r\n \r\n\r\n\r\n"]):
+            header = re.sub(r"(?<=[.:])\n", gap, longest(name))
+            rows.append((f"{name}/{number}.md", gap.join(["word " * 500, "A tool.", header, "Run it."]), name))
+        rows.append((f"{name}/spaced.py", longest(name).replace("\n", "\n\n"), name))
+    found = scan_licenses(files_of(spark, rows)).select("path", "license", "cosine")
+    assert_rows(found, [(path, name, 1.0) for path, _, name in rows])
+
+
 def test_cosines_are_those_of_dense_vectors_and_the_root_passes_its_licence_on(spark):
     templates = [("A", "licence to copy copy freely"), ("A", "free licence"), ("B", "licence to look only")]
     text = "A licence to copy, to copy and to look"
