@@ -69,11 +69,11 @@ class KneserNeyModel:
     unknown_log_probability: float
 
 
-def train_kneser_ney(texts: DataFrame, order: int = 3, min_longest_count: int = 2) -> KneserNeyModel:
+def train_kneser_ney(texts: DataFrame, order: int = 3, min_longest_count: int = 1) -> KneserNeyModel:
     """Estimate a model from all rows of ``texts``; tokens are words and runs of punctuation, with their case.
 
-    An n-gram of the full ``order`` with under ``min_longest_count`` occurrences gives its whole
-    count to the shorter ones. With no text, every token is unknown and has the probability 1.
+    By default every n-gram is kept. One of the full ``order`` with under ``min_longest_count`` occurrences
+    gives its whole count to the shorter ones. With no text, every token is unknown and has the probability 1.
     """
     if order < 2:
         raise ValueError("The order must be at least 2.")

@@ -44,18 +44,19 @@ def slow_model(counts, min_count):
     return probability
 
 
-def test_perplexities_when_most_ngrams_are_joined(spark, small_dir, at_scale, monkeypatch):
+@pytest.mark.parametrize(("options", "min_count"), [({}, 1), ({"min_longest_count": 2}, 2)], ids=["whole", "pruned"])
+def test_perplexities_when_most_ngrams_are_joined(spark, small_dir, at_scale, monkeypatch, options, min_count):
     monkeypatch.setattr(lookups, "MAX_FREQUENT_KEYS", 100)
     texts = [row["text"].replace("_", " ") for row in table_rows(small_dir, "documents")]
     training = [*sorted(set(texts[:60])), None, ""]
     counts = Counter(gram for text in training for gram in trigrams(text))
-    probability = slow_model(counts, 2)
+    probability = slow_model(counts, min_count)
     words = {gram[-1] for gram in counts} | {"unknown"}
     assert sum(probability(("of", "the", word)) for word in words) == pytest.approx(1)
 
     rows = [*enumerate([*texts[55:70], *ODD_TEXTS[:4], *ODD_TEXTS[-2:]]), (None, "the of"), (None, "the of")]
     found = perplexities(
-        documents(spark, rows, grams="5"), train_kneser_ney(documents(spark, training)), keep=["grams"]
+        documents(spark, rows, grams="5"), train_kneser_ney(documents(spark, training), **options), keep=["grams"]
     )
     logs = [[math.log(probability(gram)) for gram in trigrams(text)] for _, text in rows]
     assert_rows(found, [(row[0], 5, len(log), math.exp(-sum(log) / len(log))) for row, log in zip(rows, logs)])
