@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow.parquet as pq
 
+from clonoseek import workspace
 from clonoseek.operators import skew
 from clonoseek.session import default_settings
 from tests.awkward_tables import TABLES
@@ -24,6 +25,20 @@ def as_if_large(spark):
         yield
 
 
+@contextmanager
+def stored_plans(capsys):
+    """The plans of the tables that are stored within the block, as a list of texts."""
+    plans, write = [], workspace.write_scratch
+
+    def explain_and_write(frame, *parts, **options):
+        frame.explain()
+        plans.append(capsys.readouterr().out)
+        return write(frame, *parts, **options)
+
+    with patch.object(workspace, "write_scratch", explain_and_write):
+        yield plans
+
+
 def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
