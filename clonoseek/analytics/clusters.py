@@ -1,4 +1,7 @@
-"""Groups of beta chains that are linked by single edits."""
+"""Groups of beta chains that are linked by single edits.
+
+As in :mod:`clonoseek.operators.graph`, tables of nodes and groups are joined by shuffles and never broadcast.
+"""
 
 from __future__ import annotations
 
@@ -34,8 +37,8 @@ def _described(leaders: DataFrame, nodes: DataFrame, group: str) -> DataFrame:
     """
     members = leaders.withColumnRenamed("node", "cdr3b")
     figures = "min(cdr3b) label, count(*) size, count_if(is_known) known, count_if(is_observed) observed"
-    groups = members.join(nodes, "cdr3b").groupBy("leader").agg(F.expr(f"struct({figures}) AS {group}"))
-    return salted_join(members, groups, ["leader"])
+    groups = members.hint("merge").join(nodes, "cdr3b").groupBy("leader").agg(F.expr(f"struct({figures}) AS {group}"))
+    return salted_join(members, groups, ["leader"], shuffled=True)
 
 
 def cluster_receptors(observed: DataFrame, entries: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def cluster_receptors(observed: DataFrame, entries: DataFrame) -> DataFrame:
     nodes = _nodes(observed, entries)
     components = graph.connected_components(materialise(single_edit_links(nodes, "cdr3b")))
     return (
-        nodes.join(_described(components, nodes, "cluster"), "cdr3b", "left")
+        nodes.join(_described(components, nodes, "cluster").hint("merge"), "cdr3b", "left")
         .selectExpr("cdr3b", f"coalesce(cluster, {_ALONE}) AS cluster")
         .selectExpr("cdr3b", "cluster.label cluster_label", "cluster.size cluster_size", "cluster.known known_members")
     )
@@ -55,8 +58,8 @@ def spread_labels(observed: DataFrame, entries: DataFrame) -> DataFrame:
     labelled = materialise(
         labelled_betas(entries).groupBy(F.expr("cdr3b AS node")).agg(F.expr("min(epitope) AS label"))
     )
-    reached = graph.nearest_labels(single_edit_links(nodes, "cdr3b"), labelled)
-    return nodes.where("is_observed").select("cdr3b").join(reached.toDF("cdr3b", "hops", "epitope"), "cdr3b", "left")
+    reached = graph.nearest_labels(single_edit_links(nodes, "cdr3b"), labelled).toDF("cdr3b", "hops", "epitope")
+    return nodes.where("is_observed").select("cdr3b").join(reached.hint("merge"), "cdr3b", "left")
 
 
 def find_communities(observed: DataFrame, entries: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -70,25 +73,25 @@ def find_communities(observed: DataFrame, entries: DataFrame, resolution: float
     links = materialise(single_edit_links(nodes, "cdr3b"))
     components = graph.connected_components(links)
 
-    placed = links.join(components.selectExpr("node AS a", "leader"), "a")
+    placed = links.join(components.selectExpr("node AS a", "leader").hint("merge"), "a")
     totals = materialise(placed.groupBy("leader").count())
-    weighed = salted_join(placed, totals.toDF("leader", "total"), ["leader"], row_counts=totals).drop("leader")
-    communities = materialise(graph.modularity_communities(materialise(weighed), resolution))
+    weighed = salted_join(placed, totals.toDF("leader", "total"), ["leader"], row_counts=totals, shuffled=True)
+    communities = materialise(graph.modularity_communities(materialise(weighed.drop("leader")), resolution))
 
     labels = majority_epitopes(entries)
     targets = (
-        communities.join(labels.withColumnRenamed("cdr3b", "node"), "node")
+        communities.join(labels.withColumnRenamed("cdr3b", "node").hint("merge"), "node")
         .groupBy("leader", "epitope")
         .count()
         .groupBy("leader")
         .agg(F.expr("min(struct(-count, epitope)).epitope AS target"), F.expr("max(count) / sum(count) AS share"))
     )
-    linked = salted_join(_described(communities, nodes, "community"), targets, ["leader"], "left").join(
-        _described(components, nodes, "cluster").drop("leader"), "cdr3b"
+    linked = salted_join(_described(communities, nodes, "community"), targets, ["leader"], "left", shuffled=True).join(
+        _described(components, nodes, "cluster").drop("leader").hint("merge"), "cdr3b"
     )
     return (
-        nodes.join(linked, "cdr3b", "left")
-        .join(labels, "cdr3b", "left")
+        nodes.join(linked.hint("merge"), "cdr3b", "left")
+        .join(labels.hint("merge"), "cdr3b", "left")
         .withColumns({group: F.expr(f"coalesce({group}, {_ALONE})") for group in ("cluster", "community")})
         .selectExpr(
             "cdr3b",

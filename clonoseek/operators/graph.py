@@ -2,6 +2,9 @@
 
 An undirected graph is a table with one row ``(a, b)`` per link. Every pass ends in a written
 table, so plans stay short and a lost executor costs at most one pass.
+
+Tables of nodes are joined by shuffles. Each looks small enough to broadcast, but there are several
+per pass, and all of them would be gathered in the one process that runs the application.
 """
 
 from __future__ import annotations
@@ -26,10 +29,14 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 
-def _renamed(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders; a node without one stands for itself."""
+def _renamed(frame: DataFrame, column: str, leaders: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders; a node without one stands for itself.
+
+    ``counts`` has each node and its number of rows, where an earlier step knows them.
+    """
     lookup = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
-    return salted_join(frame, lookup, [column], "left").selectExpr(
+    row_counts = None if counts is None else counts.toDF(column, "count")
+    return salted_join(frame, lookup, [column], "left", row_counts=row_counts, shuffled=True).selectExpr(
         f"* EXCEPT ({column}, _leader)", f"coalesce(_leader, {column}) AS {column}"
     )
 
@@ -105,11 +112,11 @@ def nearest_labels(links: DataFrame, labelled: DataFrame) -> DataFrame:
     wins. This is a breadth-first search from all labelled nodes at once, in which a pass writes
     only the nodes that it reaches.
     """
-    outward = materialise(both_ways(links).join(labelled.selectExpr("node AS b"), "b", "left_anti"))
+    outward = materialise(both_ways(links).join(labelled.selectExpr("node AS b").hint("merge"), "b", "left_anti"))
     layers = [labelled.selectExpr("node", "0 AS hops", "label")]
     while True:
         hops = len(layers)
-        offers = salted_join(outward, layers[-1].selectExpr("node AS a", "label"), ["a"]).selectExpr(
+        offers = salted_join(outward, layers[-1].selectExpr("node AS a", "label"), ["a"], shuffled=True).selectExpr(
             "b AS node", f"{hops} AS hops", "label"
         )
         # A neighbour of the last layer is new, or in that layer, or in the one before.
@@ -132,7 +139,7 @@ def follow_to_roots(parents: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     roots, moved = materialise_and_count(parents.withColumnRenamed("parent", "root"))
     while moved:
         above = roots.selectExpr(*scope, "node AS root", "root AS above")
-        jumped = salted_join(roots, above, [*scope, "root"], "left")
+        jumped = salted_join(roots, above, [*scope, "root"], "left", shuffled=True)
         jumped, moved = materialise_and_count(jumped, "above IS NOT NULL")
         roots = jumped.selectExpr(*scope, "node", "coalesce(above, root) AS root")
     return roots
@@ -152,10 +159,12 @@ def modularity_communities(links: DataFrame, resolution: float = 1.0) -> DataFra
     nodes = graph.selectExpr("a AS node", "a AS leader").distinct()
     merges = []
     while True:
-        volumes = graph.groupBy("a").agg(F.expr("sum(weight) AS volume_a"))
-        between = salted_join(
-            salted_join(graph.where("a <> b"), volumes, ["a"]), volumes.toDF("b", "volume_b"), ["b"]
-        )
+        volumes = materialise(graph.groupBy("a").agg(F.expr("sum(weight) AS volume"), F.expr("count(*) AS count")))
+        # Every link is there in both directions, so a node has as many rows under ``b`` as under ``a``.
+        between, degrees = graph.where("a <> b"), volumes.drop("volume")
+        for end in ("b", "a"):
+            lookup, counts = volumes.selectExpr(f"a AS {end}", f"volume AS volume_{end}"), degrees.toDF(end, "count")
+            between = salted_join(between, lookup, [end], row_counts=counts, shuffled=True)
         gain = f"weight - {resolution}D * (double(volume_a) * volume_b) / (2 * total)"
         best = f"max(struct({gain} AS gain, volume_b, b))"
         wishes, wishing = materialise_and_count(
@@ -164,9 +173,11 @@ def modularity_communities(links: DataFrame, resolution: float = 1.0) -> DataFra
             .where("best.gain >= 0 AND (best.volume_b > volume_a OR best.volume_b = volume_a AND best.b > a)")
             .selectExpr("a AS node", "best.b AS leader")
         )
-        moves = salted_join(wishes, wishes.selectExpr("node AS leader"), ["leader"], "left_anti")
-        merges.append(moves.withColumnRenamed("leader", "parent"))
         if not wishing:
-            return _renamed(nodes, "leader", follow_to_roots(union_all(merges)).withColumnRenamed("root", "leader"))
-        merged = _renamed(_renamed(graph, "a", moves), "b", moves)
+            parents = union_all([*merges, wishes]).withColumnRenamed("leader", "parent")
+            return _renamed(nodes, "leader", follow_to_roots(parents).withColumnRenamed("root", "leader"))
+        moving, counts = wishes.selectExpr("node AS leader"), degrees.toDF("leader", "count")
+        moves = materialise(salted_join(wishes, moving, ["leader"], "left_anti", row_counts=counts, shuffled=True))
+        merges.append(moves)
+        merged = _renamed(_renamed(graph, "a", moves, degrees), "b", moves, degrees)
         graph = materialise(merged.groupBy("a", "b", "total").agg(F.expr("sum(weight) AS weight")))

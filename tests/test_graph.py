@@ -1,6 +1,7 @@
 """Graph algorithms on shapes that defeat naive ones: long chains, hubs and bridged cliques."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -12,7 +13,7 @@ from clonoseek.operators.similarity import single_edit_links
 from clonoseek.plans.clusters import specificity_communities
 from clonoseek.session import default_settings
 from clonoseek.workspace import materialise
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, stored_plans
 
 
 def links_of(spark, pairs):
@@ -95,3 +96,11 @@ def test_communities_partition_the_clusters_and_raise_their_modularity(spark, da
 
 def test_no_chains_give_no_communities(spark, empty_dir):
     assert specificity_communities(spark, empty_dir).collect() == []
+
+
+def test_communities_broadcast_nothing_but_the_bounded_lists_of_hot_keys(spark, capsys):
+    known = spark.createDataFrame([(f"CASS{x}GGGEQF", "ONE") for x in "ACD"], "cdr3b string, epitope string")
+    with stored_plans(capsys) as plans:
+        assert materialise(find_communities(known, known)).count() == 3
+    joins = re.findall("BroadcastHashJoin.*", "".join(plans))
+    assert joins and all("_hot_key" in join for join in joins)
