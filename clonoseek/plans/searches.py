@@ -35,15 +35,15 @@ def entries_for(catalogue: DataFrame, rule: MatchRule) -> DataFrame:
     return catalogue.selectExpr(*rule.columns, *ANNOTATIONS, "source_db")
 
 
+def _stored_entries(catalogue: DataFrame, rule: MatchRule) -> DataFrame:
+    return materialise(entries_for(for_chain_mode(catalogue, rule.chain), rule))
+
+
 def _prepare_sides(
     spark: SparkSession, rule: MatchRule, queries: Callable[[], DataFrame], catalogue: Callable[[], DataFrame]
 ) -> list[DataFrame]:
     """Compute both sides at the same time, and once, since a search reads each of them twice."""
-    return concurrently(
-        spark,
-        lambda: materialise(queries()),
-        lambda: materialise(entries_for(for_chain_mode(catalogue(), rule.chain), rule)),
-    )
+    return concurrently(spark, lambda: materialise(queries()), lambda: _stored_entries(catalogue(), rule))
 
 
 def _upload_hits(queries: DataFrame, entries: DataFrame, rule: MatchRule, folder: str) -> DataFrame:
@@ -139,9 +139,9 @@ def search_query_files(
         raise ValueError("Give an input_dir that holds the query files.")
     folder = run_folder(spark, "search_query_files", output_dir)
     readers = [partial(_read_input, spark, input_dir, name, options, chain) for name, options in inputs.items()]
-    names, entries = _prepare_sides(
-        spark, rule, lambda: union_all(concurrently(spark, *readers)), lambda: load_catalogue(spark, data_dir, keys)
-    )
+    # Each reader stores its own names, so their union needs no further copy.
+    entries, *read = concurrently(spark, lambda: _stored_entries(load_catalogue(spark, data_dir, keys), rule), *readers)
+    names = union_all(read)
 
     status = f"coalesce(max(status), if(bool_or({HAS_ALL_CHAINS}), 'ok', 'no_common_names')) AS status"
     write_csv(names.groupBy("input_name").agg(F.expr(status), *name_counts()), f"{folder}/inputs")

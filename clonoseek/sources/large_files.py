@@ -126,7 +126,8 @@ def read_query_file(
         records = _scan_table(file, path, layout)
 
     claims = uploads.record_claims(records.withColumns(request))
-    queries, count = materialise_and_count(uploads.settle_claims(claims, keep_unpaired and is_fasta_pair))
+    settled = uploads.settle_claims(claims, keep_unpaired and is_fasta_pair)
+    queries, count = materialise_and_count(settled, compression="zstd")
     if not count:
         raise RejectedInput("no_common_names" if is_fasta_pair else "no_sequences", f"{path} gives no {chain} queries.")
     return queries

@@ -4,11 +4,19 @@ Spark splits the files, and their lines are gathered into blocks. A block cannot
 starts inside quotes, so it works out how it ends in either case. Chaining these small summaries
 settles every block's state. A block that starts inside a record then hands that stretch back to the
 block where the record began, and all blocks are parsed independently.
+
+The text is stored once, as blocks, by the tasks that read it. All other tables have one short row per block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clonoseek.functions import delimited
@@ -34,16 +42,34 @@ def _joined_lines(order: str, line: str) -> str:
     return rf"array_join(sort_array(collect_list(struct({order}, {line}))).{line}, '\n')"
 
 
+def _gathered(lines: DataFrame) -> DataFrame:
+    """The consecutive lines of each split as blocks of ``text``. An aggregate would shuffle all of them."""
+    block_size = LINES_PER_BLOCK
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = 0
+        for batch in filter(len, batches):
+            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("location", "split")))
+            splits = [0, *(np.flatnonzero(changes) + 1), len(batch)]
+            starts = np.concatenate([np.arange(start, stop, block_size) for start, stop in pairwise(splits)])
+            runs = pa.ListArray.from_arrays(pa.array([*starts, len(batch)], pa.int32()), batch["value"])
+            texts = pc.binary_join(runs, pa.scalar(b"\n", batch["value"].type))
+            blocks = batch.drop_columns("value").take(starts)
+            yield blocks.append_column("number", pa.array(number + starts)).append_column("text", texts)
+            number += len(batch)
+
+    return (
+        lines.selectExpr("location", "split", "binary(value) AS value")
+        .mapInArrow(gather, "location string, split bigint, number bigint, text binary")
+        .selectExpr("location", "struct(split, number) AS block", "string(text) AS text")
+    )
+
+
 def _blocks(files: DataFrame) -> DataFrame:
     """Each block's decoded ``text``, and whether it ends inside quotes if it starts outside or inside."""
     lines = listing.scan(files.sparkSession.read.format("text").option("lineSep", "\n"), files)
     separator = F.col("separator")
-    blocks = (
-        lines.withColumn("serial", F.monotonically_increasing_id())
-        .groupBy("location", F.expr(f"struct(split, serial DIV {LINES_PER_BLOCK} AS number) AS block"))
-        .agg(F.expr(f"{_joined_lines('serial', 'value')} AS text"))
-        .join(F.broadcast(files.select("location", "separator", "is_latin_1")), "location")
-    )
+    blocks = _gathered(lines).join(F.broadcast(files.select("location", "separator", "is_latin_1")), "location")
     return with_computed(
         blocks,
         text=F.expr("if(is_latin_1, decode(binary(text), 'ISO-8859-1'), try_validate_utf8(text))"),
@@ -71,35 +97,43 @@ def _quote_states(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _whole_records(blocks: DataFrame) -> DataFrame:
-    """Each block's ``grid`` of the records that start in it, with its ``rows`` and ``width``."""
-    separator = F.col("separator")
-    rest_of_record = F.substr(delimited.first_record(F.expr(_AFTER_A_QUOTE), separator), F.lit(2))
-    lead = F.when(F.expr("starts_inside AND problem IS NULL"), rest_of_record)
-    cut = with_computed(blocks.join(materialise(_quote_states(blocks)), _BLOCK), lead=lead)
-    began_in = F.max(F.when(F.col("starts_record"), F.col("block"))).over(_earlier_blocks())
+def _cuts(blocks: DataFrame) -> DataFrame:
+    """Per block: how many characters it has ``handed_back``, and the ``ending`` that later blocks hand to it."""
+    states = materialise(_quote_states(blocks))
+    rest_of_record = F.substr(delimited.first_record(F.expr(_AFTER_A_QUOTE), F.col("separator")), F.lit(2))
+    inside = blocks.join(states.where("starts_inside AND problem IS NULL"), _BLOCK)
+    leads = with_computed(inside, lead=rest_of_record).selectExpr(*_BLOCK, "lead", "lead = text AS is_all_lead")
+    cut = states.join(materialise(leads), _BLOCK, "left")
+    began_in = F.max(F.expr("if(is_all_lead, NULL, block)")).over(_earlier_blocks())
     endings = (
-        cut.selectExpr(*_BLOCK, "lead", "NOT lead <=> text AS starts_record")
-        .select("location", began_in.alias("block"), F.col("block").alias("place"), "lead")
+        cut.select("location", began_in.alias("block"), F.col("block").alias("place"), "lead")
         .where("lead IS NOT NULL")
         .groupBy(_BLOCK)
         .agg(F.expr(f"{_joined_lines('place', 'lead')} AS ending"))
     )
-    own_text = F.expr(r"if(problem IS NULL, concat_ws('\n', substr(text, zeroifnull(length(lead)) + 1), ending), '')")
-    records = delimited.split_records(own_text, separator)
-    grid = F.transform(records, lambda record: delimited.split_fields(record, separator))
-    return with_computed(cut.join(endings, _BLOCK, "left"), grid=grid).selectExpr(
-        *_BLOCK, "problem", "grid", "size(grid) AS rows", "array_max(transform(grid, row -> size(row))) AS width"
-    )
+    return cut.selectExpr(*_BLOCK, "problem", "zeroifnull(length(lead)) AS handed_back").join(endings, _BLOCK, "left")
 
 
-def _headings(grids: DataFrame) -> DataFrame:
-    """The file's ``header`` and the ``rows_before`` for each block; for an unreadable file, only its first block."""
-    file = _whole_file()
-    header = F.min_by(F.expr("get(grid, 0)"), F.expr("if(rows > 0, block, NULL)")).over(file)
+def _grid() -> Column:
+    """The fields of the records that start in a block that is joined to its cuts."""
+    separator = F.col("separator")
+    own_text = F.expr(r"if(problem IS NULL, concat_ws('\n', substr(text, handed_back + 1), ending), '')")
+    return F.transform(delimited.split_records(own_text, separator), lambda one: delimited.split_fields(one, separator))
+
+
+def _headings(blocks: DataFrame) -> DataFrame:
+    """Each block's cuts, ``rows_before`` and its file's ``header``; for an unreadable file, only its first block."""
+    cuts, file = materialise(_cuts(blocks)), _whole_file()
+    shapes = with_computed(blocks.join(cuts, _BLOCK), grid=_grid()).selectExpr(
+        *cuts.columns, "get(grid, 0) opening", "size(grid) rows", "array_max(transform(grid, row -> size(row))) width"
+    )
+    header = F.min_by("opening", F.expr("if(rows > 0, block, NULL)")).over(file)
     too_long = F.when(F.max("width").over(file) > F.array_size(header), "record_too_long")
-    return grids.select(
+    return shapes.select(
         *_BLOCK,
+        "handed_back",
+        "ending",
+        "rows",
         header.alias("header"),
         F.zeroifnull(F.sum("rows").over(_earlier_blocks())).alias("rows_before"),
         F.coalesce("problem", too_long).alias("problem"),
@@ -112,17 +146,18 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     A readable file gives one row per block of its records, and an unreadable one a single row.
     """
-    grids = materialise(_whole_records(materialise(_blocks(files))))
-    headings = materialise(_headings(grids))
-    parts = grids.select(*_BLOCK, "grid").join(headings, _BLOCK).join(F.broadcast(files), "location")
+    blocks = materialise(_blocks(files), compression="zstd")
+    headings = materialise(_headings(blocks))
+    parts = blocks.drop("separator", "is_latin_1").join(headings, _BLOCK).join(F.broadcast(files), "location")
+    records = F.slice(_grid(), F.expr("if(rows_before = 0, 2, 1)"), F.col("rows"))
     return (
         parts.unionByName(files.join(headings, "location", "left_anti"), allowMissingColumns=True)
         .withColumn("problem", F.expr("coalesce(problem, if(header IS NULL, 'no_header', NULL))"))
-        .selectExpr(
+        .select(
             *files.drop("separator", "is_latin_1").columns,
             "problem",
             "header",
-            "if(problem IS NULL, slice(grid, if(rows_before = 0, 2, 1), size(grid)), NULL) AS records",
-            "greatest(rows_before - 1, 0) AS records_before",
+            F.when(F.isnull("problem"), records).alias("records"),
+            F.expr("greatest(rows_before - 1, 0) AS records_before"),
         )
     )

@@ -8,7 +8,7 @@ import pytest
 from clonoseek import read_query_file
 from clonoseek.sources.large_files import RejectedInput
 from tests import brute_force as slow
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, stored_plans
 
 pytestmark = pytest.mark.usefixtures("tiny_splits")
 
@@ -87,3 +87,16 @@ def test_unusable_files_are_refused_like_uploads(spark, tmp_path, name, body, ch
         read_query_file(spark, str(tmp_path / name), chain)
     upload = dict.fromkeys(["alpha_body", "seq_col", "alpha_col", "name_col"])
     assert rejection.value.status == slow.upload_status(upload | {"file_name": name, "body": body, "chain_mode": chain})
+
+
+def test_a_table_is_stored_once_and_its_lines_are_not_shuffled(spark, tmp_path, monkeypatch, capsys):
+    # The notes are made up of random digits, so that every stored copy of them shows.
+    rng, path = random.Random(7), tmp_path / "a.csv"
+    path.write_text("cdr3b,note\n" + "".join(f"CASF,{rng.randbytes(10_000).hex()}\n" for _ in range(100)))
+    monkeypatch.setattr("clonoseek.workspace.shared_folder", lambda _: str(tmp_path / "shared"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    with stored_plans(capsys) as plans:
+        assert read_query_file(spark, str(path)).count() == 100
+    (reading,) = (plan for plan in plans if "FileScan text" in plan)
+    assert "Exchange hashpartitioning" not in reading
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < path.stat().st_size
