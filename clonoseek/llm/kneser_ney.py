@@ -1,71 +1,234 @@
-"""An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), estimated and applied by joins.
+"""An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), estimated and applied in shards.
 
-The model is one weight per n-gram: what seeing it gains over backing off, plus what backing off from
-it costs when it is the next word's context. A text's log probability is the sum of the weights of
-its n-grams, plus that of an unknown word per token. Every lookup is therefore independent of the
-others, and shards of the model answer them in any order.
+A text's log probability is that of an unknown word per token, plus one weight per n-gram: what seeing
+it gains over backing off, and what backing off from it costs when it is the next word's context.
+Every lookup is therefore independent of the others, and shards of the model answer them in any order.
+
+An n-gram's home is the shard of its last two words, so one question per token settles all orders
+but the first. Tasks know the most frequent words, a fixed number of them, by short ranks and with
+their weights. All other words go by their hashes and are looked up in shards too. The texts that
+are scored never move.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clonoseek.llm.lookups import WeightTable, sum_weights
-from clonoseek.llm.texts import Characters, gram_keys, text_chunks, utf8, with_carried, with_history, words_and_marks
+from clonoseek.llm import shards
+from clonoseek.llm.lookups import BloomFilter, split_by_use
+from clonoseek.llm.shards import PARCELS, Rows, gathered, keys_of, opened, parcels, pieces_of, resharded, rows_of, taken
+from clonoseek.llm.texts import (
+    Characters,
+    carried,
+    segment_sums,
+    text_chunks,
+    utf8,
+    with_carried,
+    with_history,
+    words_and_marks,
+)
 from clonoseek.operators.ordering import union_all
-from clonoseek.operators.skew import salted_join
-from clonoseek.workspace import materialise
+from clonoseek.workspace import materialise, short_lived
+
+# Texts are scored in turns of at least so many bytes, and only one turn's questions are on disk at a time.
+MIN_BYTES_PER_TURN = 2**24
+_MAX_TURNS = 6
+
+# A shard that is asked more than this many questions per row of its own is copied to several tasks.
+_QUESTIONS_PER_ROW = 4
+_ANSWERS_AT_ONCE = 2**21
 
 # Arbitrary hashes for the marks before and after every text.
 _START, _END = 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D
+_UNKNOWN = -1
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def _grams(texts: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The n-gram that ends at each token and at both marks."""
+def _words(width: int) -> list[str]:
+    """The columns of an n-gram, numbered back from its last word."""
+    return [f"w{place}" for place in reversed(range(width))]
+
+
+def _marked(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's tokens between the two marks, and each text's bounds."""
     tokens = words_and_marks(Characters(texts))
     marked = np.insert(tokens.hashes, np.repeat(tokens.bounds, 2)[1:-1], np.tile([_START, _END], len(texts)))
-    bounds = tokens.bounds + 2 * np.arange(len(tokens.bounds))
-    return with_history(marked, bounds, order, _START), bounds
+    return marked, tokens.bounds + 2 * np.arange(len(tokens.bounds))
+
+
+class _Vocabulary(NamedTuple):
+    """The hashes of the frequent words, by falling frequency, and a filter of all other words."""
+
+    frequent: pd.Index
+    rare: BloomFilter
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        """A frequent word's rank, a rare one's hash, or ``_UNKNOWN``."""
+        ids = self.frequent.get_indexer(hashes)
+        others = hashes[ids < 0]
+        ids[ids < 0] = np.where(self.rare.may_hold(others), others, _UNKNOWN)
+        return ids
+
+    def is_rank(self, ids: np.ndarray) -> np.ndarray:
+        return (ids >= 0) & (ids < len(self.frequent))
+
+    def grams(self, texts: list[bytes], order: int) -> tuple[Rows, np.ndarray]:
+        """The n-gram that ends at each token and at both marks, and each text's bounds."""
+        hashes, bounds = _marked(texts)
+        ids = self.ids(hashes)
+        return dict(zip(_words(order), with_history(ids, bounds, order, ids[0]))), bounds
+
+
+def _vocabulary(texts: DataFrame) -> tuple[_Vocabulary, int]:
+    """The words of all texts, and their number of tokens."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunk in text_chunks(batches):
+            yield pa.record_batch(list(np.unique(_marked(chunk)[0], return_counts=True)), ["key", "uses"])
 
+    counts = texts.mapInArrow(count, "key bigint, uses bigint").groupBy("key").agg(F.expr("sum(uses) AS uses"))
+    with short_lived(counts) as words:
+        frequent, _, rare = split_by_use(words)
+        ranked = frequent.toArrow().sort_by([("uses", "descending"), ("key", "ascending")])
+        tokens = words.selectExpr("zeroifnull(sum(uses))").first()[0]
+    return _Vocabulary(pd.Index(ranked["key"].to_numpy()), rare), tokens
 
-def _keys_of_all_orders(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    grams, bounds = _grams(texts, order)
-    return np.column_stack([gram_keys(grams[start:]) for start in range(order)]).ravel(), bounds * order
 
+def _grouped(rows: Rows, names: Sequence[str]) -> tuple[Rows, np.ndarray]:
+    """The distinct values of the named columns, and the number of each row's value."""
+    groups, keys = pd.factorize(keys_of(rows, names))
+    examples = np.empty(len(keys), np.intp)
+    examples[groups] = np.arange(len(groups))
+    return {name: rows[name][examples] for name in names}, groups
 
-def _discount(counts_of_counts: Sequence[int]) -> Column:
-    """What is taken from the count ``n``, given how many n-grams have the counts 1 to 4."""
+
+def _summed(grams: Rows, width: int) -> Rows:
+    """The distinct endings of this width, each with the sum of its rows' ``n``, or else their number."""
+    distinct, groups = _grouped(grams, _words(width))
+    distinct["n"] = np.bincount(groups, grams.get("n")).astype(np.int64)
+    # Runs of one word take far less room in a parcel.
+    return taken(distinct, np.argsort(distinct["w1"].astype(np.uint16), kind="stable"))
+
+
+def _count_levels(home: pa.Table, order: int, count: int) -> Iterator[pa.RecordBatch]:
+    """Count a home's n-grams of each width. Pairs go on to their last word's shard, longer ones to their context's."""
+    grams = rows_of(home, order)
+    for width in range(order, 1, -1):
+        grams = _summed(grams, width)
+        yield from parcels(grams, _words(width)[:-1] if width > 2 else _words(1), count, width)
+        # A shorter n-gram counts once for each distinct word that it follows.
+        del grams["n"]
+
+
+def _count_words(shard: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    """Count the pairs that end in each word, and send them on with that count to their context's shard."""
+    pairs = rows_of(shard, 2)
+    words, groups = _grouped(pairs, _words(1))
+    words["n"] = np.bincount(groups)
+    yield from parcels(words, _words(1), count, 1)
+    yield from parcels(pairs | {"last_n": words["n"][groups]}, _words(2)[:-1], count, 2)
+
+
+def _counts_of_counts(levels: DataFrame, order: int) -> np.ndarray:
+    """How many n-grams of each width have each count, where 5 stands for all counts from 5."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, parcel in zip(batch["part"].to_pylist(), batch["parcel"]):
+                grams = np.bincount(np.minimum(opened(parcel)["n"], 5))
+                yield pa.record_batch({"width": np.full(len(grams), width), "n": np.arange(len(grams)), "grams": grams})
+
+    tallies = levels.mapInArrow(tally, "width bigint, n bigint, grams bigint").groupBy("width", "n").sum("grams")
+    having = np.zeros((order + 1, 6), np.int64)
+    for width, n, grams in tallies.collect():
+        having[width, n] = grams
+    return having
+
+
+def _discount(counts: np.ndarray, having: np.ndarray) -> np.ndarray:
+    """What is taken from each of ``counts``, given how many n-grams of that width have each count."""
     discounts = _DEFAULT_DISCOUNTS
-    if all(counts_of_counts):
-        base = counts_of_counts[0] / (counts_of_counts[0] + 2 * counts_of_counts[1])
-        estimates = [n - (n + 1) * base * counts_of_counts[n] / counts_of_counts[n - 1] for n in (1, 2, 3)]
+    if having[1:5].all():
+        base = having[1] / (having[1] + 2 * having[2])
+        estimates = [n - (n + 1) * base * having[n + 1] / having[n] for n in (1, 2, 3)]
         discounts = estimates if min(estimates) > 0 else discounts
-    return F.lit(list(discounts))[F.least("n", F.lit(3)) - 1]
+    return np.take(discounts, np.minimum(counts, 3) - 1)
 
 
-def _stored_level(counts: DataFrame) -> DataFrame:
-    """Store the counts of one order, and add each one's ``discount``."""
-    seen = Observation()
-    stored = materialise(counts.observe(seen, *(F.count_if(F.col("n") == n).alias(str(n)) for n in range(1, 5))))
-    return stored.withColumn("discount", _discount([seen.get[str(n)] for n in range(1, 5)]))
+def _unknown_probability(having: np.ndarray) -> float:
+    """What the words' discounts free, shared among all known words and one unknown."""
+    kinds, total = having[1].sum(), having[2].sum()
+    return having[1, 1:] @ _discount(np.arange(1, 6), having[1]) / total / (kinds + 1) if kinds else 1.0
+
+
+def _estimate(shard: pa.Table, having: np.ndarray, min_longest_count: int, count: int) -> Iterator[pa.RecordBatch]:
+    """Discount the followers of a shard's contexts, and send both home.
+
+    An n-gram's part is its width, and its probability is ``(kept + freed * below) / total``, where
+    ``below`` is that of its ending. Words and contexts have their ``weight``, under their negated width.
+    """
+    order, unknown = len(having) - 1, _unknown_probability(having)
+
+    def own_share(counts: np.ndarray) -> np.ndarray:
+        return (counts - _discount(counts, having[1])) / having[2].sum()
+
+    if words := rows_of(shard, 1):
+        yield from parcels({"w0": words["w0"], "weight": np.log1p(own_share(words["n"]) / unknown)}, ["w0"], count, -1)
+    for width in range(2, order + 1):
+        if not (grams := rows_of(shard, width)):
+            continue
+        # Side by side, the followers of a context take far less room.
+        grams = taken(grams, np.lexsort([grams[name] for name in _words(width)[:-1]]))
+        contexts, groups = _grouped(grams, _words(width)[:-1])
+        counts = grams.pop("n")
+        discounts = _discount(counts, having[width])
+        if width == order:
+            discounts = np.where(counts < min_longest_count, counts, discounts)
+        freed, total = np.bincount(groups, discounts), np.bincount(groups, counts)
+        contexts = dict(zip(_words(width - 1), contexts.values()), weight=np.log(freed / total))
+        yield from parcels(contexts, _words(width - 1)[-2:], count, 1 - width)
+
+        grams |= {"kept": counts - discounts, "freed": freed[groups]}
+        if width < order:
+            grams["total"] = total[groups]
+        if width == 2:
+            grams["below"] = own_share(grams.pop("last_n")) + unknown
+        grams = taken(grams, counts > discounts)
+        yield from parcels(grams, _words(2), count, width)
+
+
+def _frequent_weights(table: DataFrame, frequent: int) -> np.ndarray:
+    """The weight of each frequent word, and a last one of 0."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(opened(parcel)) for batch in batches for parcel in batch["parcel"])
+
+    words = table.where("part = -1").mapInArrow(unpack, "w0 bigint, weight double")
+    ranked = words.where(f"w0 >= 0 AND w0 < {frequent}").toArrow()
+    return np.bincount(ranked["w0"].to_numpy(), ranked["weight"].to_numpy(), frequent + 1).astype(np.float64)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The weights of the n-grams up to ``order``, and the natural logarithm of an unknown word's probability."""
+    """The stored parcels of all n-grams up to ``order``, and what tasks know of single words."""
 
     order: int
-    table: WeightTable
+    table: DataFrame
+    shard_count: int
+    vocabulary: _Vocabulary
+    frequent_weights: np.ndarray
     unknown_log_probability: float
 
 
@@ -77,57 +240,139 @@ def train_kneser_ney(texts: DataFrame, order: int = 3, min_longest_count: int =
     """
     if order < 2:
         raise ValueError("The order must be at least 2.")
-    words = [f"w{place}" for place in range(order)]
+    spark, rows_per_shard = texts.sparkSession, shards.ROWS_PER_SHARD
 
-    def longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, chunk in text_chunks(batches):
-            grams, _ = _grams(chunk, order)
-            yield pa.record_batch(grams, words).filter(grams[-1] != _START)
+    with shards.prompt_shuffle_cleanup(spark), ExitStack() as until_trained:
+        with short_lived(texts.select(utf8())) as stored:
+            vocabulary, tokens = _vocabulary(stored)
+            count = max(math.ceil(tokens / rows_per_shard), spark.sparkContext.defaultParallelism)
 
-    def weights_of(grams: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-        padded = ["0L"] * (order - len(columns)) + list(columns)
-        return grams.selectExpr(*padded, weight, "uses").toDF(*words, "weight", "uses")
+            def predicted(chunk: list[bytes]) -> Rows:
+                grams, bounds = vocabulary.grams(chunk, order)
+                return {name: np.delete(column, bounds[:-1]) for name, column in grams.items()}
 
-    occurrences = texts.select(utf8()).mapInArrow(longest_grams, ", ".join(f"{word} bigint" for word in words))
-    levels = [_stored_level(occurrences.groupBy(words).agg(F.expr("count(*) AS n"))).withColumn("uses", F.col("n"))]
-    for start in range(1, order):
-        # A shorter n-gram counts once for each distinct word that it follows.
-        shorter = levels[0].groupBy(words[start:]).agg(F.expr("count(*) AS n"), F.expr("sum(uses) AS uses"))
-        levels.insert(0, _stored_level(shorter))
-    levels[-1] = levels[-1].withColumn("discount", F.expr(f"if(n < {min_longest_count}, n, discount)"))
-
-    kinds, total, freed = levels[0].selectExpr("count(*)", "coalesce(sum(n), 1)", "coalesce(sum(discount), 1)").first()
-    unknown = freed / total / (kinds + 1)
-    own_share = "(n - discount) / total"
-    lower = levels[0].withColumns({"total": F.lit(total), "backed_off": F.lit(unknown)})
-    parts = [weights_of(lower, words[-1:], f"log1p({own_share} / backed_off)")]
-    for width, level in enumerate(levels[1:], 2):
-        gram = words[-width:]
-        context, suffix = gram[:-1], gram[1:]
-        sums = "count(*) count", "sum(n) total", "sum(discount) / sum(n) left_over", "sum(uses) uses"
-        contexts = level.groupBy(context).agg(*map(F.expr, sums), F.expr("bool_or(n > discount) AS predicts"))
-        contexts = materialise(contexts.where("predicts"))
-        kept = salted_join(level.where("n > discount"), contexts.drop("uses", "count"), context, row_counts=contexts)
-        below = lower.selectExpr(*suffix, f"{own_share} + backed_off AS below")
-        kept = salted_join(kept, below, suffix, row_counts=lower.withColumnRenamed("n", "count"))
-        lower = materialise(kept.selectExpr(*gram, "n", "discount", "total", "uses", "left_over * below AS backed_off"))
-        parts.append(weights_of(lower, gram, f"log1p({own_share} / backed_off)"))
-        parts.append(weights_of(contexts, context, "ln(left_over)"))
-
-    def key_of(*columns: pa.Array) -> pa.Array:
-        return pa.array(gram_keys([column.to_numpy() for column in columns]))
-
-    keyed = union_all(parts).select(F.arrow_udf(key_of, "bigint")(*words).alias("key"), "weight", "uses")
-    weights = materialise(keyed.groupBy("key").agg(F.expr("sum(weight) AS weight"), F.expr("max(uses) AS uses")))
-    return KneserNeyModel(order, WeightTable(weights, partial(_keys_of_all_orders, order=order)), math.log(unknown))
+            def longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for grams in gathered((predicted(chunk) for _, chunk in text_chunks(batches)), rows_per_shard):
+                    yield from parcels(_summed(grams, order), _words(2), count, order)
+
+            homes = stored.mapInArrow(longest_grams, PARCELS)
+            counted = resharded(homes, partial(_count_levels, order=order, count=count))
+            counted = until_trained.enter_context(short_lived(counted))
+        shortest = resharded(counted.where("part = 2"), partial(_count_words, count=count))
+        levels = counted.where("part > 2").union(until_trained.enter_context(short_lived(shortest)))
+        having = _counts_of_counts(levels, order)
+        estimate = partial(_estimate, having=having, min_longest_count=min_longest_count, count=count)
+        table = union_all([materialise(resharded(levels.where(due), estimate)) for due in shards.passes(spark, count)])
+    weights = _frequent_weights(table, len(vocabulary.frequent))
+    return KneserNeyModel(order, table, count, vocabulary, weights, math.log(_unknown_probability(having)))
+
+
+def _weights(home: pa.Table, order: int) -> Iterator[tuple[int, pd.Index, np.ndarray]]:
+    """Each part of a shard as its width, its keys, and their weights with a last one of 0."""
+    for width in range(1, order + 1):
+        if weighed := rows_of(home, -width):
+            places, keys = pd.factorize(keys_of(weighed, _words(width)))
+            yield width, pd.Index(keys), np.bincount(places, weighed["weight"], len(keys) + 1)
+    keys = probabilities = None
+    for width in range(2, order + 1):
+        if not (grams := rows_of(home, width)):
+            return
+        below = grams["below"] if width == 2 else probabilities[keys.get_indexer(keys_of(grams, _words(width - 1)))]
+        keys, backed_off = pd.Index(keys_of(grams, _words(width))), grams["freed"] * below
+        if width < order:
+            probabilities = (grams["kept"] + backed_off) / grams["total"]
+        yield width, keys, np.append(np.log1p(grams["kept"] / backed_off), 0.0)
+
+
+def _scan(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
+    """From one reading: each ``text`` with the total of its frequent words, and parcels of what is ``asked``."""
+    order, count, vocabulary, weights = model.order, model.shard_count, model.vocabulary, model.frequent_weights
+    rows_per_shard = shards.ROWS_PER_SHARD
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = []
+
+        def read(rows: pa.RecordBatch, chunk: list[bytes]) -> Rows:
+            grams, bounds = vocabulary.grams(chunk, order)
+            totals = segment_sums(weights[np.where(vocabulary.is_rank(grams["w0"]), grams["w0"], -1)], bounds)
+            figures = [*rows.columns, np.diff(bounds) - 1, totals]
+            texts.append(pa.record_batch(figures, ["carried", "row", "n_tokens", "total"]).to_struct_array())
+            return grams | {"row": np.repeat(rows["row"].to_numpy(), np.diff(bounds))}
+
+        for grams in gathered((read(*chunk) for chunk in text_chunks(batches)), rows_per_shard):
+            is_known = grams["w0"] != _UNKNOWN
+            rare = taken({name: grams[name] for name in ("w0", "row")}, is_known & ~vocabulary.is_rank(grams["w0"]))
+            grams = taken(grams, is_known & (grams["w1"] != _UNKNOWN))
+            for text in texts:
+                yield pa.record_batch([text, pa.nulls(len(text), shards.PARCEL_TYPE)], ["text", "asked"])
+            for asked in (*parcels(rare, _words(1), count, 1), *parcels(grams, _words(2), count, order)):
+                yield pa.record_batch([pa.nulls(len(asked), texts[0].type), asked.to_struct_array()], ["text", "asked"])
+            texts.clear()
+
+    numbered = docs.select("carried", F.monotonically_increasing_id().alias("row"), "text")
+    both = "struct(carried, row, 0L AS n_tokens, 0D AS total) AS text", f"CAST(NULL AS struct<{PARCELS}>) AS asked"
+    return numbered.mapInArrow(scan, numbered.selectExpr(*both).schema.toNullable())
+
+
+def _per_text(answers: Rows) -> Rows:
+    places, rows = pd.factorize(answers["row"])
+    return {"row": rows, "total": np.bincount(places, answers["total"])}
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(row, answered)`` from the parcels of answers that some texts have got."""
+    sums = {"row": np.zeros(0, np.int64), "total": np.zeros(0)}
+    for answers in gathered((opened(one) for batch in batches for one in batch["parcel"]), _ANSWERS_AT_ONCE):
+        sums = _per_text({name: np.append(column, answers[name]) for name, column in sums.items()})
+    yield pa.record_batch(list(sums.values()), ["row", "answered"])
+
+
+def _answers(asked: DataFrame, homes: DataFrame, order: int) -> DataFrame:
+    """Parcels, sharded by ``row``, of the ``total`` weight that each shard of ``homes`` has for each text."""
+    rows_per_shard, cores = shards.ROWS_PER_SHARD, asked.sparkSession.sparkContext.defaultParallelism
+
+    def answer(questions: pa.Table, home: pa.Table) -> pa.Table:
+        tables, sums = list(_weights(home, order)), []
+        for part, widths in ((1, [1]), (order, range(2, order + 1))):
+            for grams in gathered(pieces_of(questions, part), rows_per_shard // 8):
+                keys, totals = {width: keys_of(grams, _words(width)) for width in widths}, np.zeros(len(grams["row"]))
+                for width, known, weights in tables:
+                    if width in keys:
+                        totals += weights[known.get_indexer(keys[width])]
+                sums.append(_per_text({"row": grams["row"], "total": totals}))
+        packed = [batch for rows in gathered(sums, rows_per_shard) for batch in parcels(rows, ["row"], cores, 0)]
+        return pa.Table.from_batches(packed, pa.schema(list(shards.PARCEL_TYPE)))
+
+    needed = F.expr(f"ceil(sum(size) / {_QUESTIONS_PER_ROW * rows_per_shard}) AS slices")
+    slices = F.broadcast(asked.groupBy("shard").agg(needed))
+    dealt = asked.join(slices, "shard").selectExpr("shard", "pmod(xxhash64(parcel), slices) slice", "part", "parcel")
+    copied = homes.join(slices, "shard").selectExpr("shard", "explode(sequence(0, slices - 1)) slice", "part", "parcel")
+    meetings = dealt.groupBy("shard", "slice").cogroup(copied.groupBy("shard", "slice"))
+    return meetings.applyInArrow(answer, PARCELS)
+
+
+def _scored(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
+    """The stored ``carried``, ``n_tokens`` and ``perplexity`` of some texts."""
+    with short_lived(_scan(docs, model)) as scanned, ExitStack() as until_scored:
+        texts, asked = scanned.select("text.*").dropna(subset="row"), scanned.select("asked.*")
+        answers = [
+            until_scored.enter_context(short_lived(_answers(asked.where(due), model.table.where(due), model.order)))
+            for due in shards.passes(docs.sparkSession, model.shard_count)
+        ]
+        answered = union_all(answers).groupBy("shard").applyInArrow(_add_up, "row bigint, answered double")
+        perplexity = F.exp(F.expr("-(total + zeroifnull(answered)) / n_tokens") - model.unknown_log_probability)
+        whole = texts.join(answered.hint("merge"), "row", "left")
+        return materialise(whole.select("carried", "n_tokens", perplexity.alias("perplexity")))
 
 
 def perplexities(docs: DataFrame, model: KneserNeyModel, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the ``keep`` columns, ``n_tokens`` and ``perplexity`` for every row's whole text.
 
-    The end of a text is a token, so a null or empty text has one.
+    The end of a text is a token, so a null or empty text has one. ``docs`` is read once per turn,
+    and must give the same rows each time.
     """
-    tokens = F.expr(f"grams.keys DIV {model.order} - 1")
-    perplexity = F.exp(-F.col("grams.total") / tokens - model.unknown_log_probability)
-    summed = sum_weights(docs, ["doc_id", *keep], grams=model.table)
-    return with_carried(summed, tokens.alias("n_tokens"), perplexity.alias("perplexity"))
+    source = docs.select(carried("doc_id", *keep), utf8())
+    turns = min(source.selectExpr("zeroifnull(sum(length(text)))").first()[0] // MIN_BYTES_PER_TURN + 1, _MAX_TURNS)
+    with shards.prompt_shuffle_cleanup(docs.sparkSession):
+        scored = [_scored(source.where(f"pmod(xxhash64(text), {turns}) = {turn}"), model) for turn in range(turns)]
+    return with_carried(union_all(scored), "n_tokens", "perplexity")

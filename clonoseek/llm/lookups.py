@@ -87,18 +87,23 @@ class _LocalPart(NamedTuple):
         }).to_struct_array()
 
 
-def _split(table: WeightTable) -> tuple[_LocalPart, DataFrame]:
-    """The part of a table for the tasks, and the rare rest."""
+def split_by_use(keys: DataFrame) -> tuple[DataFrame, DataFrame, BloomFilter]:
+    """The frequent rows of a stored table with ``key`` and ``uses``, the rare rest, and a filter of that rest."""
     tier = F.expr("floor(4 * log2(greatest(uses, 1)))")
-    tiers, room = sorted(table.weights.groupBy(tier).count().collect()), MAX_FREQUENT_KEYS
+    tiers, room = sorted(keys.groupBy(tier).count().collect()), MAX_FREQUENT_KEYS
     while tiers and tiers[-1][1] <= room:
         room -= tiers.pop()[1]
     is_rare = tier <= (tiers[-1][0] if tiers else -1)
-    frequent = table.weights.where(~is_rare).select("key", "weight").toArrow()
-    rare = table.weights.where(is_rare).select("key", "weight")
+    rare = keys.where(is_rare)
+    return keys.where(~is_rare), rare, bloom_filter(rare.select("key"), sum(count for _, count in tiers))
+
+
+def _split(table: WeightTable) -> tuple[_LocalPart, DataFrame]:
+    """The part of a table for the tasks, and the rare rest."""
+    frequent, rare, in_rest = split_by_use(table.weights)
+    frequent, rare = frequent.select("key", "weight").toArrow(), rare.select("key", "weight")
     # A key that is not found has the place -1, and so the weight 0.
     weights = np.append(frequent["weight"].to_numpy(), 0.0)
-    in_rest = bloom_filter(rare.select("key"), sum(count for _, count in tiers))
     return _LocalPart(table.keys_of, pd.Index(frequent["key"].to_numpy()), weights, in_rest), rare
 
 

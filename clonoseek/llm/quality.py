@@ -3,20 +3,24 @@
 Perplexities differ between languages, so each language has its own limit. It comes from a quantile
 of that language's trusted documents that the model was not trained on. The share of good text that
 is lost is therefore known, and does not depend on how much junk the corpus holds.
+
+Every trusted text is used, however many there are: three in four train the model, and the others set the limits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clonoseek.llm.kneser_ney import perplexities, train_kneser_ney
-from clonoseek.llm.sampling import sample_per_class, text_hash
+from clonoseek.llm.lookups import bloom_filter
+from clonoseek.llm.sampling import draw, text_hash
 from clonoseek.llm.texts import carried, with_carried
-from clonoseek.operators.skew import salted_join, spread
-from clonoseek.workspace import materialise
+from clonoseek.operators.skew import salted_join
+from clonoseek.workspace import materialise, materialise_and_count
 
 MIN_CONTROL_DOCUMENTS = 5
 
@@ -25,6 +29,20 @@ _TRAINING_SHARE = 0.75
 _STEPS = 100
 
 
+def _training_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Each trusted text that is not held out, once. A filter of their hashes keeps other texts out of the shuffle."""
+    hashes = docs.select("doc_id", text_hash()).join(trusted_ids, "doc_id").select("text_hash")
+    chosen, count = materialise_and_count(hashes.where(draw("split") < _TRAINING_SHARE).distinct())
+    in_chosen = bloom_filter(chosen, count)
+
+    @F.arrow_udf("boolean")
+    def may_be_chosen(keys: pa.Array) -> pa.Array:
+        return pa.array(in_chosen.may_hold(keys.to_numpy()))
+
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), text_hash()).where(may_be_chosen("text_hash"))
+    return texts.dropDuplicates(["text_hash"]).join(chosen.hint("merge"), "text_hash").select("text")
+
+
 def _language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """``(language, typical, count)``: the quantile among the unseen trusted documents, or else among all."""
     histogram = scored.groupBy("language", F.expr(f"ceil(ln(perplexity) * {_STEPS}) AS step")).agg(
@@ -45,7 +63,6 @@ def judge_quality(
     quantile: float = 0.9,
     token_spread: float = 6.0,
     order: int = 3,
-    max_training_bytes: int = 10_000_000,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Judge every row of ``(doc_id, text, lang)`` by a model of the documents whose ``doc_id`` is in ``trusted``.
@@ -60,20 +77,17 @@ def judge_quality(
         quantile: The share of unseen trusted documents whose perplexity is at most the language's limit.
         token_spread: A short text's perplexity varies more by chance, so the limit for ``n`` tokens
             is raised by the factor ``exp(token_spread / sqrt(n))``.
-        max_training_bytes: The average size of the sample of whole trusted texts that the model learns from.
     """
     trusted_ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    sample = sample_per_class(docs, "trusted", int(max_training_bytes / _TRAINING_SHARE), trusted_ids)
-    training = sample.where(F.col("draw") < _TRAINING_SHARE)
-    model = train_kneser_ney(spread(training.select("text")), order)
+    model = train_kneser_ney(_training_texts(docs, trusted_ids), order)
 
     language = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language")
     rows = docs.select("doc_id", "text", language, text_hash(), carried("doc_id", *keep))
+    is_control = F.col("trusted") & (draw("split") >= _TRAINING_SHARE)
     scored = materialise(
         perplexities(rows, model, ["language", "text_hash", "carried"])
-        .join(F.broadcast(training.select("text_hash", "draw")), "text_hash", "left")
         .join(trusted_ids, "doc_id", "left")
-        .selectExpr("carried", "language", "n_tokens", "perplexity", "trusted AND draw IS NULL AS is_control")
+        .select("carried", "language", "n_tokens", "perplexity", is_control.alias("is_control"))
     )
     quantiles = materialise(_language_quantiles(scored.where("n_tokens > 1"), quantile))
     limit = F.col("typical") * F.exp(token_spread / F.sqrt("n_tokens"))

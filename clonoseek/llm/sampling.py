@@ -22,7 +22,8 @@ def text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
 
 
-def _draw(purpose: str) -> Column:
+def draw(purpose: str) -> Column:
+    """A uniform number from [0, 1) that depends only on ``text_hash`` and the purpose."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "text_hash"), 11) / 2.0**53
 
 
@@ -45,6 +46,6 @@ def sample_per_class(docs: DataFrame, label: str, max_bytes: int, labels: DataFr
         raise ValueError(f"{label} has more than {MAX_CLASSES} values, which is too many classes.")
     rates = {name: min(1.0, max_bytes / size, MAX_SAMPLED_TEXTS / len(classes) / n) for name, size, n in classes}
     rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col(label)] if rates else F.lit(1.0)
-    chosen = texts.where(_draw("sample") < rate).select(label, "text_hash", (1 / rate).alias("weight"))
+    chosen = texts.where(draw("sample") < rate).select(label, "text_hash", (1 / rate).alias("weight"))
     whole = docs.select(F.coalesce("text", F.lit("")).alias("text"), text_hash())
-    return materialise(whole.join(F.broadcast(chosen), "text_hash").distinct().withColumn("draw", _draw("split")))
+    return materialise(whole.join(F.broadcast(chosen), "text_hash").distinct().withColumn("draw", draw("split")))

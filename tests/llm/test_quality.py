@@ -5,12 +5,14 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from clonoseek.llm import lookups
+from clonoseek.llm import kneser_ney, lookups, quality, shards
 from clonoseek.llm.kneser_ney import perplexities, train_kneser_ney
 from clonoseek.llm.quality import judge_quality
 from clonoseek.llm.queries import trusted_documents
+from clonoseek.llm.sampling import draw, text_hash
 from clonoseek.sources.tables import read_table
 from tests.helpers import assert_rows, table_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -85,3 +87,33 @@ def test_empty_tables(spark):
     assert judge_quality(nothing, nothing).collect() == []
     untrusted = judge_quality(documents(spark, [prose(1, 9), "?!", None], lang="'aa'"), nothing)
     assert_rows(untrusted.select("doc_id", "kept"), [(0, True), (1, True), (2, False)])
+
+
+def test_every_trusted_text_that_is_not_held_out_trains_the_model(spark, monkeypatch):
+    # Made-up texts, padded with blanks to 24 MB in all. Each has a copy, and a fifth are not trusted.
+    docs = spark.range(600).selectExpr("id doc_id", "'w' || (id % 300) || repeat(' ', 80000) text", "'aa' lang")
+    trusted, learned = docs.where("doc_id % 5 > 0"), []
+    monkeypatch.setattr(
+        quality, "train_kneser_ney", lambda texts, order: learned.append(texts) or train_kneser_ney(texts, order)
+    )
+    assert judge_quality(docs, trusted).count() == 600
+    expected = trusted.select("text", text_hash()).where(draw("split") < 0.75).selectExpr("trim(text)").distinct()
+    assert_rows(learned[0].selectExpr("trim(text)"), expected.collect())
+    assert expected.count() > 160
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_perplexities_do_not_depend_on_shards_or_turns(spark, monkeypatch, order):
+    training = documents(spark, [prose(seed, 300) for seed in range(5)])
+    docs = documents(spark, [*(prose(seed, 200) for seed in range(3, 9)), *["ka lo " * 900] * 6, "zz", None])
+    expected = perplexities(docs, train_kneser_ney(training, order)).collect()
+    monkeypatch.setattr(lookups, "MAX_FREQUENT_KEYS", 5)
+    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 100)
+    monkeypatch.setattr(kneser_ney, "MIN_BYTES_PER_TURN", 25_000)
+    assert_rows(perplexities(docs, train_kneser_ney(training, order)), expected)
+
+
+def test_a_parcel_keeps_small_and_wide_integers():
+    rows = {"word": np.array([0, -1, 7, 2**31, -(2**63), 2**63 - 1]), "weight": np.linspace(0, 1, 6)}
+    (batch,) = shards.parcels(rows, ["word"], 1, 0)
+    np.testing.assert_equal(shards.opened(batch["parcel"][0]), rows)
