@@ -17,11 +17,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ from clonoseek.llm.texts import (
     words_and_marks,
 )
 from clonoseek.operators.ordering import union_all
-from clonoseek.workspace import materialise, short_lived
+from clonoseek.session import short_lived_broadcast
+from clonoseek.workspace import Pile, materialise, short_lived, short_lived_piles
 
 # Texts are scored in turns of at least so many bytes, and only one turn's questions are on disk at a time.
 MIN_BYTES_PER_TURN = 2**24
@@ -48,6 +51,7 @@ _MAX_TURNS = 6
 # A shard that is asked more than this many questions per row of its own is copied to several tasks.
 _QUESTIONS_PER_ROW = 4
 _ANSWERS_AT_ONCE = 2**21
+_COUNTS_AT_ONCE = 2**20
 
 # Arbitrary hashes for the marks before and after every text.
 _START, _END = 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D
@@ -106,6 +110,10 @@ def _vocabulary(texts: DataFrame) -> tuple[_Vocabulary, int]:
     return _Vocabulary(pd.Index(ranked["key"].to_numpy()), rare), tokens
 
 
+def _bytes(texts: DataFrame) -> int:
+    return texts.selectExpr("zeroifnull(sum(length(text)))").first()[0]
+
+
 def _grouped(rows: Rows, names: Sequence[str]) -> tuple[Rows, np.ndarray]:
     """The distinct values of the named columns, and the number of each row's value."""
     groups, keys = pd.factorize(keys_of(rows, names))
@@ -124,12 +132,17 @@ def _summed(grams: Rows, width: int) -> Rows:
 
 def _count_levels(home: pa.Table, order: int, count: int) -> Iterator[pa.RecordBatch]:
     """Count a home's n-grams of each width. Pairs go on to their last word's shard, longer ones to their context's."""
-    grams = rows_of(home, order)
-    for width in range(order, 1, -1):
-        grams = _summed(grams, width)
-        yield from parcels(grams, _words(width)[:-1] if width > 2 else _words(1), count, width)
+    grams = {}
+    # Every task sends a common n-gram anew, so repeats are summed as the parcels are opened.
+    for more in gathered(pieces_of(home, order), _COUNTS_AT_ONCE):
+        grams = _summed(shards.stacked([grams, more]) if grams else more, order)
+        more.clear()
+    for width in range(order, 2, -1):
+        yield from parcels(grams, _words(width)[:-1], count, width)
         # A shorter n-gram counts once for each distinct word that it follows.
         del grams["n"]
+        grams = _summed(grams, width - 1)
+    yield from parcels(grams, _words(1), count, 2)
 
 
 def _count_words(shard: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
@@ -209,27 +222,70 @@ def _estimate(shard: pa.Table, having: np.ndarray, min_longest_count: int, count
         yield from parcels(grams, _words(2), count, width)
 
 
+def _with_contexts(home: pa.Table, width: int) -> Rows:
+    """A home's n-grams of one width, each with its ``weight`` as a context. A mere context has kept nothing."""
+    if not (sides := [rows for part in (width, -width) if (rows := rows_of(home, part))]):
+        return {}
+    names, first_size = _words(width), len(sides[0]["w0"])
+    grams, groups = _grouped(shards.stacked([{name: side.pop(name) for name in names} for side in sides]), names)
+    neutral = {"weight": 0.0, "kept": 0.0, "freed": 1.0, "total": 1.0} | ({"below": 1.0} if width == 2 else {})
+    grams |= {name: np.full(len(grams["w0"]), value) for name, value in neutral.items()}
+    for side, places in zip(sides, np.split(groups, [first_size])):
+        for name, column in side.items():
+            grams[name][places] = column
+    return grams
+
+
+def _settle(home: pa.Table, order: int) -> Iterator[pa.RecordBatch]:
+    """Merge all that a home was sent into one parcel per width.
+
+    A row holds one word and a stem for the others: a pair's first word, or the place of a longer n-gram's
+    ending in the parcel before. Rows are sorted by stem, and only the ``step`` from one to the next is stored.
+    """
+    shard, endings = home["shard"][0].as_py(), None
+    if weighed := rows_of(home, -1):
+        words, groups = _grouped(weighed, _words(1))
+        yield from shards.addressed([(shard, words | {"weight": np.bincount(groups, weighed["weight"])})], 1)
+    for width in range(2, order + 1):
+        if not (grams := _with_contexts(home, width) if width < order else rows_of(home, width)):
+            return
+        keys, shorter = keys_of(grams, _words(width)), _words(width - 1)
+        if width == 2:
+            stems = grams.pop("w1")
+        else:
+            stems = endings.get_indexer(keys_of({name: grams.pop(name) for name in shorter}, shorter))
+        places = np.argsort(stems, kind="stable")
+        endings, grams = pd.Index(keys[places]), taken(grams, places)
+        yield from shards.addressed([(shard, grams | {"step": np.diff(stems[places], prepend=0)})], width)
+        grams.clear()
+
+
 def _frequent_weights(table: DataFrame, frequent: int) -> np.ndarray:
     """The weight of each frequent word, and a last one of 0."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(opened(parcel)) for batch in batches for parcel in batch["parcel"])
 
-    words = table.where("part = -1").mapInArrow(unpack, "w0 bigint, weight double")
+    words = table.where("part = 1").mapInArrow(unpack, "w0 bigint, weight double")
     ranked = words.where(f"w0 >= 0 AND w0 < {frequent}").toArrow()
     return np.bincount(ranked["w0"].to_numpy(), ranked["weight"].to_numpy(), frequent + 1).astype(np.float64)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The stored parcels of all n-grams up to ``order``, and what tasks know of single words."""
+    """The stored parcels of all n-grams up to ``order``, and what tasks know of single words.
+
+    A parcel's ``pile`` is its shard modulo ``pass_count``. Each pile is stored apart, and is read without the others.
+    """
 
     order: int
     table: DataFrame
     shard_count: int
+    pass_count: int
     vocabulary: _Vocabulary
     frequent_weights: np.ndarray
     unknown_log_probability: float
+    training_bytes: int
 
 
 def train_kneser_ney(texts: DataFrame, order: int = 3, min_longest_count: int = 1) -> KneserNeyModel:
@@ -243,54 +299,65 @@ def train_kneser_ney(texts: DataFrame, order: int = 3, min_longest_count: int =
     spark, rows_per_shard = texts.sparkSession, shards.ROWS_PER_SHARD
 
     with shards.prompt_shuffle_cleanup(spark), ExitStack() as until_trained:
+
+        def piled(table: DataFrame, pile: str, piles: int) -> list[Pile]:
+            return until_trained.enter_context(short_lived_piles(table, F.expr(pile), piles, **shards.STORAGE))
+
         with short_lived(texts.select(utf8())) as stored:
-            vocabulary, tokens = _vocabulary(stored)
+            (vocabulary, tokens), training_bytes = _vocabulary(stored), _bytes(stored)
+            known = until_trained.enter_context(short_lived_broadcast(spark, vocabulary))
             count = max(math.ceil(tokens / rows_per_shard), spark.sparkContext.defaultParallelism)
+            passes = shards.pass_count(spark, count)
+            by_pass = f"shard % {passes}"
 
             def predicted(chunk: list[bytes]) -> Rows:
-                grams, bounds = vocabulary.grams(chunk, order)
+                grams, bounds = known.value.grams(chunk, order)
                 return {name: np.delete(column, bounds[:-1]) for name, column in grams.items()}
 
             def longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for grams in gathered((predicted(chunk) for _, chunk in text_chunks(batches)), rows_per_shard):
                     yield from parcels(_summed(grams, order), _words(2), count, order)
+                    grams.clear()
 
             homes = stored.mapInArrow(longest_grams, PARCELS)
             counted = resharded(homes, partial(_count_levels, order=order, count=count))
-            counted = until_trained.enter_context(short_lived(counted))
-        shortest = resharded(counted.where("part = 2"), partial(_count_words, count=count))
-        levels = counted.where("part > 2").union(until_trained.enter_context(short_lived(shortest)))
-        having = _counts_of_counts(levels, order)
+            *longer, pairs = piled(counted, f"if(part > 2, {by_pass}, {passes})", passes + 1)
+        shortest = piled(resharded(pairs.rows, partial(_count_words, count=count)), by_pass, passes)
+        pairs.remove()
+        having = _counts_of_counts(union_all([pile.rows for pile in longer + shortest]), order)
         estimate = partial(_estimate, having=having, min_longest_count=min_longest_count, count=count)
-        table = union_all([materialise(resharded(levels.where(due), estimate)) for due in shards.passes(spark, count)])
-    weights = _frequent_weights(table, len(vocabulary.frequent))
-    return KneserNeyModel(order, table, count, vocabulary, weights, math.log(_unknown_probability(having)))
+        sent = [piled(resharded(levels, estimate), by_pass, passes) for levels in shards.used_up(longer, shortest)]
+        settle = partial(_settle, order=order)
+        settled = [materialise(resharded(homes, settle), **shards.STORAGE) for homes in shards.used_up(*sent)]
+    table = union_all([homes.withColumn("pile", F.lit(number)) for number, homes in enumerate(settled)])
+    weights, unknown = _frequent_weights(table, len(vocabulary.frequent)), math.log(_unknown_probability(having))
+    return KneserNeyModel(order, table, count, passes, vocabulary, weights, unknown, training_bytes)
 
 
 def _weights(home: pa.Table, order: int) -> Iterator[tuple[int, pd.Index, np.ndarray]]:
     """Each part of a shard as its width, its keys, and their weights with a last one of 0."""
-    for width in range(1, order + 1):
-        if weighed := rows_of(home, -width):
-            places, keys = pd.factorize(keys_of(weighed, _words(width)))
-            yield width, pd.Index(keys), np.bincount(places, weighed["weight"], len(keys) + 1)
-    keys = probabilities = None
+    if words := rows_of(home, 1):
+        yield 1, pd.Index(keys_of(words, _words(1))), np.append(words["weight"], 0.0)
+    endings = {}
     for width in range(2, order + 1):
         if not (grams := rows_of(home, width)):
             return
-        below = grams["below"] if width == 2 else probabilities[keys.get_indexer(keys_of(grams, _words(width - 1)))]
-        keys, backed_off = pd.Index(keys_of(grams, _words(width))), grams["freed"] * below
+        stems = np.cumsum(grams.pop("step"))
+        grams |= {"w1": stems} if width == 2 else taken(endings, stems)
+        kept, backed_off = grams.pop("kept"), grams.pop("freed") * grams.pop("below")
+        weights = np.append(np.log1p(kept / backed_off) + grams.pop("weight", 0.0), 0.0)
         if width < order:
-            probabilities = (grams["kept"] + backed_off) / grams["total"]
-        yield width, keys, np.append(np.log1p(grams["kept"] / backed_off), 0.0)
+            grams["below"], endings = (kept + backed_off) / grams.pop("total"), grams
+        del stems, kept, backed_off
+        yield width, pd.Index(keys_of(grams, _words(width))), weights
 
 
-def _scan(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
+def _scan(docs: DataFrame, model: KneserNeyModel, known: Broadcast) -> DataFrame:
     """From one reading: each ``text`` with the total of its frequent words, and parcels of what is ``asked``."""
-    order, count, vocabulary, weights = model.order, model.shard_count, model.vocabulary, model.frequent_weights
-    rows_per_shard = shards.ROWS_PER_SHARD
+    order, count, rows_per_shard = model.order, model.shard_count, shards.ROWS_PER_SHARD
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = []
+        (vocabulary, weights), texts = known.value, []
 
         def read(rows: pa.RecordBatch, chunk: list[bytes]) -> Rows:
             grams, bounds = vocabulary.grams(chunk, order)
@@ -302,12 +369,14 @@ def _scan(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
         for grams in gathered((read(*chunk) for chunk in text_chunks(batches)), rows_per_shard):
             is_known = grams["w0"] != _UNKNOWN
             rare = taken({name: grams[name] for name in ("w0", "row")}, is_known & ~vocabulary.is_rank(grams["w0"]))
-            grams = taken(grams, is_known & (grams["w1"] != _UNKNOWN))
+            is_known &= grams["w1"] != _UNKNOWN
+            grams = {name: grams.pop(name)[is_known] for name in list(grams)}
             for text in texts:
                 yield pa.record_batch([text, pa.nulls(len(text), shards.PARCEL_TYPE)], ["text", "asked"])
-            for asked in (*parcels(rare, _words(1), count, 1), *parcels(grams, _words(2), count, order)):
+            for asked in chain(parcels(rare, _words(1), count, 1), parcels(grams, _words(2), count, order)):
                 yield pa.record_batch([pa.nulls(len(asked), texts[0].type), asked.to_struct_array()], ["text", "asked"])
             texts.clear()
+            grams.clear()
 
     numbered = docs.select("carried", F.monotonically_increasing_id().alias("row"), "text")
     both = "struct(carried, row, 0L AS n_tokens, 0D AS total) AS text", f"CAST(NULL AS struct<{PARCELS}>) AS asked"
@@ -351,14 +420,14 @@ def _answers(asked: DataFrame, homes: DataFrame, order: int) -> DataFrame:
     return meetings.applyInArrow(answer, PARCELS)
 
 
-def _scored(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
+def _scored(docs: DataFrame, model: KneserNeyModel, known: Broadcast) -> DataFrame:
     """The stored ``carried``, ``n_tokens`` and ``perplexity`` of some texts."""
-    with short_lived(_scan(docs, model)) as scanned, ExitStack() as until_scored:
+    with short_lived(_scan(docs, model, known), **shards.STORAGE) as scanned, ExitStack() as until_scored:
         texts, asked = scanned.select("text.*").dropna(subset="row"), scanned.select("asked.*")
-        answers = [
-            until_scored.enter_context(short_lived(_answers(asked.where(due), model.table.where(due), model.order)))
-            for due in shards.passes(docs.sparkSession, model.shard_count)
-        ]
+        answers = []
+        for number in range(model.pass_count):
+            due, homes = asked.where(f"shard % {model.pass_count} = {number}"), model.table.where(f"pile = {number}")
+            answers.append(until_scored.enter_context(short_lived(_answers(due, homes, model.order), **shards.STORAGE)))
         answered = union_all(answers).groupBy("shard").applyInArrow(_add_up, "row bigint, answered double")
         perplexity = F.exp(F.expr("-(total + zeroifnull(answered)) / n_tokens") - model.unknown_log_probability)
         whole = texts.join(answered.hint("merge"), "row", "left")
@@ -372,7 +441,10 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, keep: Sequence[str] = (
     and must give the same rows each time.
     """
     source = docs.select(carried("doc_id", *keep), utf8())
-    turns = min(source.selectExpr("zeroifnull(sum(length(text)))").first()[0] // MIN_BYTES_PER_TURN + 1, _MAX_TURNS)
-    with shards.prompt_shuffle_cleanup(docs.sparkSession):
-        scored = [_scored(source.where(f"pmod(xxhash64(text), {turns}) = {turn}"), model) for turn in range(turns)]
+    # Every turn reads the whole model, which is not worth doing for less text than it was trained on.
+    turns = min(_bytes(source) // max(MIN_BYTES_PER_TURN, model.training_bytes) + 1, _MAX_TURNS)
+    spark, words = docs.sparkSession, (model.vocabulary, model.frequent_weights)
+    with shards.prompt_shuffle_cleanup(spark), short_lived_broadcast(spark, words) as known:
+        due = (source.where(f"pmod(xxhash64(text), {turns}) = {turn}") for turn in range(turns))
+        scored = [_scored(texts, model, known) for texts in due]
     return with_carried(union_all(scored), "n_tokens", "perplexity")

@@ -7,28 +7,40 @@ One table can hold several kinds of rows, which ``part`` tells apart.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from clonoseek.llm.texts import mix, offsets
+from clonoseek.llm.texts import CHUNK_BYTES, mix, offsets
+from clonoseek.operators.ordering import union_all
 from clonoseek.session import default_settings
+from clonoseek.workspace import Pile
 
 # About this many rows make a shard, and are gathered by a task before it sends them.
 ROWS_PER_SHARD = 2**20
 
 _MAX_PASSES = 4
-_WIDE = "_wide"
+# An integer's code is this much larger, so that -1 has one and 0 is left to mark the wide ones.
+_CODE_OF_ZERO = 2
 
 PARCELS = "shard bigint, part bigint, size bigint, parcel binary"
 PARCEL_TYPE = pa.struct({"shard": pa.int64(), "part": pa.int64(), "size": pa.int64(), "parcel": pa.binary()})
 
+# Parquet's defaults suit short rows. They would buffer a hundred parcels as one page, and compress them again.
+STORAGE = {
+    "compression": "none",
+    "parquet.block.size": str(2**22),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+    "parquet.column.statistics.enabled": "false",
+}
+
 # Equally long columns, by name.
 Rows = dict[str, np.ndarray]
 
@@ -41,13 +53,15 @@ def keys_of(rows: Rows, names: Sequence[str]) -> np.ndarray:
     return keys
 
 
-def taken(rows: Rows, places: np.ndarray) -> Rows:
+def taken(rows: Rows, places: np.ndarray | slice) -> Rows:
     """The rows at these positions, or under this mask."""
     return {name: column[places] for name, column in rows.items()}
 
 
-def _stacked(pieces: Sequence[Rows]) -> Rows:
-    return {name: np.concatenate([piece[name] for piece in pieces]) for name in (pieces[0] if pieces else ())}
+def stacked(pieces: Sequence[Rows]) -> Rows:
+    """The rows of all pieces. These are emptied column by column, so that no more than one column is held twice."""
+    names = list(pieces[0]) if pieces else []
+    return {name: np.concatenate([piece.pop(name) for piece in pieces]) for name in names}
 
 
 def gathered(pieces: Iterable[Rows], least: int) -> Iterator[Rows]:
@@ -57,47 +71,74 @@ def gathered(pieces: Iterable[Rows], least: int) -> Iterator[Rows]:
         waiting.append(piece)
         size += len(next(iter(piece.values())))
         if size >= least:
-            waiting, size = [_stacked(waiting)], 0
+            waiting, size = [stacked(waiting)], 0
             yield waiting.pop()
     if size:
-        yield _stacked(waiting)
+        yield stacked(waiting)
+
+
+def _byte_planes(codes: np.ndarray) -> np.ndarray:
+    """A view of the lowest bytes of 64-bit integers, then of the second lowest, and so on."""
+    return codes.view(np.uint8).reshape(-1, 8).T[:: 1 if np.little_endian else -1]
 
 
 def _packed(rows: Rows) -> bytes:
-    """Rows as compressed Parquet. Most integers are small, so the few wide ones go in a sparse column of their own."""
-    fractions = {name: column for name, column in rows.items() if column.dtype.kind == "f"}
-    integers = {}
-    for name in (name for name in rows if name not in fractions):
-        integers[name] = rows[name].astype(np.int32)
-        if not (fits := integers[name] == rows[name]).all():
-            integers[name] *= fits
-            integers[name + _WIDE] = pa.array(rows[name], mask=fits)
-    layout, sink = {"use_dictionary": list(fractions), "use_byte_stream_split": list(integers)}, pa.BufferOutputStream()
-    table = pa.table(integers | fractions)
-    pq.write_table(table, sink, compression="zstd", write_statistics=False, store_schema=False, **layout)
-    return sink.getvalue().to_pybytes()
+    """Each column as small codes, which are compressed byte by byte, and the values that codes cannot spell.
+
+    Those are the distinct values of a column of fractions, and the few wide ones among integers.
+    """
+    columns, codec = [], pa.Codec("zstd", compression_level=3)
+    for name, column in rows.items():
+        if column.dtype.kind == "f":
+            codes, values = pd.factorize(column.astype(np.float64, copy=False).view(np.int64), size_hint=2**10)
+        else:
+            codes = np.add(column, _CODE_OF_ZERO, dtype=np.int64)
+            is_wide = (codes <= 0) | (codes >= 2**32)
+            values, codes[is_wide] = column[is_wide].astype(np.int64, copy=False), 0
+        planes = _byte_planes(codes)[: (int(codes.max()).bit_length() + 7) // 8]
+        compressed = [codec.compress(np.ascontiguousarray(array), asbytes=True) for array in (values, *planes)]
+        columns.append((name, column.dtype.kind, len(codes), values.nbytes, *compressed))
+    return pickle.dumps(columns)
+
+
+def addressed(pieces: Iterable[tuple[int, Rows]], part: int) -> Iterator[pa.RecordBatch]:
+    """One of :data:`PARCELS` for each pair of a shard and its rows, in batches of about ``CHUNK_BYTES``."""
+    packed, size = [], 0
+    for shard, rows in pieces:
+        packed.append({"shard": shard, "part": part, "size": len(next(iter(rows.values()))), "parcel": _packed(rows)})
+        size += len(packed[-1]["parcel"])
+        if size >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(packed)
+            packed, size = [], 0
+    if packed:
+        yield pa.RecordBatch.from_pylist(packed)
 
 
 def parcels(rows: Rows, by: Sequence[str], shards: int, part: int) -> Iterator[pa.RecordBatch]:
     """``rows`` as :data:`PARCELS`, sharded by the values of the columns ``by``."""
     places = (keys_of(rows, by) % shards).astype(np.min_scalar_type(shards))
-    order, bounds = np.argsort(places, kind="stable"), offsets(np.bincount(places))
-    packed = []
-    for shard in np.flatnonzero(np.diff(bounds)).tolist():
-        own = order[bounds[shard] : bounds[shard + 1]]
-        packed.append({"shard": shard, "part": part, "size": len(own), "parcel": _packed(taken(rows, own))})
-    if packed:
-        yield pa.RecordBatch.from_pylist(packed)
+    bounds, targets = offsets(np.bincount(places)), np.empty(len(places), np.intp)
+    targets[np.argsort(places, kind="stable")] = np.arange(len(places))
+    # Dealing a column out in one sweep is much faster than picking each shard's rows from all over it.
+    dealt = {name: np.empty_like(column) for name, column in rows.items()}
+    for name, column in rows.items():
+        dealt[name][targets] = column
+    filled = np.flatnonzero(np.diff(bounds)).tolist()
+    return addressed(((shard, taken(dealt, slice(*bounds[shard : shard + 2]))) for shard in filled), part)
 
 
 def opened(parcel: pa.BinaryScalar) -> Rows:
     """The rows of one parcel."""
-    table, rows = pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False), {}
-    for name, column in zip(table.column_names, table.columns):
-        if name.endswith(_WIDE):
-            rows[name.removesuffix(_WIDE)] += column.fill_null(0).to_numpy()
+    rows, codec = {}, pa.Codec("zstd")
+    for name, kind, size, value_bytes, spelled, *planes in pickle.loads(parcel.as_buffer()):
+        codes, values = np.zeros(size, np.int64), codec.decompress(spelled, value_bytes, asbytes=True)
+        for target, plane in zip(_byte_planes(codes), planes):
+            target[:] = np.frombuffer(codec.decompress(plane, size, asbytes=True), np.uint8)
+        if kind == "f":
+            rows[name] = np.frombuffer(values, np.float64).take(codes)
         else:
-            rows[name] = column.to_numpy().astype(np.int64) if column.type == pa.int32() else column.to_numpy()
+            rows[name] = codes - _CODE_OF_ZERO
+            rows[name][codes == 0] = np.frombuffer(values, np.int64)
     return rows
 
 
@@ -108,7 +149,7 @@ def pieces_of(shard: pa.Table, part: int) -> Iterator[Rows]:
 
 def rows_of(shard: pa.Table, part: int) -> Rows:
     """All of a shard's rows of one part; no columns if it has none."""
-    return _stacked(list(pieces_of(shard, part)))
+    return stacked(list(pieces_of(shard, part)))
 
 
 def resharded(table: DataFrame, kernel: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
@@ -120,10 +161,17 @@ def resharded(table: DataFrame, kernel: Callable[[pa.Table], Iterator[pa.RecordB
     return table.groupBy("shard").applyInArrow(run, PARCELS)
 
 
-def passes(spark: SparkSession, shards: int) -> list[Column]:
-    """Conditions that share the shards out among a few jobs, so that a table is never in a shuffle all at once."""
-    count = min(max(shards // spark.sparkContext.defaultParallelism, 1), _MAX_PASSES)
-    return [F.col("shard") % count == number for number in range(count)]
+def pass_count(spark: SparkSession, shards: int) -> int:
+    """Among how many jobs to share the shards out, so that a table is never in a shuffle all at once."""
+    return min(max(shards // spark.sparkContext.defaultParallelism, 1), _MAX_PASSES)
+
+
+def used_up(*tables: Sequence[Pile]) -> Iterator[DataFrame]:
+    """The first piles of all tables together, then the second ones, and so on. Each is removed before the next."""
+    for piles in zip(*tables):
+        yield union_all([pile.rows for pile in piles])
+        for pile in piles:
+            pile.remove()
 
 
 def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:

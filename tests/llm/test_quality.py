@@ -3,9 +3,11 @@
 import functools
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clonoseek.llm import kneser_ney, lookups, quality, shards
@@ -113,6 +115,44 @@ def test_perplexities_do_not_depend_on_shards_or_turns(spark, monkeypatch, order
     assert_rows(perplexities(docs, train_kneser_ney(training, order)), expected)
 
 
+def test_perplexities_do_not_depend_on_passes(spark, monkeypatch):
+    docs = documents(spark, [prose(seed, 200) for seed in range(4)])
+    expected = perplexities(docs, train_kneser_ney(docs.where("doc_id < 3"))).collect()
+    monkeypatch.setattr(shards, "pass_count", lambda *_: 3)
+    model = train_kneser_ney(docs.where("doc_id < 3"))
+    assert_rows(perplexities(docs, model), expected)
+    assert {row["count"] for row in model.table.groupBy("shard", "part").count().collect()} == {1}
+
+
+def test_counting_an_ngram_that_many_tasks_send_takes_bounded_memory():
+    size, senders = 50_000, 160
+    rows = {"w2": np.arange(size)} | {name: np.ones(size, np.int64) for name in ("w1", "w0", "n")}
+    home = pa.Table.from_batches(list(shards.parcels(rows, ["w1", "w0"], 1, 3)) * senders)
+    tracemalloc.start()
+    try:
+        counted = pa.Table.from_batches(kneser_ney._count_levels(home, 3, 1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shards.rows_of(counted, 3)["n"].tolist() == [senders] * size
+    assert shards.rows_of(counted, 2)["n"].tolist() == [size]
+    assert peak < 2**27
+
+
+def test_parcels_leave_a_task_in_small_batches():
+    rows = {"word": np.random.default_rng(0).integers(2**62, size=2**20)}
+    batches = list(shards.parcels(rows, ["word"], 64, 0))
+    assert max(batch.nbytes for batch in batches) < 2**21
+    np.testing.assert_equal(np.sort(shards.rows_of(pa.Table.from_batches(batches), 0)["word"]), np.sort(rows["word"]))
+
+
+@pytest.mark.parametrize("column", [[-3, -2, -1], [2**32 - 3, 2**32 - 2], [2**40] * 3, [0.5], [np.nan, -0.0, 0.0]])
+def test_a_parcel_keeps_values_at_the_edges_of_its_codes(column):
+    rows = {"word": np.zeros(len(column), np.int64), "value": np.array(column)}
+    (batch,) = shards.parcels(rows, ["word"], 1, 0)
+    np.testing.assert_equal(shards.opened(batch["parcel"][0]), rows)
+
+
 def test_a_parcel_keeps_small_and_wide_integers():
     rows = {"word": np.array([0, -1, 7, 2**31, -(2**63), 2**63 - 1]), "weight": np.linspace(0, 1, 6)}
     (batch,) = shards.parcels(rows, ["word"], 1, 0)
