@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clonoseek.llm.texts import as_lists, limit_batches, offsets, owners, utf8, with_fields
+from clonoseek.llm.texts import as_lists, limit_batches, offsets, owners, release_memory, utf8, with_fields
 
 # No word reaches from a visible character into the space after it, so text can be cut into blocks there.
 _CUT = re.compile(r"(?<=\S)[ \n]")
@@ -332,5 +332,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: BpeVocabulary, readable: bool
         decoder = Decoder(vocabulary, readable)
         for ids in map(Encoder(vocabulary).encode_all, batches):
             yield pa.StructArray.from_arrays([ids, decoder.decode_all(ids)], ["token_ids", "decoded"])
+        release_memory()
 
     return with_fields(docs, F.arrow_udf(both, "token_ids array<int>, decoded string")(utf8()))

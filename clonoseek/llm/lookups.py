@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clonoseek.llm.texts import as_lists, carried, segment_sums, text_chunks, utf8
@@ -55,6 +55,17 @@ def bloom_filter(keys: DataFrame, count: int) -> BloomFilter:
     return BloomFilter(words.view(np.uint64), word_bits)
 
 
+def may_be_among(key: Column, keys: DataFrame, count: int) -> Column:
+    """Whether the hash ``key``, which is never null, passes a :func:`bloom_filter` of ``keys``."""
+    among = bloom_filter(keys, count)
+
+    @F.arrow_udf("boolean")
+    def may_hold(hashes: pa.Array) -> pa.Array:
+        return pa.array(among.may_hold(hashes.to_numpy()))
+
+    return may_hold(key)
+
+
 @dataclass(frozen=True)
 class WeightTable:
     """A stored table ``(key, weight, uses)``, and the kernel that gives texts' keys and each text's bounds.

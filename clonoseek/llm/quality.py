@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clonoseek.llm.kneser_ney import perplexities, train_kneser_ney
-from clonoseek.llm.lookups import bloom_filter
+from clonoseek.llm.lookups import may_be_among
 from clonoseek.llm.sampling import draw, text_hash
 from clonoseek.llm.texts import carried, with_carried
 from clonoseek.operators.skew import salted_join
@@ -33,13 +32,8 @@ def _training_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Each trusted text that is not held out, once. A filter of their hashes keeps other texts out of the shuffle."""
     hashes = docs.select("doc_id", text_hash()).join(trusted_ids, "doc_id").select("text_hash")
     chosen, count = materialise_and_count(hashes.where(draw("split") < _TRAINING_SHARE).distinct())
-    in_chosen = bloom_filter(chosen, count)
-
-    @F.arrow_udf("boolean")
-    def may_be_chosen(keys: pa.Array) -> pa.Array:
-        return pa.array(in_chosen.may_hold(keys.to_numpy()))
-
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), text_hash()).where(may_be_chosen("text_hash"))
+    may_be_chosen = may_be_among(F.col("text_hash"), chosen, count)
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), text_hash()).where(may_be_chosen)
     return texts.dropDuplicates(["text_hash"]).join(chosen.hint("merge"), "text_hash").select("text")
 
 

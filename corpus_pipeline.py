@@ -17,24 +17,31 @@ from pyspark.sql import functions as F
 from clonoseek.llm.bpe import encode_and_decode
 from clonoseek.llm.decontamination import find_leaks
 from clonoseek.llm.language_id import language_of, train_language_models
+from clonoseek.llm.lookups import may_be_among
 from clonoseek.llm.near_duplicates import find_near_duplicates
 from clonoseek.llm.quality import judge_quality
 from clonoseek.llm.queries import default_vocabulary, trusted_documents
 from clonoseek.sources.tables import read_table
-from clonoseek.workspace import materialise
+from clonoseek.workspace import materialise, materialise_alone
 
 
 def _without(docs: DataFrame, rejected_among: Callable[[DataFrame], DataFrame], once: bool = False) -> DataFrame:
     """``docs`` less the rejected rows, and with ``once`` less any repeats.
 
-    A row is known by its id and a hash of its ``content``, since an id may be null.
+    A row is known by its id and a hash of its ``content``, since an id may be null. Of the work of judging, only
+    these keys stay on disk. A filter of them keeps the texts that are neither rejected nor repeated out of the shuffle.
     """
     key, content = f"_{uuid.uuid4().hex}", F.xxhash64("text", "lang").alias("content")
-    rejected = rejected_among(docs.select("doc_id", "text", "lang", content))
-    keyed = docs.withColumn(key, F.struct("doc_id", content))
-    keyed = keyed.repartition(key).dropDuplicates([key]) if once else keyed
-    left = keyed.join(materialise(rejected.select(F.struct("doc_id", "content").alias(key))), key, "left_anti")
-    return left.drop(key)
+    rows, keyed = docs.select("doc_id", "text", "lang", content), docs.withColumn(key, F.struct("doc_id", content))
+    affected = rejected = materialise_alone(
+        docs.sparkSession, lambda: rejected_among(rows).select(F.struct("doc_id", "content").alias(key))
+    )
+    if once:
+        affected = rejected.union(materialise(keyed.groupBy(key).count().where("count > 1").select(key)))
+    in_doubt = may_be_among(F.xxhash64(key), affected.select(F.xxhash64(key)), affected.count())
+    cleared = keyed.where(in_doubt).join(rejected, key, "left_anti")
+    cleared = cleared.dropDuplicates([key]) if once else cleared
+    return keyed.where(~in_doubt).drop(key).union(cleared.drop(key))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Each stage's decisions take effect, and clean documents reach the end."""
 
 import shutil
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from clonoseek.workspace import materialise
+from clonoseek.workspace import hadoop_path, materialise, shared_folder
 from tests.helpers import table_rows
 
 
@@ -48,6 +49,36 @@ def test_planted_documents_go_at_their_stage(spark, sample_dir, tmp_path, monkey
     assert len(good & {row.doc_id for row in encoded}) > 0.8 * len(good)
 
 
+def noise(spark):
+    """4 MB of made-up texts that do not compress well."""
+    text = "array_join(transform(sequence(1, 32), n -> sha2(id || ' ' || n, 256)), ' ')"
+    return materialise(spark.range(2_000).selectExpr("nullif(id, 1) doc_id", f"{text} text", "'aa' lang"))
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_filter_leaves_no_working_tables_behind(spark):
+    docs, (file_system, folder) = noise(spark), hadoop_path(spark, shared_folder(spark))
+    before = file_system.getContentSummary(folder).getLength()
+    left = corpus_pipeline._without(docs, lambda rows: materialise(rows).where("doc_id % 50 = 0"))
+    assert file_system.getContentSummary(folder).getLength() - before < 100_000
+    assert left.count() == 1_960
+
+
+@pytest.mark.parametrize("once", [False, True])
+def test_a_filter_does_not_shuffle_the_texts_that_stay(spark, at_scale, once):
+    docs = noise(spark)
+    docs, before = materialise(docs.union(docs.where("doc_id IS NULL OR doc_id < 3"))), shuffled_bytes(spark)
+    left = corpus_pipeline._without(docs, lambda rows: rows.where("doc_id % 50 = 0"), once).collect()
+    assert shuffled_bytes(spark) - before < 500_000
+    expected = [row for row in docs.collect() if row.doc_id is None or row.doc_id % 50]
+    assert Counter(left) == Counter(set(expected) if once else expected)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
 def test_an_empty_table(spark, small_dir, stage):
     nothing = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
